@@ -1,0 +1,184 @@
+"""Forecasts from the pace at which issues have been finished."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from leadline.functions.numbers import floor_divide
+from leadline.functions.sizes import points_or_zero
+from leadline.functions.times import instant, utc_date
+from leadline.models.training import ModelRun
+from leadline.operators.durations import with_history
+from leadline.operators.history import cycle_starts
+from leadline.operators.issues import child_issues, epics, sole_teams
+from leadline.operators.joins import as_lookup
+from leadline.settings import DEFAULTS, Settings
+from leadline.sources.tracker import Source, Tracker
+from leadline.sources.workspace import Location, Workspace
+
+FIRST_FORECAST_WEEK = date(2024, 1, 1)
+
+_FINISH_CHANCES = {"finish_p10": 0.1, "finish_p50": 0.5, "finish_p90": 0.9}
+# The days ahead at which an epic's chance is worked out: 15% apart, up to ten years.
+_HORIZONS = sorted({0, *(round(1.15**n) for n in range(60))})
+_STALLED_AFTER = 0.99
+_MIN_TEAM_EXAMPLES = 20
+
+
+def throughput_forecast(
+    spark: SparkSession,
+    source: Source,
+    target: Location = None,
+    first_week: date = FIRST_FORECAST_WEEK,
+    weeks: int = 8,
+    history_weeks: int = 26,
+) -> DataFrame:
+    """Forecast each project's finished issues per week from `first_week` on, beside the actual ones.
+
+    The forecast is a straight line through the project's last `history_weeks`, a week without
+    finished issues counting 0. Its slope is shrunk by the share of the variance that the line
+    leaves unexplained, so that the noise of a small project is not taken for a trend.
+    """
+    run = ModelRun(spark, target, "throughput")
+    week = floor_divide(F.datediff(utc_date("done"), F.lit(first_week)), 7).cast("int")
+    finished = Tracker.open(spark, source).issues.where(F.col("done").isNotNull())
+    weekly = run.store(finished.groupBy("project_key", week.alias("week")).count(), "weeks")
+
+    def with_counts(projects: DataFrame, first: Column, last: int) -> DataFrame:
+        rows = projects.withColumn("week", F.explode(F.sequence(first, F.lit(last))))
+        return rows.join(weekly, ["project_key", "week"], "left").fillna({"count": 0})
+
+    projects = weekly.where("week < 0").groupBy("project_key").agg(F.min("week").alias("began"))
+    past = with_counts(projects, F.greatest("began", F.lit(-history_weeks)), -1)
+    lines = past.groupBy("project_key").agg(
+        F.avg("week").alias("middle"),
+        F.avg("count").alias("level"),
+        F.zeroifnull(F.regr_slope("count", "week") * F.regr_r2("count", "week")).alias("slope"),
+    )
+    forecast = with_counts(lines, F.lit(0), weeks - 1).select(
+        "project_key",
+        F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),
+        F.col("count").alias("actual_issues"),
+        F.expr("greatest(level + slope * (week - middle), 0) as predicted_issues"),
+    )
+    forecast = run.store(forecast)
+    error = F.expr("try_divide(sum(abs(predicted_issues - actual_issues)), sum(actual_issues))")
+    run.report(relative_error=forecast.agg(error).first()[0])
+    return forecast
+
+
+def epic_finish_forecast(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The dates by which each open epic's open children are all done with a chance of 10, 50 and 90%.
+
+    A child is compared with the issues that its team finished within the lookback and that took at
+    least as long as it already has: by cycle time once it has left the backlog, else by lead time.
+    Children run in parallel, so the epic's chance is the product of theirs. A child older than 99%
+    of those issues is counted as stalled, and forecast as if it were started afresh today.
+
+    The forecast assumes that no child is added or abandoned. An epic without open children can
+    close today; without any finished issue to learn from, the dates are null. Whatever was created,
+    started or done after `settings.as_of` is taken as not yet so, which allows a backtest.
+    """
+    tracker, workspace = Tracker.open(spark, source), Workspace(spark, "epic-forecast")
+    work = workspace.save("work", _timed_work(tracker, settings)).rows
+    paces = workspace.save("paces", _paces(work.where("not is_open"))).rows
+    remaining = child_issues(work.where("is_open"), settings)
+    alike = remaining.groupBy("epic", "team", "started", "days").agg(
+        F.count("*").alias("issues"), F.sum("points").alias("points")
+    )
+
+    by_horizon = _with_finish_chances(alike, paces).groupBy("epic", "ahead").agg(
+        F.sum("issues").alias("open_issues"),
+        F.sum("points").alias("open_points"),
+        F.expr("sum(if(stalled, issues, 0)) as stalled_issues"),
+        F.product(F.pow("chance", "issues")).alias("chance"),
+    )
+    sizes, today = ["open_issues", "open_points", "stalled_issues"], F.lit(settings.today)
+    reached = {
+        name: F.date_add(today, F.min(F.when(F.col("chance") >= chance, F.col("ahead"))))
+        for name, chance in _FINISH_CHANCES.items()
+    }
+    forecast = by_horizon.groupBy("epic").agg(
+        *(F.max(name).alias(name) for name in sizes), *(d.alias(n) for n, d in reached.items())
+    )
+    rows = epics(tracker.issues.where(_is_open(settings)), settings).join(forecast, "epic", "left")
+    nothing_left = F.col("open_issues").isNull()
+    dates = {name: F.when(nothing_left, today).otherwise(F.col(name)) for name in reached}
+    return rows.withColumns(dates).fillna(0, sizes)
+
+
+def _is_open(settings: Settings) -> Column:
+    now, steps = instant(settings.as_of), settings.workflow
+    closed_undated = F.col("status").isin(steps.done, steps.canceled).eqNullSafe(True)
+    exists = F.coalesce(F.col("created") <= now, F.lit(True))
+    return exists & F.coalesce(F.col("done") > now, ~closed_undated)
+
+
+def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
+    """The open and the recently finished issues, with the calendar `days` that they have taken."""
+    now = instant(settings.as_of)
+    since = instant(settings.as_of - timedelta(days=settings.lookback_days))
+    delivered = F.col("done").between(since, now) & (F.col("status") != settings.workflow.canceled)
+    issues = tracker.issues.withColumn("is_open", _is_open(settings)).where(F.col("is_open") | delivered)
+    starts = cycle_starts(tracker.changelog.where(F.col("created") <= now), settings.workflow)
+    teams = sole_teams(issues, tracker.components, tracker.component_teams)
+    began, ended = F.coalesce("cycle_started", "created", now), F.least("done", now)
+    work = with_history(issues, starts).join(teams, "id", "left").select(
+        "key",
+        "epic",
+        "status",
+        "team",
+        "is_open",
+        points_or_zero(settings).alias("points"),
+        F.col("cycle_started").isNotNull().alias("started"),
+        F.datediff(utc_date(ended), utc_date(began)).alias("days"),
+    )
+    return work.where("days >= 0")
+
+
+def _paces(finished: DataFrame) -> DataFrame:
+    """For every `day` up to the slowest issue's, the share of issues that took fewer days.
+
+    There is one `pace` per team and phase, and one over all issues, whose fields are null.
+    """
+    own, overall = "struct(team, started)", "struct(null as team, null as started)"
+    counts = finished.selectExpr(f"explode(array({own}, {overall})) as pace", "days")
+    pace = Window.partitionBy("pace")
+    in_order = pace.orderBy("days")
+    steps = counts.groupBy("pace", "days").count().withColumns(
+        {
+            "examples": F.sum("count").over(pace),
+            "faster": F.sum("count").over(in_order) - F.col("count"),
+            "previous": F.lag("days", default=-1).over(in_order),
+        }
+    )
+    trusted = steps.where(F.isnull("pace.started") | (F.col("examples") >= _MIN_TEAM_EXAMPLES))
+    return trusted.selectExpr(
+        "pace", "explode(sequence(previous + 1, days)) as day", "faster / examples as share"
+    )
+
+
+def _with_finish_chances(children: DataFrame, paces: DataFrame) -> DataFrame:
+    """Repeat the children for each horizon `ahead`, with the `chance` of being done by then."""
+
+    def with_share(rows: DataFrame, day: str, name: str) -> DataFrame:
+        found = rows.withColumn("day", F.expr(day)).join(paces, ["pace", "day"], "left")
+        share = F.when(F.col("known"), F.coalesce("share", F.lit(1.0)))
+        return found.withColumn(name, share).drop("day", "share")
+
+    known = as_lookup(paces.selectExpr("pace", "true as known").distinct())
+    rows = children.withColumn("pace", F.struct("team", "started")).join(known, "pace", "left")
+    fallback = F.expr("if(known, pace, struct(null as team, null as started))")
+    rows = rows.withColumn("pace", fallback).drop("known").join(known, "pace", "left")
+
+    rows = with_share(rows, "days", "outlasted")
+    rows = rows.withColumn("stalled", F.col("outlasted") >= _STALLED_AFTER)
+    rows = rows.withColumns({name: F.expr(f"if(stalled, 0, {name})") for name in ("days", "outlasted")})
+    rows = rows.withColumn("ahead", F.explode(F.lit(_HORIZONS)))
+    rows = with_share(rows, "days + ahead + 1", "done_by_then")
+    return rows.withColumn("chance", F.expr("(done_by_then - outlasted) / (1 - outlasted)"))

@@ -40,6 +40,12 @@ def epics(issues: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def child_issues(issues: DataFrame, settings: Settings) -> DataFrame:
+    """The issues that count as work of their parent `epic`: not cancelled, not the parent itself."""
+    wanted = F.col("status") != settings.workflow.canceled
+    return issues.where(wanted & (F.col("epic") != F.col("key")))
+
+
 def done_or_now(settings: Settings) -> Column:
     """When an issue ended. An open issue is measured up to the run's clock."""
     return F.coalesce("done", times.instant(settings.as_of))
@@ -83,11 +89,22 @@ def with_teams(rows: DataFrame, component_teams: DataFrame) -> DataFrame:
     return rows.join(component_teams, "component", "left")
 
 
-def issue_teams(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
-    """One row per issue `id` and `team`, with the number of `team_components` behind it."""
-    named = with_component_names(by_component_id(issues.select("id", "components")), components)
-    owned = named.join(component_teams, "component").repartition("id")
-    return owned.groupBy("id", "team").agg(F.count_distinct("component").alias("team_components"))
+def issue_teams(
+    issues: DataFrame, components: DataFrame, component_teams: DataFrame, *kept: str
+) -> DataFrame:
+    """One row per issue `id` and `team`, with its number of `team_components` and `kept` columns."""
+    named = with_component_names(by_component_id(issues), components)
+    owned = named.join(component_teams, "component").select("id", "team", "component", *kept)
+    by_team = owned.repartition("id").groupBy("id", "team", *kept)
+    return by_team.agg(F.count_distinct("component").alias("team_components"))
+
+
+def sole_teams(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
+    """`id` and `team` of the issues whose components belong to exactly one team."""
+    named = with_component_names(by_component_id(issues), components)
+    teams = named.join(component_teams, "component").groupBy("id")
+    ends = teams.agg(F.min("team").alias("team"), F.max("team").alias("last_team"))
+    return ends.where("team = last_team").select("id", "team")
 
 
 def with_listed(issues: DataFrame, fail_list: DataFrame) -> DataFrame:

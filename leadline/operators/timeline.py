@@ -110,6 +110,12 @@ class Timeline:
         """The columns that the rows are shuffled by. Grouping by them needs no further shuffle."""
         return [*self._keys, _SLICE] if self._is_cut else list(self._keys)
 
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one slice in order. It does not see beyond the slice."""
+        order = self._sorted(self._order + self._ties)
+        return Window.partitionBy(*self.partition_columns).orderBy(*order)
+
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""
         return replace(self, rows=self.rows.where(condition))
@@ -120,7 +126,7 @@ class Timeline:
         for name, source in columns.items():
             beyond = F.col(f"{_NEXT_CUT}.{source}") if self._is_cut else F.lit(None)
             lead = F.call_function("lead", F.col(source), F.lit(1), beyond)
-            added[name] = lead.over(self._window())
+            added[name] = lead.over(self.window)
         return replace(self, rows=self.rows.withColumns(added))
 
     def without_repeats(self) -> Timeline:
@@ -129,12 +135,12 @@ class Timeline:
         The sort has put such rows side by side, so this needs no shuffle of its own.
         """
         row = F.struct(*self._order, *self._ties)
-        marked = self.rows.withColumn("_repeated", F.lead(row).over(self._window()).eqNullSafe(row))
+        marked = self.rows.withColumn("_repeated", F.lead(row).over(self.window).eqNullSafe(row))
         return replace(self, rows=marked.where(~F.col("_repeated")).drop("_repeated"))
 
     def with_running(self, **columns: Running) -> Timeline:
         """Add running aggregates. Each slice starts from the totals of the slices before it."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {name: r.aggregate(r.value).over(so_far) for name, r in columns.items()}
         if not self._is_cut:
             return replace(self, rows=self.rows.withColumns(local))
@@ -187,12 +193,13 @@ class Timeline:
         """
         if not self._cuts.crowded:
             return self.rows
-        starts = F.sequence(F.lit(1).cast("long"), F.col(COPIES), F.lit(_COPIES_PER_CHUNK))
+        count = F.coalesce(COPIES, F.lit(1))  # An outer join leaves it null.
+        starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
         chunks = self.rows.withColumn("_first", F.explode(starts))
         chunks = chunks.repartition(_partitions(chunks), *self._keys, *self._order, "_first")
-        last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(COPIES))
+        last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), count)
         copies = chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
-        is_last = F.col("_copy") == F.col(COPIES)
+        is_last = F.col("_copy") == count
         following = {n: F.when(is_last, F.col(n)).otherwise(F.col(s)) for n, s in next_columns}
         return copies.withColumns(following).drop("_first", "_copy")
 
@@ -204,10 +211,6 @@ class Timeline:
         direction = F.desc_nulls_first if self._descending else F.asc_nulls_last
         return [direction(name) for name in names]
 
-    def _window(self) -> WindowSpec:
-        order = self._sorted(self._order + self._ties)
-        return Window.partitionBy(*self.partition_columns).orderBy(*order)
-
     def _earlier_slices(self, columns: dict[str, Running], *within: str) -> DataFrame:
         """For each slice of a heavy key, the aggregates over all slices before it."""
         totals = (

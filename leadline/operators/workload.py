@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from leadline.functions.numbers import round_scaled, sum_days
 from leadline.settings import LoadRule
@@ -16,8 +17,7 @@ UNCLASSIFIED = ""
 """The load type of issue types without a rule. It is a group of its own in the month's total."""
 
 # Days have four decimals and weights up to six, so effort is exact in any order of adding.
-_DAYS, _WEIGHT = "decimal(22, 4)", "decimal(9, 6)"
-EFFORT = "decimal(38, 10)"
+_DAYS, _WEIGHT, EFFORT = DecimalType(22, 4), DecimalType(9, 6), DecimalType(38, 10)
 
 
 def team_rows(rows: DataFrame, team: str) -> DataFrame:

@@ -11,7 +11,7 @@ not at all if it has none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.functions.sizes import size_points
@@ -32,17 +32,20 @@ def measured_issues(
     tracker: Tracker,
     settings: Settings,
     *,
+    only: Column | None = None,
     names: bool = False,
     failures: bool = False,
     history: DataFrame | None = None,
 ) -> DataFrame:
     """One row per issue in scope with its points and durations, partitioned by `id`.
 
-    `names` adds user and epic names and `failures` the `listed` flag. They are optional because
-    the optimizer would keep their joins even where nobody reads the columns. `history` replaces
-    the full totals per `issue_id` with something cheaper.
+    `only` narrows the scope at the scan. `names` adds user and epic names and `failures` the
+    `listed` flag; they are optional because the optimizer would keep their joins even where nobody
+    reads the columns. `history` stands in for the full totals per `issue_id`.
     """
     issues = issue_ops.scoped_issues(tracker.issues, settings)
+    if only is not None:
+        issues = issues.where(only)
     issues = issues.withColumn("sp", size_points(settings)).drop("summary", "sprints", "labels")
     if names:
         issues = issue_ops.with_user_names(issues, tracker.users)
@@ -61,18 +64,15 @@ def component_facts(measured: DataFrame, tracker: Tracker) -> DataFrame:
     return issue_ops.with_calendar_labels(issue_ops.with_teams(rows, tracker.component_teams))
 
 
-def team_facts(
-    tracker: Tracker, settings: Settings, *, failures: bool = False, history: DataFrame | None = None
-) -> DataFrame:
-    """The component facts that belong to a team, without display names."""
-    measured = measured_issues(tracker, settings, failures=failures, history=history)
+def team_facts(measured: DataFrame, tracker: Tracker) -> DataFrame:
+    """The component facts that belong to a team."""
     return component_facts(measured, tracker).where(F.col("team").isNotNull())
 
 
 def recent_team_facts(tracker: Tracker, settings: Settings) -> DataFrame:
     """The team facts inside the lookback, with the date filter in a form that reaches the scan."""
-    recent = tracker.issues.where(F.col("created") >= day_start(F.lit(settings.lookback_start)))
-    return team_facts(tracker.with_tables(issues=recent), settings)
+    recent = F.col("created") >= day_start(F.lit(settings.lookback_start))
+    return team_facts(measured_issues(tracker, settings, only=recent), tracker)
 
 
 def detailed_mart(facts: DataFrame, settings: Settings) -> DataFrame:

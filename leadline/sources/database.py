@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from leadline.sources.counting import write_counted
 from leadline.sources.schemas import conform
 from leadline.sources.store import checked_table_name
+from leadline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,9 @@ class Database:
         rows = self._load(spark, dbtable=name, **ranges)
         for column, value in (equal_to or {}).items():
             stored, wanted = F.col(column), F.lit(value)
-            rows = rows.where((stored == wanted) & (stored.cast("binary") == wanted.cast("binary")))
+            # Next to a plain equality, the optimizer would take the second test for granted.
+            rows = rows.where(stored.between(wanted, wanted))
+            rows = rows.where(stored.cast("binary") == wanted.cast("binary"))
         return conform(_parse_lists(rows, schema), schema)
 
     def replace(self, rows: DataFrame, table: str) -> int:
@@ -63,13 +65,16 @@ class Database:
         """
         spark, name = rows.sparkSession, self._name(table)
         incoming = f"{name}__incoming"
-        for _ in range(_LOAD_ATTEMPTS):
-            sent = write_counted(rows, lambda counted: self._save(counted, incoming))
-            stored = self._load(spark, query=f'SELECT COUNT(*) AS "n" FROM {incoming}').first()[0]
-            if stored == sent:
-                self._swap(spark, incoming, name)
-                return sent
-            log.warning("%s holds %d rows instead of %d", incoming, stored, sent)
+        # Computed first, so that the limit on connections does not limit the computation.
+        with Workspace(spark, "database-load") as staging:
+            rows, counts = staging.save("rows", rows)
+            for _ in range(_LOAD_ATTEMPTS):
+                self._save(rows, incoming)
+                stored = self._load(spark, query=f'SELECT COUNT(*) AS "n" FROM {incoming}').first().n
+                if stored == counts["row_count"]:
+                    self._swap(spark, incoming, name)
+                    return stored
+                log.warning("%s holds %d rows instead of %d", incoming, stored, counts["row_count"])
         raise RuntimeError(f"could not load {name} without lost or doubled rows")
 
     def _name(self, table: str) -> str:
@@ -110,8 +115,13 @@ class Database:
             exists = jdbc.JdbcUtils.tableExists(connection, options)
             with _transaction(connection) as statement:
                 if exists:
-                    statement.executeUpdate(dialect.dropTable(name))
-                statement.executeUpdate(dialect.renameTable(incoming, name.rpartition(".")[2]))
+                    statement.executeUpdate(f"DROP TABLE {name}")
+                statement.executeUpdate(self._rename(incoming, name.rpartition(".")[2]))
+
+    def _rename(self, old: str, new: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {old} TO {new}"
+        return f"ALTER TABLE {old} RENAME TO {new}"
 
 
 @contextmanager

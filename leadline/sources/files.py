@@ -12,14 +12,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under `parent` whose write Spark marked as complete."""
-    file_system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern; none if the folder is missing."""
+    file_system, location = hadoop_path(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
