@@ -14,10 +14,8 @@ def sort_key(*names: str) -> Column:
 
     Each column keeps its name as a field, so `max(sort_key(...))` is the last row itself.
     """
-    fields = []
-    for name in names:
-        fields += [F.isnull(name).alias(f"no_{name}"), name]
-    return F.struct(*fields)
+    fields = (f"`{name}` is null as `no_{name}`, `{name}`" for name in names)
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def change_key() -> Column:

@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from leadline.settings import Settings
 
 
-def size_points(settings: Settings, labels: Column | str = "labels") -> Column:
-    """The points of the largest size among the labels; null for an unsized issue.
+def size_points(settings: Settings) -> Column:
+    """The points of the largest size among the `labels`; null for an unsized issue.
 
     A size counts only as a whole label in all upper or all lower case, so `Xl` is none.
     """
     largest_first = sorted(settings.size_points.items(), key=lambda item: -item[1])
-    return F.coalesce(
-        *(
-            F.when(F.arrays_overlap(labels, F.lit([size.upper(), size.lower()])), points)
-            for size, points in largest_first
-        )
+    cases = (
+        f"when array_contains(labels, {_sql_text(spelling)}) then {points:d}"
+        for size, points in largest_first
+        for spelling in (size.upper(), size.lower())
     )
+    return F.expr(f"case {' '.join(cases)} end")
 
 
 def points_or_zero(settings: Settings) -> Column:
     """Points for adding up: an unsized issue has 0."""
     return F.coalesce(size_points(settings), F.lit(0))
+
+
+def _sql_text(text: str) -> str:
+    """Any text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

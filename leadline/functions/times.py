@@ -13,6 +13,12 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_UTC_DATE = "date_from_unix_date(int(floor(unix_seconds({0}) / 86400)))"
+_YEAR = "lpad(string(year({0})), 4, '0')"
+_MONTH = "lpad(string(month({0})), 2, '0')"
+_WEEK = "lpad(string((dayofyear({0}) + 7 - dayofweek({0})) div 7), 2, '0')"
+_YEAR_MONTH = f"{_YEAR} || '-' || {_MONTH}"
+
 # An ISO 8601 instant with seconds, at most six decimals and an explicit offset of up to 18 hours.
 _ISO_INSTANT = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -61,9 +67,9 @@ def period_number(moment: Column | str, length: timedelta) -> Column:
     return floor_divide(F.unix_micros(moment), to_micros(length))
 
 
-def utc_date(moment: Column | str) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(period_number(moment, timedelta(days=1)).cast("int"))
+def utc_date(moment: str) -> Column:
+    """The UTC date of a timestamp column."""
+    return F.expr(_UTC_DATE.format(moment))
 
 
 def day_start(day: Column | str) -> Column:
@@ -71,30 +77,31 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day) * MICROS_PER_DAY)
 
 
-def year_label(day: Column | str) -> Column:
-    """'YYYY' of a date."""
-    return _padded(F.year(day), 4)
+def year_label(day: str) -> Column:
+    """'YYYY' of a date column."""
+    return F.expr(_YEAR.format(day))
 
 
-def month_label(day: Column | str) -> Column:
-    """'MM' of a date."""
-    return _padded(F.month(day), 2)
+def month_label(day: str) -> Column:
+    """'MM' of a date column."""
+    return F.expr(_MONTH.format(day))
 
 
-def week_label(day: Column | str) -> Column:
-    """'WW' of a date. Weeks start on Sunday; days before the year's first Sunday are week 00."""
-    return _padded(F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7), 2)
+def week_label(day: str) -> Column:
+    """'WW' of a date column. Weeks start on Sunday; days before the year's first are week 00."""
+    return F.expr(_WEEK.format(day))
 
 
-def year_month_label(day: Column | str) -> Column:
-    """'YYYY-MM' of a date."""
-    return F.concat(year_label(day), F.lit("-"), month_label(day))
+def year_month_label(day: str) -> Column:
+    """'YYYY-MM' of a date column."""
+    return F.expr(_YEAR_MONTH.format(day))
 
 
-def year_week_label(day: Column | str) -> Column:
-    """'YYYY-WW' of a date."""
-    return F.concat(year_label(day), F.lit("-"), week_label(day))
+def year_week_label(day: str) -> Column:
+    """'YYYY-WW' of a date column."""
+    return F.expr(f"{_YEAR} || '-' || {_WEEK}".format(day))
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def utc_month(moment: str) -> Column:
+    """'YYYY-MM' of a timestamp column, in UTC."""
+    return F.expr(_YEAR_MONTH.format(_UTC_DATE.format(moment)))

@@ -127,8 +127,9 @@ def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
     issues = tracker.issues.withColumn("is_open", _is_open(settings)).where(F.col("is_open") | delivered)
     starts = cycle_starts(tracker.changelog.where(F.col("created") <= now), settings.workflow)
     teams = sole_teams(issues, tracker.components, tracker.component_teams)
-    began, ended = F.coalesce("cycle_started", "created", now), F.least("done", now)
-    work = with_history(issues, starts).join(teams, "id", "left").select(
+    span = {"began": F.coalesce("cycle_started", "created", now), "ended": F.least("done", now)}
+    timed = with_history(issues, starts).join(teams, "id", "left").withColumns(span)
+    work = timed.select(
         "key",
         "epic",
         "status",
@@ -136,7 +137,7 @@ def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
         "is_open",
         points_or_zero(settings).alias("points"),
         F.col("cycle_started").isNotNull().alias("started"),
-        F.datediff(utc_date(ended), utc_date(began)).alias("days"),
+        F.datediff(utc_date("ended"), utc_date("began")).alias("days"),
     )
     return work.where("days >= 0")
 

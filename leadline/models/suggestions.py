@@ -26,8 +26,6 @@ from leadline.sources.workspace import Location
 SPLIT_AT = datetime(2023, 9, 1, tzinfo=UTC)
 
 _MAX_ITERATIONS = 25
-# A penalty worth this many examples on the unscaled weights, so that rare words count for little.
-_PRIOR_EXAMPLES = 10
 
 
 def lead_time_forecast(
@@ -140,8 +138,9 @@ def _before(split_at: datetime) -> Column:
 
 
 def _penalised(examples: int) -> dict[str, float | bool]:
+    """A standard normal prior on the unscaled weights, under which rare words count for little."""
     return {
-        "regParam": _PRIOR_EXAMPLES / examples,
+        "regParam": 1 / examples,
         "standardization": False,
         "maxIter": _MAX_ITERATIONS,
         "tol": 1e-4,

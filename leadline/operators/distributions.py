@@ -1,24 +1,22 @@
-"""Exact percentiles and ranks of groups that are too large for one task.
+"""Exact percentiles and ranks of groups that may be too large for one task.
 
 Spark's exact `percentile` holds all distinct values of a group in one task's memory, and a few
-groups hold nearly all issues. Here equal values are first counted, and the distinct values are
-spread over buckets that each span a thousandth of their magnitude. The bucket totals, a few
-thousand rows per group whatever its size, say how many values lie below each bucket. Only
-single buckets are ever sorted.
+groups hold nearly all issues. So equal values are counted first, and the counts are saved. Only if
+they turn out to be few does that function get them. Otherwise they are ranked on a `Timeline`,
+which spreads a large group over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rises with the value. Nulls get a bucket of their own, so that the column is never null.
-_BUCKET = "coalesce(cast(signum(value) * floor(1000 * log1p(1e6 * abs(value))) as int), 2147483647)"
+from leadline.operators.timeline import Timeline, running_sum
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
+from leadline.sources.workspace import Workspace
 
 
 class Percentile(NamedTuple):
@@ -37,31 +35,20 @@ def exact_percentiles(
     is null if nothing remains.
     """
     columns = list(dict.fromkeys(percentile.column for percentile in wanted.values()))
-    fractions = {percentile.fraction for percentile in wanted.values()}
-    values = F.array(*(F.col(name).cast("double") for name in columns))
+    values = ", ".join(f"double(`{name}`)" for name in columns)
     counts = (
-        rows.select(*keys, F.posexplode(values).alias("series", "value"))
+        rows.select(*keys, F.expr(f"posexplode(array({values})) as (series, value)"))
         .groupBy(*keys, "series", "value")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.expr("count(*) as weight"))
     )
-    counts = _in_buckets(counts, [*keys, "series"])
-
-    needed = [_holds_place(place) for f in sorted(fractions) for place in _places_around(f)]
-    buckets = _bucket_offsets(counts).where(reduce(or_, needed, F.col("total") == 0))
-    placed = _with_values_below(counts, buckets)
-
-    def value_at(series: int, place: str) -> Column:
-        return F.max(F.when((F.col("group.series") == series) & _holds_place(place), F.col("value")))
-
-    def interpolate(percentile: Percentile) -> Column:
-        series = columns.index(percentile.column)
-        low, high = (value_at(series, place) for place in _places_around(percentile.fraction))
-        part = F.max(F.expr(f"if(group.series = {series}, {_place(percentile.fraction)} % 1, null)"))
-        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
-
-    return placed.groupBy(*(F.col("group")[key].alias(key) for key in keys)).agg(
-        F.max("row_count").alias("row_count"),
-        *(interpolate(percentile).alias(name) for name, percentile in wanted.items()),
+    counts, saved = Workspace(rows.sparkSession, "percentiles").save("counts", counts)
+    if saved["row_count"] <= MAX_ROWS_IN_MEMORY.of(rows):
+        percentile = _percentile_in_memory
+    else:
+        counts, percentile = _with_values_below(counts, [*keys, "series"]), _percentile_by_rank
+    return counts.groupBy(*keys).agg(
+        F.expr("sum(weight) filter (where series = 0) as row_count"),
+        *(percentile(columns.index(p.column), p.fraction).alias(name) for name, p in wanted.items()),
     )
 
 
@@ -83,58 +70,40 @@ def with_share_below(
 
     counts = (
         weighted(population, 1)
-        .unionByName(weighted(probes, 0))
+        .union(weighted(probes, 0))
         .groupBy(*keys, "value")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(weight) as weight"), F.expr("any(weight = 0) as probed"))
     )
-    counts = _in_buckets(counts, keys)
-    shares = _with_values_below(counts, _bucket_offsets(counts)).select(
-        "group.*", F.col("value").alias(column), F.try_divide("below", "total").alias(name)
+    counts = Workspace(probes.sparkSession, "ranks").save("counts", counts).rows
+    shares = (
+        _with_values_below(counts, keys)
+        .where("probed")
+        .select(*keys, F.col("value").alias(column), F.try_divide("below", "total").alias(name))
     )
     return probes.join(shares, [*keys, column], "left")
 
 
-def _in_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack the keys into one `group`, in which nulls join, and bucket the values."""
-    return counts.select(
-        F.struct(*keys).alias("group"),
-        F.expr(_BUCKET).alias("bucket"),
-        "value",
-        "weight",
-        F.expr("if(value is null, 0, weight)").alias("held"),
-    )
-
-
-def _bucket_offsets(counts: DataFrame) -> DataFrame:
-    """Per bucket: the values `held` and `below` it, and its group's `total` and `row_count`."""
-    group = Window.partitionBy("group")
-    totals = counts.groupBy("group", "bucket").agg(
-        F.sum("held").alias("held"), F.sum("weight").alias("weight")
-    )
-    return totals.select(
-        "group",
-        "bucket",
-        "held",
-        (F.sum("held").over(group.orderBy("bucket")) - F.col("held")).alias("below"),
-        F.sum("held").over(group).alias("total"),
-        F.sum("weight").over(group).alias("row_count"),
-    )
-
-
-def _with_values_below(counts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """For each value in the given buckets, how many values of its group lie `below` it."""
-    inside = F.sum("held").over(Window.partitionBy("group", "bucket").orderBy("value"))
-    joined = counts.join(buckets.drop("held"), ["group", "bucket"])
-    return joined.withColumn("below", F.col("below") + inside - F.col("held"))
+def _with_values_below(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many values of its group lie `below` each counted value, and the group's `total`."""
+    # Inside a struct, a null key joins with a null key.
+    packed = counts.withColumn("group", F.struct(*keys)).drop(*keys)
+    totals = packed.groupBy("group").agg(F.expr("sum(if(value is null, 0, weight)) as total"))
+    timeline = Timeline.of(packed, ["group"], ["value"])
+    ranked = timeline.with_running(up_to=running_sum(F.col("weight"))).join(totals).rows
+    return ranked.selectExpr("group.*", "*", "up_to - weight as below")
 
 
-def _place(fraction: float) -> str:
-    return f"({fraction!r}D * (total - 1))"
+def _percentile_in_memory(series: int, fraction: float) -> Column:
+    return F.expr(f"percentile(value, {fraction}D, weight) filter (where series = {series})")
 
 
-def _places_around(fraction: float) -> tuple[str, str]:
-    return f"floor{_place(fraction)}", f"ceil{_place(fraction)}"
+def _percentile_by_rank(series: int, fraction: float) -> Column:
+    place = f"({fraction}D * (total - 1))"
 
+    def value_at(rank: str) -> Column:
+        holds_rank = f"{rank} between below and below + weight - 1"
+        return F.expr(f"max(value) filter (where series = {series} and {holds_rank})")
 
-def _holds_place(place: str) -> Column:
-    return F.expr(f"below <= {place} and {place} < below + held")
+    low, high = value_at(f"floor{place}"), value_at(f"ceil{place}")
+    part = F.expr(f"max({place} % 1) filter (where series = {series})")
+    return F.when(low == high, low).otherwise(low * (1 - part) + high * part)

@@ -60,11 +60,11 @@ def cut_at_months(spans: DataFrame) -> DataFrame:
 
     `month_start` is the first day of the piece's month.
     """
-    last_instant = F.timestamp_micros(F.unix_micros("ended") - 1)
-    first, last = (F.trunc(utc_date(moment), "month") for moment in ("created", last_instant))
+    spans = spans.withColumn("_last", F.timestamp_micros(F.unix_micros("ended") - 1))
+    first, last = F.trunc(utc_date("created"), "month"), utc_date("_last")
     further = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    months = spans.withColumn("_months_on", F.explode(F.sequence(F.lit(0), further)))
-    months = months.withColumn("month_start", F.add_months(first, "_months_on")).drop("_months_on")
+    months = spans.withColumn("_nth", F.explode(F.sequence(F.lit(0), further)))
+    months = months.withColumn("month_start", F.add_months(first, "_nth")).drop("_last", "_nth")
     return months.withColumns(
         {
             "created": F.greatest("created", day_start("month_start")),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from leadline.functions import times
+from leadline.operators.joins import one_of_each
 from leadline.settings import Settings
 
 
@@ -81,7 +82,7 @@ def by_component(issues: DataFrame, components: DataFrame) -> DataFrame:
     This needs no shuffle if the issues are already partitioned by `id`.
     """
     named = with_component_names(by_component_id(issues), components)
-    return named.drop("component_id").dropDuplicates(["id", "component"])
+    return one_of_each(named.drop("component_id"), ["id", "component"])
 
 
 def with_teams(rows: DataFrame, component_teams: DataFrame) -> DataFrame:
@@ -127,13 +128,12 @@ def with_utc_dates(rows: DataFrame) -> DataFrame:
 
 def with_calendar_labels(rows: DataFrame) -> DataFrame:
     """Add the week, month, year and year-week of the date `issue_created`."""
-    week, year = times.week_label("issue_created"), times.year_label("issue_created")
     return rows.withColumns(
         {
-            "week_created": week,
+            "week_created": times.week_label("issue_created"),
             "month_created": times.month_label("issue_created"),
-            "year_created": year,
-            "year_week_created": F.concat(year, F.lit("-"), week),
+            "year_created": times.year_label("issue_created"),
+            "year_week_created": times.year_week_label("issue_created"),
         }
     )
 

@@ -1,10 +1,10 @@
-"""Small join helpers."""
+"""Small helpers for joining and deduplicating."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,15 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row per key, for rows that are partitioned by part of it and seldom repeat.
+
+    There `dropDuplicates` takes several times as long, as it aggregates every column twice.
+    """
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
+    return rows.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+
+
 def rows_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal one of the others in the columns, null being equal to null."""
     return _filter_by(rows, others, columns, "semi")

@@ -20,14 +20,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadline.functions.ordering import sort_key
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY, MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
-MIN_SLICE_ROWS = "spark.leadline.minSliceRows"
-"""Session option: no slice is planned with fewer rows than this."""
-
-_DEFAULT_MIN_SLICE_ROWS = 4_000
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 16
-_MAX_BROADCAST_ROWS = 200_000
+# Slices are hashed to partitions, and only many small ones spread evenly.
+_SLICES_PER_PARTITION = 32
+_MAX_SLICES = 100_000
+_SAMPLES_PER_SLICE = 8
 _COPIES_PER_CHUNK = 10_000
 
 _SLICE = "_slice"
@@ -62,8 +60,8 @@ def running_min(value: Column) -> Running:
 
 class _Cuts(NamedTuple):
     table: DataFrame | None = None
-    """One row per heavy key, with its sorted cuts. There are about 8 cuts per shuffle partition
-    in all, however large the input is, so the table is safe to broadcast."""
+    """One row per heavy key, with its sorted cuts. However large the input, there are at most
+    about `_MAX_SLICES` cuts in all, so the table is safe to broadcast."""
     longest: int = 0
     crowded: bool = False
     """Whether a single position of a key holds more rows than a slice should."""
@@ -196,7 +194,8 @@ class Timeline:
         count = F.coalesce(COPIES, F.lit(1))  # An outer join leaves it null.
         starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
         chunks = self.rows.withColumn("_first", F.explode(starts))
-        chunks = chunks.repartition(_partitions(chunks), *self._keys, *self._order, "_first")
+        spread_by = (*self._keys, *self._order, "_first")
+        chunks = chunks.repartition(SHUFFLE_PARTITIONS.of(chunks), *spread_by)
         last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), count)
         copies = chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
         is_last = F.col("_copy") == count
@@ -228,33 +227,28 @@ def _earlier(name: str) -> str:
     return f"_earlier_{name}"
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _plan_cuts(rows: DataFrame, keys: list[str], position: Column, descending: bool) -> _Cuts:
     """Find the keys that fill two slices or more, and evenly spaced positions among their rows."""
-    spark = rows.sparkSession
-    total = rows.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, total // (_SLICES_PER_PARTITION * _partitions(rows)))
+    spark, total = rows.sparkSession, rows.count()
+    slices = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES)
+    slice_rows = max(MIN_SLICE_ROWS.of(rows), total // slices)
     if total < 2 * slice_rows:
         return _Cuts()
 
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    starts = F.filter("seen", lambda _, index: index % stride == 0)
     heavy = (
         rows.sample(stride / slice_rows, seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(position), asc=not descending).alias("seen"))
-        .where(F.size("seen") >= 2 * stride)
-        .select(*keys, F.size(starts).alias("wanted"), F.array_distinct(starts).alias("starts"))
-        .select(
+        .where(f"size(seen) >= {2 * stride}")
+        .selectExpr(
             *keys,
-            F.slice("starts", 2, F.size("starts")).alias(_CUTS),
-            (F.size("starts") - 1).alias("cut_count"),
-            (F.size("starts") < F.col("wanted")).alias("crowded"),
+            f"array_distinct(filter(seen, (position, index) -> index % {stride} = 0)) as starts",
+            f"slice(starts, 2, size(starts)) as {_CUTS}",
+            "size(starts) - 1 as cut_count",
+            f"size(starts) < ceil(size(seen) / {stride}) as crowded",
         )
+        .drop("starts")
     )
     # Held as values, so that every branch of a plan and every retried task sees the same cuts.
     found = heavy.toArrow()
@@ -286,7 +280,8 @@ def _assign_slices(
 
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows as a broadcast if a look shows that they are few; else as they are, to shuffle."""
-    fetched = rows.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > _MAX_BROADCAST_ROWS:
+    allowed = MAX_ROWS_IN_MEMORY.of(rows)
+    fetched = rows.limit(allowed + 1).toArrow()
+    if fetched.num_rows > allowed:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))

@@ -53,7 +53,7 @@ def measured_issues(
     if failures:
         issues = issue_ops.with_listed(issues, tracker.fail_list)
     if history is None:
-        history = history_totals(tracker.changelog, settings.workflow)
+        history = history_totals(tracker.status_log, settings.workflow)
     return with_durations(issues.repartition("id"), history, settings)
 
 

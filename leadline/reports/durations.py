@@ -12,7 +12,7 @@ from leadline.operators.distributions import Percentile, exact_medians, exact_pe
 from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import done_or_now, relabel_failures, scoped_issues
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import as_lookup, one_of_each
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.counting import RunReport
@@ -210,4 +210,4 @@ def _finished_by_team(
     """The finished issues in scope, once for each team that owns one of their components."""
     finished = F.col("done").isNotNull()
     measured = marts.measured_issues(tracker, settings, only=finished, history=history)
-    return marts.team_facts(measured, tracker).drop("component").dropDuplicates(["id", "team"])
+    return one_of_each(marts.team_facts(measured, tracker).drop("component"), ["id", "team"])

@@ -117,7 +117,7 @@ def history_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     The order of simultaneous changes is unknown. So a change is no break if any change at the
     issue's previous instant, or another one at its own, led to the status that it starts from.
     """
-    changes = history.timed_status_changes(Tracker.open(spark, source).changelog)
+    changes = history.timed_status_changes(Tracker.open(spark, source).status_log)
     timeline = history.change_timeline(changes, latest_first=True)
     timeline = timeline.with_next(preceded_at="created").without_repeats()
     simultaneous = Window.partitionBy(*timeline.partition_columns, "created")
@@ -148,7 +148,7 @@ def status_snapshot_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     """Issues whose status is none of those logged at the last instant of their history."""
     tracker = Tracker.open(spark, source)
     entries = (
-        history.timed_status_changes(tracker.changelog)
+        history.timed_status_changes(tracker.status_log)
         .where(F.col("to_string").isNotNull())
         .groupBy(F.col("issue_id").alias("id"), "to_string")
         .agg(F.max("created").alias("entered"))

@@ -23,7 +23,7 @@ def approx_stay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The 50th, 85th and 95th percentile of the finished stays per project and status."""
     tracker = Tracker.open(spark, source)
     stays = (
-        closed_stays(tracker.changelog)
+        closed_stays(tracker.status_log)
         .where(F.col("to_string").isNotNull())
         .join(keyed_like_changes(tracker.issues, "project_key"))
     )

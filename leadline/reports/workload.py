@@ -80,7 +80,7 @@ def workload_by_month_worked(
 ) -> DataFrame:
     """In-progress days by team, issue type and the month in which they were really spent."""
     tracker = Tracker.open(spark, source)
-    pieces = history.cut_at_months(history.progress_stays(tracker.changelog, settings.workflow).rows)
+    pieces = history.cut_at_months(history.progress_stays(tracker.status_log, settings.workflow).rows)
     worked = pieces.groupBy(F.col("issue_id").alias("id"), "month_start").agg(
         F.sum(micros_between("created", "ended")).alias("micros")
     )
@@ -108,7 +108,7 @@ def assignee_progress_days(
     is_status = F.col("field_id") == "status"
     changes = tracker.changelog.where("field_id in ('status', 'assignee') and created is not null")
     changes = changes.select("issue_id", *CHANGE_ORDER, is_status.alias("is_status"))
-    last_moves = history.timed_status_changes(tracker.changelog).groupBy("issue_id")
+    last_moves = history.timed_status_changes(tracker.status_log).groupBy("issue_id")
     timeline = (
         Timeline.of(changes, ["issue_id"], CHANGE_ORDER, ties=["is_status"])
         .with_next(ended="created")

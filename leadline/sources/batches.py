@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from leadline.functions.times import utc_date, year_month_label
+from leadline.functions.times import utc_month
 from leadline.operators.joins import rows_matching, rows_not_matching
 from leadline.sources.counting import write_counted
 from leadline.sources.files import matching_paths
@@ -136,9 +136,9 @@ class MonthlyLog:
         return rows.drop("month", "batch")
 
 
-def month_of(moment: Column | str) -> Column:
-    """The `month` folder of an instant."""
-    return year_month_label(utc_date(moment)).alias("month")
+def month_of(moment: str) -> Column:
+    """The `month` folder of a timestamp column."""
+    return utc_month(moment).alias("month")
 
 
 def months_in(rows: DataFrame) -> set[str]:

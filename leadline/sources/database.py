@@ -54,7 +54,7 @@ class Database:
             # Next to a plain equality, the optimizer would take the second test for granted.
             rows = rows.where(stored.between(wanted, wanted))
             rows = rows.where(stored.cast("binary") == wanted.cast("binary"))
-        return conform(_parse_lists(rows, schema), schema)
+        return conform(_adapt(rows, name, schema), schema)
 
     def replace(self, rows: DataFrame, table: str) -> int:
         """Make the table hold exactly these columns and rows, and return their number.
@@ -136,8 +136,17 @@ def _transaction(connection: JavaObject) -> Iterator[JavaObject]:
         raise
 
 
-def _parse_lists(rows: DataFrame, schema: StructType) -> DataFrame:
-    """A database without array columns may hold a declared list as JSON text."""
-    texts = {f.name for f in rows.schema if isinstance(f.dataType, StringType)}
-    lists = [f for f in schema if isinstance(f.dataType, ArrayType) and f.name in texts]
-    return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in lists})
+def _adapt(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Bridge two differences from the declared schema.
+
+    A database without array columns may hold a list as JSON text. And a missing column fails only
+    the jobs that read it, so the marts can be built from a changelog without `loaded_at`.
+    """
+    stored = {column.name: column.dataType for column in rows.schema}
+    adapted = {}
+    for column in schema:
+        if column.name not in stored:
+            adapted[column.name] = F.raise_error(f"{table} has no column {column.name}")
+        elif isinstance(column.dataType, ArrayType) and isinstance(stored[column.name], StringType):
+            adapted[column.name] = F.from_json(column.name, column.dataType)
+    return rows.withColumns(adapted)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -112,14 +111,9 @@ def detailed_mart_schema(workflow: Workflow) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the schema's columns in its order and types, and turn NaN into null."""
-    present = {field.name: field.dataType for field in rows.schema}
-    columns = []
-    for field in schema:
-        if field.dataType == DOUBLE:
-            number = F.col(field.name).cast("double")
-            columns.append(F.nanvl(number, F.lit(None)).alias(field.name))
-        elif field.dataType != present.get(field.name):
-            columns.append(F.col(field.name).cast(field.dataType))
-        else:
-            columns.append(field.name)
-    return rows.select(*columns)
+
+    def conformed(field: StructField) -> str:
+        value = f"cast(`{field.name}` as {field.dataType.simpleString()})"
+        return f"nanvl({value}, null)" if field.dataType == DOUBLE else value
+
+    return rows.selectExpr(*(f"{conformed(field)} as `{field.name}`" for field in schema))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.sources.database import Database
 from leadline.sources.folder import Folder
 from leadline.sources.schemas import TRACKER_TABLES
 from leadline.sources.store import Store
+from leadline.sources.workspace import Workspace
 
 
 def _table(name: str, description: str) -> property:
@@ -54,6 +57,17 @@ class Tracker:
             self._tables[name] = self._store.read(self.spark, name, TRACKER_TABLES[name])
         return self._tables[name]
 
+    @cached_property
+    def status_log(self) -> DataFrame:
+        """The changelog's status rows without `loaded_at`, fit to be scanned more than once.
+
+        From a database they are fetched a single time, into the shared folder.
+        """
+        rows = self.changelog.where("field_id = 'status'").drop("loaded_at")
+        if isinstance(self._store, Database):
+            return Workspace(self.spark, "status-log").save("rows", rows).rows
+        return rows
+
     def with_tables(self, **tables: DataFrame) -> Tracker:
         """A tracker in which the given tables replace this one's."""
         return Tracker(self.spark, self._store, **{**self._tables, **tables})

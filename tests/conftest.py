@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from leadline.operators.timeline import MIN_SLICE_ROWS
+from leadline import Database
+from leadline.operators.tuning import MIN_SLICE_ROWS
 from leadline.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tracker
@@ -24,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        MIN_SLICE_ROWS: "40",
+        MIN_SLICE_ROWS.key: "40",
     }
     session = build_session("leadline-tests", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -67,3 +69,9 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder in which no table has a row."""
     return write_tracker(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def database() -> Database:
+    """A new database in the Derby engine that runs inside Spark's own process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
