@@ -17,6 +17,7 @@ from leadline.plans.extracts import sprint_preview
 from leadline.plans.publish import publish_marts, publish_table
 from leadline.session import build_session
 from leadline.sources.folder import Folder
+from leadline.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -55,10 +56,11 @@ def _run(spark: SparkSession, config: Configuration, options: argparse.Namespace
         "target": target.root if isinstance(target, Folder) else target,
     }
     taken = {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
-    result = job(spark, config.to_tracker(spark), **taken)
-    if options.save_to is not None:
-        result = publish_table(result, f"{options.job}_result", open_store(options.save_to))
-    result.show(truncate=60)
+    with Workspace(spark, options.job):
+        result = job(spark, config.to_tracker(spark), **taken)
+        if options.save_to is not None:
+            result = publish_table(result, f"{options.job}_result", open_store(options.save_to))
+        result.show(truncate=60)
 
 
 def _stream(spark: SparkSession, config: Configuration, options: argparse.Namespace) -> None:

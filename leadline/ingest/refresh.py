@@ -60,17 +60,17 @@ class DurationTable:
         if earlier_runs and until <= earlier_runs[-1]:
             return 0
 
-        issues = tracker.issues
         changelog = tracker.changelog.where(loaded_at < F.timestamp_micros(F.lit(until)))
         with Workspace(tracker.spark, "refresh") as workspace:
             if earlier_runs:
                 since = F.timestamp_micros(F.lit(earlier_runs[-1]))
-                touched = history_of_touched_issues(changelog, since)
-                changelog = workspace.save("history", touched).rows
-                ids = changelog.selectExpr("issue_id as id").distinct()
-                issues = issues.join(ids, "id", "semi")
-            affected = tracker.with_tables(issues=issues, changelog=changelog)
-            rows = by_component(measured_issues(affected, self._settings), tracker.components)
+                touched = workspace.save("history", history_of_touched_issues(changelog, since))
+                totals = history_totals(touched.rows, self._settings.workflow)
+                measured = measured_issues(tracker, self._settings, history=totals)
+                measured = measured.where(F.col("status_rows") > 0)
+            else:
+                measured = measured_issues(tracker.with_tables(changelog=changelog), self._settings)
+            rows = by_component(measured, tracker.components)
             return self._table.upsert(until, rows.withColumn("last_run", F.lit(len(earlier_runs))))
 
     def read(self) -> DataFrame:

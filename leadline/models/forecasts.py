@@ -15,6 +15,7 @@ from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import child_issues, epics, sole_teams
 from leadline.operators.joins import as_lookup
+from leadline.operators.tuning import SHUFFLE_PARTITIONS
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Location, Workspace
@@ -180,6 +181,8 @@ def _with_finish_chances(children: DataFrame, paces: DataFrame) -> DataFrame:
     rows = with_share(rows, "days", "outlasted")
     rows = rows.withColumn("stalled", F.col("outlasted") >= _STALLED_AFTER)
     rows = rows.withColumns({name: F.expr(f"if(stalled, 0, {name})") for name in ("days", "outlasted")})
+    # Spread before the rows multiply, and so that the sums per epic need no further shuffle.
+    rows = rows.repartition(SHUFFLE_PARTITIONS.of(rows), "epic")
     rows = rows.withColumn("ahead", F.explode(F.lit(_HORIZONS)))
     rows = with_share(rows, "days + ahead + 1", "done_by_then")
     return rows.withColumn("chance", F.expr("(done_by_then - outlasted) / (1 - outlasted)"))

@@ -37,7 +37,8 @@ def flow_clusters(
         if counts["row_count"]:
             vectors = points.withColumn("features", array_to_vector(points.point))
             k_means = KMeans(k=profiles, seed=1, tol=0.01, maxIter=30, predictionCol="cluster_id")
-            members = run.fit(k_means, vectors).transform(vectors).drop("features")
+            model = run.fit(k_means, vectors.select("features"))
+            members = model.transform(vectors).drop("features")
         else:
             members = points.withColumn("cluster_id", F.lit(0))
 

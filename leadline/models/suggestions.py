@@ -7,6 +7,7 @@ the saved model, and reports how that compares with a constant answer on those h
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -122,9 +123,9 @@ def size_suggestion(
 
     learnable = _before(split_at) & F.col("sp").isNotNull()
     scored = _with_chances(run, issues.where(learnable), "sp", issues.where(~learnable))
-    up_to_here = "aggregate(slice(chances, 1, i + 1), 0D, (total, chance) -> total + chance)"
-    median = f"get(filter(classes, (size, i) -> {up_to_here} >= 0.5), 0) as suggested_sp"
-    suggestions = run.store(scored.selectExpr("key", "sp", median))
+    so_far = accumulate(F.get("chances", place) for place in range(len(settings.size_points)))
+    median = F.coalesce(*(F.when(p >= 0.5, F.get("classes", n)) for n, p in enumerate(so_far)))
+    suggestions = run.store(scored.select("key", "sp", median.alias("suggested_sp")))
 
     guesses = [F.col("suggested_sp"), *map(F.lit, settings.size_points.values())]
     error, *constant = suggestions.agg(*(F.avg(F.abs(F.col("sp") - g)) for g in guesses)).first()

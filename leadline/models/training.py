@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from leadline.plans.publish import publish_table
 from leadline.sources.folder import Folder
-from leadline.sources.workspace import Location, output_folder
+from leadline.sources.workspace import Location, cached, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ class ModelRun:
     def fit(self, estimator: Estimator, examples: DataFrame) -> Model:
         """Fit and save a model. What is returned is the saved copy, as a later run would load it."""
         path = f"{self._folder.root}/{self._name}_model"
-        model = estimator.fit(examples)
+        with cached(examples):
+            model = estimator.fit(examples)
         model.write().overwrite().save(path)
         return type(model).load(path)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.operators.joins import as_lookup
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
 from leadline.sources.workspace import Workspace
 
 _RANK_STEPS_PER_TABLE = 4
@@ -155,12 +156,14 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     and the weights follow afterwards from the totals of the flows.
     """
     workspace = Workspace(edges.sparkSession, "page-rank")
-    outgoing = as_lookup(edges.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    shares = edges.join(outgoing, "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    shares = edges.join(as_lookup(outgoing), "node").select(
+        "node", "target", "degree", (damping * F.col("weight") / F.col("total")).alias("share")
     )
+    is_hub = F.col("degree") > MAX_ROWS_IN_MEMORY.of(edges)
+    shares, found = workspace.save("shares", shares, hubs=F.count_if(is_hub))
     # Stating the filters that joins would add keeps every use of the edges identical, and reusable.
-    shares = workspace.save("shares", shares).rows.where("node is not null and target is not null")
+    shares = shares.where("node is not null and target is not null")
     everyone = edges.selectExpr("explode(array(node, target)) as node").distinct()
     flow, counts = workspace.save("start", everyone.selectExpr("node", "1D as flow", "0 as step"))
     tables, totals = [flow], [counts["row_count"]]
@@ -171,8 +174,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         steps = range(first, min(first + _RANK_STEPS_PER_TABLE, iterations + 1))
         flows = []
         for step in steps:
-            arriving = shares.join(flow, "node").groupBy(F.col("target").alias("node"))
-            flow = arriving.agg(F.expr("sum(flow * share) as flow"))
+            sent = shares.join(as_lookup(flow) if found["hubs"] else flow, "node")
+            flow = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(flow * share) as flow"))
             flows.append(flow.withColumn("step", F.lit(step)))
         sums = {f"step_{step}": F.expr(f"sum(if(step = {step}, flow, 0))") for step in steps}
         table, counts = workspace.save(f"steps-{first}", reduce(DataFrame.union, flows), **sums)

@@ -35,12 +35,13 @@ def change_timeline(changes: DataFrame, latest_first: bool = False) -> Timeline:
     return Timeline.of(changes, ["issue_id"], CHANGE_ORDER[:1], CHANGE_ORDER[1:], latest_first)
 
 
-def stays(changes: DataFrame) -> Timeline:
+def stays(changes: DataFrame, wanted: DataFrame | None = None) -> Timeline:
     """Each change as a stay in `to_string` from `created` until `ended`, null while it lasts.
 
-    A repeated row gives a stay of no length, so sums of time need no deduplication.
+    A repeated row gives a stay of no length, so sums of time need no deduplication. Issues whose
+    `issue_id` is not among the `wanted` ones may be left out.
     """
-    return change_timeline(changes).with_next(ended="created")
+    return change_timeline(changes).narrowed_to(wanted).with_next(ended="created")
 
 
 def closed_stays(changelog: DataFrame) -> Timeline:
@@ -49,10 +50,10 @@ def closed_stays(changelog: DataFrame) -> Timeline:
     return distinct.where(F.col("ended").isNotNull())
 
 
-def progress_stays(changelog: DataFrame, workflow: Workflow) -> Timeline:
-    """The stays in progress that have ended and took some time."""
+def progress_stays(changelog: DataFrame, workflow: Workflow, wanted: DataFrame) -> Timeline:
+    """The stays in progress that have ended and took some time, of at least the wanted issues."""
     worked = (F.col("to_string") == workflow.in_progress) & (F.col("ended") > F.col("created"))
-    return stays(timed_status_changes(changelog)).where(worked)
+    return stays(timed_status_changes(changelog), wanted).where(worked)
 
 
 def cut_at_months(spans: DataFrame) -> DataFrame:
@@ -98,13 +99,16 @@ def ticks_by_status(workflow: Workflow) -> dict[str, Column]:
     }
 
 
-def history_totals(changelog: DataFrame, workflow: Workflow) -> DataFrame:
+def history_totals(
+    changelog: DataFrame, workflow: Workflow, wanted: DataFrame | None = None
+) -> DataFrame:
     """One row per `issue_id`: `cycle_started`, days per timed status and `status_rows`.
 
     The changelog is shuffled once and reduced here, before it meets the issues or their
     components, so nothing is multiplied by the length of an issue's history.
     """
-    measured = stays(field_changes(changelog, "status")).rows.withColumn("ticks", stay_ticks())
+    changes = field_changes(changelog, "status")
+    measured = stays(changes, wanted).rows.withColumn("ticks", stay_ticks())
     return measured.groupBy("issue_id").agg(
         cycle_start(workflow),
         F.sum(COPIES).alias("status_rows"),

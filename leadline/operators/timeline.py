@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadline.functions.ordering import sort_key
-from leadline.operators.tuning import MAX_ROWS_IN_MEMORY, MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from leadline.operators import tuning
 
 # Slices are hashed to partitions, and only many small ones spread evenly.
 _SLICES_PER_PARTITION = 32
 _MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 8
-_COPIES_PER_CHUNK = 10_000
+_MAX_CUT_CHARACTERS = 64
 
 _SLICE = "_slice"
 _CUTS = "_cuts"
@@ -94,7 +94,7 @@ class Timeline:
         `rows` at once, so they should come from a scan or a cache.
         """
         keys, position = list(keys), sort_key(*order)
-        cuts = _plan_cuts(rows, keys, position, descending)
+        cuts = _plan_cuts(_with_short_texts(rows, order), keys, position, descending)
         if cuts.crowded:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
         else:
@@ -114,12 +114,38 @@ class Timeline:
         order = self._sorted(self._order + self._ties)
         return Window.partitionBy(*self.partition_columns).orderBy(*order)
 
+    @property
+    def peers(self) -> WindowSpec:
+        """All rows of the key that equal the current one in `order`."""
+        by_position = Window.partitionBy(*self.partition_columns).orderBy(*self._sorted(self._order))
+        return by_position.rangeBetween(Window.currentRow, Window.currentRow)
+
+    @property
+    def follows_cut(self) -> Column:
+        """Whether a cut parts a row from the one before it, so that `window` hides it from that."""
+        if not self._is_cut:
+            return F.lit(False)
+        return (F.col(_SLICE) > 1) & (F.row_number().over(self.window) == 1)
+
+    def narrowed_to(self, ids: DataFrame | None) -> Timeline:
+        """Drop the rows of other keys before the shuffle, if the wanted ones are few.
+
+        Otherwise all rows stay, since finding the wanted ones would take a shuffle of its own.
+        """
+        if ids is None or ids.count() > tuning.MAX_BROADCAST_IDS.of(ids):
+            return self
+        wanted = F.broadcast(ids.select(*self._keys))
+        return replace(self, rows=self.rows.join(wanted, list(self._keys), "semi"))
+
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_next(self, **columns: str) -> Timeline:
-        """Add the next row's value of `order` columns; null for the last row of a key."""
+        """Add the next row's value of `order` columns; null for the last row of a key.
+
+        They must come before any column of `order` that holds long texts.
+        """
         added = {}
         for name, source in columns.items():
             beyond = F.col(f"{_NEXT_CUT}.{source}") if self._is_cut else F.lit(None)
@@ -192,11 +218,11 @@ class Timeline:
         if not self._cuts.crowded:
             return self.rows
         count = F.coalesce(COPIES, F.lit(1))  # An outer join leaves it null.
-        starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
-        chunks = self.rows.withColumn("_first", F.explode(starts))
+        chunk = F.ceil(F.sqrt(count))
+        chunks = self.rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, chunk)))
         spread_by = (*self._keys, *self._order, "_first")
-        chunks = chunks.repartition(SHUFFLE_PARTITIONS.of(chunks), *spread_by)
-        last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), count)
+        chunks = chunks.repartition(tuning.SHUFFLE_PARTITIONS.of(chunks), *spread_by)
+        last = F.least(F.col("_first") + chunk - 1, count)
         copies = chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
         is_last = F.col("_copy") == count
         following = {n: F.when(is_last, F.col(n)).otherwise(F.col(s)) for n, s in next_columns}
@@ -227,11 +253,20 @@ def _earlier(name: str) -> str:
     return f"_earlier_{name}"
 
 
+def _with_short_texts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Bound the size of a cut. The rows themselves are still compared by their whole texts.
+
+    A shortened cut lies just before its row, and still agrees with it in all earlier columns.
+    """
+    texts = [name for name, kind in rows.dtypes if name in order and kind == "string"]
+    return rows.withColumns({name: F.substring(name, 1, _MAX_CUT_CHARACTERS) for name in texts})
+
+
 def _plan_cuts(rows: DataFrame, keys: list[str], position: Column, descending: bool) -> _Cuts:
     """Find the keys that fill two slices or more, and evenly spaced positions among their rows."""
     spark, total = rows.sparkSession, rows.count()
-    slices = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES)
-    slice_rows = max(MIN_SLICE_ROWS.of(rows), total // slices)
+    slices = min(_SLICES_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES)
+    slice_rows = max(tuning.MIN_SLICE_ROWS.of(rows), total // slices)
     if total < 2 * slice_rows:
         return _Cuts()
 
@@ -280,7 +315,7 @@ def _assign_slices(
 
 def _broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows as a broadcast if a look shows that they are few; else as they are, to shuffle."""
-    allowed = MAX_ROWS_IN_MEMORY.of(rows)
+    allowed = tuning.MAX_ROWS_IN_MEMORY.of(rows)
     fetched = rows.limit(allowed + 1).toArrow()
     if fetched.num_rows > allowed:
         return rows

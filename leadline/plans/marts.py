@@ -20,7 +20,7 @@ from leadline.operators import issues as issue_ops
 from leadline.operators import workload
 from leadline.operators.distributions import exact_medians
 from leadline.operators.durations import with_durations
-from leadline.operators.history import history_totals
+from leadline.operators.history import history_totals, keyed_like_changes
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import MEDIAN_MART, WORKLOAD_MART, conform, detailed_mart_schema
 from leadline.sources.tracker import Source, Tracker
@@ -46,14 +46,14 @@ def measured_issues(
     issues = issue_ops.scoped_issues(tracker.issues, settings)
     if only is not None:
         issues = issues.where(only)
+    if history is None:
+        history = history_totals(tracker.status_log(), settings.workflow, keyed_like_changes(issues))
     issues = issues.withColumn("sp", size_points(settings)).drop("summary", "sprints", "labels")
     if names:
         issues = issue_ops.with_user_names(issues, tracker.users)
         issues = issue_ops.with_epic_names(issues, tracker.issues, settings)
     if failures:
         issues = issue_ops.with_listed(issues, tracker.fail_list)
-    if history is None:
-        history = history_totals(tracker.status_log, settings.workflow)
     return with_durations(issues.repartition("id"), history, settings)
 
 

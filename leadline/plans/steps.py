@@ -133,7 +133,7 @@ def sprint_filter(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The changelog's rows about the status field."""
-    return history.field_changes(Tracker.open(spark, source).status_log, "status")
+    return history.field_changes(Tracker.open(spark, source).status_log(), "status")
 
 
 def issue_changes_join(
@@ -176,7 +176,7 @@ def interval_days(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def status_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each issue's days in every timed status."""
-    totals = history.history_totals(Tracker.open(spark, source).status_log, settings.workflow)
+    totals = history.history_totals(Tracker.open(spark, source).status_log(), settings.workflow)
     return totals.select("issue_id", *settings.workflow.day_columns)
 
 
@@ -204,7 +204,7 @@ def issue_history_join(
     """Each issue beside all of its stays, or once with nulls if it has none."""
     tracker = Tracker.open(spark, source)
     issues = history.keyed_like_changes(issue_scope(spark, tracker, settings), "key", "status")
-    rows = with_status_history(issues, tracker.status_log, "left")
+    rows = with_status_history(issues, tracker.status_log(), "left")
     return rows.select(
         "key", "status", "from_string", "to_string", "log_created", "rank", "status_ended"
     )

@@ -55,7 +55,7 @@ def cumulative_flow(spark: SparkSession, source: Source, settings: Settings = DE
     tracker, series = Tracker.open(spark, source), ["project_key", "status"]
     entered, left = times.utc_date("created"), times.utc_date("ended")
     overnight = (
-        history.stays(history.timed_status_changes(tracker.status_log))
+        history.stays(history.timed_status_changes(tracker.status_log()))
         .where(F.col("to_string").isNotNull() & ~entered.eqNullSafe(left))
         .join(history.keyed_like_changes(tracker.issues, "project_key"))
     )
@@ -115,15 +115,15 @@ def aging_work(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     less time.
     """
     tracker = Tracker.open(spark, source)
-    tracked = list(settings.workflow.tracked.values())
+    log, tracked = tracker.status_log(), list(settings.workflow.tracked.values())
     finished = (
-        history.closed_stays(tracker.status_log)
+        history.closed_stays(log)
         .where(F.col("to_string").isin(tracked))
         .join(history.keyed_like_changes(tracker.issues, "project_key"))
         .rows.withColumnRenamed("to_string", "status")
         .withColumn("micros", times.micros_between("created", "ended"))
     )
-    moves = history.timed_status_changes(tracker.status_log).groupBy(F.col("issue_id").alias("id"))
+    moves = history.timed_status_changes(log).groupBy(F.col("issue_id").alias("id"))
     age = times.micros_between(F.max("created"), times.instant(settings.as_of))
     waiting = tracker.issues.where(F.isnull("done") & F.col("status").isin(tracked))
     waiting = waiting.join(moves.agg(age.alias("micros")), "id")
@@ -135,7 +135,7 @@ def aging_work(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 def backlog_wait(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each issue's first wait in the backlog, which no change starts, and its later returns there."""
     tracker, backlog = Tracker.open(spark, source), settings.workflow.backlog
-    stays = history.stays(history.timed_status_changes(tracker.status_log)).without_repeats()
+    stays = history.stays(history.timed_status_changes(tracker.status_log())).without_repeats()
     returned = F.col("to_string") == backlog
     per_issue = stays.rows.groupBy("issue_id").agg(
         F.min(change_key()).alias("first_move"),
@@ -164,7 +164,8 @@ def peak_parallel_work(
     tracker, month = Tracker.open(spark, source), ["team", "month_start"]
     scoped = scoped_issues(tracker.issues, settings)
     teams = issue_teams(scoped, tracker.components, tracker.component_teams)
-    stays = history.progress_stays(tracker.status_log, settings.workflow)
+    ids = history.keyed_like_changes(scoped)
+    stays = history.progress_stays(tracker.status_log(), settings.workflow, ids)
     steps = (
         history.cut_at_months(stays.join(history.keyed_like_changes(teams, "team")).rows)
         .selectExpr(*month, "stack(2, created, 1, ended, -1) as (at, step)")

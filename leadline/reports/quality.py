@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.functions.numbers import sum_or_zero
@@ -16,6 +16,7 @@ from leadline.operators import issues as issue_ops
 from leadline.operators.timeline import COPIES, Timeline, running_max
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
+from leadline.sources.workspace import Workspace
 
 
 def source_quality_report(
@@ -117,21 +118,25 @@ def history_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     The order of simultaneous changes is unknown. So a change is no break if any change at the
     issue's previous instant, or another one at its own, led to the status that it starts from.
     """
-    changes = history.timed_status_changes(Tracker.open(spark, source).status_log)
+    changes = history.timed_status_changes(Tracker.open(spark, source).status_log())
     timeline = history.change_timeline(changes, latest_first=True)
     timeline = timeline.with_next(preceded_at="created").without_repeats()
-    simultaneous = Window.partitionBy(*timeline.partition_columns, "created")
-    neighbours = timeline.rows.select(
+    continues = F.lead(F.array("to_string")).over(timeline.window).eqNullSafe(F.array("from_string"))
+    previous_at = F.expr("max(nullif(preceded_at, created))").over(timeline.peers)
+    tied = F.count("*").over(timeline.peers) > 1
+    precedes_tie = F.lag("created", 1).over(timeline.window) == F.lag("created", 2).over(timeline.window)
+    marked = timeline.rows.select(
         "issue_id",
         *CHANGE_ORDER,
-        F.lead(F.array("to_string")).over(timeline.window).alias("preceding_status"),
-        F.expr("max(nullif(preceded_at, created))").over(simultaneous).alias("previous_at"),
+        previous_at.alias("previous_at"),
+        (previous_at.isNotNull() & ~continues).alias("suspect"),
+        (tied | precedes_tie | timeline.follows_cut).alias("unseen"),
     )
-    # Nearly all changes continue the row just before them; only the rest need a search.
-    breaks = neighbours.where(
-        "previous_at is not null and not preceding_status <=> array(from_string)"
-    )
-    others = timeline.rows.selectExpr(
+    # Nearly all changes continue the row next to them. The rest can only be cleared by a row that
+    # the window did not show them: one at or just before a shared instant, or one beyond a cut.
+    unusual = Workspace(spark, "chain-breaks").save("rows", marked.where("suspect or unseen")).rows
+    breaks = unusual.where("suspect")
+    others = unusual.where("unseen").selectExpr(
         "issue_id as other_issue",
         "created as other_at",
         "from_string as other_from",
@@ -141,14 +146,14 @@ def history_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     is_itself = F.expr("other_from <=> from_string and other_to <=> to_string")
     breaks = breaks.join(others, leads_here & F.expr("other_at = previous_at"), "anti")
     breaks = breaks.join(others, leads_here & F.expr("other_at = created") & ~is_itself, "anti")
-    return breaks.drop("preceding_status")
+    return breaks.drop("suspect", "unseen")
 
 
 def status_snapshot_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     """Issues whose status is none of those logged at the last instant of their history."""
     tracker = Tracker.open(spark, source)
     entries = (
-        history.timed_status_changes(tracker.status_log)
+        history.timed_status_changes(tracker.status_log())
         .where(F.col("to_string").isNotNull())
         .groupBy(F.col("issue_id").alias("id"), "to_string")
         .agg(F.max("created").alias("entered"))

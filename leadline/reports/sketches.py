@@ -17,13 +17,14 @@ from leadline.sources.workspace import Target
 _PERCENTILE_ACCURACY = 1_000  # A rank error of at most 0.1%.
 _KLL_SIZE = 800  # A rank error of about 0.4%, in some 20 KB.
 _HLL_BITS = 14  # A standard error of 0.8%, in at most 16 KB.
+_MERGE_FAN_IN = 1_000
 
 
 def approx_stay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The 50th, 85th and 95th percentile of the finished stays per project and status."""
     tracker = Tracker.open(spark, source)
     stays = (
-        closed_stays(tracker.status_log)
+        closed_stays(tracker.status_log())
         .where(F.col("to_string").isNotNull())
         .join(keyed_like_changes(tracker.issues, "project_key"))
     )
@@ -114,7 +115,8 @@ def approx_dominant_keys(spark: SparkSession, source: Source, share: float = 0.0
     """The issues, epics and accounts that fill more than `share` of their column.
 
     None that fills less than half that share is reported. Each column is read once into a
-    frequent-items sketch of fixed size, so its values are never shuffled.
+    frequent-items sketch of fixed size, so its values are never shuffled. The tasks' sketches are
+    merged in two levels.
     """
     tracker = Tracker.open(spark, source)
     # A sketch of m counters is off by at most 3.5 / m of the rows, here under a fifth of `share`.
@@ -122,13 +124,18 @@ def approx_dominant_keys(spark: SparkSession, source: Source, share: float = 0.0
 
     def dominant(table: str, column: str) -> DataFrame:
         values = tracker.table(table).where(F.col(column).isNotNull())
-        top = F.expr(f"approx_top_k({column}, {candidates}, {counters}) as top")
+        sketch = F.expr(f"approx_top_k_accumulate({column}, {counters}) as sketch")
+        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
         return (
-            values.agg(top, F.count("*").alias("total_rows"))
-            .select(F.inline("top"), "total_rows")
+            values.withColumn("merger", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+            .groupBy("merger")
+            .agg(sketch, F.count("*").alias("counted"))
+            .groupBy(F.lit(f"{table}.{column}").alias("source"))
+            .agg(top.alias("top"), F.sum("counted").alias("total_rows"))
+            .select("source", F.inline("top"), "total_rows")
             .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
             .select(
-                F.lit(f"{table}.{column}").alias("source"),
+                "source",
                 F.col("item").cast("string").alias("value"),
                 F.col("count").alias("estimated_rows"),
                 "total_rows",

@@ -24,7 +24,7 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often each move between statuses happens in a project, and the median wait before it."""
     tracker = Tracker.open(spark, source)
     move = F.struct("project_key", *_MOVE)  # Inside a struct, null joins with null.
-    changes = history.timed_status_changes(tracker.status_log)
+    changes = history.timed_status_changes(tracker.status_log())
     projects = history.keyed_like_changes(tracker.issues, "project_key")
     moves = (
         history.change_timeline(changes, latest_first=True)
@@ -50,7 +50,7 @@ def workflow_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Issues grouped by their route: the statuses they entered, in the order of first entry."""
     tracker = Tracker.open(spark, source)
     first_entries = (
-        history.timed_status_changes(tracker.status_log)
+        history.timed_status_changes(tracker.status_log())
         .where(F.col("to_string").isNotNull())
         .groupBy("issue_id", "to_string")
         .agg(F.min("created").alias("entered"))
@@ -82,7 +82,7 @@ def rework_rates(spark: SparkSession, source: Source, settings: Settings = DEFAU
         "shelved": entered == steps.backlog,
     }
     per_issue = (
-        history.field_changes(tracker.status_log, "status")
+        history.field_changes(tracker.status_log(), "status")
         .groupBy(F.col("issue_id").alias("id"))
         .agg(*((F.count_if(rule) > 0).alias(name) for name, rule in setbacks.items()))
     )
@@ -108,7 +108,7 @@ def status_outlook(spark: SparkSession, source: Source, settings: Settings = DEF
     tracker, group = Tracker.open(spark, source), ["project_key", "issue_type"]
     ends = {"p_done": settings.workflow.done, "p_canceled": settings.workflow.canceled}
     weights = (
-        history.field_changes(tracker.status_log, "status")
+        history.field_changes(tracker.status_log(), "status")
         .where(F.expr("from_string != to_string") & ~F.col("from_string").isin(*ends.values()))
         .select(F.col("issue_id").alias("id"), *_MOVE)
         .distinct()

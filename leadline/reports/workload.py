@@ -80,11 +80,13 @@ def workload_by_month_worked(
 ) -> DataFrame:
     """In-progress days by team, issue type and the month in which they were really spent."""
     tracker = Tracker.open(spark, source)
-    pieces = history.cut_at_months(history.progress_stays(tracker.status_log, settings.workflow).rows)
+    scoped = issue_ops.scoped_issues(tracker.issues, settings)
+    ids = history.keyed_like_changes(scoped)
+    stays = history.progress_stays(tracker.status_log(), settings.workflow, ids)
+    pieces = history.cut_at_months(stays.rows)
     worked = pieces.groupBy(F.col("issue_id").alias("id"), "month_start").agg(
         F.sum(micros_between("created", "ended")).alias("micros")
     )
-    scoped = issue_ops.scoped_issues(tracker.issues, settings)
     teams = issue_ops.issue_teams(scoped, tracker.components, tracker.component_teams, "issue_type")
     return (
         worked.join(teams, "id")
@@ -108,7 +110,7 @@ def assignee_progress_days(
     is_status = F.col("field_id") == "status"
     changes = tracker.changelog.where("field_id in ('status', 'assignee') and created is not null")
     changes = changes.select("issue_id", *CHANGE_ORDER, is_status.alias("is_status"))
-    last_moves = history.timed_status_changes(tracker.status_log).groupBy("issue_id")
+    last_moves = changes.where("is_status").groupBy("issue_id")
     timeline = (
         Timeline.of(changes, ["issue_id"], CHANGE_ORDER, ties=["is_status"])
         .with_next(ended="created")

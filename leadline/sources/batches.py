@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, for incremental and streaming jobs.
 
 A batch writes only to folders that carry its number, and reads only what earlier batches wrote.
-Running it again after a failure therefore gives the same tables, and its cost follows the rows
-that it changes rather than the size of the table. Each table has one writer at a time.
+Running it again after a failure therefore gives the same tables, and it writes only the rows
+that it changes, not the whole table. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -101,6 +101,8 @@ class UpsertTable:
         return changes.select(*self._keys).distinct()
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> int:
+        if batch < max(self.batches(), default=batch):
+            raise ValueError(f"{self._path} is already past batch {batch}; was a checkpoint lost?")
         folder = f"{self._path}/{kind}/batch={batch}"
         return write_counted(rows, lambda counted: counted.write.parquet(folder, mode="overwrite"))
 

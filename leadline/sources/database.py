@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ class Database:
     """The database's own name for a table, where it differs."""
     connections: int = 8
     """The most connections that one read or write opens."""
+    split_by: Mapping[str, str] = field(default_factory=lambda: {"changelog": "created"})
+    """The column by which a table's read is divided, if not its first id. Dividing the changelog
+    by time spreads a robot's issue over all connections."""
 
     def read(
         self,
@@ -40,14 +44,14 @@ class Database:
         schema: StructType,
         equal_to: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """The declared columns of a table, read in parallel by ranges of its first id column.
+        """The declared columns of a table, read in parallel ranges.
 
         `equal_to` keeps the rows whose text columns hold exactly the given values. The values go
         to the database as literals that Spark escapes. They are compared again byte by byte
         afterwards, because a database may ignore case or trailing spaces.
         """
         name = self._name(table)
-        ranges = self._id_ranges(spark, name, schema)
+        ranges = self._ranges(spark, table, schema)
         rows = self._load(spark, dbtable=name, **ranges)
         for column, value in (equal_to or {}).items():
             stored, wanted = F.col(column), F.lit(value)
@@ -90,15 +94,19 @@ class Database:
         options = self._options(dbtable=name, numPartitions=str(self.connections))
         rows.write.format("jdbc").options(**options).mode("overwrite").save()
 
-    def _id_ranges(self, spark: SparkSession, name: str, schema: StructType) -> dict[str, str]:
+    def _ranges(self, spark: SparkSession, table: str, schema: StructType) -> dict[str, str]:
         """Options that divide a read. Spark leaves the outer ranges open, so no row is missed."""
-        column = next((f.name for f in schema if isinstance(f.dataType, LongType)), None)
+        first_id = next((f.name for f in schema if isinstance(f.dataType, LongType)), None)
+        column = self.split_by.get(table, first_id)
         if column is None or self.connections == 1:
             return {}
-        bounds = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {name}'
+        bounds = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {self._name(table)}'
         low, high = self._load(spark, query=bounds).first()
         if low is None:
             return {}
+        if isinstance(low, datetime):
+            # Ranges of at least a day stay in order when clocks are put back.
+            low, high = low.date(), high.date() + timedelta(days=self.connections)
         return {
             "partitionColumn": column,
             "lowerBound": str(low),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +56,10 @@ class Tracker:
             self._tables[name] = self._store.read(self.spark, name, TRACKER_TABLES[name])
         return self._tables[name]
 
-    @cached_property
     def status_log(self) -> DataFrame:
         """The changelog's status rows without `loaded_at`, fit to be scanned more than once.
 
-        From a database they are fetched a single time, into the shared folder.
+        From a database they are first fetched into the shared folder.
         """
         rows = self.changelog.where("field_id = 'status'").drop("loaded_at")
         if isinstance(self._store, Database):

@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from os import PathLike, fspath
 from typing import Any, NamedTuple, Self
 
@@ -20,6 +23,8 @@ Location = str | PathLike | None
 Target = Location | Store
 """Where a job publishes tables: a folder or a database."""
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -35,6 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, location: Location, label: str) -> str:
     """The caller's folder, or a new one that no other run uses."""
+    if not isinstance(location, Location):
+        raise TypeError("this job keeps its output in a folder, not in a database")
     if location is not None:
         return fspath(location).rstrip("/")
     return f"{shared_folder(spark)}/leadline/{label}-{uuid.uuid4().hex}"
@@ -47,6 +54,15 @@ def open_target(spark: SparkSession, target: Target, label: str) -> Store:
     return target
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. What is lost is recomputed from its lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Saved(NamedTuple):
     """A working table, and the aggregates that were taken while it was written."""
 
@@ -57,14 +73,15 @@ class Saved(NamedTuple):
 class Workspace:
     """A new folder for one run's intermediate tables.
 
-    Saving a table cuts its lineage and gives the optimizer its real size. Used in a `with`
-    block, the workspace removes its own folder at the end; otherwise the latest version of each
-    table stays, for results that still read from it.
+    Saving a table cuts its lineage and gives the optimizer its real size. The latest version of
+    each table stays, for results that still read from it. Used in a `with` block, a workspace
+    also holds those that are opened inside the block, and removes its folder at the end.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self._root = output_folder(spark, None, label)
+        parent = _enclosing_folder.get() or f"{shared_folder(spark)}/leadline"
+        self._root = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._versions = itertools.count()
         self._paths: dict[str, str] = {}
 
@@ -83,9 +100,11 @@ class Workspace:
         return Saved(self._spark.read.schema(rows.schema).parquet(path), seen.get)
 
     def __enter__(self) -> Self:
+        self._entered = _enclosing_folder.set(self._root)
         return self
 
     def __exit__(self, *_: object) -> None:
+        _enclosing_folder.reset(self._entered)
         self._remove(self._root)
 
     def _remove(self, own_path: str) -> None:

@@ -19,7 +19,8 @@ from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import month_of, months_in
 from leadline.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, WORKLOAD_MART, schema_of
 from leadline.sources.tracker import Tracker
-from leadline.streaming.job import StreamJob, cached, of_touched_issues
+from leadline.sources.workspace import cached
+from leadline.streaming.job import StreamJob, of_touched_issues
 from leadline.streaming.landing import STATUS_CHANGES
 
 _ISSUE_MONTH = ["issue_id", "month"]

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +13,7 @@ from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import MonthlyLog, UpsertTable
 from leadline.sources.schemas import TRACKER_TABLES
 from leadline.sources.tracker import Tracker
+from leadline.sources.workspace import cached
 
 
 class StreamJob(ABC):
@@ -80,15 +80,6 @@ class StreamJob(ABC):
         return MonthlyLog(self.tracker.spark, f"{self.folder}/{name}", schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Lost blocks are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def of_touched_issues(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """The stored rows of the issues that occur in a batch."""
     return stored.join(batch_rows.select("issue_id").distinct(), "issue_id", "semi")

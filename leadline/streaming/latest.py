@@ -14,7 +14,8 @@ from leadline.operators.timeline import Timeline
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import INSTANT, ISSUE_UPDATES, LONG, TEXT, schema_of, subset
 from leadline.sources.tracker import Tracker
-from leadline.streaming.job import StreamJob, cached
+from leadline.sources.workspace import cached
+from leadline.streaming.job import StreamJob
 
 _CURRENT = schema_of(
     issue_id=LONG, status=TEXT, previous_status=TEXT, status_since=INSTANT, cycle_started=INSTANT

@@ -16,7 +16,8 @@ from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import months_in
 from leadline.sources.schemas import INSTANT, LONG, schema_of
 from leadline.sources.tracker import Tracker
-from leadline.streaming.job import StreamJob, cached
+from leadline.sources.workspace import cached
+from leadline.streaming.job import StreamJob
 
 _EVENT = schema_of(issue_id=LONG, created=INSTANT, completes=BooleanType())
 _REVIEW = schema_of(issue_id=LONG, review_at=INSTANT, done_at=INSTANT)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from leadline.sources.batches import MonthlyLog, UpsertTable
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
@@ -38,6 +40,8 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
     table.upsert(1, new)
     assert sorted(rows_of(table.read())) == [("a", 2), ("b", 1)]
     assert sorted(rows_of(table.read(before=1))) == [("a", 1), ("b", 1)]
+    with pytest.raises(ValueError, match="already past"):
+        table.upsert(0, new)
 
 
 def test_a_log_opens_only_the_months_that_are_asked_for(spark, tmp_path):

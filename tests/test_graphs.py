@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from leadline.operators import graphs
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
 from leadline.reports.handoffs import handoff_rank
 from leadline.reports.workflow import status_outlook
 from leadline.sources.workspace import Workspace
@@ -90,8 +91,9 @@ def test_components_of_a_shuffled_chain_take_few_iterations(spark, saves):
     assert saves["labels"] <= 12
 
 
-@pytest.mark.parametrize("iterations", [20, 5])
-def test_handoff_rank_is_the_plain_iteration(spark, iterations):
+@pytest.mark.parametrize(("iterations", "hub_degree"), [(20, 1000), (5, 1)])
+def test_handoff_rank_is_the_plain_iteration(spark, set_conf, iterations, hub_degree):
+    set_conf(MAX_ROWS_IN_MEMORY.key, hub_degree)
     rows = awkward_tables(seed=2)["changelog"]
     rows += [change(1, "u1", "keeps all", None, "assignee"), change(1, "new", "u2", None, "assignee")]
     handoffs = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -106,8 +105,9 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own(spark, t
         first = workspace.save("state", spark.range(3)).rows
         second = workspace.save("state", first.union(first), total=F.sum("id"))
         assert second.metrics == {"row_count": 6, "total": 6}
-        assert len(list(Path(tmp_path).rglob("_SUCCESS"))) == 2
-    assert len(list(Path(tmp_path).rglob("_SUCCESS"))) == 1
+        assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+        Workspace(spark, "inner step").save("state", spark.range(1))
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
     assert kept.count() == 1
 
 
