@@ -13,7 +13,7 @@ from leadline.functions.ordering import CHANGE_ORDER
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes
 from leadline.operators.timeline import Timeline, running_sum
 from leadline.sources.batches import month_of
-from leadline.sources.counting import RunReport
+from leadline.sources.counting import report_written
 from leadline.sources.folder import Folder
 from leadline.sources.schemas import CHANGELOG, TEXT, schema_of
 from leadline.sources.tracker import Source, Tracker
@@ -54,7 +54,7 @@ def read_archive(
 def changelog_archive(spark: SparkSession, source: Source, target: Location = None) -> DataFrame:
     """Archive the changelog by project and month, and return what each folder then holds."""
     folder = Folder(output_folder(spark, target, "archive"))
-    RunReport().written(_TABLE, write_archive(Tracker.open(spark, source), folder))
+    report_written(_TABLE, write_archive(Tracker.open(spark, source), folder))
     text_chars = sum_or_zero(F.length("from_string")) + sum_or_zero(F.length("to_string"))
     return (
         read_archive(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from leadline.functions.times import parse_instant, utc_date
 from leadline.plans.publish import publish_table
 from leadline.sources.batches import UpsertTable
-from leadline.sources.counting import RunReport
+from leadline.sources.counting import report_written
 from leadline.sources.schemas import ISSUES, LONG, TEXT, schema_of
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Location, Target, open_target, output_folder
@@ -100,7 +100,7 @@ def merge_issue_updates(
     tracker = Tracker.open(spark, source)
     table = IssueTable(spark, f"{output_folder(spark, target, 'issue-table')}/current_issues")
     table.start_from(tracker.issues)
-    RunReport().written("current_issues", table.merge(tracker.issue_updates))
+    report_written("current_issues", table.merge(tracker.issue_updates))
     if verify and (missed := table.merge(tracker.issue_updates)):
         raise RuntimeError(f"{missed} issues changed when the same feed was applied again")
     return table.read()

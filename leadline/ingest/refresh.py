@@ -18,7 +18,7 @@ from leadline.operators.joins import as_lookup
 from leadline.plans.marts import measured_issues
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import UpsertTable
-from leadline.sources.counting import RunReport
+from leadline.sources.counting import report_written
 from leadline.sources.schemas import DOUBLE, TEXT, schema_of
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Location, Workspace, output_folder
@@ -37,10 +37,11 @@ def history_of_touched_issues(changelog: DataFrame, loaded_from: Column) -> Data
 class DurationTable:
     """Durations per issue and component, recomputed only for issues with newly loaded history.
 
-    Progress is measured in `loaded_at`, not in the time of the change, so late rows are never
-    missed. A run's batch number is the load time that it read up to: its rows and its progress
-    become visible in one step, and a run that stops early leaves neither. The issues and the
-    clock are taken to be the same in all runs; after they change, publish the marts in full.
+    Progress is measured in `loaded_at`, not in the time of the change, so no late row is missed as
+    long as each load appears whole. A run's batch number is the load time that it read up to: its
+    rows and its progress become visible in one step, and a run that stops early leaves neither.
+    The issues and the clock are taken to be the same in all runs; after they change, publish the
+    marts in full.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
@@ -88,14 +89,13 @@ def incremental_mart_refresh(
     """Catch the duration table up with the changelog, and return the table.
 
     There is one run up to each load time in `steps`, which bounds the work that a failure loses.
-    Runs over all the rest are then repeated until one finds nothing to write.
+    The run over all the rest is then repeated once: that takes in what was loaded meanwhile, and
+    otherwise has no effect.
     """
-    tracker, report = Tracker.open(spark, source), RunReport()
+    tracker = Tracker.open(spark, source)
     table = DurationTable(spark, f"{output_folder(spark, target, 'refresh')}/durations", settings)
-    for loaded_before in steps:
-        report.written("durations", table.refresh(tracker, loaded_before))
-    while written := table.refresh(tracker):
-        report.written("durations", written)
+    for loaded_before in (*steps, None, None):
+        report_written("durations", table.refresh(tracker, loaded_before))
     return table.read()
 
 

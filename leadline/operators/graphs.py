@@ -73,12 +73,13 @@ def nearest_ends(edges: DataFrame) -> DataFrame:
     workspace = Workspace(edges.sparkSession, "nearest-ends")
     leaving = as_lookup(edges.selectExpr("node as target", "true as leaves").distinct())
     paths = edges.join(leaving, "target", "left").selectExpr(
-        "node", "struct(1 as hops, target) as path", "leaves is null as arrived", "true as new"
+        "node", "struct(1L as hops, target) as path", "leaves is null as arrived", "true as new"
     )
+    # A path with more hops than there are edges is only circling a loop.
+    is_simple = F.col("path.hops") <= edges.count()
+    progress = {"found": F.expr("count_if(arrived and new)"), "open": F.expr("count_if(not arrived)")}
     while True:
-        paths, counts = workspace.save(
-            "paths", paths, found=F.expr("count_if(arrived and new)"), open=F.count_if(~paths.arrived)
-        )
+        paths, counts = workspace.save("paths", paths.where(is_simple), **progress)
         nodes = paths.groupBy("node").agg(
             F.expr("min(path) filter (where arrived) as best"),
             F.expr("min(path) filter (where not arrived) as way"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
+
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation for a join whose other side may be skewed.
@@ -17,6 +19,15 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows as a broadcast if a look shows that they are few; else all of them, to be shuffled."""
+    allowed = MAX_ROWS_IN_MEMORY.of(rows)
+    fetched = rows.limit(allowed + 1).toArrow()
+    if fetched.num_rows > allowed:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
 def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row per key, for rows that are partitioned by part of it and seldom repeat.
 

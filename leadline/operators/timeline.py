@@ -1,13 +1,12 @@
 """Ordered windows per key that stay parallel when one key holds a large share of all rows.
 
 A window partitioned by issue sends all of an issue's rows to one task, and an issue that a robot
-edits around the clock can hold a third of the changelog. A `Timeline` first looks at a sample of
-bounded size, as a range partitioner does, and cuts each such key into consecutive slices. Windows
-then run per key and slice. Keys of ordinary size stay whole and pay nothing more.
+edits around the clock can hold a third of the changelog. A `Timeline` cuts each such key into
+consecutive slices and runs its windows per key and slice. Keys of ordinary size stay whole.
 
 Every cut is the position of a real row, namely the first row of the next slice. So the last row
-of a slice knows its successor without a second shuffle. The sample decides only where the work
-is divided; results are the same for any cuts.
+of a slice knows its successor without a second shuffle. Ranks and running aggregates start each
+slice from the totals of the slices before it.
 """
 
 from __future__ import annotations
@@ -19,18 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadline.functions.ordering import sort_key
 from leadline.operators import tuning
+from leadline.operators.cuts import NEXT_CUT, SLICE, Cuts
+from leadline.operators.joins import broadcast_if_small
 
-# Slices are hashed to partitions, and only many small ones spread evenly.
-_SLICES_PER_PARTITION = 32
-_MAX_SLICES = 100_000
-_SAMPLES_PER_SLICE = 8
-_MAX_CUT_CHARACTERS = 64
-
-_SLICE = "_slice"
-_CUTS = "_cuts"
-_NEXT_CUT = "_next_cut"
 COPIES = "copies"
 """How many identical input rows a timeline row stands for."""
 
@@ -58,25 +49,13 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-class _Cuts(NamedTuple):
-    table: DataFrame | None = None
-    """One row per heavy key, with its sorted cuts. However large the input, there are at most
-    about `_MAX_SLICES` cuts in all, so the table is safe to broadcast."""
-    longest: int = 0
-    crowded: bool = False
-    """Whether a single position of a key holds more rows than a slice should."""
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order within their keys. Build one with `of`, chain steps, then take `rows`."""
 
     rows: DataFrame
-    _keys: tuple[str, ...]
-    _order: tuple[str, ...]
-    _ties: tuple[str, ...]
-    _descending: bool
-    _cuts: _Cuts
+    _cuts: Cuts
+    _ties: list[str]
 
     @classmethod
     def of(
@@ -93,39 +72,34 @@ class Timeline:
         copies are collapsed before the shuffle and counted in `COPIES`. This counts and samples
         `rows` at once, so they should come from a scan or a cache.
         """
-        keys, position = list(keys), sort_key(*order)
-        cuts = _plan_cuts(_with_short_texts(rows, order), keys, position, descending)
+        cuts = Cuts.plan(rows, keys, order, descending)
         if cuts.crowded:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
         else:
             rows = rows.withColumn(COPIES, F.lit(1))
-        if cuts.table is not None:
-            rows = _assign_slices(rows, keys, position, descending, cuts)
-        return cls(rows, tuple(keys), tuple(order), tuple(ties), descending, cuts)
+        return cls(cuts.place(rows), cuts, list(ties))
 
     @property
     def partition_columns(self) -> list[str]:
         """The columns that the rows are shuffled by. Grouping by them needs no further shuffle."""
-        return [*self._keys, _SLICE] if self._is_cut else list(self._keys)
+        return [*self._cuts.keys, SLICE] if self._is_cut else self._cuts.keys
 
     @property
     def window(self) -> WindowSpec:
         """The rows of one slice in order. It does not see beyond the slice."""
-        order = self._sorted(self._order + self._ties)
-        return Window.partitionBy(*self.partition_columns).orderBy(*order)
+        return self._window_by([*self._cuts.order, *self._ties])
 
     @property
     def peers(self) -> WindowSpec:
         """All rows of the key that equal the current one in `order`."""
-        by_position = Window.partitionBy(*self.partition_columns).orderBy(*self._sorted(self._order))
-        return by_position.rangeBetween(Window.currentRow, Window.currentRow)
+        return _only_peers(self._window_by(self._cuts.order))
 
     @property
     def follows_cut(self) -> Column:
-        """Whether a cut parts a row from the one before it, so that `window` hides it from that."""
+        """Whether a cut lies between a row and the one before it."""
         if not self._is_cut:
             return F.lit(False)
-        return (F.col(_SLICE) > 1) & (F.row_number().over(self.window) == 1)
+        return (F.col(SLICE) > 1) & (F.row_number().over(self.window) == 1)
 
     def narrowed_to(self, ids: DataFrame | None) -> Timeline:
         """Drop the rows of other keys before the shuffle, if the wanted ones are few.
@@ -134,8 +108,8 @@ class Timeline:
         """
         if ids is None or ids.count() > tuning.MAX_BROADCAST_IDS.of(ids):
             return self
-        wanted = F.broadcast(ids.select(*self._keys))
-        return replace(self, rows=self.rows.join(wanted, list(self._keys), "semi"))
+        wanted = F.broadcast(ids.select(*self._cuts.keys))
+        return replace(self, rows=self.rows.join(wanted, self._cuts.keys, "semi"))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""
@@ -148,9 +122,8 @@ class Timeline:
         """
         added = {}
         for name, source in columns.items():
-            beyond = F.col(f"{_NEXT_CUT}.{source}") if self._is_cut else F.lit(None)
-            lead = F.call_function("lead", F.col(source), F.lit(1), beyond)
-            added[name] = lead.over(self.window)
+            beyond = F.col(f"{NEXT_CUT}.{source}") if self._is_cut else F.lit(None)
+            added[name] = F.call_function("lead", F.col(source), F.lit(1), beyond).over(self.window)
         return replace(self, rows=self.rows.withColumns(added))
 
     def without_repeats(self) -> Timeline:
@@ -158,29 +131,26 @@ class Timeline:
 
         The sort has put such rows side by side, so this needs no shuffle of its own.
         """
-        row = F.struct(*self._order, *self._ties)
+        row = F.struct(*self._cuts.order, *self._ties)
         marked = self.rows.withColumn("_repeated", F.lead(row).over(self.window).eqNullSafe(row))
-        return replace(self, rows=marked.where(~F.col("_repeated")).drop("_repeated"))
+        return replace(self, rows=marked.where("not _repeated").drop("_repeated"))
 
     def with_running(self, **columns: Running) -> Timeline:
-        """Add running aggregates. Each slice starts from the totals of the slices before it."""
+        """Add running aggregates over the key's whole history."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = {name: r.aggregate(r.value).over(so_far) for name, r in columns.items()}
+        rows = self.rows.withColumns({name: r.aggregate(r.value).over(so_far) for name, r in columns.items()})
         if not self._is_cut:
-            return replace(self, rows=self.rows.withColumns(local))
+            return replace(self, rows=rows)
         # One row per slice, so this is as small as the cuts.
-        earlier = F.broadcast(self._earlier_slices(columns))
-        rows = self.rows.withColumns(local).join(earlier, self.partition_columns, "left")
+        rows = rows.join(F.broadcast(self._earlier_slices(columns)), self.partition_columns, "left")
         merged = {name: r.merge(F.col(_earlier(name)), F.col(name)) for name, r in columns.items()}
         return replace(self, rows=rows.withColumns(merged).drop(*map(_earlier, columns)))
 
     def with_rank(self, name: str, within: str) -> Timeline:
         """Add the SQL rank by `order` among the key's rows that share a value of `within`."""
-        window = Window.partitionBy(*self.partition_columns, within)
-        window = window.orderBy(*self._sorted(self._order))
+        window = self._window_by(self._cuts.order, within)
         if self._cuts.crowded:
-            peers = window.rangeBetween(Window.currentRow, Window.currentRow)
-            rank = F.sum(COPIES).over(window) - F.sum(COPIES).over(peers) + 1
+            rank = F.sum(COPIES).over(window) - F.sum(COPIES).over(_only_peers(window)) + 1
         else:
             rank = F.rank().over(window).cast("long")
         rows = self.rows.withColumn(name, rank)
@@ -191,7 +161,7 @@ class Timeline:
             earlier = grouped._earlier_slices({name: running_sum(F.col(COPIES))}, *group)
             rows = (
                 rows.withColumns(group)
-                .join(_broadcast_if_small(earlier), [*self.partition_columns, *group], "left")
+                .join(broadcast_if_small(earlier), [*self.partition_columns, *group], "left")
                 .withColumn(name, F.col(name) + F.zeroifnull(_earlier(name)))
                 .drop(_earlier(name), *group)
             )
@@ -200,50 +170,48 @@ class Timeline:
     def join(self, lookup: DataFrame, how: str = "inner") -> Timeline:
         """Join on the keys, in the same shuffle as the windows.
 
-        A heavy key's lookup rows are repeated for each of its slices, which salts the join. No
-        slice is empty, so outer joins of an unfiltered timeline gain no rows by that.
+        A heavy key's lookup rows are repeated for each of its slices, which salts the join. Each
+        slice holds a row, so outer joins of an unfiltered timeline gain no rows by that.
         """
-        if self._is_cut:
-            slices = F.coalesce(F.sequence(F.lit(1), F.array_size(_CUTS) + 1), F.array(F.lit(0)))
-            lookup = lookup.join(F.broadcast(self._cuts.table), list(self._keys), "left")
-            lookup = lookup.withColumn(_SLICE, F.explode(slices)).drop(_CUTS)
-        return replace(self, rows=self.rows.join(lookup, self.partition_columns, how))
+        salted = self._cuts.repeat_per_slice(lookup)
+        return replace(self, rows=self.rows.join(salted, self.partition_columns, how))
 
-    def every_copy(self, *next_columns: tuple[str, str]) -> DataFrame:
-        """The rows with collapsed copies written out again, by many tasks.
+    def every_copy(self, **next_columns: str) -> DataFrame:
+        """The rows with collapsed copies written out again, in chunks that many tasks share.
 
-        `next_columns` are the (name, source) pairs of `with_next`: all but the last copy of a row
-        are followed by the row itself.
+        Pass the columns that `with_next` was given: all but the last copy of a row are followed by
+        the row itself.
         """
         if not self._cuts.crowded:
             return self.rows
         count = F.coalesce(COPIES, F.lit(1))  # An outer join leaves it null.
         chunk = F.ceil(F.sqrt(count))
-        chunks = self.rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, chunk)))
-        spread_by = (*self._keys, *self._order, "_first")
-        chunks = chunks.repartition(tuning.SHUFFLE_PARTITIONS.of(chunks), *spread_by)
-        last = F.least(F.col("_first") + chunk - 1, count)
-        copies = chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
+        spread_by = [*self._cuts.keys, *self._cuts.order, "_first"]
+        copies = (
+            self.rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, chunk)))
+            .repartition(tuning.SHUFFLE_PARTITIONS.of(self.rows), *spread_by)
+            .withColumn("_copy", F.explode(F.sequence("_first", F.least(F.col("_first") + chunk - 1, count))))
+        )
         is_last = F.col("_copy") == count
-        following = {n: F.when(is_last, F.col(n)).otherwise(F.col(s)) for n, s in next_columns}
+        following = {n: F.when(is_last, F.col(n)).otherwise(F.col(own)) for n, own in next_columns.items()}
         return copies.withColumns(following).drop("_first", "_copy")
 
     @property
     def _is_cut(self) -> bool:
         return self._cuts.table is not None
 
-    def _sorted(self, names: Sequence[str]) -> list[Column]:
-        direction = F.desc_nulls_first if self._descending else F.asc_nulls_last
-        return [direction(name) for name in names]
+    def _window_by(self, order: Sequence[str], *within: str) -> WindowSpec:
+        direction = F.desc_nulls_first if self._cuts.descending else F.asc_nulls_last
+        return Window.partitionBy(*self.partition_columns, *within).orderBy(*map(direction, order))
 
     def _earlier_slices(self, columns: dict[str, Running], *within: str) -> DataFrame:
         """For each slice of a heavy key, the aggregates over all slices before it."""
         totals = (
-            self.rows.where(F.col(_SLICE) > 0)
+            self.rows.where(F.col(SLICE) > 0)
             .groupBy(*self.partition_columns, *within)
             .agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
         )
-        before = Window.partitionBy(*self._keys, *within).orderBy(_SLICE)
+        before = Window.partitionBy(*self._cuts.keys, *within).orderBy(SLICE)
         before = before.rowsBetween(Window.unboundedPreceding, -1)
         carried = [r.aggregate(F.col(n)).over(before).alias(_earlier(n)) for n, r in columns.items()]
         return totals.select(*self.partition_columns, *within, *carried)
@@ -253,70 +221,5 @@ def _earlier(name: str) -> str:
     return f"_earlier_{name}"
 
 
-def _with_short_texts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Bound the size of a cut. The rows themselves are still compared by their whole texts.
-
-    A shortened cut lies just before its row, and still agrees with it in all earlier columns.
-    """
-    texts = [name for name, kind in rows.dtypes if name in order and kind == "string"]
-    return rows.withColumns({name: F.substring(name, 1, _MAX_CUT_CHARACTERS) for name in texts})
-
-
-def _plan_cuts(rows: DataFrame, keys: list[str], position: Column, descending: bool) -> _Cuts:
-    """Find the keys that fill two slices or more, and evenly spaced positions among their rows."""
-    spark, total = rows.sparkSession, rows.count()
-    slices = min(_SLICES_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES)
-    slice_rows = max(tuning.MIN_SLICE_ROWS.of(rows), total // slices)
-    if total < 2 * slice_rows:
-        return _Cuts()
-
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    heavy = (
-        rows.sample(stride / slice_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(position), asc=not descending).alias("seen"))
-        .where(f"size(seen) >= {2 * stride}")
-        .selectExpr(
-            *keys,
-            f"array_distinct(filter(seen, (position, index) -> index % {stride} = 0)) as starts",
-            f"slice(starts, 2, size(starts)) as {_CUTS}",
-            "size(starts) - 1 as cut_count",
-            f"size(starts) < ceil(size(seen) / {stride}) as crowded",
-        )
-        .drop("starts")
-    )
-    # Held as values, so that every branch of a plan and every retried task sees the same cuts.
-    found = heavy.toArrow()
-    longest = max(found["cut_count"].to_pylist(), default=0)
-    table = spark.createDataFrame(found, heavy.schema).select(*keys, _CUTS) if longest else None
-    return _Cuts(table, longest, any(found["crowded"].to_pylist()))
-
-
-def _assign_slices(
-    rows: DataFrame, keys: list[str], position: Column, descending: bool, cuts: _Cuts
-) -> DataFrame:
-    """Number each row's slice from 1 by a binary search in its key's cuts; 0 without cuts."""
-    search = rows.join(F.broadcast(cuts.table), keys, "left").withColumns(
-        {"_position": F.when(F.col(_CUTS).isNotNull(), position), "_passed": F.lit(0)}
-    )
-    reached = ">=" if descending else "<="
-    for power in reversed(range(cuts.longest.bit_length())):
-        step = 2**power
-        advance = f"if(get({_CUTS}, _passed + {step - 1}) {reached} _position, {step}, 0)"
-        search = search.withColumn("_passed", F.expr(f"_passed + {advance}"))
-    # As the output of a generator, the slice keeps later filters and joins from being rewritten
-    # in terms of the search, whose expression would double with every step.
-    found = F.struct(
-        F.expr(f"if({_CUTS} is null, 0, _passed + 1)").alias(_SLICE),
-        F.get(_CUTS, "_passed").alias(_NEXT_CUT),
-    )
-    return search.select(*rows.columns, F.inline(F.array(found)))
-
-
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows as a broadcast if a look shows that they are few; else as they are, to shuffle."""
-    allowed = tuning.MAX_ROWS_IN_MEMORY.of(rows)
-    fetched = rows.limit(allowed + 1).toArrow()
-    if fetched.num_rows > allowed:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+def _only_peers(window: WindowSpec) -> WindowSpec:
+    return window.rangeBetween(Window.currentRow, Window.currentRow)

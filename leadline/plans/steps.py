@@ -155,7 +155,7 @@ def transition_rank(spark: SparkSession, source: Source) -> DataFrame:
 
 def status_end(spark: SparkSession, source: Source) -> DataFrame:
     """Each status change with the time of its issue's next one."""
-    rows = _stays(spark, source).every_copy(("ended", "created"))
+    rows = _stays(spark, source).every_copy(ended="created")
     return rows.select("issue_id", "from_string", "to_string", "created", "ended")
 
 
@@ -164,7 +164,7 @@ def tracked_intervals(
 ) -> DataFrame:
     """The stays in a timed status."""
     timed = F.col("to_string").isin(*settings.workflow.tracked.values())
-    rows = _stays(spark, source).where(timed).every_copy(("ended", "created"))
+    rows = _stays(spark, source).where(timed).every_copy(ended="created")
     return rows.select("issue_id", "to_string", "created", "ended")
 
 

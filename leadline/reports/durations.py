@@ -15,7 +15,7 @@ from leadline.operators.issues import done_or_now, relabel_failures, scoped_issu
 from leadline.operators.joins import as_lookup, one_of_each
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.counting import RunReport
+from leadline.sources.counting import report_written
 from leadline.sources.folder import Folder
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Location, Workspace, output_folder
@@ -30,7 +30,7 @@ def all_project_medians(
     # A folder name cannot hold every text exactly, so the files keep `project_key` as well.
     placed = medians.withColumn("project", F.col("project_key"))
     folder, table = Folder(output_folder(spark, target, "medians")), "all_project_medians"
-    RunReport().written(table, folder.replace(placed, table, partition_by=["project"]))
+    report_written(table, folder.replace(placed, table, partition_by=["project"]))
     return folder.read(spark, table, placed.schema).drop("project")
 
 

@@ -80,4 +80,4 @@ def blocker_chains(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = Workspace(spark, "blockers").save("links", links).rows
     blocked = links.groupBy("node").count().join(nearest_ends(links), "node", "left")
-    return blocked.selectExpr("node as key", "count as blockers", "hops", "`end` as source_key")
+    return blocked.selectExpr("node as key", "count as blockers", "int(hops) as hops", "`end` as source_key")

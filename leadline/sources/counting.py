@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,29 +24,28 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return seen.get["rows"]
 
 
-class RunReport:
-    """The rows that one run read and wrote. Each count is also logged as it comes in."""
+def report_read(table: str, rows: int) -> None:
+    """Log the rows extracted from a source table."""
+    log.info("%s: %d rows read", table, rows)
+
 
-    def __init__(self) -> None:
-        self.counts: dict[tuple[str, str], int] = {}
+def report_written(table: str, rows: int) -> None:
+    """Log the rows written to a table."""
+    log.info("%s: %d rows written", table, rows)
 
-    def read(self, table: str, rows: int) -> None:
-        """Note the rows extracted from a source table."""
-        self._note("read", table, rows)
 
-    def written(self, table: str, rows: int) -> None:
-        """Note the rows written to a table."""
-        self._note("written", table, rows)
+@dataclass
+class RunReport:
+    """The rows that one run read and wrote, by table."""
+
+    read: dict[str, int] = field(default_factory=dict)
+    written: dict[str, int] = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The report as `stage, table_name, row_count`."""
-        columns = {
-            "stage": [stage for stage, _ in self.counts],
-            "table_name": [table for _, table in self.counts],
-            "row_count": list(self.counts.values()),
-        }
-        return spark.createDataFrame(pa.table(columns), _REPORT)
-
-    def _note(self, stage: str, table: str, rows: int) -> None:
-        self.counts[stage, table] = rows
-        log.info("%s: %d rows %s", table, rows, stage)
+        rows = [
+            {"stage": stage, "table_name": table, "row_count": count}
+            for stage, counts in asdict(self).items()
+            for table, count in counts.items()
+        ]
+        return spark.createDataFrame(pa.Table.from_pylist(rows), _REPORT)

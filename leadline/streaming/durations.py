@@ -53,9 +53,10 @@ class StatusDays(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._changes.append(batch, rows)
-        touched = as_lookup(rows.select("issue_id", month_of("created")).distinct())
-        stored = self._changes.read(months_in(rows), range(batch + 1)).select("*", month_of("created"))
-        with cached(stored.join(touched, _ISSUE_MONTH, "semi")) as changes:
+        new = rows.withColumn("month", month_of("created"))
+        earlier = self._changes.read(months_in(rows), range(batch)).withColumn("month", month_of("created"))
+        beside_new = earlier.join(as_lookup(new.select(*_ISSUE_MONTH).distinct()), _ISSUE_MONTH, "semi")
+        with cached(new.unionByName(beside_new)) as changes:
             self._months.upsert(batch, self._summarise(changes))
         summaries = of_touched_issues(self._months.read(before=batch + 1), rows)
         self._days.upsert(batch, self._add_up(summaries))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,6 @@ class StreamJob(ABC):
 
     source_table = "changelog"
     output_mode = "append"
-    rereads_batch = True
 
     def __init__(self, tracker: Tracker, folder: str, settings: Settings = DEFAULTS) -> None:
         self.tracker = tracker
@@ -60,7 +60,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply_cached if self.rereads_batch else self.apply)
+            .foreachBatch(self._process)
             .trigger(**trigger)
             .start()
         )
@@ -69,9 +69,15 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
-    def _apply_cached(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.apply(rows, batch)
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        # On the stream's own session: a small cached batch gets few partitions, and so few files.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        with self._held(rows) as held:
+            self.apply(held, batch)
+
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A batch as `apply` gets it: without repeats, and cached to be read more than once."""
+        return cached(rows.distinct())
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.tracker.spark, f"{self.folder}/{name}", schema, keys)

@@ -28,13 +28,13 @@ def land_new_rows(
     batch: int,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Append the distinct rows that the log does not hold yet, and return them as stored.
+    """Append those of the distinct rows that the log does not hold yet, and return them as stored.
 
     A repeated row has the same `created` as the original, so only the batch's months are searched.
     """
     months = months_in(rows)
     known = log.read(months, range(batch))
-    log.append(batch, enrich(rows_not_matching(rows.distinct(), known, rows.columns)))
+    log.append(batch, enrich(rows_not_matching(rows, known, rows.columns)))
     return log.read(months, range(batch, batch + 1))
 
 
@@ -47,7 +47,9 @@ class ChangelogIngest(StreamJob):
         self._quarantine = self._log("quarantine", CHANGELOG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("usable", F.expr("field_id is not null and created is not null"))
+        usable = F.expr("field_id is not null and created is not null")
+        # Only the quarantine keeps the load time; without it, deliveries of one change are equal.
+        return stream.withColumns({"usable": usable, "loaded_at": F.when(~usable, F.col("loaded_at"))})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         keys = keyed_like_changes(self.tracker.issues, "key")

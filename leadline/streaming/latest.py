@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +34,6 @@ class CurrentStatus(StreamJob):
     """
 
     output_mode = "update"
-    rereads_batch = False
 
     def __init__(self, tracker: Tracker, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(tracker, folder, settings)
@@ -55,6 +56,9 @@ class CurrentStatus(StreamJob):
     def result(self) -> DataFrame:
         return self._current.read()
 
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(rows)
+
 
 class IssueVersions(StreamJob):
     """Keeps every version of each issue from the update feed, with the period in which it held.

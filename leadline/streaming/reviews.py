@@ -46,7 +46,8 @@ class ReviewToDone(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._events.append(batch, rows)
-        with cached(self._events_near(rows, batch)) as events:
+        new = rows.withColumn("affected", F.lit(True))
+        with cached(new.unionByName(self._earlier_events_near(rows, batch))) as events:
             backwards = Timeline.of(events, ["issue_id"], ["created", "completes"], descending=True)
             completion = running_min(F.when(F.col("completes"), F.col("created")))
             walked = backwards.with_running(next_done=completion).without_repeats().rows
@@ -60,8 +61,8 @@ class ReviewToDone(StreamJob):
         waited = times.micros_between("review_at", "done_at") / times.MICROS_PER_HOUR
         return self._reviews.read().withColumn("wait_hours", waited)
 
-    def _events_near(self, new: DataFrame, batch: int) -> DataFrame:
-        """The events in the `affected` periods, and in those that hold their completions."""
+    def _earlier_events_near(self, new: DataFrame, batch: int) -> DataFrame:
+        """The stored events in the `affected` periods, and in those that hold their completions."""
         period, days = times.period_number("created", self._reach), self._reach.days
         periods = (
             new.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
@@ -73,5 +74,5 @@ class ReviewToDone(StreamJob):
         )
         midnight = F.timestamp_micros(F.col("day") * times.MICROS_PER_DAY)
         months = months_in(each_day.distinct().select(midnight.alias("created")))
-        stored = self._events.read(months, range(batch + 1)).withColumn("period", period)
+        stored = self._events.read(months, range(batch)).withColumn("period", period)
         return stored.join(as_lookup(periods), ["issue_id", "period"]).drop("period")

@@ -11,7 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadline.operators.timeline import COPIES, Timeline, running_max, running_min, running_sum
-from leadline.operators.tuning import MAX_ROWS_IN_MEMORY, MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from leadline.operators.tuning import (
+    MAX_BROADCAST_IDS,
+    MAX_ROWS_IN_MEMORY,
+    MIN_SLICE_ROWS,
+    SHUFFLE_PARTITIONS,
+)
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -35,7 +40,7 @@ def assert_matches_plain_windows(rows, descending):
         }
     )
     timeline = Timeline.of(rows, ["key"], ["at"], ["tag"], descending)
-    sliced = timeline.with_next(next="at").with_rank("rank", within="tag").every_copy(("next", "at"))
+    sliced = timeline.with_next(next="at").with_rank("rank", within="tag").every_copy(next="at")
     assert_same_rows(rows_of(sliced.select(*plain.columns)), rows_of(plain))
 
 
@@ -89,6 +94,25 @@ def test_running_aggregates_of_distinct_rows_cross_the_cuts(spark, copies):
     assert_same_rows(rows_of(sliced.rows.select(*plain.columns)), rows_of(plain))
 
 
+def test_cuts_may_fall_among_long_texts_at_one_instant(spark):
+    texts = [f"{'я' * (50 + n % 30)}{n}" for n in range(600)]
+    rows = sorted((0, n % 3, text) for n, text in enumerate(texts))
+    timeline = Timeline.of(frame(spark, COLUMNS, rows), ["key"], ["at", "tag"]).with_next(next="at")
+    numbered = timeline.with_running(nth=running_sum(F.lit(1))).rows
+    following = [row[1] for row in rows[1:]] + [None]
+    expected = [(*row, later, nth) for nth, (row, later) in enumerate(zip(rows, following), 1)]
+    assert_same_rows(rows_of(numbered.select("key", "at", "tag", "next", "nth")), expected)
+
+
+@pytest.mark.parametrize(("limit", "keys_left"), [(2, 2), (1, 100)])
+def test_narrowing_happens_only_while_the_wanted_keys_are_few(spark, set_conf, limit, keys_left):
+    set_conf(MAX_BROADCAST_IDS.key, limit)
+    wanted = frame(spark, "key int", [(0,), (5,)])
+    narrowed = Timeline.of(heavy_rows(spark, 0), ["key"], ["at"]).narrowed_to(wanted).rows
+    assert narrowed.select("key").distinct().count() == keys_left
+    assert narrowed.where("key in (0, 5)").count() == 903
+
+
 def test_an_outer_join_gains_no_rows_from_the_slices(spark):
     rows = heavy_rows(spark, 0)
     lookup = frame(spark, "key int, name string", [(0, "x"), (0, "y"), (5, "z"), (777, "absent")])
