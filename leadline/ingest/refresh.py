@@ -14,7 +14,7 @@ from leadline.functions.times import EPOCH, instant, to_micros
 from leadline.operators.durations import cycle_days
 from leadline.operators.history import history_totals
 from leadline.operators.issues import by_component, scoped_issues
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import look_up
 from leadline.plans.marts import measured_issues
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import UpsertTable
@@ -31,7 +31,9 @@ def history_of_touched_issues(changelog: DataFrame, loaded_from: Column) -> Data
     """All status changes, old ones too, of the issues that had one loaded from an instant on."""
     changes = changelog.where(F.col("field_id") == "status")
     touched = changes.where(F.col("loaded_at") >= loaded_from).select("issue_id").distinct()
-    return changes.join(as_lookup(touched), "issue_id", "semi")
+    # Saved, so that Spark sees how few they are and filters the changelog without shuffling it.
+    touched = Workspace(changelog.sparkSession, "touched").save("ids", touched).rows
+    return look_up(changes, touched, "issue_id", how="semi")
 
 
 class DurationTable:

@@ -1,8 +1,7 @@
 """Choosing issues and giving them names, components, teams and calendar labels.
 
-No lookup carries a broadcast hint. Users, epics and the fail list grow with the tracker, so
-Spark broadcasts a lookup only while its measured size allows, and otherwise splits the partitions
-of robot accounts and catch-all epics with its adaptive skew join.
+No lookup carries a broadcast hint: Spark broadcasts one only while its size allows. Beyond that,
+the rows of robot accounts and catch-all epics are salted.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from leadline.functions import times
-from leadline.operators.joins import one_of_each
+from leadline.operators.joins import look_up, one_of_each
 from leadline.settings import Settings
 
 
@@ -54,15 +53,16 @@ def done_or_now(settings: Settings) -> Column:
 
 def with_user_names(issues: DataFrame, users: DataFrame) -> DataFrame:
     """Add the display names `assignee` and `reporter`; null for an unknown account."""
+    named = issues
     for role in ("assignee", "reporter"):
         names = users.selectExpr(f"key as {role}_key", f"name as {role}")
-        issues = issues.join(names, f"{role}_key", "left")
-    return issues
+        named = look_up(named, names, f"{role}_key", like=issues)
+    return named
 
 
 def with_epic_names(rows: DataFrame, all_issues: DataFrame, settings: Settings) -> DataFrame:
     """Add `epic_name`; null if the parent is missing or is no epic."""
-    return rows.join(epics(all_issues, settings), "epic", "left")
+    return look_up(rows, epics(all_issues, settings), "epic", like=all_issues)
 
 
 def by_component_id(issues: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers for joining and deduplicating."""
+"""Joins that stand up to heavy keys and to nulls."""
 
 from __future__ import annotations
 
@@ -7,7 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
+from leadline.operators.tuning import MAX_ROWS_IN_MEMORY, SHUFFLE_PARTITIONS
+
+# A key is salted from 1% of the rows on. Lesser skew is left to Spark's adaptive skew join.
+_MOST_HEAVY_KEYS = 100
+_SALTS_PER_PARTITION = 8
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """A left, inner or semi join of rows in which a few values of the first key may dominate.
+
+    If the lookup is small enough for Spark to broadcast, skew does no harm and this is a plain join.
+    Otherwise one pass over the key finds its heavy values; their rows and those with a null key are
+    scattered by a salt, and their lookup rows repeated to match. Where `rows` is costly to compute,
+    give as `like` a scan with about the same heavy values.
+    """
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    key = F.col(keys[0])
+    is_heavy = key.isin(_heavy_values(rows if like is None else like, keys[0]))
+    salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows)
+    # Unlike a random number, the input partition is the same when a task is run again. It also
+    # parts rows that are copies of each other.
+    salt = F.when(is_heavy | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def as_lookup(aggregated: DataFrame) -> DataFrame:
@@ -47,6 +74,19 @@ def rows_not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]
     return _filter_by(rows, others, columns, "anti")
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    options = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= options.autoBroadcastJoinThreshold()
+
+
+def _heavy_values(rows: DataFrame, column: str) -> list:
+    sketch = F.expr(f"approx_top_k(`{column}`, {_MOST_HEAVY_KEYS}, {10 * _MOST_HEAVY_KEYS})")
+    top, total = rows.where(F.col(column).isNotNull()).agg(sketch, F.count("*")).first()
+    return [value for value, count in top or [] if count * _MOST_HEAVY_KEYS >= total]
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     renamed = others.selectExpr(*(f"`{name}` as `_other_{name}`" for name in columns))
     same = " and ".join(f"`{name}` <=> `_other_{name}`" for name in columns)

@@ -9,6 +9,7 @@ from leadline.functions.sizes import size_points
 from leadline.operators.graphs import climb_to_roots, nearest_ends
 from leadline.operators.history import field_changes
 from leadline.operators.issues import child_issues, epics
+from leadline.operators.joins import look_up
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Workspace
@@ -41,15 +42,16 @@ def issue_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     so only the parents take part in the climb, and the others look up their parent's result.
     """
     issues = Tracker.open(spark, source).issues
-    known = issues.selectExpr("key as parent")
-    linked = issues.join(known, F.col("epic") == F.col("parent"), "left").select("key", "parent")
+    known = issues.selectExpr("key as epic", "key as parent")
+    linked = look_up(issues.select("key", "epic"), known, "epic").select("key", "parent")
+    linked = Workspace(spark, "hierarchy").save("links", linked).rows
     children = issues.groupBy(F.col("epic").alias("key")).agg(
         F.count("*").alias("beneath"), F.count_if(F.isnull("done")).alias("open_beneath")
     )
     parents = linked.join(children, "key").withColumnRenamed("key", "node")
     climbed = climb_to_roots(parents, ["beneath", "open_beneath"])
 
-    placed = linked.join(climbed.selectExpr("node as parent", "root", "depth"), "parent", "left")
+    placed = look_up(linked, climbed.selectExpr("node as parent", "root", "depth"), "parent")
     placed = placed.selectExpr(
         "key",
         "if(parent is null, key, root) as root_key",

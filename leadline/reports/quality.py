@@ -13,6 +13,7 @@ from leadline.functions.ordering import CHANGE_ORDER
 from leadline.functions.times import MICROS_PER_HOUR, day_start, micros_between, to_micros, utc_date
 from leadline.operators import history
 from leadline.operators import issues as issue_ops
+from leadline.operators.joins import look_up
 from leadline.operators.timeline import COPIES, Timeline, running_max
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
@@ -30,20 +31,20 @@ def source_quality_report(
     tracker = Tracker.open(spark, source)
     issues = tracker.issues
 
-    def looked_up(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFrame:
+    def with_found(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFrame:
         return rows.join(table.selectExpr(f"{key} as {column}", f"1 as {column}_found"), column, "left")
 
     def unknown(column: str) -> str:
         return f"({column} is not null and {column}_found is null)"
 
     elements = issues.groupBy("components").count().withColumn("id", F.explode_outer("components"))
-    lists = looked_up(elements, "id", tracker.components, "id")
+    lists = with_found(elements, "id", tracker.components, "id")
     lists = lists.groupBy("components", "count").agg(F.count("id_found").alias("found"))
     people = issues.groupBy("assignee_key", "reporter_key").count()
     for role in ("assignee_key", "reporter_key"):
-        people = looked_up(people, role, tracker.users, "key")
+        people = with_found(people, role, tracker.users, "key")
     epics = issue_ops.epics(issues, settings)
-    parents = looked_up(issues.groupBy("epic").count(), "epic", epics, "epic")
+    parents = with_found(issues.groupBy("epic").count(), "epic", epics, "epic")
     origins = issues.selectExpr("id as issue_id", "created as issue_created", "1 as issue_id_found")
     changes = tracker.changelog.groupBy(*history.CHANGE_IDENTITY).count()
 
@@ -64,7 +65,7 @@ def source_quality_report(
         ),
         _tally(parents, "issues", bad_epic=_rows_where(unknown("epic"))),
         _tally(
-            changes.join(origins, "issue_id", "left"),
+            look_up(changes, origins, "issue_id", like=tracker.changelog),
             "changelog",
             unknown_issue=_rows_where(unknown("issue_id")),
             no_time=_rows_where("created is null"),

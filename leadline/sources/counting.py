@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,14 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return seen.get["rows"]
 
 
+def observed(seen: Observation) -> dict[str, int] | None:
+    """The counts from the middle of a finished plan; None if Spark optimized that part away."""
+    try:
+        return seen.get or None
+    except Py4JJavaError:  # PySpark cannot convert the empty row that Spark then reports.
+        return None
+
+
 def report_read(table: str, rows: int) -> None:
     """Log the rows extracted from a source table."""
     log.info("%s: %d rows read", table, rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from leadline.functions.ordering import CHANGE_ORDER
 from leadline.operators import issues as issue_ops
 from leadline.operators import workload
 from leadline.operators.history import stay_ticks, ticks_by_status, timed_status_changes
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline
 from leadline.plans.marts import team_facts
 from leadline.settings import DEFAULTS, Settings
@@ -55,7 +57,8 @@ class StatusDays(StreamJob):
         self._changes.append(batch, rows)
         new = rows.withColumn("month", month_of("created"))
         earlier = self._changes.read(months_in(rows), range(batch)).withColumn("month", month_of("created"))
-        beside_new = earlier.join(as_lookup(new.select(*_ISSUE_MONTH).distinct()), _ISSUE_MONTH, "semi")
+        touched = new.select(*_ISSUE_MONTH).distinct()
+        beside_new = look_up(earlier, touched, *_ISSUE_MONTH, how="semi")
         with cached(new.unionByName(beside_new)) as changes:
             self._months.upsert(batch, self._summarise(changes))
         summaries = of_touched_issues(self._months.read(before=batch + 1), rows)
@@ -106,9 +109,6 @@ class SalesEfficiency(StatusDays):
             self._mart.replace(_BEFORE_FIRST_BATCH, workload.with_percentage(self._effort(idle)))
         return super().start(stream, every)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).join(self._bookings.read(), "issue_id", "semi")
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
         now = self._days.read(before=batch + 1).select("issue_id", "in_progress_days")
@@ -121,6 +121,10 @@ class SalesEfficiency(StatusDays):
     def result(self) -> DataFrame:
         return self._mart.read().drop("effort")
 
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        booked = self._bookings.read().select("issue_id")
+        return super()._held(look_up(rows, booked, "issue_id", how="semi"))
+
     def _booked_issues(self) -> DataFrame:
         """One row for each row that the team has in the detailed mart."""
         scoped = issue_ops.scoped_issues(self.tracker.issues, self.settings)

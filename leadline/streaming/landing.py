@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +9,7 @@ from pyspark.sql.types import StructType
 from leadline.functions.ordering import CHANGE_ORDER
 from leadline.functions.times import utc_date
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes, timed_status_changes
-from leadline.operators.joins import rows_matching, rows_not_matching
+from leadline.operators.joins import look_up, rows_matching, rows_not_matching
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import MonthlyLog, months_in
 from leadline.sources.schemas import CHANGELOG, DATE, INSTANT, LONG, TEXT, schema_of, subset
@@ -23,18 +21,18 @@ STATUS_CHANGES = subset(CHANGELOG, "issue_id", *CHANGE_ORDER)
 
 
 def land_new_rows(
-    log: MonthlyLog,
-    rows: DataFrame,
-    batch: int,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    log: MonthlyLog, rows: DataFrame, batch: int, issue_columns: DataFrame | None = None
 ) -> DataFrame:
     """Append those of the distinct rows that the log does not hold yet, and return them as stored.
 
     A repeated row has the same `created` as the original, so only the batch's months are searched.
+    `issue_columns` are looked up by `issue_id` and stored with the rows.
     """
     months = months_in(rows)
-    known = log.read(months, range(batch))
-    log.append(batch, enrich(rows_not_matching(rows, known, rows.columns)))
+    new = rows_not_matching(rows, log.read(months, range(batch)), rows.columns)
+    if issue_columns is not None:
+        new = look_up(new, issue_columns, "issue_id", like=rows)
+    log.append(batch, new)
     return log.read(months, range(batch, batch + 1))
 
 
@@ -55,7 +53,7 @@ class ChangelogIngest(StreamJob):
         keys = keyed_like_changes(self.tracker.issues, "key")
         self._quarantine.append(batch, rows.where("not usable"))
         usable = rows.where("usable").select(*CHANGE_IDENTITY)
-        land_new_rows(self._changes, usable, batch, lambda new: new.join(keys, "issue_id", "left"))
+        land_new_rows(self._changes, usable, batch, keys)
 
     def result(self) -> DataFrame:
         return self._changes.read()

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from leadline.functions import times
 from leadline.operators.history import timed_status_changes
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline, running_min
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import months_in
@@ -75,4 +75,4 @@ class ReviewToDone(StreamJob):
         midnight = F.timestamp_micros(F.col("day") * times.MICROS_PER_DAY)
         months = months_in(each_day.distinct().select(midnight.alias("created")))
         stored = self._events.read(months, range(batch)).withColumn("period", period)
-        return stored.join(as_lookup(periods), ["issue_id", "period"]).drop("period")
+        return look_up(stored, periods, "issue_id", "period", how="inner").drop("period")

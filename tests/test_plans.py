@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline import Tracker
-from leadline.operators.issues import with_epic_names, with_user_names
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import as_lookup, look_up
 from leadline.plans import extracts, marts
 from leadline.settings import DEFAULTS
+from tests.comparing import assert_same_rows, rows_of
 
 
 def final_plan(rows):
@@ -45,16 +45,28 @@ def test_windows_and_the_join_to_the_issues_share_one_salted_shuffle(spark, samp
     assert shuffled_by == ["issue_id, _slice"] * 2
 
 
-def test_robots_and_catch_all_epics_are_split_when_lookups_are_large(spark, large_tables):
-    def dominated(column):
-        return f"if(id % 3 = 0, '1', string(id div 2)) as {column}"
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_a_large_lookup_spreads_heavy_and_null_keys_and_loses_nothing(spark, large_tables, set_conf, how):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    key = "case id % 3 when 0 then 'robot' when 1 then null else string(id) end as key"
+    rows = spark.range(0, 30_000, numPartitions=40).selectExpr(key, "1 as alike")
+    lookup = spark.range(20_000).selectExpr("if(id < 2, 'robot', string(id)) as key", "id as name")
 
-    columns = map(dominated, ["assignee_key", "reporter_key", "epic"])
-    issues = spark.range(30_000).selectExpr("md5(string(id)) as key", *columns)
-    others = spark.range(30_000).selectExpr("string(id) as key", "'Epic' as issue_type", "id as name")
-    named = with_user_names(issues, others)
-    named = with_epic_names(named, others.withColumnRenamed("name", "summary"), DEFAULTS)
-    assert final_plan(named).count("(skew=true)") == 3
+    joined = look_up(rows, lookup, "key", how=how)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key", how)))
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < 0.25 * sum(per_task)
+
+
+def test_a_small_lookup_is_broadcast_without_any_salt(spark):
+    plan = final_plan(look_up(spark.range(30_000), spark.range(10), "id"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_salted_lookups_still_read_only_the_columns_that_are_used(spark, sample_data, large_tables):
+    plan = final_plan(marts.issue_times(spark, sample_data))
+    assert "_salt" in plan and "sprints" not in plan
+    assert "EqualTo(project_key,BC)" in plan
 
 
 def test_a_join_to_an_aggregate_can_be_split_too(spark, large_tables):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from leadline import Database, Folder, Settings, Tracker
 from leadline.plans import marts, publish
+from leadline.sources.counting import observed
 from tests.building import at, change, issue, tracker_of
 from tests.comparing import rows_of
 from tests.worked_example import TABLES
@@ -89,3 +91,9 @@ def test_extracted_history_is_counted_even_if_every_mart_is_empty(spark):
     counts = dict(rows_of(publish.row_count_audit(spark, tracker), "table_name", "row_count"))
     assert counts.pop("changelog") == 2
     assert list(counts.values()) == [0] * 5
+
+
+def test_counts_that_were_optimized_away_are_known_to_be_missing(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*")).where(F.lit(False)).collect()
+    assert observed(seen) is None
