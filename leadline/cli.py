@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 from leadline.catalog import BATCH_JOBS, STREAM_JOBS
 from leadline.configuration import Configuration, open_store
 from leadline.plans.extracts import sprint_preview
-from leadline.plans.publish import publish_marts, publish_table
+from leadline.plans.publish import publish_marts
 from leadline.session import build_session
 from leadline.sources.folder import Folder
+from leadline.sources.targets import publish_table
 from leadline.sources.workspace import Workspace
 
 

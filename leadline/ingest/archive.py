@@ -17,8 +17,8 @@ from leadline.sources.batches import month_of
 from leadline.sources.counting import report_written
 from leadline.sources.folder import Folder
 from leadline.sources.schemas import CHANGELOG, TEXT, schema_of
+from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location, output_folder
 
 _TABLE = "changelog_archive"
 # A folder name cannot tell empty text from null, so the files keep `project_key` as well.

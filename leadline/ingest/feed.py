@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadline.functions.times import parse_instant, utc_date
-from leadline.plans.publish import publish_table
 from leadline.sources.batches import UpsertTable
 from leadline.sources.counting import report_written
 from leadline.sources.schemas import ISSUES, LONG, TEXT, schema_of
+from leadline.sources.targets import Location, Target, open_target, output_folder, publish_table
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location, Target, open_target, output_folder
 
 UPSERT, DELETE = "upsert", "delete"
 _TIME_TEXTS = ("created", "done")

@@ -20,8 +20,9 @@ from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import UpsertTable
 from leadline.sources.counting import report_written
 from leadline.sources.schemas import DOUBLE, TEXT, schema_of
+from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location, Workspace, output_folder
+from leadline.sources.workspace import Workspace
 
 LAST_PUBLISHED = datetime(2024, 2, 1, tzinfo=UTC)
 CATCH_UP_STEPS = (LAST_PUBLISHED, datetime(2024, 2, 15, tzinfo=UTC))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from leadline.models.training import ModelRun
 from leadline.plans.marts import measured_issues
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.targets import Location
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location, Workspace
+from leadline.sources.workspace import Workspace
 
 
 def flow_clusters(

@@ -21,8 +21,8 @@ from leadline.functions.times import days_between, instant
 from leadline.models.training import ModelRun, with_features
 from leadline.operators.issues import sole_teams, with_listed
 from leadline.settings import DEFAULTS, Settings
+from leadline.sources.targets import Location
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location
 
 SPLIT_AT = datetime(2023, 9, 1, tzinfo=UTC)
 

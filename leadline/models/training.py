@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadline.plans.publish import publish_table
 from leadline.sources.folder import Folder
-from leadline.sources.workspace import Location, cached, output_folder
+from leadline.sources.targets import Location, output_folder, publish_table
+from leadline.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 

@@ -14,6 +14,13 @@ _MOST_HEAVY_KEYS = 100
 _SALTS_PER_PARTITION = 8
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    options = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= options.autoBroadcastJoinThreshold()
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
@@ -24,7 +31,7 @@ def look_up(
     scattered by a salt, and their lookup rows repeated to match. Where `rows` is costly to compute,
     give as `like` a scan with about the same heavy values.
     """
-    if _will_be_broadcast(lookup):
+    if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     key = F.col(keys[0])
     is_heavy = key.isin(_heavy_values(rows if like is None else like, keys[0]))
@@ -74,13 +81,6 @@ def rows_not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]
     return _filter_by(rows, others, columns, "anti")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    options = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= options.autoBroadcastJoinThreshold()
-
-
 def _heavy_values(rows: DataFrame, column: str) -> list:
     sketch = F.expr(f"approx_top_k(`{column}`, {_MOST_HEAVY_KEYS}, {10 * _MOST_HEAVY_KEYS})")
     top, total = rows.where(F.col(column).isNotNull()).agg(sketch, F.count("*")).first()

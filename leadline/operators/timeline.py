@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators import tuning
 from leadline.operators.cuts import NEXT_CUT, SLICE, Cuts
-from leadline.operators.joins import broadcast_if_small
+from leadline.operators.joins import broadcast_if_small, will_be_broadcast
 
 COPIES = "copies"
 """How many identical input rows a timeline row stands for."""
@@ -106,10 +106,9 @@ class Timeline:
 
         Otherwise all rows stay, since finding the wanted ones would take a shuffle of its own.
         """
-        if ids is None or ids.count() > tuning.MAX_BROADCAST_IDS.of(ids):
-            return self
-        wanted = F.broadcast(ids.select(*self._cuts.keys))
-        return replace(self, rows=self.rows.join(wanted, self._cuts.keys, "semi"))
+        if ids is not None and (will_be_broadcast(ids) or ids.count() <= tuning.MAX_BROADCAST_IDS.of(ids)):
+            return replace(self, rows=self.rows.join(F.broadcast(ids), self._cuts.keys, "semi"))
+        return self
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""

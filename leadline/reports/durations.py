@@ -17,8 +17,9 @@ from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.counting import report_written
 from leadline.sources.folder import Folder
+from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Location, Workspace, output_folder
+from leadline.sources.workspace import Workspace
 
 
 def all_project_medians(

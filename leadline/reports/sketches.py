@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from leadline.functions.times import days_between, utc_date, year_month_label
 from leadline.operators.history import closed_stays, keyed_like_changes
-from leadline.plans.publish import publish_table
+from leadline.sources.targets import Target, publish_table
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Target
 
 _PERCENTILE_ACCURACY = 1_000  # A rank error of at most 0.1%.
 _KLL_SIZE = 800  # A rank error of about 0.4%, in some 20 KB.

@@ -6,7 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+_STARTUP_CONF = {
+    # Loops and streams run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+_DEFAULT_CONF = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that let readers skip row groups.
@@ -16,16 +24,14 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Loops and streams run the same stages again and again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "leadline", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended options, overridden by `conf`."""
-    options = {**RECOMMENDED_CONF, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Start a session. The defaults give way to `conf` and to the cluster's own configuration."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_CONF, **(conf or {})}).getOrCreate()
+    chosen = {*(conf or {}), *dict(spark.sparkContext.getConf().getAll())}
+    for key in _DEFAULT_CONF.keys() - chosen:
+        spark.conf.set(key, _DEFAULT_CONF[key])
+    return spark

@@ -8,20 +8,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from os import PathLike, fspath
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.sources.files import hadoop_path
-from leadline.sources.folder import Folder
-from leadline.sources.store import Store
-
-Location = str | PathLike | None
-"""A folder for a job's output. None stands for a new one in the shared folder."""
-Target = Location | Store
-"""Where a job publishes tables: a folder or a database."""
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
@@ -38,22 +30,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, location: Location, label: str) -> str:
-    """The caller's folder, or a new one that no other run uses."""
-    if not isinstance(location, Location):
-        raise TypeError("this job keeps its output in a folder, not in a database")
-    if location is not None:
-        return fspath(location).rstrip("/")
-    return f"{shared_folder(spark)}/leadline/{label}-{uuid.uuid4().hex}"
-
-
-def open_target(spark: SparkSession, target: Target, label: str) -> Store:
-    """The caller's store or folder, or a new folder that no other run uses."""
-    if isinstance(target, Location):
-        return Folder(output_folder(spark, target, label))
-    return target
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block. What is lost is recomputed from its lineage."""

@@ -19,9 +19,9 @@ from tests.building import write_tracker
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, which cuts even small histories into slices."""
+    """A session far from UTC, which retries failed tasks and cuts even small histories into slices."""
     conf = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -14,7 +14,9 @@ from leadline import Settings, Tracker
 from leadline.catalog import BATCH_JOBS
 from leadline.definitions import load_definitions
 from leadline.functions.times import instant
-from leadline.models import forecasts, profiles, suggestions
+from leadline.models import profiles, suggestions
+from leadline.models.epics import epic_finish_forecast
+from leadline.models.throughput import throughput_forecast
 from tests.building import at, change, issue, tracker_of
 from tests.comparing import open_duckdb, rows_of, run_side_by_side
 
@@ -65,7 +67,7 @@ def test_sizes_beat_any_single_size(held_out):
 
 def test_throughput_is_close_to_what_happened(spark, sample_data):
     """On the larger tables, since a few issues per project and week are mostly chance."""
-    weeks = forecasts.throughput_forecast(spark, Path(sample_data).with_name("sf0.1")).toPandas()
+    weeks = throughput_forecast(spark, Path(sample_data).with_name("sf0.1")).toPandas()
     assert weeks.actual_issues.sum() >= 3000
     assert set(weeks.groupby("project_key").size()) == {8}
     assert (weeks.predicted_issues - weeks.actual_issues).abs().sum() <= 0.22 * weeks.actual_issues.sum()
@@ -153,7 +155,7 @@ def test_a_steady_rise_in_throughput_is_continued(spark):
     mondays = [at("2024-01-01") + timedelta(weeks=week) for week in range(-6, 0)]
     done = [monday for count, monday in enumerate(mondays, 1) for _ in range(count)]
     issues = [issue(n, None, moment) for n, moment in enumerate([*done, "2024-01-07 23:59"])]
-    weeks = sorted(rows_of(forecasts.throughput_forecast(spark, tracker_of(spark, issues=issues))))
+    weeks = sorted(rows_of(throughput_forecast(spark, tracker_of(spark, issues=issues))))
     assert weeks[0] == ("BC", date(2024, 1, 1), 1, pytest.approx(7))
     assert weeks[-1] == ("BC", date(2024, 2, 19), 0, pytest.approx(14))
 
@@ -171,10 +173,26 @@ def test_epics_finish_inside_their_forecast_about_as_often_as_it_says(spark):
             finishes[f"BC-{parent}"] = max(done.date(), finishes.get(f"BC-{parent}", date.min))
     issues += [issue(400, "2020-01-01", issue_type="Epic"), issue(401, "2020-01-01", epic="BC-400")]
 
-    forecast = forecasts.epic_finish_forecast(spark, tracker_of(spark, issues=issues))
+    forecast = epic_finish_forecast(spark, tracker_of(spark, issues=issues))
     epics = forecast.toArrow().to_pandas().set_index("epic")
     assert (epics.finish_p90["BC-300"], epics.open_issues["BC-300"]) == (now.date(), 0)
     assert epics.stalled_issues["BC-400"] == 1 and epics.finish_p50["BC-400"] > now.date()
     for column, chance in {"finish_p10": 0.1, "finish_p50": 0.5, "finish_p90": 0.9}.items():
         met = np.mean([finish <= epics[column][epic] for epic, finish in finishes.items()])
         assert chance - 0.05 <= met <= chance + 0.15, column
+
+
+def test_the_completion_chance_tells_which_epics_will_be_abandoned(spark, sample_data):
+    """A backtest: the forecast of half a year ago against what has happened since."""
+    folder = Path(sample_data).with_name("sf0.1")
+    forecast = epic_finish_forecast(spark, folder, Settings(as_of=at("2023-09-03"))).toPandas()
+    outcomes = open_duckdb(folder).sql(
+        """SELECT epic, count(done) = count(*) AS completed FROM issues
+           WHERE created <= '2023-09-03' AND status <> 'Canceled'
+             AND (done > '2023-09-03' OR done IS NULL AND status <> 'Done')
+           GROUP BY epic"""
+    )
+    epics = forecast.merge(outcomes.df(), on="epic")
+    assert len(epics) > 200
+    assert epics.completion_chance.mean() == pytest.approx(epics.completed.mean(), abs=0.07)
+    assert ((epics.completion_chance - epics.completed) ** 2).mean() < 0.6 * epics.completed.var()

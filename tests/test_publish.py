@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -52,6 +53,26 @@ def test_running_again_repairs_a_run_that_stopped_between_tables(spark, example,
     assert contents(spark, warehouse) == undisturbed
 
 
+def test_tasks_that_fail_halfway_change_neither_the_marts_nor_the_counts(spark, awkward_data, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    def flaky(rows):
+        return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+    class FlakyFolder(Folder):
+        def replace(self, rows, table):
+            return super().replace(flaky(rows), table)
+
+    tracker = Tracker.open(spark, awkward_data)
+    calm, stormy = Folder(str(tmp_path / "calm")), FlakyFolder(str(tmp_path / "stormy"))
+    report = publish.publish(tracker.with_tables(changelog=flaky(tracker.changelog)), stormy)
+    assert report == publish.publish(tracker, calm)
+    assert contents(spark, stormy) == contents(spark, calm)
+
+
 def test_no_table_is_touched_if_the_last_mart_fails(example, tmp_path, monkeypatch):
     def failing_mart(facts, settings):
         return facts.select(F.raise_error("broken rule").cast("string").alias("load_type"))

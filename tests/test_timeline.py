@@ -106,6 +106,7 @@ def test_cuts_may_fall_among_long_texts_at_one_instant(spark):
 
 @pytest.mark.parametrize(("limit", "keys_left"), [(2, 2), (1, 100)])
 def test_narrowing_happens_only_while_the_wanted_keys_are_few(spark, set_conf, limit, keys_left):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf(MAX_BROADCAST_IDS.key, limit)
     wanted = frame(spark, "key int", [(0,), (5,)])
     narrowed = Timeline.of(heavy_rows(spark, 0), ["key"], ["at"]).narrowed_to(wanted).rows
