@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadline import streaming
 from leadline.ingest import archive, feed, refresh
-from leadline.models import epics, profiles, suggestions, throughput
+from leadline.models import abandonment, epics, profiles, suggestions, throughput
 from leadline.plans import extracts, marts, publish, steps
 from leadline.reports import (
     durations,
@@ -27,7 +27,7 @@ _MODULES = (
     *(publish, marts, extracts, steps),
     *(feed, refresh, archive),
     *(quality, durations, sprints, workload, flow, workflow, links, handoffs, sketches),
-    *(suggestions, profiles, throughput, epics),
+    *(suggestions, profiles, throughput, epics, abandonment),
 )
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {

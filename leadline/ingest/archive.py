@@ -15,13 +15,12 @@ from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline, running_sum
 from leadline.sources.batches import month_of
 from leadline.sources.counting import report_written
-from leadline.sources.folder import Folder
+from leadline.sources.folder import Folder, folder_name
 from leadline.sources.schemas import CHANGELOG, TEXT, schema_of
 from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
 
 _TABLE = "changelog_archive"
-# A folder name cannot tell empty text from null, so the files keep `project_key` as well.
 _SCHEMA = StructType([*CHANGELOG, *schema_of(project_key=TEXT, project=TEXT, month=TEXT)])
 
 
@@ -30,7 +29,7 @@ def write_archive(tracker: Tracker, folder: Folder) -> int:
     changes = tracker.changelog.groupBy(*CHANGE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
     projects = keyed_like_changes(tracker.issues, "project_key")
     placed = look_up(changes, projects, "issue_id", like=tracker.changelog)
-    placed = placed.withColumns({"project": F.col("project_key"), "month": month_of("created")})
+    placed = placed.withColumns({"project": folder_name(F.col("project_key")), "month": month_of("created")})
     return folder.replace(placed, _TABLE, partition_by=["project", "month"])
 
 
@@ -46,7 +45,7 @@ def read_archive(
     """
     changes = folder.read(spark, _TABLE, _SCHEMA)
     if project is not None:
-        in_folder = F.col("project").eqNullSafe(project or None)
+        in_folder = F.col("project") == folder_name(F.lit(project))
         changes = changes.where(in_folder & (F.col("project_key") == project))
     if months is not None:
         changes = changes.where(F.col("month").isin(*months))

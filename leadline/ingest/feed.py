@@ -79,7 +79,8 @@ class IssueTable:
             .agg(F.max_by(F.struct(*messages.columns), "seq").alias("message"))
             .select("message.*")
         )
-        stored = self._table.read().selectExpr("id as stored_id", "seq as stored_seq")
+        stored = self._table.read(only=messages.select("id").distinct())
+        stored = stored.selectExpr("id as stored_id", "seq as stored_seq")
         news = newest.join(stored, F.expr("id = stored_id and seq <= stored_seq"), "anti")
         return self._table.upsert(max(self._table.batches(), default=0) + 1, with_instants(news))
 

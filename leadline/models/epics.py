@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.sizes import points_or_zero
-from leadline.functions.times import days_between, instant, utc_date
+from leadline.functions.times import instant, utc_date
+from leadline.models.abandonment import is_open, with_completion_rate
 from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import child_issues, epics, sole_teams
@@ -22,7 +23,6 @@ _FINISH_CHANCES = {"finish_p10": 0.1, "finish_p50": 0.5, "finish_p90": 0.9}
 _HORIZONS = sorted({0, *(round(1.15**n) for n in range(60))})
 _STALLED_AFTER = 0.99
 _MIN_TEAM_EXAMPLES = 20
-_OLDEST_AGE_BAND = 8
 
 _OWN_PACE, _OVERALL_PACE = "struct(team, started)", "struct(null as team, null as started)"
 _SIZES = ["open_issues", "open_points", "stalled_issues"]
@@ -47,48 +47,26 @@ def epic_finish_forecast(spark: SparkSession, source: Source, settings: Settings
     tracker, workspace = Tracker.open(spark, source), Workspace(spark, "epic-forecast")
     work = workspace.save("work", _timed_work(tracker, settings)).rows
     paces = workspace.save("paces", _paces(work.where("not is_open"))).rows
-    rates = workspace.save("rates", _completion_rates(tracker.issues, settings)).rows
-    alike = (
-        child_issues(work.where("is_open"), settings)
-        .join(rates, "age_band", "left")
-        .groupBy("epic", "team", "started", "days")
-        .agg(F.count("*").alias("issues"), F.sum("points").alias("points"), F.product("rate").alias("rate"))
+    children = with_completion_rate(child_issues(work.where("is_open"), settings), tracker.issues, settings)
+    alike = children.groupBy("epic", "team", "started", "days").agg(
+        F.count("*").alias("issues"),
+        F.sum("points").alias("points"),
+        F.product("completion_rate").alias("rate"),
     )
     forecast = _per_epic(_with_finish_chances(alike, paces), settings)
 
-    open_epics = epics(tracker.issues.where(_is_open(settings.as_of, settings)), settings)
+    open_epics = epics(tracker.issues.where(is_open(settings.as_of, settings)), settings)
     finished = {"completion_chance": 1.0, **dict.fromkeys(_FINISH_CHANCES, settings.today)}
     defaults = {n: F.when(F.isnull("open_issues"), F.lit(v)).otherwise(F.col(n)) for n, v in finished.items()}
     return open_epics.join(forecast, "epic", "left").withColumns(defaults).fillna(0, _SIZES)
 
 
-def _is_open(moment: datetime, settings: Settings) -> Column:
-    then, steps = instant(moment), settings.workflow
-    closed_undated = F.col("status").isin(steps.done, steps.canceled).eqNullSafe(True)
-    exists = F.coalesce(F.col("created") <= then, F.lit(True))
-    return exists & F.coalesce(F.col("done") > then, ~closed_undated)
-
-
-def _age_band(moment: datetime) -> Column:
-    """Each band holds issues about twice as old as the one before. The last has no upper end."""
-    band = F.floor(F.log2(1 + days_between("created", instant(moment))))
-    return F.least(band, F.lit(_OLDEST_AGE_BAND)).alias("age_band")
-
-
-def _completion_rates(issues: DataFrame, settings: Settings) -> DataFrame:
-    """By `age_band`, the `rate` at which the issues that were open a lookback ago have been done."""
-    then = settings.as_of - timedelta(days=settings.lookback_days)
-    waiting = issues.where(_is_open(then, settings))
-    finished = F.count_if(F.col("done") <= instant(settings.as_of))
-    return waiting.groupBy(_age_band(then)).agg((finished / F.count("*")).alias("rate"))
-
-
 def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
     """The open and the recently finished issues, with the calendar `days` that they have taken."""
     now = instant(settings.as_of)
     since = instant(settings.as_of - timedelta(days=settings.lookback_days))
     delivered = F.col("done").between(since, now) & (F.col("status") != settings.workflow.canceled)
-    issues = tracker.issues.withColumn("is_open", _is_open(settings.as_of, settings))
+    issues = tracker.issues.withColumn("is_open", is_open(settings.as_of, settings))
     issues = issues.where(F.col("is_open") | delivered)
     starts = cycle_starts(tracker.changelog.where(F.col("created") <= now), settings.workflow)
     teams = sole_teams(issues, tracker.components, tracker.component_teams)
@@ -100,7 +78,7 @@ def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
         "status",
         "team",
         "is_open",
-        _age_band(settings.as_of),
+        "created",
         points_or_zero(settings).alias("points"),
         F.col("cycle_started").isNotNull().alias("started"),
         F.datediff(utc_date("ended"), utc_date("began")).alias("days"),

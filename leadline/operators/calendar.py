@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,7 +49,7 @@ def on_working_clock(rows: DataFrame, instants: list[str], calendar: DataFrame)
         .selectExpr("date_from_unix_date(_day) as _date", "_day = unix_date(dt) as _runs", "nth")
         .selectExpr("_date", "_runs", "if(_runs, nth - 1, nth) as _days_before")
     )
-    starts, stops = day_start(F.lit(first)), day_start(F.lit(last + timedelta(days=1)))
+    starts, stops = day_start(F.lit(first)), day_start(F.date_add(F.lit(last), 1))
     for name in instants:
         inside = F.when(F.col(name).isNotNull(), F.least(F.greatest(name, starts), stops))
         today = F.when(F.col("_runs"), F.pmod(F.unix_micros(name), MICROS_PER_DAY)).otherwise(0)

@@ -44,6 +44,19 @@ def stays(changes: DataFrame, wanted: DataFrame | None = None) -> Timeline:
     return change_timeline(changes).narrowed_to(wanted).with_next(ended="created")
 
 
+def with_status_history(
+    rows: DataFrame, changelog: DataFrame, how: str, wanted: DataFrame | None = None
+) -> DataFrame:
+    """An `inner` or `left` join of rows that have an `issue_id` to all of that issue's status rows.
+
+    Each is a stay from `log_created` to `status_ended`, with its `rank` among the exits from its
+    `from_string`.
+    """
+    ranked = stays(field_changes(changelog, "status"), wanted).with_rank("rank", within="from_string")
+    joined = ranked.join(rows, {"inner": "inner", "left": "right"}[how]).every_copy(ended="created")
+    return joined.withColumnsRenamed({"created": "log_created", "ended": "status_ended"})
+
+
 def closed_stays(changelog: DataFrame) -> Timeline:
     """Every stay in a status that has ended, once."""
     distinct = stays(timed_status_changes(changelog)).without_repeats()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadline.operators.tuning import MAX_ROWS_IN_MEMORY, SHUFFLE_PARTITIONS
+from leadline.operators.tuning import MAX_BROADCAST_IDS, MAX_ROWS_IN_MEMORY, SHUFFLE_PARTITIONS
 
 # A key is salted from 1% of the rows on. Lesser skew is left to Spark's adaptive skew join.
 _MOST_HEAVY_KEYS = 100
@@ -62,6 +62,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
+def narrowed_if_few(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the rows that match none of the ids, if those are few enough to broadcast.
+
+    This only spares a later shuffle some work. With many ids all rows stay, since finding the
+    matching ones would take a shuffle of its own.
+    """
+    if will_be_broadcast(ids) or ids.count() <= MAX_BROADCAST_IDS.of(ids):
+        return rows.join(F.broadcast(ids), ids.columns, "semi")
+    return rows
+
+
 def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row per key, for rows that are partitioned by part of it and seldom repeat.
 

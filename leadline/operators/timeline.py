@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators import tuning
 from leadline.operators.cuts import NEXT_CUT, SLICE, Cuts
-from leadline.operators.joins import broadcast_if_small, will_be_broadcast
+from leadline.operators.joins import broadcast_if_small, narrowed_if_few
 
 COPIES = "copies"
 """How many identical input rows a timeline row stands for."""
@@ -102,13 +102,8 @@ class Timeline:
         return (F.col(SLICE) > 1) & (F.row_number().over(self.window) == 1)
 
     def narrowed_to(self, ids: DataFrame | None) -> Timeline:
-        """Drop the rows of other keys before the shuffle, if the wanted ones are few.
-
-        Otherwise all rows stay, since finding the wanted ones would take a shuffle of its own.
-        """
-        if ids is not None and (will_be_broadcast(ids) or ids.count() <= tuning.MAX_BROADCAST_IDS.of(ids)):
-            return replace(self, rows=self.rows.join(F.broadcast(ids), self._cuts.keys, "semi"))
-        return self
+        """Drop the rows of other keys before the shuffle if the wanted ones are few, else none."""
+        return self if ids is None else replace(self, rows=narrowed_if_few(self.rows, ids))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""

@@ -27,4 +27,4 @@ MAX_ROWS_IN_MEMORY = Option("spark.leadline.maxRowsInMemory", 200_000)
 """A table that was counted to have no more rows than this may be held by one task."""
 
 MAX_BROADCAST_IDS = Option("spark.leadline.maxBroadcastIds", 2_000_000)
-"""A list that was counted to have no more ids than this, some 16 MB, may be broadcast."""
+"""A list that was counted to have no more ids than this, some tens of MB, may be broadcast."""

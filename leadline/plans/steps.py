@@ -16,7 +16,6 @@ from leadline.operators import issues as issue_ops
 from leadline.operators.distributions import exact_medians
 from leadline.operators.timeline import Timeline
 from leadline.plans import marts
-from leadline.plans.extracts import with_status_history
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import WORKLOAD_MART, conform
 from leadline.sources.tracker import Source, Tracker
@@ -204,7 +203,7 @@ def issue_history_join(
     """Each issue beside all of its stays, or once with nulls if it has none."""
     tracker = Tracker.open(spark, source)
     issues = history.keyed_like_changes(issue_scope(spark, tracker, settings), "key", "status")
-    rows = with_status_history(issues, tracker.status_log(), "left")
+    rows = history.with_status_history(issues, tracker.status_log(), "left")
     return rows.select(
         "key", "status", "from_string", "to_string", "log_created", "rank", "status_ended"
     )

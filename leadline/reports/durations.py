@@ -16,7 +16,7 @@ from leadline.operators.joins import as_lookup, one_of_each
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.counting import report_written
-from leadline.sources.folder import Folder
+from leadline.sources.folder import Folder, folder_name
 from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
 from leadline.sources.workspace import Workspace
@@ -28,8 +28,7 @@ def all_project_medians(
     """Publish the median mart of every project in one run, as one table with a folder for each."""
     facts = marts.recent_team_facts(Tracker.open(spark, source), settings.for_all_projects())
     medians = exact_medians(facts, ["project_key", "team", "issue_type"], marts.MEDIAN_COLUMNS)
-    # A folder name cannot hold every text exactly, so the files keep `project_key` as well.
-    placed = medians.withColumn("project", F.col("project_key"))
+    placed = medians.withColumn("project", folder_name(F.col("project_key")))
     folder, table = Folder(output_folder(spark, target, "medians")), "all_project_medians"
     report_written(table, folder.replace(placed, table, partition_by=["project"]))
     return folder.read(spark, table, placed.schema).drop("project")

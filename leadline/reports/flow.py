@@ -135,7 +135,9 @@ def aging_work(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 def backlog_wait(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each issue's first wait in the backlog, which no change starts, and its later returns there."""
     tracker, backlog = Tracker.open(spark, source), settings.workflow.backlog
-    stays = history.stays(history.timed_status_changes(tracker.status_log())).without_repeats()
+    scoped = scoped_issues(tracker.issues, settings)
+    changes = history.timed_status_changes(tracker.status_log())
+    stays = history.stays(changes, wanted=history.keyed_like_changes(scoped)).without_repeats()
     returned = F.col("to_string") == backlog
     per_issue = stays.rows.groupBy("issue_id").agg(
         F.min(change_key()).alias("first_move"),
@@ -145,7 +147,7 @@ def backlog_wait(spark: SparkSession, source: Source, settings: Settings = DEFAU
     never_moved = F.isnull("first_move") & (F.col("status") == backlog)
     waited_until = F.when(F.col("first_move.from_string") == backlog, F.col("first_move.created"))
     waited_until = waited_until.when(never_moved, times.instant(settings.as_of))
-    return with_history(scoped_issues(tracker.issues, settings), per_issue).select(
+    return with_history(scoped, per_issue).select(
         "key",
         times.days_between("created", waited_until).alias("first_wait_days"),
         F.zeroifnull("returns").alias("return_count"),

@@ -31,20 +31,20 @@ def source_quality_report(
     tracker = Tracker.open(spark, source)
     issues = tracker.issues
 
-    def with_found(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFrame:
-        return rows.join(table.selectExpr(f"{key} as {column}", f"1 as {column}_found"), column, "left")
+    def known(table: DataFrame, key: str, column: str) -> DataFrame:
+        return table.selectExpr(f"{key} as {column}", f"1 as {column}_found")
 
     def unknown(column: str) -> str:
         return f"({column} is not null and {column}_found is null)"
 
     elements = issues.groupBy("components").count().withColumn("id", F.explode_outer("components"))
-    lists = with_found(elements, "id", tracker.components, "id")
+    lists = elements.join(known(tracker.components, "id", "id"), "id", "left")
     lists = lists.groupBy("components", "count").agg(F.count("id_found").alias("found"))
     people = issues.groupBy("assignee_key", "reporter_key").count()
     for role in ("assignee_key", "reporter_key"):
-        people = with_found(people, role, tracker.users, "key")
+        people = look_up(people, known(tracker.users, "key", role), role, like=issues)
     epics = issue_ops.epics(issues, settings)
-    parents = with_found(issues.groupBy("epic").count(), "epic", epics, "epic")
+    parents = issues.groupBy("epic").count().join(known(epics, "epic", "epic"), "epic", "left")
     origins = issues.selectExpr("id as issue_id", "created as issue_created", "1 as issue_id_found")
     changes = tracker.changelog.groupBy(*history.CHANGE_IDENTITY).count()
 

@@ -49,9 +49,13 @@ class UpsertTable:
         """The numbers of the complete batches, in order."""
         return sorted(self._complete("full") + self._complete("delta"))
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as the batches numbered below `before` left it."""
-        return self._read(*self._current(before))
+    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
+        """The table as the batches numbered below `before` left it.
+
+        `only` keeps the rows that match it, in columns that never change for a key. It applies
+        before versions are resolved, so looking up a few keys shuffles nothing else.
+        """
+        return self._read(*self._current(before), only)
 
     def upsert(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Replace the rows of every key in `rows` or `cleared`; return the rows written."""
@@ -81,16 +85,19 @@ class UpsertTable:
             return None, []
         return full, [batch for batch in self._complete("delta") if full < batch < before]
 
-    def _read(self, full: int | None, deltas: list[int]) -> DataFrame:
+    def _read(self, full: int | None, deltas: list[int], only: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "semi").select(*rows.columns)
+
         if full is None:
             return _empty(self._spark, self._schema)
-        base = self._spark.read.schema(self._schema).parquet(f"{self._path}/full/batch={full}")
+        base = wanted(self._spark.read.schema(self._schema).parquet(f"{self._path}/full/batch={full}"))
         if not deltas:
             return base
         folder = f"{self._path}/delta"
         schema = StructType([*self._schema, *schema_of(present=BooleanType(), batch=LONG)])
         reader = self._spark.read.schema(schema).option("basePath", folder)
-        changes = reader.parquet(*(f"{folder}/batch={batch}" for batch in deltas))
+        changes = wanted(reader.parquet(*(f"{folder}/batch={batch}" for batch in deltas)))
         untouched = rows_not_matching(base, self._keys_of(changes), self._keys)
         if len(deltas) > 1:
             newest = changes.groupBy(*self._keys).agg(F.max("batch").alias("batch"))

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -115,12 +116,12 @@ class Database:
         }
 
     def _swap(self, spark: SparkSession, incoming: str, name: str) -> None:
-        jvm = spark._jvm
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(self._options(dbtable=name)))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
-            exists = jdbc.JdbcUtils.tableExists(connection, options)
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            exists = _has_table(connection, name)
             with _transaction(connection) as statement:
                 if exists:
                     statement.executeUpdate(f"DROP TABLE {name}")
@@ -132,6 +133,14 @@ class Database:
         return f"ALTER TABLE {old} RENAME TO {new}"
 
 
+def _has_table(connection: JavaObject, name: str) -> bool:
+    with closing(connection.createStatement()) as statement:
+        try:
+            return statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+
+
 @contextmanager
 def _transaction(connection: JavaObject) -> Iterator[JavaObject]:
     connection.setAutoCommit(False)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadline.sources.counting import write_counted
@@ -40,3 +41,12 @@ class Folder:
             writer.partitionBy(*partition_by).parquet(self.path(table))
 
         return write_counted(rows, write)
+
+
+def folder_name(text: Column) -> Column:
+    """A partition value for any text: itself if short and plain, else its digest.
+
+    File systems refuse long names and some scripts, and Spark reads an empty one back as null. So
+    a table that is partitioned by this keeps the text itself in another column.
+    """
+    return F.when(text.rlike(r"\A[A-Za-z0-9][\w-]{0,63}\z"), text).otherwise(F.md5(text))

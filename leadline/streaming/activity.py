@@ -14,7 +14,7 @@ from leadline.operators.spans import unite_spans
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import INSTANT, LONG, TEXT, schema_of
 from leadline.sources.tracker import Tracker
-from leadline.streaming.job import StreamJob, of_touched_issues
+from leadline.streaming.job import StreamJob, issues_in
 from leadline.streaming.landing import CHANGES, land_new_rows
 
 _SPAN = dict(issue_id=LONG, started_at=INSTANT, ended_at=INSTANT)
@@ -50,7 +50,7 @@ class EditBursts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         new = land_new_rows(self._changes, rows, batch)
         single = new.selectExpr(*_AS_SPAN, "1", "if(field_id = 'status', 1, 0)")
-        spans = of_touched_issues(self._bursts.read(before=batch), new).union(single)
+        spans = self._bursts.read(before=batch, only=issues_in(new)).union(single)
         counts = {name: F.sum(name) for name in ("changes", "status_changes")}
         self._bursts.upsert(batch, unite_spans(spans, self._gap, **counts))
 
@@ -83,13 +83,14 @@ class StuckAlerts(StreamJob):
         return timed_status_changes(stream).selectExpr(*_AS_SPAN, "from_string", "to_string")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        spans = rows.unionByName(of_touched_issues(self._spells.read(before=batch), rows))
+        touched = issues_in(rows)
+        spans = rows.unionByName(self._spells.read(before=batch, only=touched))
         spans = spans.withColumn("move", sort_key("ended_at", "from_string", "to_string"))
         united = unite_spans(spans, self._limit, move=F.max("move"))
         self._spells.upsert(batch, united.select(*_SPAN, "move.from_string", "move.to_string"))
 
         in_order = Window.partitionBy("issue_id").orderBy("started_at")
-        pauses = of_touched_issues(self._spells.read(before=batch + 1), rows).select(
+        pauses = self._spells.read(before=batch + 1, only=touched).select(
             "issue_id",
             F.col("ended_at").alias("entered_at"),
             F.col("to_string").alias("status"),
@@ -97,7 +98,7 @@ class StuckAlerts(StreamJob):
             F.timestamp_micros(F.unix_micros("ended_at") + to_micros(self._limit)).alias("due_at"),
         )
         alerts = pauses.where(F.col("status").isin(*self.settings.workflow.tracked.values()))
-        self._alerts.upsert(batch, alerts, cleared=rows.select("issue_id").distinct())
+        self._alerts.upsert(batch, alerts, cleared=touched)
 
     def result(self) -> DataFrame:
         end = F.coalesce("left_at", instant(self.settings.as_of))

@@ -22,7 +22,7 @@ from leadline.sources.batches import month_of, months_in
 from leadline.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, WORKLOAD_MART, schema_of
 from leadline.sources.tracker import Tracker
 from leadline.sources.workspace import cached
-from leadline.streaming.job import StreamJob, of_touched_issues
+from leadline.streaming.job import StreamJob, issues_in
 from leadline.streaming.landing import STATUS_CHANGES
 
 _ISSUE_MONTH = ["issue_id", "month"]
@@ -61,7 +61,7 @@ class StatusDays(StreamJob):
         beside_new = look_up(earlier, touched, *_ISSUE_MONTH, how="semi")
         with cached(new.unionByName(beside_new)) as changes:
             self._months.upsert(batch, self._summarise(changes))
-        summaries = of_touched_issues(self._months.read(before=batch + 1), rows)
+        summaries = self._months.read(before=batch + 1, only=issues_in(rows))
         self._days.upsert(batch, self._add_up(summaries))
 
     def result(self) -> DataFrame:
@@ -111,9 +111,10 @@ class SalesEfficiency(StatusDays):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
-        now = self._days.read(before=batch + 1).select("issue_id", "in_progress_days")
-        before = self._days.read(before=batch).selectExpr("issue_id", "-in_progress_days")
-        gained = of_touched_issues(now.union(before), rows).join(self._bookings.read(), "issue_id")
+        touched = issues_in(rows)
+        now = self._days.read(before=batch + 1, only=touched).select("issue_id", "in_progress_days")
+        undone = self._days.read(before=batch, only=touched).selectExpr("issue_id", "-in_progress_days")
+        gained = now.union(undone).join(self._bookings.read(), "issue_id")
         parts = self._effort(gained).union(self._mart.read(before=batch).select(*_MART_KEYS, "effort"))
         load = parts.groupBy(*_MART_KEYS).agg(F.sum("effort").alias("effort"))
         self._mart.replace(batch, workload.with_percentage(load))

@@ -86,6 +86,6 @@ class StreamJob(ABC):
         return MonthlyLog(self.tracker.spark, f"{self.folder}/{name}", schema)
 
 
-def of_touched_issues(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """The stored rows of the issues that occur in a batch."""
-    return stored.join(batch_rows.select("issue_id").distinct(), "issue_id", "semi")
+def issues_in(rows: DataFrame) -> DataFrame:
+    """The distinct `issue_id` of a batch."""
+    return rows.select("issue_id").distinct()

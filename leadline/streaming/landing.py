@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from leadline.functions.ordering import CHANGE_ORDER
 from leadline.functions.times import utc_date
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes, timed_status_changes
-from leadline.operators.joins import look_up, rows_matching, rows_not_matching
+from leadline.operators.joins import look_up, narrowed_if_few, rows_matching, rows_not_matching
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import MonthlyLog, months_in
 from leadline.sources.schemas import CHANGELOG, DATE, INSTANT, LONG, TEXT, schema_of, subset
@@ -29,7 +29,10 @@ def land_new_rows(
     `issue_columns` are looked up by `issue_id` and stored with the rows.
     """
     months = months_in(rows)
-    new = rows_not_matching(rows, log.read(months, range(batch)), rows.columns)
+    new = rows
+    if batch > 0:
+        known = narrowed_if_few(log.read(months, range(batch)), rows.select("issue_id", "created"))
+        new = rows_not_matching(rows, known, rows.columns)
     if issue_columns is not None:
         new = look_up(new, issue_columns, "issue_id", like=rows)
     log.append(batch, new)

@@ -78,7 +78,7 @@ class IssueVersions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         oldest = as_lookup(rows.groupBy("id").agg(F.min("seq").alias("oldest_new")))
-        affected = self._versions.read(before=batch).join(oldest, "id")
+        affected = self._versions.read(before=batch, only=oldest.select("id")).join(oldest, "id")
         affected = affected.where("next_seq is null or next_seq > oldest_new")
         with cached(rows.union(affected.select(*rows.columns)).distinct()) as messages:
             chain = Timeline.of(messages, ["id"], ["seq", "changed_at", "op"])

@@ -11,7 +11,7 @@ _ISSUES = 160
 _STATUSES = ["Backlog", "To Do", "In Progress", "In Review", "Reporter Review", "Done"]
 _ODD_STATUSES = ["Canceled", "in progress", "На паузе", "", "Ａ", "\U0001f525", None]
 _TYPES = ["Ad-hoc", "Задача", "Ошибка", "Новый отчет"] * 3 + ["Epic", "Epic", "История", "Fail", "", None]
-_PROJECTS = ["BC"] * 12 + ["bc", "BC ", "", "007", "a/b=c%20'"]
+_PROJECTS = ["BC"] * 12 + ["bc", "BC ", "", "007", "a/b=c%20'" + "я" * 300]
 _USERS = [f"u{number}" for number in range(14)] + ["Я", "", None]
 _SPRINTS = ["Core.S10", "Core.S11", "Core.S12", "Ops", "Backwards.S1", "Later.S1", "core.s10", None]
 _LABELS = ["XS", "s", "M", "l", "XL", "Xl", " M", "infra", None]

@@ -24,6 +24,7 @@ def test_upserts_and_clears_match_a_dictionary_across_compactions(spark, tmp_pat
         for key in {*cleared, *(key for key, _ in rows)}:
             expected[key] = [row for row in rows if row[0] == key]
         assert_same_rows(rows_of(table.read()), sum(expected.values(), []))
+        assert rows_of(table.read(only=frame(spark, "key string", [("a",)]))) == expected.get("a", [])
     assert sorted(path.name for path in (tmp_path / "full").iterdir()) == [
         f"batch={batch}" for batch in (0, 3, 6)
     ]

@@ -27,10 +27,14 @@ class Deployment:
         self.inbox = folder / "inbox"
         self.inbox.mkdir(parents=True)
 
+    def deliver(self, *rows):
+        """Spark ignores hidden files, so it never sees one that is half written."""
+        pq.write_table(arrow_table(self.job_type.source_table, rows), self.inbox / ".arriving")
+        (self.inbox / ".arriving").rename(self.inbox / f"{uuid.uuid4().hex}.parquet")
+
     def run(self, *rows, job_type=None):
         if rows:
-            table = arrow_table(self.job_type.source_table, rows)
-            pq.write_table(table, self.inbox / f"{uuid.uuid4().hex}.parquet")
+            self.deliver(*rows)
         job = (job_type or self.job_type)(self.tracker, self.folder)
         job.catch_up(job.arrivals(str(self.inbox)))
         return job
@@ -92,6 +96,27 @@ def test_an_alert_is_raised_by_the_clock_then_closed_then_withdrawn(spark, tmp_p
     assert alerts.run(change(1, "To Do", "In Progress", "2024-02-10")).result().isEmpty()
 
 
+def test_a_running_job_takes_files_as_they_come_in_batches_of_bounded_size(spark, tmp_path):
+    deployment = Deployment(streaming.CurrentStatus, tracker_of(spark), tmp_path)
+    job = streaming.CurrentStatus(deployment.tracker, deployment.folder)
+    deployment.deliver(change(1, "To Do", "Done", "2024-01-09"))
+    deployment.deliver(change(2, "To Do", "In Review", "2024-01-09"))
+    query = job.start(job.arrivals(str(deployment.inbox), max_bytes_per_batch=1), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deployment.deliver(change(1, "Backlog", "To Do", "2024-01-02", loaded="2024-02-01"))
+        # The first wait may end with a look at the inbox that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert sorted(rows_of(job.result(), "issue_id", "status", "cycle_started")) == [
+        (1, "Done", at("2024-01-02")),
+        (2, "In Review", None),
+    ]
+
+
 def test_rows_without_a_field_or_a_time_are_quarantined(spark, tmp_path):
     rows = [change(1, "a", "b", None), change(2, "a", "b", "2024-01-01", field=None)]
     job = Deployment(streaming.ChangelogIngest, tracker_of(spark), tmp_path).run(*rows)
