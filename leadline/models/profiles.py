@@ -43,20 +43,26 @@ def flow_clusters(
         else:
             members = points.withColumn("cluster_id", F.lit(0))
 
-        # With few distinct points k-means may leave profiles unused. Each then takes the point
-        # that fits its own profile worst.
-        while True:
-            means = run.store(_means(members, dimensions), "profiles")
-            placed = _with_distance(members, means)
-            unused = set(range(profiles)) - {row.cluster_id for row in means.collect()}
-            if not unused:
-                break
-            worst = placed.where("varied").orderBy(F.desc("distance"), "point").first()
-            if worst is None:
-                break
-            moved = F.when(F.col("point") == F.lit(worst.point), min(unused))
-            members = members.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
-        return run.store(placed.select("key", "cluster_id", "distance"))
+        means = workspace.save("means", _means(members, dimensions)).rows
+        while (refined := _with_one_more_profile(members, means, profiles)) is not None:
+            members, means = refined, workspace.save("means", _means(refined, dimensions)).rows
+        run.store(means.drop("varied"), "profiles")
+        return run.store(_with_distance(members, means).select("key", "cluster_id", "distance"))
+
+
+def _with_one_more_profile(members: DataFrame, means: DataFrame, profiles: int) -> DataFrame | None:
+    """Give an unused profile the point that fits its own worst; None if there is nothing to do.
+
+    K-means can leave profiles unused when there are few distinct points.
+    """
+    unused = set(range(profiles)) - {row.cluster_id for row in means.collect()}
+    if not unused:
+        return None
+    worst = _with_distance(members, means).where("varied").orderBy(F.desc("distance"), "point").first()
+    if worst is None:
+        return None
+    moved = F.when(F.col("point") == F.lit(worst.point), min(unused))
+    return members.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
 
 
 def _means(members: DataFrame, dimensions: int) -> DataFrame:

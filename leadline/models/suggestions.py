@@ -151,9 +151,10 @@ def _penalised(examples: int) -> dict[str, float | bool]:
 def _with_chances(run: ModelRun, examples: DataFrame, answer: str, rows: DataFrame) -> DataFrame:
     """Learn a column of few values; give the rows its sorted `classes` and their `chances`.
 
-    With one class the answer is certain, and without examples both lists are empty.
+    The classes are stored beside the model, which knows them only by position. With one class the
+    answer is certain, and without examples both lists are empty.
     """
-    counts = dict(examples.groupBy(answer).count().collect())
+    counts = dict(run.store(examples.groupBy(answer).count(), "classes").collect())
     classes = F.lit(sorted(counts)).cast(f"array<{examples.schema[answer].dataType.simpleString()}>")
     if len(counts) < 2:
         certain = F.array_repeat(F.lit(1.0), len(counts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from leadline.operators.spans import unite_spans
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import INSTANT, LONG, TEXT, schema_of
 from leadline.sources.tracker import Tracker
+from leadline.sources.workspace import cached
 from leadline.streaming.job import StreamJob, issues_in
 from leadline.streaming.landing import CHANGES, land_new_rows
 
@@ -84,10 +86,8 @@ class StuckAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         touched = issues_in(rows)
-        spans = rows.unionByName(self._spells.read(before=batch, only=touched))
-        spans = spans.withColumn("move", sort_key("ended_at", "from_string", "to_string"))
-        united = unite_spans(spans, self._limit, move=F.max("move"))
-        self._spells.upsert(batch, united.select(*_SPAN, "move.from_string", "move.to_string"))
+        earlier = self._spells.read(before=batch, only=touched)
+        self._spells.upsert(batch, self._united(rows.unionByName(earlier)))
 
         in_order = Window.partitionBy("issue_id").orderBy("started_at")
         pauses = self._spells.read(before=batch + 1, only=touched).select(
@@ -104,3 +104,11 @@ class StuckAlerts(StreamJob):
         end = F.coalesce("left_at", instant(self.settings.as_of))
         due = self._alerts.read().where(F.col("due_at") < end).drop("due_at")
         return due.withColumn("stay_days", days_between("entered_at", end))
+
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(self._united(rows))
+
+    def _united(self, spans: DataFrame) -> DataFrame:
+        moves = spans.withColumn("move", sort_key("ended_at", "from_string", "to_string"))
+        spells = unite_spans(moves, self._limit, move=F.max("move"))
+        return spells.select(*_SPAN, "move.from_string", "move.to_string")

@@ -76,7 +76,7 @@ class StreamJob(ABC):
             self.apply(held, batch)
 
     def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """A batch as `apply` gets it: without repeats, and cached to be read more than once."""
+        """A batch as `apply` gets it: by default without repeats, and cached to be read again."""
         return cached(rows.distinct())
 
     def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:

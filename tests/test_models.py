@@ -121,8 +121,15 @@ def test_empty_tables_give_empty_results(spark, empty_data):
     [
         ([], [np.nan, np.nan, 0, np.nan]),
         ([issue(1, "2023-01-01", "2023-01-04", labels=["L"])], [3, 1, 1, 5]),
+        (
+            [
+                issue(1, "2023-01-01", "2023-01-02", summary=None, labels=["M"]),
+                issue(3, "2023-01-01", "2023-01-08", summary=None, labels=["M"]),
+            ],
+            [3, 1, 0.5, 3],
+        ),
     ],
-    ids=["nothing to learn from", "one example"],
+    ids=["nothing to learn from", "one example", "examples that look alike"],
 )
 def test_too_few_examples_give_a_constant_or_nothing(spark, earlier, expected):
     tracker = tracker_of(spark, issues=[*earlier, issue(2)], fail_list=[{"key": "BC-1"}])
