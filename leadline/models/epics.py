@@ -13,6 +13,7 @@ from leadline.models.abandonment import is_open, with_completion_rate
 from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import child_issues, epics, sole_teams
+from leadline.operators.joins import broadcast_if_small
 from leadline.operators.tuning import SHUFFLE_PARTITIONS
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
@@ -46,7 +47,7 @@ def epic_finish_forecast(spark: SparkSession, source: Source, settings: Settings
     """
     tracker, workspace = Tracker.open(spark, source), Workspace(spark, "epic-forecast")
     work = workspace.save("work", _timed_work(tracker, settings)).rows
-    paces = workspace.save("paces", _paces(work.where("not is_open"))).rows
+    paces = broadcast_if_small(workspace.save("paces", _paces(work.where("not is_open"))).rows)
     children = with_completion_rate(child_issues(work.where("is_open"), settings), tracker.issues, settings)
     alike = children.groupBy("epic", "team", "started", "days").agg(
         F.count("*").alias("issues"),

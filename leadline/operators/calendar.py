@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.times import MICROS_PER_DAY, day_start, utc_date
+from leadline.operators.joins import broadcast_if_small
 
 
 def is_working_day() -> Column:
@@ -25,8 +26,8 @@ def by_calendar_day(spans: DataFrame, first: str, last: str, calendar: DataFrame
     blocks = spans.where(F.col(first) <= F.col(last)).withColumn(
         "_block", F.explode(F.sequence(block(first), block(last)))
     )
-    days = blocks.join(calendar.withColumn("_block", block("dt")), "_block").drop("_block")
-    return days.where(F.col("dt").between(F.col(first), F.col(last)))
+    days = broadcast_if_small(calendar.withColumn("_block", block("dt")))
+    return blocks.join(days, "_block").drop("_block").where(F.col("dt").between(F.col(first), F.col(last)))
 
 
 def on_working_clock(rows: DataFrame, instants: list[str], calendar: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def on_working_clock(rows: DataFrame, instants: list[str], calendar: DataFrame)
         .selectExpr("date_from_unix_date(_day) as _date", "_day = unix_date(dt) as _runs", "nth")
         .selectExpr("_date", "_runs", "if(_runs, nth - 1, nth) as _days_before")
     )
+    readings = broadcast_if_small(readings)
     starts, stops = day_start(F.lit(first)), day_start(F.date_add(F.lit(last), 1))
     for name in instants:
         inside = F.when(F.col(name).isNotNull(), F.least(F.greatest(name, starts), stops))

@@ -1,7 +1,7 @@
 """Choosing issues and giving them names, components, teams and calendar labels.
 
-No lookup carries a broadcast hint: Spark broadcasts one only while its size allows. Beyond that,
-the rows of robot accounts and catch-all epics are salted.
+Every lookup is broadcast only after a check of its size. Users and epics grow with the tracker;
+once they are too many, the rows of robot accounts and catch-all epics are salted instead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from leadline.functions import times
-from leadline.operators.joins import look_up, one_of_each
+from leadline.operators.joins import broadcast_if_small, look_up, one_of_each
 from leadline.settings import Settings
 
 
@@ -73,7 +73,7 @@ def by_component_id(issues: DataFrame) -> DataFrame:
 def with_component_names(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` name of `component_id`; null for an unknown id."""
     names = components.selectExpr("id as component_id", "name as component")
-    return rows.join(names, "component_id", "left")
+    return rows.join(broadcast_if_small(names), "component_id", "left")
 
 
 def by_component(issues: DataFrame, components: DataFrame) -> DataFrame:
@@ -87,23 +87,21 @@ def by_component(issues: DataFrame, components: DataFrame) -> DataFrame:
 
 def with_teams(rows: DataFrame, component_teams: DataFrame) -> DataFrame:
     """Add the `team` that owns `component`; null if none does."""
-    return rows.join(component_teams, "component", "left")
+    return rows.join(broadcast_if_small(component_teams), "component", "left")
 
 
 def issue_teams(
     issues: DataFrame, components: DataFrame, component_teams: DataFrame, *kept: str
 ) -> DataFrame:
     """One row per issue `id` and `team`, with its number of `team_components` and `kept` columns."""
-    named = with_component_names(by_component_id(issues), components)
-    owned = named.join(component_teams, "component").select("id", "team", "component", *kept)
+    owned = _owned_components(issues, components, component_teams).select("id", "team", "component", *kept)
     by_team = owned.repartition("id").groupBy("id", "team", *kept)
     return by_team.agg(F.count_distinct("component").alias("team_components"))
 
 
 def sole_teams(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
     """`id` and `team` of the issues whose components belong to exactly one team."""
-    named = with_component_names(by_component_id(issues), components)
-    teams = named.join(component_teams, "component").groupBy("id")
+    teams = _owned_components(issues, components, component_teams).groupBy("id")
     ends = teams.agg(F.min("team").alias("team"), F.max("team").alias("last_team"))
     return ends.where("team = last_team").select("id", "team")
 
@@ -141,3 +139,8 @@ def with_calendar_labels(rows: DataFrame) -> DataFrame:
 def within_lookback(rows: DataFrame, settings: Settings) -> DataFrame:
     """The rows whose date `issue_created` is recent. Dates after the clock count too."""
     return rows.where(F.col("issue_created") >= F.lit(settings.lookback_start))
+
+
+def _owned_components(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
+    named = with_component_names(by_component_id(issues), components)
+    return with_teams(named, component_teams).where(F.col("team").isNotNull())

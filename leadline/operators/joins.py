@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadline.operators.tuning import MAX_BROADCAST_IDS, MAX_ROWS_IN_MEMORY, SHUFFLE_PARTITIONS
+from leadline.operators import tuning
 
 # A key is salted from 1% of the rows on. Lesser skew is left to Spark's adaptive skew join.
 _MOST_HEAVY_KEYS = 100
@@ -16,9 +16,8 @@ _SALTS_PER_PARTITION = 8
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     options = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= options.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
 
 
 def look_up(
@@ -35,7 +34,7 @@ def look_up(
         return rows.join(lookup, list(keys), how)
     key = F.col(keys[0])
     is_heavy = key.isin(_heavy_values(rows if like is None else like, keys[0]))
-    salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows)
+    salts = _SALTS_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows)
     # Unlike a random number, the input partition is the same when a task is run again. It also
     # parts rows that are copies of each other.
     salt = F.when(is_heavy | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
@@ -54,11 +53,16 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows as a broadcast if a look shows that they are few; else all of them, to be shuffled."""
-    allowed = MAX_ROWS_IN_MEMORY.of(rows)
+    """The rows as a broadcast if they prove to be few; else all of them, to be shuffled.
+
+    Small files are proof enough. Any other table, such as one in a database, is looked at.
+    """
+    if _estimated_bytes(rows) <= tuning.MAX_UNCOUNTED_BYTES.of(rows):
+        return F.broadcast(rows)
+    allowed = tuning.MAX_ROWS_IN_MEMORY.of(rows)
     fetched = rows.limit(allowed + 1).toArrow()
     if fetched.num_rows > allowed:
-        return rows
+        return as_lookup(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
@@ -68,7 +72,7 @@ def narrowed_if_few(rows: DataFrame, ids: DataFrame) -> DataFrame:
     This only spares a later shuffle some work. With many ids all rows stay, since finding the
     matching ones would take a shuffle of its own.
     """
-    if will_be_broadcast(ids) or ids.count() <= MAX_BROADCAST_IDS.of(ids):
+    if will_be_broadcast(ids) or ids.count() <= tuning.MAX_BROADCAST_IDS.of(ids):
         return rows.join(F.broadcast(ids), ids.columns, "semi")
     return rows
 
@@ -92,6 +96,11 @@ def rows_not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]
     return _filter_by(rows, others, columns, "anti")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows: that of the files, or a huge one if it is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _heavy_values(rows: DataFrame, column: str) -> list:
     sketch = F.expr(f"approx_top_k(`{column}`, {_MOST_HEAVY_KEYS}, {10 * _MOST_HEAVY_KEYS})")
     top, total = rows.where(F.col(column).isNotNull()).agg(sketch, F.count("*")).first()

@@ -12,7 +12,7 @@ from leadline.operators.distributions import Percentile, exact_medians, exact_pe
 from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import done_or_now, relabel_failures, scoped_issues
-from leadline.operators.joins import as_lookup, one_of_each
+from leadline.operators.joins import broadcast_if_small, one_of_each
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.counting import report_written
@@ -47,7 +47,7 @@ def rolling_medians(spark: SparkSession, source: Source, settings: Settings = DE
         .select("dt", days_back.alias("days_back"))
         .selectExpr("dt as report_date", "date_sub(dt, days_back) as issue_created")
     )
-    covered = facts.join(coverage, "issue_created")
+    covered = facts.join(broadcast_if_small(coverage), "issue_created")
     return exact_medians(covered, ["report_date", "team", "issue_type"], marts.MEDIAN_COLUMNS)
 
 
@@ -140,7 +140,7 @@ def cycle_time_outliers(
     fences = exact_percentiles(timed, group, quartiles).selectExpr(
         *group, "q3 + 1.5D * (q3 - q1) as fence"
     )
-    outliers = timed.join(as_lookup(fences), group).where("hundredths > fence")
+    outliers = timed.join(broadcast_if_small(fences), group).where("hundredths > fence")
     return outliers.selectExpr("team", "key", "issue_type", "ct_days", "fence / 100 as limit_days")
 
 

@@ -11,6 +11,7 @@ from leadline.functions.times import utc_date
 from leadline.operators.calendar import by_calendar_day, is_working_day
 from leadline.operators.history import field_changes
 from leadline.operators.issues import in_project, with_component_names
+from leadline.operators.joins import broadcast_if_small
 from leadline.operators.sprints import by_sprint, dated_sprints
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
@@ -58,7 +59,7 @@ def sprint_velocity(
     """Planned, completed and carried-in work per sprint, with its board's running velocity."""
     tracker = Tracker.open(spark, source)
     members = by_sprint(_sized_issues(tracker, settings))
-    members = members.join(dated_sprints(tracker.sprint_dates), "sprint")
+    members = members.join(broadcast_if_small(dated_sprints(tracker.sprint_dates)), "sprint")
     members = members.withColumn("first_start", F.min("start_dt").over(Window.partitionBy("id")))
     completed = F.expr("done_on between start_dt and end_dt")
     board = F.substring_index("sprint", ".", 1).alias("board")
@@ -118,7 +119,7 @@ def sprint_scope_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
     per_issue = (
         by_sprint(moves)
-        .join(sprints, "sprint")
+        .join(broadcast_if_small(sprints), "sprint")
         .where("day > start_dt and day <= end_dt")
         .groupBy("sprint", "issue_id")
         .agg(F.expr("any(added) as added"), F.expr("any(not added) as removed"))

@@ -10,7 +10,7 @@ from leadline.functions.ordering import CHANGE_ORDER, change_key
 from leadline.functions.times import micros_between, total_days, year_month_label
 from leadline.operators import history, workload
 from leadline.operators import issues as issue_ops
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import broadcast_if_small
 from leadline.operators.timeline import Timeline, running_max
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
@@ -72,7 +72,7 @@ def workload_by_epic(spark: SparkSession, source: Source, settings: Settings = D
     load = Workspace(spark, "epic-workload").save("load", load).rows
     totals = load.groupBy(*_TEAM_MONTH).agg(sum_days("in_progress_days").alias("month_total"))
     share = F.try_divide("in_progress_days", "month_total").alias("share")
-    return load.join(as_lookup(totals), _TEAM_MONTH).select(*load.columns, share)
+    return load.join(broadcast_if_small(totals), _TEAM_MONTH).select(*load.columns, share)
 
 
 def workload_by_month_worked(

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from leadline import LoadRule, Settings, Workflow
+from leadline import LoadRule, Settings, Tracker, Workflow
 from leadline.plans import extracts, marts, publish
 from leadline.settings import DEFAULTS
 from tests.building import at, change, issue, tracker_of
@@ -147,3 +147,28 @@ def test_every_business_rule_is_a_setting(spark):
     workload = publish.sales_efficiency(spark, tracker, settings)
     assert set(rows_of(workload, "load_type", "percentage")) == {("Planning", 25), ("Building", 75)}
     assert publish.stats_median(spark, tracker, replace(settings, lookback_days=5)).isEmpty()
+
+
+def test_repeats_row_order_and_partitioning_do_not_change_a_single_bit(spark, awkward_data, set_conf):
+    def published(tracker):
+        jobs = (publish.stats_detailed, publish.stats_median, publish.sales_efficiency)
+        return [sorted(rows_of(job(spark, tracker)), key=repr) for job in jobs]
+
+    tracker = Tracker.open(spark, awkward_data)
+    detailed, medians, workload = published(tracker)
+
+    set_conf("spark.sql.shuffle.partitions", 3)
+    doubled = tracker.with_tables(
+        changelog=tracker.changelog.union(tracker.changelog).repartition(5, "to_string"),
+        fail_list=tracker.fail_list.union(tracker.fail_list),
+    )
+    assert published(doubled) == [detailed, medians, workload]
+
+
+def test_splitting_keeps_the_days_and_percentages_add_up(spark, sample_data):
+    detailed = publish.stats_detailed(spark, sample_data).toPandas()
+    workload = publish.sales_efficiency(spark, sample_data).toPandas()
+    booked = detailed.query("team == 'sales'").dropna(subset="issue_created")
+    assert workload.in_progress_days.sum() == pytest.approx(booked.in_progress_days.sum())
+    monthly = workload.dropna().groupby(["year_created", "month_created"]).percentage.sum()
+    assert monthly.between(99.97, 100.03).all()

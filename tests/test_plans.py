@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadline import Tracker
 from leadline.operators.joins import as_lookup, look_up
+from leadline.operators.tuning import MAX_BROADCAST_IDS
 from leadline.plans import extracts, marts
 from leadline.settings import DEFAULTS
 from tests.comparing import assert_same_rows, rows_of
@@ -21,8 +22,9 @@ def final_plan(rows):
 
 @pytest.fixture
 def large_tables(set_conf):
-    """Makes the sample look large: only the lookups of a few dozen rows can be broadcast."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "2k")
+    """Makes the sample look large: nothing that grows with the tracker can be broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_BROADCAST_IDS.key, 0)
     set_conf("spark.sql.maxMetadataStringLength", 10_000)
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")

@@ -14,6 +14,7 @@ from leadline.operators.timeline import COPIES, Timeline, running_max, running_m
 from leadline.operators.tuning import (
     MAX_BROADCAST_IDS,
     MAX_ROWS_IN_MEMORY,
+    MAX_UNCOUNTED_BYTES,
     MIN_SLICE_ROWS,
     SHUFFLE_PARTITIONS,
 )
@@ -51,6 +52,7 @@ def test_next_and_rank_cross_the_cuts(spark, copies, descending):
 
 
 def test_rank_is_the_same_when_its_offsets_are_too_many_to_broadcast(spark, set_conf):
+    set_conf(MAX_UNCOUNTED_BYTES.key, 0)
     set_conf(MAX_ROWS_IN_MEMORY.key, 1)
     assert_matches_plain_windows(heavy_rows(spark, 0), descending=False)
 
