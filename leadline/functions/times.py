@@ -88,7 +88,7 @@ def month_label(day: str) -> Column:
 
 
 def week_label(day: str) -> Column:
-    """'WW' of a date column. Weeks start on Sunday; days before the year's first are week 00."""
+    """'WW' of a date column. Weeks start on Sunday; days before the year's first Sunday are week 00."""
     return F.expr(_WEEK.format(day))
 
 

@@ -43,18 +43,20 @@ class DurationTable:
     Progress is measured in `loaded_at`, not in the time of the change, so no late row is missed as
     long as each load appears whole. A run's batch number is the load time that it read up to: its
     rows and its progress become visible in one step, and a run that stops early leaves neither.
-    The issues and the clock are taken to be the same in all runs; after they change, publish the
-    marts in full.
+
+    Durations of open issues depend on the clock, so each clock has a table of its own under `path`.
+    The issues are taken to be the same in all runs with one clock.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         days = dict.fromkeys(["ct_days", "lt_days", *settings.workflow.day_columns], DOUBLE)
         schema = schema_of(key=TEXT, component=TEXT, **days, last_run=IntegerType())
-        self._table = UpsertTable(spark, path, schema, ["key"])
+        clock = f"{settings.as_of.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
+        self._table = UpsertTable(spark, f"{path}/{clock}", schema, ["key"])
         self._settings = settings
 
     def refresh(self, tracker: Tracker, loaded_before: datetime | None = None) -> int:
-        """Take in the rows loaded before an instant, or all; return the number of rows written."""
+        """Take in the rows loaded before a past instant, or all; return the number of rows written."""
         loaded_at = F.col("loaded_at")
         if loaded_before is None:
             until = tracker.changelog.agg(F.max(F.unix_micros(loaded_at)) + 1).first()[0] or 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from leadline import Folder
+from leadline import Folder, Settings
 from leadline.ingest.archive import read_archive, write_archive
 from leadline.ingest.feed import IssueTable, ingest_issue_updates
 from leadline.ingest.refresh import DurationTable
@@ -55,13 +55,17 @@ def test_a_refresh_writes_only_touched_issues_and_survives_a_stop(spark, tmp_pat
     tracker = tracker_of(spark, issues=[issue(1), issue(2)], changelog=changes)
     assert DurationTable(spark, str(tmp_path)).refresh(tracker, at("2024-02-01")) == 2
     assert DurationTable(spark, str(tmp_path)).refresh(tracker) == 1
-    next(tmp_path.glob("delta/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/delta/*/_SUCCESS")).unlink()
 
     table = DurationTable(spark, str(tmp_path))
     assert [table.refresh(tracker), table.refresh(tracker)] == [1, 0]
     stored = rows_of(table.read(), "key", "in_progress_days", "in_review_days", "last_run")
     assert sorted(stored) == [("BC-1", 3.0, 7.0, 1), ("BC-2", 10.0, None, 0)]
 
+    next_day = DurationTable(spark, str(tmp_path), Settings(as_of=at("2024-03-02 12:00")))
+    assert next_day.refresh(tracker) == 2
+    assert rows_of(next_day.read(), "lt_days") == [(61.5,), (61.5,)]
+
 
 def test_the_archive_holds_each_change_once_and_is_read_by_folder(spark, tmp_path):
     changes = [
