@@ -1,8 +1,9 @@
 """Graph algorithms as loops of joins.
 
 Each loop saves its state as a table in the shared folder once per iteration. That cuts the
-lineage, survives lost executors, and lets Spark choose between a broadcast and a skew-split join
-from real sizes. Loops end when their state stops changing; none has a depth limit.
+lineage, survives lost executors, and lets Spark choose a broadcast from real sizes. The heavy
+keys of the next join, such as a popular parent, are sketched during that write and then salted.
+Loops end when their state stops changing; none has a depth limit.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.operators.joins import as_lookup
+from leadline.operators.joins import as_lookup, heavy_keys, look_up, salted_join
 from leadline.operators.tuning import MAX_ROWS_IN_MEMORY
 from leadline.sources.workspace import Workspace
 
@@ -36,7 +37,7 @@ def climb_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     rooted_before = 0
     reach = 1
     while True:
-        state, counts = workspace.save("state", state, rooted=F.count("root"))
+        state, counts = workspace.save("state", state, rooted=F.count("root"), heavy=heavy_keys("above"))
         if counts["rooted"] in (rooted_before, counts["row_count"]):
             return state.where(F.col("root").isNotNull()).drop("above")
         rooted_before = counts["rooted"]
@@ -47,7 +48,7 @@ def climb_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
             *(F.try_sum(name).alias(f"lower_{name}") for name in weights)
         )
         state = (
-            state.join(upper, "above", "left")
+            salted_join(state, upper, "above", heavy=counts["heavy"])
             .join(passed_up, "node", "left")
             .selectExpr(
                 "node",
@@ -71,13 +72,18 @@ def nearest_ends(edges: DataFrame) -> DataFrame:
     iterations while the number of paths never grows.
     """
     workspace = Workspace(edges.sparkSession, "nearest-ends")
-    leaving = as_lookup(edges.selectExpr("node as target", "true as leaves").distinct())
-    paths = edges.join(leaving, "target", "left").selectExpr(
+    leaving = edges.selectExpr("node as target", "true as leaves").distinct()
+    paths = look_up(edges, leaving, "target").selectExpr(
         "node", "struct(1L as hops, target) as path", "leaves is null as arrived", "true as new"
     )
     # A path with more hops than there are edges is only circling a loop.
     is_simple = F.col("path.hops") <= edges.count()
-    progress = {"found": F.expr("count_if(arrived and new)"), "open": F.expr("count_if(not arrived)")}
+    progress = {
+        "found": F.expr("count_if(arrived and new)"),
+        "open": F.expr("count_if(not arrived)"),
+        "heavy_targets": heavy_keys("path.target"),
+        "heavy_nodes": heavy_keys("node"),
+    }
     while True:
         paths, counts = workspace.save("paths", paths.where(is_simple), **progress)
         nodes = paths.groupBy("node").agg(
@@ -90,10 +96,11 @@ def nearest_ends(edges: DataFrame) -> DataFrame:
         )
         if not counts["found"] or not counts["open"]:
             return nodes.selectExpr("node", "best.hops", "best.target as end")
-        paths = _extend_paths(paths, workspace.save("nodes", nodes).rows)
+        nodes = workspace.save("nodes", nodes).rows
+        paths = _extend_paths(paths, nodes, counts["heavy_targets"], counts["heavy_nodes"])
 
 
-def _extend_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def _extend_paths(paths: DataFrame, nodes: DataFrame, heavy_targets: list, heavy_nodes: list) -> DataFrame:
     def continued_by(rest: str) -> Column:
         return F.expr(f"struct(path.hops + {rest}.hops as hops, {rest}.target as target)")
 
@@ -102,11 +109,11 @@ def _extend_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
         F.struct(continued_by("ahead.best").alias("path"), F.lit(True).alias("arrived")),
         F.struct(onward.alias("path"), F.lit(False).alias("arrived")),
     )
+    unfinished = paths.where("not arrived").selectExpr("node", "path", "path.target")
+    ahead = nodes.selectExpr("node as target", "struct(best, way, forks) as ahead")
+    unfinished = salted_join(unfinished, ahead, "target", heavy=heavy_targets, how="inner")
     extended = (
-        paths.where("not arrived")
-        .selectExpr("node", "path", "path.target")
-        .join(nodes.selectExpr("node as target", "struct(best, way, forks) as ahead"), "target")
-        .join(nodes.select("node", "best"), "node")
+        salted_join(unfinished, nodes.select("node", "best"), "node", heavy=heavy_nodes, how="inner")
         .select("node", "best", F.inline(extensions))
         .where("path.target != node")
         .where("best is null or if(arrived, path < best, path.hops < best.hops)")
@@ -127,12 +134,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     workspace = Workspace(edges.sparkSession, "components")
     labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label"))
     labels = labels.withColumn("before", F.col("node"))
+    hubs = edges.agg(heavy_keys("node")).first()[0]
+    progress = {"moved": F.expr("count_if(label != before)"), "heavy": heavy_keys("label")}
     while True:
-        labels, counts = workspace.save("labels", labels, moved=F.expr("count_if(label != before)"))
+        labels, counts = workspace.save("labels", labels, **progress)
         if not counts["moved"]:
             return labels.drop("before")
-        offers = labels.join(labels.selectExpr("node as label", "label as offer"), "label")
-        heard = edges.join(offers, "node").selectExpr("neighbour as node", "offer", "null as label")
+        above = labels.selectExpr("node as label", "label as offer")
+        offers = salted_join(labels, above, "label", heavy=counts["heavy"], how="inner")
+        heard = salted_join(edges, offers, "node", heavy=hubs, how="inner")
+        heard = heard.selectExpr("neighbour as node", "offer", "null as label")
         lowest = (
             heard.union(offers.select("node", "offer", "label"))
             .groupBy("node")

@@ -20,20 +20,40 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
 
 
+def heavy_keys(column: str) -> Column:
+    """Aggregate: the values that fill 1% or more of a column, from a sketch of fixed size."""
+    sketch = f"approx_top_k({column}, {_MOST_HEAVY_KEYS}, {10 * _MOST_HEAVY_KEYS})"
+    is_heavy = f"top.item is not null and top.count > 1 and top.count * {_MOST_HEAVY_KEYS} >= count(*)"
+    return F.expr(f"filter({sketch}, top -> {is_heavy}).item")
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
     """A left, inner or semi join of rows in which a few values of the first key may dominate.
 
     If the lookup is small enough for Spark to broadcast, skew does no harm and this is a plain join.
-    Otherwise one pass over the key finds its heavy values; their rows and those with a null key are
-    scattered by a salt, and their lookup rows repeated to match. Where `rows` is costly to compute,
-    give as `like` a scan with about the same heavy values.
+    Otherwise one pass over the key finds its heavy values for `salted_join`. Where `rows` is costly
+    to compute, give as `like` a scan with about the same heavy values.
+    """
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    heavy = (rows if like is None else like).agg(heavy_keys(f"`{keys[0]}`")).first()[0]
+    return salted_join(rows, lookup, *keys, heavy=heavy, how=how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, *keys: str, heavy: Sequence | None, how: str = "left"
+) -> DataFrame:
+    """A left, inner or semi join, given the `heavy_keys` of the first key.
+
+    Their rows and those with a null key are scattered by a salt, and their lookup rows repeated to
+    match, unless the lookup is broadcast anyway.
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     key = F.col(keys[0])
-    is_heavy = key.isin(_heavy_values(rows if like is None else like, keys[0]))
+    is_heavy = key.isin(list(heavy or []))
     salts = _SALTS_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows)
     # Unlike a random number, the input partition is the same when a task is run again. It also
     # parts rows that are copies of each other.
@@ -77,6 +97,19 @@ def narrowed_if_few(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows that equal none of the keys in the keys' columns.
+
+    The keys travel as a blocked Bloom filter whose size is bounded however many they are. A few
+    other rows pass too, so an exact join must follow. The columns must have the same types.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = f"pmod(shiftright({digest}, 18), {tuning.BLOOM_FILTER_WORDS.of(rows)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} and ({bits}) & ~_bits = 0"), "semi")
+
+
 def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row per key, for rows that are partitioned by part of it and seldom repeat.
 

@@ -29,5 +29,8 @@ MAX_ROWS_IN_MEMORY = Option("spark.leadline.maxRowsInMemory", 200_000)
 MAX_BROADCAST_IDS = Option("spark.leadline.maxBroadcastIds", 2_000_000)
 """A list that was counted to have no more ids than this, some tens of MB, may be broadcast."""
 
+BLOOM_FILTER_WORDS = Option("spark.leadline.bloomFilterWords", 2_000_000)
+"""The most 64-bit words in a broadcast Bloom filter. It stays sharp up to some ten keys per word."""
+
 MAX_UNCOUNTED_BYTES = Option("spark.leadline.maxUncountedBytes", 1_000_000)
 """A lookup table of no more bytes than this is broadcast without counting its rows."""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from leadline.sources.files import hadoop_path
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
@@ -39,6 +41,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of the block's queries as they end, unless the user has chosen."""
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 class Saved(NamedTuple):
     """A working table, and the aggregates that were taken while it was written."""
 
@@ -49,9 +64,10 @@ class Saved(NamedTuple):
 class Workspace:
     """A new folder for one run's intermediate tables.
 
-    Saving a table cuts its lineage and gives the optimizer its real size. The latest version of
-    each table stays, for results that still read from it. Used in a `with` block, a workspace
-    also holds those that are opened inside the block, and removes its folder at the end.
+    Saving a table cuts its lineage, frees the shuffle files behind it and gives the optimizer its
+    real size. The latest version of each table stays, for results that still read from it. Used in
+    a `with` block, a workspace also holds those that are opened inside the block, and removes its
+    folder at the end.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
@@ -69,7 +85,8 @@ class Workspace:
         path = f"{self._root}/{name}-{next(self._versions)}"
         seen = Observation()
         aggregates = {"row_count": F.count("*"), **metrics}
-        rows.observe(seen, *(a.alias(n) for n, a in aggregates.items())).write.parquet(path)
+        with _releasing_shuffles(rows.sparkSession):
+            rows.observe(seen, *(a.alias(n) for n, a in aggregates.items())).write.parquet(path)
         if name in self._paths:
             self._remove(self._paths[name])
         self._paths[name] = path
