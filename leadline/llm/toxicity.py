@@ -5,7 +5,7 @@ is therefore that on unlabelled text less the prior times that on the examples.
 drive this estimate below zero by memorising the examples, so whenever it turns negative the step is
 taken against it instead (non-negative PU learning: Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The classifier is logistic. Its features say whether a text holds a word, or a word with a certain
+The classifier is linear. Its features say whether a text holds a word, or a word with a certain
 beginning, so that one insult counts in a text of any length, and in forms that no example had.
 """
 
@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import distinct, find, list_array, owners_of, runs, tally
+from leadline.llm.arrays import distinct, find, list_array, offsets_of, owners_of, ranges, runs, tally
 from leadline.llm.text import Words, chunks, whole_text, with_results
 from leadline.sources.workspace import Workspace
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(3, 13)
 _IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _HASH_RANGE = 1 << 40
 
@@ -39,10 +39,10 @@ class Learning:
     """The same for unlabelled texts. With `max_features`, these two bound the memory of the fit."""
     max_features: int = 1024
     """So many features are kept: those that are most clearly commoner in the examples."""
-    sparsity: float = 0.1
+    sparsity: float = 0.003
     """The L1 penalty of a weight, times the square root of the number of unlabelled texts."""
     steps: int = 400
-    rate: float = 0.1
+    rate: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -101,19 +101,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction against which to move each row's margin, by the non-negative risk with logistic loss."""
-    of_examples = np.where(confirmed, prior / confirmed.sum(), 0.0)
-    of_clean = np.where(confirmed, 0.0, 1 / (~confirmed).sum()) - of_examples
+    """The direction against which to move each row's margin, by the non-negative risk.
+
+    The loss is the sigmoid. Being bounded, it lets a prior that is a little off do only a little harm.
+    """
+    of_toxic = np.where(confirmed, prior / confirmed.sum(), 0.0)
+    of_clean = np.where(confirmed, 0.0, 1 / (~confirmed).sum()) - of_toxic
     chances = _sigmoid(margins)
-    if np.sum(of_clean * np.logaddexp(0, margins)) < 0:
-        return -of_clean * chances
-    return of_examples * (chances - 1) + of_clean * chances
+    clean_risk = np.sum(of_clean * chances)
+    return (np.copysign(1, clean_risk) * of_clean - of_toxic) * chances * (1 - chances)
 
 
 def _minimise_risk(
     cells: tuple[np.ndarray, ...], confirmed: np.ndarray, features: int, prior: float, learning: Learning
 ) -> np.ndarray:
-    """The weights and then the bias, by Adam. No weight is negative, so no padding can hide an insult."""
+    """The weights and then the bias. No weight is negative, so no padding can hide an insult.
+
+    This is Adam with one step size for all weights: a feature that explains many examples then grows
+    before one that merely memorises a few.
+    """
     rows, columns = cells
     fitted = np.append(np.zeros(features), _logit(prior))
     penalty = learning.sparsity / np.sqrt((~confirmed).sum())
@@ -124,8 +130,9 @@ def _minimise_risk(
         gradient = np.append(np.bincount(columns, by_row[rows], features) + penalty, by_row.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
+        scale = np.append(np.full(features, square[:-1].max(initial=0)), square[-1]) / (1 - 0.99**step)
         rate = learning.rate * (1 - step / (learning.steps + 1))
-        fitted -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+        fitted -= rate * mean / (1 - 0.9**step) / (np.sqrt(scale) + 1e-12)
         np.maximum(fitted[:-1], 0, out=fitted[:-1])
     return fitted
 
@@ -165,13 +172,19 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, codes = distinct(words.hashes())
     example = np.empty(len(hashes), np.int64)
     example[codes] = np.arange(len(codes))
-    starts, lengths = words.starts[example], words.lengths[example]
-    stems = [words.span_hashes(starts, np.minimum(lengths, size)) for size in _STEM_BYTES]
-    features, of_word = distinct(np.column_stack([hashes, *stems]).ravel().view(np.int64))
-    of_word = of_word.reshape(-1, 1 + len(stems))
-    cells = np.sort(owners_of(words.per_text())[:, None] << 32 | of_word[codes], axis=None)
+    counts = np.clip(words.lengths[example] - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES))
+    stems = words.span_hashes(np.repeat(words.starts[example], counts), ranges(_STEM_BYTES.start, counts))
+    # A whole word is another feature than the same letters at the start of a longer one.
+    features, of_word = distinct(np.insert(stems, np.cumsum(counts), ~hashes).view(np.int64))
+    rows, codes = _different_pairs(owners_of(words.per_text()), codes)
+    places = ranges(offsets_of(counts + 1)[codes], counts[codes] + 1)
+    return *_different_pairs(np.repeat(rows, counts[codes] + 1), of_word[places]), features
+
+
+def _different_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.sort(rows << 32 | codes)
     cells = cells[runs(cells)[0]]
-    return cells >> 32, cells & 0xFFFFFFFF, features
+    return cells >> 32, cells & 0xFFFFFFFF
 
 
 def _present(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
