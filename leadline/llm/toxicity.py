@@ -38,7 +38,9 @@ class Learning:
     max_unlabelled: int = 40_000
     """The same for unlabelled texts. With `max_features`, these two bound the memory of the fit."""
     max_features: int = 1024
-    """So many features are kept: those that are most clearly commoner in the examples."""
+    """At most so many features are kept: those that are most clearly commoner in the examples."""
+    min_evidence: float = 10.83
+    """The G statistic that a feature needs. Chance alone reaches the default once in a thousand times."""
     sparsity: float = 0.003
     """The L1 penalty of a weight, times the square root of the number of unlabelled texts."""
     steps: int = 400
@@ -76,7 +78,7 @@ def learn_toxicity(
         sizes = counts["examples"], counts["row_count"] - counts["examples"]
         if not all(sizes):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
-        features = _telling_features(sample, *sizes, learning.max_features)
+        features = _telling_features(sample, *sizes, learning)
 
         def describe(texts: pa.Array) -> list:
             rows, columns = _present(texts, features)
@@ -143,15 +145,20 @@ def _sample(docs: DataFrame, confirmed: bool, bound: int) -> DataFrame:
     return drawn.where(F.col("draw") * docs.count() < bound).distinct()
 
 
-def _telling_features(sample: DataFrame, examples: int, unlabelled: int, most: int) -> np.ndarray:
-    """The features whose share of the examples most exceeds that of the other texts, by the z-test."""
+def _telling_features(sample: DataFrame, examples: int, unlabelled: int, learning: Learning) -> np.ndarray:
+    """The features that are commoner in the examples than in the other texts, by the G-test.
+
+    Features that are so only by chance would each get a small weight, and add up in long clean texts.
+    """
     counts = sample.mapInArrow(_count_features, "feature long, confirmed boolean, count long")
     counts = counts.groupBy("feature").agg(
         F.expr("sum(if(confirmed, count, 0)) as toxic"), F.sum("count").alias("total")
     )
-    excess = F.col("toxic") / examples - (F.col("total") - F.col("toxic")) / unlabelled
-    pooled = F.col("total") / (examples + unlabelled + 1)
-    best = counts.where(excess > 0).orderBy(-excess / F.sqrt(pooled * (1 - pooled)), "feature").limit(most)
+    toxic, total, share = F.col("toxic"), F.col("total"), examples / (examples + unlabelled)
+    sides = ((toxic, total * share), (total - toxic, total * (1 - share)))
+    evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / expected) for seen, expected in sides)
+    telling = counts.where((toxic > total * share) & (evidence >= learning.min_evidence))
+    best = telling.orderBy(evidence.desc(), "feature").limit(learning.max_features)
     return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
 
 
