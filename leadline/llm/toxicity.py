@@ -43,8 +43,12 @@ class Learning:
     """The G statistic that a feature needs. Chance alone reaches the default once in a thousand times."""
     sparsity: float = 0.003
     """The L1 penalty of a weight, times the square root of the number of unlabelled texts."""
+    dropout: float = 0.3
+    """The share of a text's features that each step ignores, so that a part of an insult tells as well."""
     steps: int = 400
     rate: float = 0.5
+    bias_rate: float = 0.1
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -126,14 +130,17 @@ def _minimise_risk(
     fitted = np.append(np.zeros(features), _logit(prior))
     penalty = learning.sparsity / np.sqrt((~confirmed).sum())
     mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
+    rates = np.append(np.full(features, learning.rate), learning.bias_rate)
+    random = np.random.default_rng(learning.seed)
     for step in range(1, learning.steps + 1):
-        margins = fitted[-1] + np.bincount(rows, fitted[columns], len(confirmed))
+        values = (random.random(len(rows)) >= learning.dropout) / (1 - learning.dropout)
+        margins = fitted[-1] + np.bincount(rows, values * fitted[columns], len(confirmed))
         by_row = risk_gradient(margins, confirmed, prior)
-        gradient = np.append(np.bincount(columns, by_row[rows], features) + penalty, by_row.sum())
+        gradient = np.append(np.bincount(columns, values * by_row[rows], features) + penalty, by_row.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scale = np.append(np.full(features, square[:-1].max(initial=0)), square[-1]) / (1 - 0.99**step)
-        rate = learning.rate * (1 - step / (learning.steps + 1))
+        rate = rates * (1 - step / (learning.steps + 1))
         fitted -= rate * mean / (1 - 0.9**step) / (np.sqrt(scale) + 1e-12)
         np.maximum(fitted[:-1], 0, out=fitted[:-1])
     return fitted
