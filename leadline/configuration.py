@@ -55,10 +55,7 @@ class Configuration:
         """The source, with the tables that the file places elsewhere or spells out."""
         if self.source is None:
             raise ValueError("no source is configured")
-        tables = {
-            name: open_store(place).read(spark, name, TRACKER_TABLES[name])
-            for name, place in self.table_sources.items()
-        }
+        tables = {name: open_store(place) for name, place in self.table_sources.items()}
         listed = {}
         if self.fail_list is not None:
             listed["fail_list"] = {"key": self.fail_list}

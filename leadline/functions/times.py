@@ -105,3 +105,9 @@ def year_week_label(day: str) -> Column:
 def utc_month(moment: str) -> Column:
     """'YYYY-MM' of a timestamp column, in UTC."""
     return F.expr(_YEAR_MONTH.format(_UTC_DATE.format(moment)))
+
+
+def utc_text(moment: str) -> Column:
+    """'YYYY-MM-DD hh:mm:ss' and any fraction of a timestamp column, in UTC."""
+    since_epoch = f"unix_micros(`{moment}`) * interval 1 microsecond"
+    return F.expr(f"string(timestamp_ntz'1970-01-01 00:00:00' + {since_epoch})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -12,8 +13,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType, TimestampNTZType, TimestampType
 
+from leadline.functions.times import utc_text
 from leadline.sources.schemas import conform
 from leadline.sources.store import checked_table_name
 from leadline.sources.workspace import Workspace
@@ -21,11 +23,18 @@ from leadline.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 _LOAD_ATTEMPTS = 3
+_AS_TEXT = "__text"
+# The codes of CHAR, VARCHAR and NVARCHAR in java.sql.Types. Unlike large objects, these can be compared.
+_COMPARABLE_TEXT = (1, 12, -9)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that quotes identifiers the standard way, such as PostgreSQL or Greenplum."""
+    """A database that quotes identifiers the standard way, such as PostgreSQL or Greenplum.
+
+    Timestamp columns without a zone hold UTC. They travel as text, because JDBC would pass them
+    through the default zone of each JVM, in which an hour of the year may be repeated or missing.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -51,15 +60,20 @@ class Database:
         to the database as literals that Spark escapes. They are compared again byte by byte
         afterwards, because a database may ignore case or trailing spaces.
         """
-        name = self._name(table)
-        ranges = self._ranges(spark, table, schema)
-        rows = self._load(spark, dbtable=name, **ranges)
+        rows = self._scan(spark, table, schema)
         for column, value in (equal_to or {}).items():
             stored, wanted = F.col(column), F.lit(value)
             # Next to a plain equality, the optimizer would take the second test for granted.
             rows = rows.where(stored.between(wanted, wanted))
             rows = rows.where(stored.cast("binary") == wanted.cast("binary"))
-        return conform(_adapt(rows, name, schema), schema)
+        return conform(_adapt(rows, self._name(table), schema), schema)
+
+    def fetch(
+        self, spark: SparkSession, table: str, schema: StructType, workspace: Workspace, where: str = "true"
+    ) -> DataFrame:
+        """Like `read`, but the rows that meet a SQL condition are read now, and kept in a workspace."""
+        rows = workspace.save("rows", self._scan(spark, table, schema).where(where)).rows
+        return conform(_adapt(rows, self._name(table), schema), schema)
 
     def replace(self, rows: DataFrame, table: str) -> int:
         """Make the table hold exactly these columns and rows, and return their number.
@@ -92,15 +106,76 @@ class Database:
         return spark.read.format("jdbc").options(**self._options(**options)).load()
 
     def _save(self, rows: DataFrame, name: str) -> None:
+        instants = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
+        texts = {column + _AS_TEXT: utc_text(column) for column in instants}
         options = self._options(dbtable=name, numPartitions=str(self.connections))
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
+        rows.withColumns(texts).write.format("jdbc").options(**options).mode("overwrite").save()
+        zoneless = self._zoneless_columns(rows.sparkSession, name) if instants else []
+        for column in instants:
+            with self._connection(rows.sparkSession) as connection, _transaction(connection) as statement:
+                text = f'"{column}{_AS_TEXT}"'
+                if column in zoneless:
+                    parsed = self._timestamp_of(f"CAST({text} AS VARCHAR(40))")
+                    statement.executeUpdate(f'UPDATE {name} SET "{column}" = {parsed}')
+                statement.executeUpdate(f"ALTER TABLE {name} DROP COLUMN {text}")
 
-    def _ranges(self, spark: SparkSession, table: str, schema: StructType) -> dict[str, str]:
-        """Options that divide a read. Spark leaves the outer ranges open, so no row is missed."""
-        first_id = next((f.name for f in schema if isinstance(f.dataType, LongType)), None)
+    def _scan(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Those of the declared columns that the table has."""
+        name = self._name(table)
+        zoneless = [column for column in self._zoneless_columns(spark, name) if column in schema.names]
+        texts = "".join(f', {self._timestamp_text(column)} AS "{column}{_AS_TEXT}"' for column in zoneless)
+        source = f"(SELECT own.*{texts} FROM {name} own) with_texts" if zoneless else name
+
+        first_id = next((f.name for f in schema if isinstance(f.dataType, LongType)), schema.names[0])
         column = self.split_by.get(table, first_id)
-        if column is None or self.connections == 1:
-            return {}
+        if self.connections == 1:
+            rows = self._load(spark, dbtable=source)
+        elif column in schema.names and isinstance(schema[column].dataType, StringType):
+            parts = self._text_ranges(spark, name, column)
+            rows = spark.read.jdbc(self.url, source, predicates=parts, properties=self._options())
+        else:
+            rows = self._load(spark, dbtable=source, **self._ranges(spark, table, column))
+        in_utc = {column: F.concat(column + _AS_TEXT, F.lit("Z")).cast("timestamp") for column in zoneless}
+        return rows.withColumns(in_utc).select(*(own for own in schema.names if own in rows.columns))
+
+    def _zoneless_columns(self, spark: SparkSession, name: str) -> list[str]:
+        stored = self._load(spark, dbtable=name, preferTimestampNTZ="true").schema
+        return [column.name for column in stored if isinstance(column.dataType, TimestampNTZType)]
+
+    def _timestamp_of(self, text: str) -> str:
+        # Derby's cast goes through the JVM's zone, while its function does not.
+        return f"TIMESTAMP({text})" if self._is_derby else f"CAST({text} AS TIMESTAMP)"
+
+    def _timestamp_text(self, column: str) -> str:
+        text = f'CAST("{column}" AS VARCHAR(40))'
+        if not self._is_derby:
+            return text
+        # Derby formats a timestamp in the JVM's zone, but gives its fields as they are stored.
+        day, hour, minute = (f'TRIM(CHAR({part}("{column}")))' for part in ("DATE", "HOUR", "MINUTE"))
+        return f"{day} || ' ' || {hour} || ':' || {minute} || SUBSTR({text}, 17)"
+
+    def _text_ranges(self, spark: SparkSession, name: str, column: str) -> list[str]:
+        """Conditions that cut a table at evenly spaced values. Under any collation, a row meets just one."""
+        cuts, filled = [], f'FROM {name} WHERE "{column}" IS NOT NULL'
+        with self._connection(spark) as connection, closing(connection.createStatement()) as statement:
+            described = statement.executeQuery(f'SELECT "{column}" {filled} AND 1 = 0').getMetaData()
+            if described.getColumnType(1) not in _COMPARABLE_TEXT:
+                return ["1 = 1"]
+            rows = int(_first_value(statement, f"SELECT COUNT(*) {filled}"))
+            for part in range(1, self.connections):
+                nth = f"ORDER BY 1 OFFSET {rows * part // self.connections} ROWS FETCH FIRST 1 ROW ONLY"
+                value = _first_value(statement, f'SELECT "{column}" {filled} {nth}')
+                # Only a plain beginning is used, so that no stored text can be taken for SQL.
+                cuts.append(re.match(r"[\w .@-]{0,64}", value)[0])
+        quoted = f'"{column}"'
+        below = [f"{quoted} IS NOT NULL AND {quoted} < '{cut}'" for cut in cuts]
+        return [
+            " AND ".join([own, *(f"NOT ({earlier})" for earlier in below[:number])])
+            for number, own in enumerate([*below, "1 = 1"])
+        ]
+
+    def _ranges(self, spark: SparkSession, table: str, column: str) -> dict[str, str]:
+        """Options that divide a read. Spark leaves the outer ranges open, so no row is missed."""
         bounds = f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {self._name(table)}'
         low, high = self._load(spark, query=bounds).first()
         if low is None:
@@ -115,12 +190,19 @@ class Database:
             "numPartitions": str(self.connections),
         }
 
-    def _swap(self, spark: SparkSession, incoming: str, name: str) -> None:
+    def _connection(self, spark: SparkSession) -> closing[JavaObject]:
         java = spark._jvm.java
         properties = java.util.Properties()
         for option, value in self.options.items():
             properties.setProperty(option, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _swap(self, spark: SparkSession, incoming: str, name: str) -> None:
+        with self._connection(spark) as connection:
             exists = _has_table(connection, name)
             with _transaction(connection) as statement:
                 if exists:
@@ -128,11 +210,16 @@ class Database:
                 statement.executeUpdate(self._rename(incoming, name.rpartition(".")[2]))
 
     def _rename(self, old: str, new: str) -> str:
-        if self.url.startswith("jdbc:derby:"):
+        if self._is_derby:
             return f"RENAME TABLE {old} TO {new}"
         return f"ALTER TABLE {old} RENAME TO {new}"
 
 
+def _first_value(statement: JavaObject, query: str) -> str:
+    with closing(statement.executeQuery(query)) as result:
+        return result.getString(1) if result.next() else ""
+
+
 def _has_table(connection: JavaObject, name: str) -> bool:
     with closing(connection.createStatement()) as statement:
         try:

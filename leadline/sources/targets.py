@@ -8,9 +8,10 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.sources.counting import report_written
+from leadline.sources.files import exists
 from leadline.sources.folder import Folder
 from leadline.sources.store import Store
-from leadline.sources.workspace import shared_folder
+from leadline.sources.workspace import Workspace, shared_folder
 
 Location = str | PathLike | None
 """A folder for a job's output. None stands for a new one in the shared folder."""
@@ -35,7 +36,15 @@ def open_target(spark: SparkSession, target: Target, label: str) -> Store:
 
 
 def publish_table(rows: DataFrame, table: str, target: Target = None) -> DataFrame:
-    """Replace one table, report its rows, and return what it then holds."""
-    store = open_target(rows.sparkSession, target, table)
-    report_written(table, store.replace(rows, table))
-    return store.read(rows.sparkSession, table, rows.schema)
+    """Replace one table, report its rows, and return what it then holds.
+
+    An existing table is touched only once the new rows are whole, so a failed computation leaves it.
+    """
+    spark = rows.sparkSession
+    store = open_target(spark, target, table)
+    with Workspace(spark, table) as staging:
+        # A database stages every load by itself.
+        if isinstance(store, Folder) and exists(spark, store.path(table)):
+            rows = staging.save("rows", rows).rows
+        report_written(table, store.replace(rows, table))
+    return store.read(spark, table, rows.schema)

@@ -20,8 +20,11 @@ def _table(name: str, description: str) -> property:
 class Tracker:
     """Opens each table once, when it is first used, so that a run sees one listing of its files.
 
-    Tables given by name take the place of the store's. The jobs rely on `issues.id`,
-    `issues.key` and the first column of every lookup table but `fail_list` being unique.
+    A table in a database is fetched once into the shared folder. So the database is asked once, and
+    every pass and every retried task sees the same state of it.
+
+    Tables given by name, as rows or as another store, take the place of the store's. The jobs rely on
+    `issues.id`, `issues.key` and the first column of every lookup table but `fail_list` being unique.
     """
 
     issues = _table("issues", "The present state of each issue, epics included.")
@@ -34,12 +37,13 @@ class Tracker:
     sprint_dates = _table("sprint_dates", "The first and last day of each sprint.")
     calendar = _table("work_calendar", "Working and non-working days.")
 
-    def __init__(self, spark: SparkSession, store: Store | None = None, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, store: Store | None = None, **tables: DataFrame | Store):
         if unknown := tables.keys() - TRACKER_TABLES.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
         self._store = store
         self._tables = tables
+        self._fetched: dict[tuple[str, str], tuple[Workspace, DataFrame]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Tracker:
@@ -48,27 +52,34 @@ class Tracker:
             return source
         return cls(spark, Folder(fspath(source)) if isinstance(source, str | PathLike) else source)
 
-    def table(self, name: str) -> DataFrame:
-        """A table by its stored name."""
-        if name not in self._tables:
-            if self._store is None:
-                raise KeyError(f"the table {name} was not given, and there is no store to read")
-            self._tables[name] = self._store.read(self.spark, name, TRACKER_TABLES[name])
-        return self._tables[name]
+    def table(self, name: str, where: str = "true") -> DataFrame:
+        """The rows of a table, by its stored name, that meet a SQL condition."""
+        place = self._tables.get(name, self._store)
+        if place is None:
+            raise KeyError(f"the table {name} was not given, and there is no store to read")
+        if isinstance(place, Database):
+            return self._fetch(place, name, where)
+        if not isinstance(place, DataFrame):
+            self._tables[name] = place.read(self.spark, name, TRACKER_TABLES[name])
+        return self._tables[name].where(where)
 
     def status_log(self) -> DataFrame:
-        """The changelog's status rows without `loaded_at`, fit to be scanned more than once.
-
-        From a database they are first fetched into the shared folder.
-        """
-        rows = self.changelog.where("field_id = 'status'").drop("loaded_at")
-        if isinstance(self._store, Database):
-            return Workspace(self.spark, "status-log").save("rows", rows).rows
-        return rows
+        """The changelog's status rows without `loaded_at`. No other rows are fetched from a database."""
+        return self.table("changelog", "field_id = 'status'").drop("loaded_at")
 
     def with_tables(self, **tables: DataFrame) -> Tracker:
         """A tracker in which the given tables replace this one's."""
-        return Tracker(self.spark, self._store, **{**self._tables, **tables})
+        other = Tracker(self.spark, self._store, **{**self._tables, **tables})
+        other._fetched = self._fetched
+        return other
+
+    def _fetch(self, database: Database, name: str, where: str) -> DataFrame:
+        workspace, rows = self._fetched.get((name, where), (None, None))
+        if workspace is None or not workspace.exists():
+            workspace = Workspace(self.spark, name)
+            rows = database.fetch(self.spark, name, TRACKER_TABLES[name], workspace, where)
+            self._fetched[name, where] = workspace, rows
+        return rows
 
 
 Source = str | PathLike | Store | Tracker

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple, Self
@@ -13,7 +14,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.sources.files import hadoop_path
+from leadline.sources.files import exists, hadoop_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -92,6 +93,10 @@ class Workspace:
         self._paths[name] = path
         return Saved(self._spark.read.schema(rows.schema).parquet(path), seen.get)
 
+    def exists(self) -> bool:
+        """Whether a table has been saved, and no enclosing block has ended since."""
+        return exists(self._spark, self._root)
+
     def __enter__(self) -> Self:
         self._entered = _enclosing_folder.set(self._root)
         return self
@@ -103,3 +108,18 @@ class Workspace:
     def _remove(self, own_path: str) -> None:
         file_system, location = hadoop_path(self._spark, own_path)
         file_system.delete(location, True)
+
+
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job or an operator save its result, and then remove the working tables behind it."""
+
+    @functools.wraps(job)
+    def run(*arguments: Any, **named: Any) -> DataFrame:
+        values = (*arguments, *named.values())
+        given = next(value for value in values if isinstance(value, SparkSession | DataFrame))
+        spark = given if isinstance(given, SparkSession) else given.sparkSession
+        result = Workspace(spark, job.__name__)
+        with Workspace(spark, "working"):
+            return result.save("result", job(*arguments, **named)).rows
+
+    return run

@@ -14,6 +14,7 @@ from leadline.plans import marts, publish
 from leadline.sources.counting import observed
 from tests.building import at, change, issue, tracker_of
 from tests.comparing import rows_of
+from tests.measuring import measured
 from tests.worked_example import TABLES
 
 
@@ -83,7 +84,9 @@ def test_no_table_is_touched_if_the_last_mart_fails(example, tmp_path, monkeypat
     assert not any(tmp_path.iterdir())
 
 
-def test_the_job_runs_from_a_database_into_a_database(spark, example, undisturbed, database, caplog):
+def test_the_job_runs_from_a_database_into_a_database(
+    spark, example, undisturbed, database, caplog, tmp_path
+):
     # Derby cannot compare the CLOB columns in which Spark stores text.
     database = Database(database.url, {"pushDownPredicate": "false"}, connections=2)
     for name in TABLES:
@@ -105,6 +108,12 @@ def test_the_job_runs_from_a_database_into_a_database(spark, example, undisturbe
     with pytest.raises(Exception, match="changelog has no column loaded_at"):
         Tracker(spark, database).changelog.collect()
 
+    by_table = Tracker(spark, **dict.fromkeys(TABLES, database))
+    with measured(spark, tmp_path) as work:
+        publish.publish(by_table, Folder(str(tmp_path)))
+    bounds_queries = work.scans('"low"')
+    assert len(work.scans("Relation")) - len(bounds_queries) == len(TABLES)
+
 
 def test_extracted_history_is_counted_even_if_every_mart_is_empty(spark):
     changes = [change(1, "Backlog", "To Do", "2024-01-02")] * 2

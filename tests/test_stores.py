@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline import Database, Folder, Tracker
+from leadline.catalog import BATCH_JOBS
 from leadline.plans.extracts import ISSUE_HEADERS, project_issues
+from leadline.sources.targets import publish_table
 from leadline.sources.workspace import Workspace, shared_folder
 from tests.building import at, frame, issue, tracker_of
 from tests.comparing import assert_same_rows, rows_of
@@ -119,3 +121,46 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster())
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_repeated_and_missing_hours_of_the_jvm_keep_their_instants(spark, database, jvm_in_new_york):
+    nights = [f"2023-{day} 0{hour}:30:00.000001" for day in ("03-12", "11-05") for hour in range(9)]
+    rows = frame(spark, "id long, created timestamp", list(enumerate(map(at, [*nights, "2023-01-01", None]))))
+    database.replace(rows, "changelog")
+    assert_same_rows(rows_of(database.read(spark, "changelog", rows.schema)), rows_of(rows))
+    hours = 'SELECT HOUR("created") AS "hour" FROM changelog WHERE "id" < 9'
+    assert sorted(rows_of(database._load(spark, query=hours))) == [(hour,) for hour in range(9)]
+
+
+def test_a_table_with_a_text_key_is_read_in_even_parts(spark, database):
+    keys = [(f"{start}{number}",) for start in ("user-", "Ж", "a b", "Z") for number in range(100)]
+    keys += [("",), ("' OR '",), ("user-1 ",)]
+    source = Database(database.url, {"createTableColumnTypes": "key VARCHAR(40)"}, connections=4)
+    source.replace(frame(spark, "key string", keys), "fail_list")
+    rows = source.read(spark, "fail_list", frame(spark, "key string", []).schema)
+    assert_same_rows(rows_of(rows), keys)
+    assert max(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())) < 110
+
+
+def test_a_failed_computation_leaves_the_old_table(spark, tmp_path):
+    publish_table(spark.range(3), "mart", tmp_path)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_table(spark.range(3).where(F.raise_error("made-up failure").isNull()), "mart", tmp_path)
+    assert spark.read.parquet(str(tmp_path / "mart.parquet")).count() == 3
+
+
+@pytest.mark.parametrize("name", ["stats_median", "mart_restatements", "aging_work", "issue_hierarchy"])
+def test_a_finished_job_leaves_only_its_output(spark, awkward_data, tmp_path, monkeypatch, name):
+    for module in ("workspace", "targets"):
+        monkeypatch.setattr(f"leadline.sources.{module}.shared_folder", lambda _: str(tmp_path))
+    assert not BATCH_JOBS[name](spark, awkward_data).isEmpty()
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
