@@ -22,7 +22,7 @@ from leadline.sources.counting import report_written
 from leadline.sources.schemas import DOUBLE, TEXT, schema_of
 from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 LAST_PUBLISHED = datetime(2024, 2, 1, tzinfo=UTC)
 CATCH_UP_STEPS = (LAST_PUBLISHED, datetime(2024, 2, 15, tzinfo=UTC))
@@ -104,6 +104,7 @@ def incremental_mart_refresh(
     return table.read()
 
 
+@leaves_only_result
 def mart_restatements(
     spark: SparkSession,
     source: Source,

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.ordering import sort_key
 from leadline.operators import tuning
+from leadline.sources.workspace import cached
 
 SLICE = "_slice"
 """Numbers the slices of a heavy key from 1. It is 0 for all other keys."""
@@ -39,41 +40,60 @@ class Cuts:
     """One row per heavy key with its sorted cuts, or None if nothing is cut. However large the
     input, there are at most about `_MAX_SLICES` cuts in all, so the table is safe to broadcast."""
     longest: int = 0
-    crowded: bool = False
-    """Whether a single position of a key holds more rows than a slice should."""
+    is_cut: Column | None = None
+    """True for the rows of the keys that are cut, in a form that a scan can use to skip others."""
+    is_crowded: Column | None = None
+    """The same for the keys of which a single position holds more rows than a slice should."""
+
+    @property
+    def crowded(self) -> bool:
+        """Whether any key is crowded."""
+        return self.is_crowded is not None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> Cuts:
-        """Find the keys that fill two slices or more, and evenly spaced positions among their rows."""
-        keys, order, total = list(keys), list(order), rows.count()
+        """Find the keys that fill two slices or more, and evenly spaced positions among their rows.
+
+        The rows are read once, for a sample that is dense enough for the smallest slices. Its size
+        tells that of the table, and so how far it is thinned before it is grouped.
+        """
+        keys, order, least_rows = list(keys), list(order), tuning.MIN_SLICE_ROWS.of(rows)
+        stride = min(_SAMPLES_PER_SLICE, least_rows)
         slices = min(_SLICES_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES)
-        slice_rows = max(tuning.MIN_SLICE_ROWS.of(rows), total // slices)
-        if total < 2 * slice_rows:
-            return cls(keys, order, descending)
-
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        heavy = (
-            _with_short_texts(rows.sample(stride / slice_rows, seed=0), order)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(sort_key(*order)), asc=not descending).alias("seen"))
-            .where(f"size(seen) >= {2 * stride}")
-            .selectExpr(
-                *keys,
-                f"array_distinct(filter(seen, (position, index) -> index % {stride} = 0)) as starts",
-                f"slice(starts, 2, size(starts)) as {_CUTS}",
-                "size(starts) - 1 as cut_count",
-                f"size(starts) < ceil(size(seen) / {stride}) as crowded",
+        is_id = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
+        tag = keys[0] if is_id else f"xxhash64({', '.join(keys)})"
+        sample = _with_short_texts(rows.select(*keys, *order).sample(stride / least_rows, seed=0), order)
+        with cached(sample):
+            sampled = sample.count()
+            if sampled < 2 * stride:
+                return cls(keys, order, descending)
+            heavy = (
+                sample.sample(min(stride * slices / sampled, 1.0), seed=1)
+                .groupBy(*keys)
+                .agg(F.sort_array(F.collect_list(sort_key(*order)), asc=not descending).alias("seen"))
+                .where(f"size(seen) >= {2 * stride} and {tag} is not null")
+                .selectExpr(
+                    *keys,
+                    f"array_distinct(filter(seen, (position, index) -> index % {stride} = 0)) as starts",
+                    f"slice(starts, 2, size(starts)) as {_CUTS}",
+                    "size(starts) - 1 as cut_count",
+                    f"size(starts) < ceil(size(seen) / {stride}) as crowded",
+                    f"{tag} as tag",
+                )
+                .drop("starts")
             )
-            .drop("starts")
-        )
-        # Held as values, so that every branch of a plan and every retried task sees the same cuts.
-        found = heavy.toArrow()
+            # Held as values, so that every branch of a plan and every retried task sees the same cuts.
+            found = heavy.toArrow()
+
+        def keys_with(flag: str) -> Column | None:
+            tags = [f"{own}L" for own, chosen in zip(found["tag"], found[flag].to_pylist()) if chosen]
+            return F.expr(f"{tag} is not null and {tag} in ({', '.join(tags)})") if tags else None
+
         longest = max(found["cut_count"].to_pylist(), default=0)
-        crowded = any(found["crowded"].to_pylist())
         if not longest:
-            return cls(keys, order, descending, crowded=crowded)
+            return cls(keys, order, descending, is_crowded=keys_with("crowded"))
         table = rows.sparkSession.createDataFrame(found, heavy.schema).select(*keys, _CUTS)
-        return cls(keys, order, descending, table, longest, crowded)
+        return cls(keys, order, descending, table, longest, keys_with("cut_count"), keys_with("crowded"))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE` and `NEXT_CUT` by a binary search in each row's cuts, if anything is cut."""

@@ -48,7 +48,7 @@ def climb_to_roots(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
             *(F.try_sum(name).alias(f"lower_{name}") for name in weights)
         )
         state = (
-            salted_join(state, upper, "above", heavy=counts["heavy"])
+            salted_join(state, upper, "above", heavy=counts["heavy"], spread_by=["node"])
             .join(passed_up, "node", "left")
             .selectExpr(
                 "node",
@@ -111,9 +111,10 @@ def _extend_paths(paths: DataFrame, nodes: DataFrame, heavy_targets: list, heavy
     )
     unfinished = paths.where("not arrived").selectExpr("node", "path", "path.target")
     ahead = nodes.selectExpr("node as target", "struct(best, way, forks) as ahead")
-    unfinished = salted_join(unfinished, ahead, "target", heavy=heavy_targets, how="inner")
+    led_on = salted_join(unfinished, ahead, "target", heavy=heavy_targets, how="inner", spread_by=["node"])
+    best = nodes.select("node", "best")
     extended = (
-        salted_join(unfinished, nodes.select("node", "best"), "node", heavy=heavy_nodes, how="inner")
+        salted_join(led_on, best, "node", heavy=heavy_nodes, how="inner", spread_by=["target"])
         .select("node", "best", F.inline(extensions))
         .where("path.target != node")
         .where("best is null or if(arrived, path < best, path.hops < best.hops)")
@@ -141,8 +142,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not counts["moved"]:
             return labels.drop("before")
         above = labels.selectExpr("node as label", "label as offer")
-        offers = salted_join(labels, above, "label", heavy=counts["heavy"], how="inner")
-        heard = salted_join(edges, offers, "node", heavy=hubs, how="inner")
+        offers = salted_join(labels, above, "label", heavy=counts["heavy"], how="inner", spread_by=["node"])
+        heard = salted_join(edges, offers, "node", heavy=hubs, how="inner", spread_by=["neighbour"])
         heard = heard.selectExpr("neighbour as node", "offer", "null as label")
         lowest = (
             heard.union(offers.select("node", "offer", "label"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.numbers import TICKS_PER_DAY, to_ticks
-from leadline.functions.ordering import CHANGE_ORDER
+from leadline.functions.ordering import CHANGE_ORDER, change_key
 from leadline.functions.times import day_start, days_between, utc_date
-from leadline.operators.timeline import COPIES, Timeline
+from leadline.operators.timeline import COPIES, Timeline, running_max
 from leadline.settings import Workflow
 
 CHANGE_IDENTITY = ("issue_id", "field_id", "from_string", "to_string", "created")
@@ -69,6 +69,29 @@ def progress_stays(changelog: DataFrame, workflow: Workflow, wanted: DataFrame)
     return stays(timed_status_changes(changelog), wanted).where(worked)
 
 
+def progress_by_holder(changelog: DataFrame, workflow: Workflow) -> DataFrame:
+    """The ended stays in progress, in spans from `created` to `ended` with one `assignee_key` or none.
+
+    Status and assignee changes share one timeline, on which each row carries the latest value of
+    both fields. That replaces a join of two sets of intervals.
+    """
+    changes = changelog.where("field_id in ('status', 'assignee') and created is not null")
+    changes = changes.select("issue_id", *CHANGE_ORDER, (F.col("field_id") == "status").alias("is_status"))
+    last_moves = changes.where("is_status").groupBy("issue_id")
+    timeline = (
+        Timeline.of(changes, ["issue_id"], CHANGE_ORDER, ties=["is_status"])
+        .with_next(ended="created")
+        .with_running(
+            status=running_max(F.when(F.col("is_status"), change_key())),
+            holder=running_max(F.when(~F.col("is_status"), change_key())),
+        )
+        .where(F.col("status.to_string") == workflow.in_progress)
+        .join(last_moves.agg(F.max("created").alias("last_move")))
+    )
+    held = timeline.rows.where("created < ended and ended <= last_move")
+    return held.selectExpr("issue_id", "holder.to_string as assignee_key", "created", "ended")
+
+
 def cut_at_months(spans: DataFrame) -> DataFrame:
     """Cut each span from `created` to a later `ended` into one piece per UTC month it touches.
 

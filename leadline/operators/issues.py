@@ -6,12 +6,20 @@ once they are too many, the rows of robot accounts and catch-all epics are salte
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from leadline.functions import times
-from leadline.operators.joins import broadcast_if_small, look_up, one_of_each
+from leadline.operators.joins import (
+    broadcast_if_small,
+    heavy_keys,
+    one_of_each,
+    salted_join,
+    will_be_broadcast,
+)
 from leadline.settings import Settings
 
 
@@ -20,12 +28,12 @@ def in_project(settings: Settings) -> Column:
     return F.lit(True) if settings.project is None else F.col("project_key") == settings.project
 
 
-def scoped_issues(issues: DataFrame, settings: Settings) -> DataFrame:
-    """The project's deliverable work: nothing cancelled, no epics or stories.
+def in_scope(settings: Settings) -> Column:
+    """Whether an issue is deliverable work of the project: nothing cancelled, no epic or story.
 
-    An issue without a status or a type is left out too.
+    An issue without a status or a type is not.
     """
-    return issues.where(
+    return (
         in_project(settings)
         & (F.col("status") != settings.workflow.canceled)
         & F.col("issue_type").isNotNull()
@@ -33,6 +41,11 @@ def scoped_issues(issues: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def scoped_issues(issues: DataFrame, settings: Settings) -> DataFrame:
+    """The issues that are `in_scope`."""
+    return issues.where(in_scope(settings))
+
+
 def epics(issues: DataFrame, settings: Settings) -> DataFrame:
     """`epic` and `epic_name` of every epic, whatever its project or status."""
     return issues.where(F.col("issue_type") == settings.epic_type).selectExpr(
@@ -51,18 +64,40 @@ def done_or_now(settings: Settings) -> Column:
     return F.coalesce("done", times.instant(settings.as_of))
 
 
-def with_user_names(issues: DataFrame, users: DataFrame) -> DataFrame:
+class IssueProfile:
+    """What a plan needs to know about the issues. It is all taken in one pass, when first needed."""
+
+    def __init__(self, issues: DataFrame, settings: Settings) -> None:
+        self._issues, self._settings = issues, settings
+
+    @cached_property
+    def _statistics(self) -> Row:
+        heavy = (heavy_keys(name).alias(name) for name in ("assignee_key", "reporter_key", "epic"))
+        mostly = 2 * F.count_if(in_scope(self._settings)) > F.count("*")
+        return self._issues.agg(*heavy, mostly.alias("mostly_in_scope")).first()
+
+    @property
+    def mostly_in_scope(self) -> bool:
+        """Whether more than half of all issues are in scope."""
+        return self._statistics.mostly_in_scope
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """A left join on an account or on the epic, which salts robots and catch-all epics."""
+        heavy = None if will_be_broadcast(lookup) else self._statistics[key]
+        return salted_join(rows, lookup, key, heavy=heavy, spread_by=["key"])
+
+
+def with_user_names(issues: DataFrame, users: DataFrame, profile: IssueProfile) -> DataFrame:
     """Add the display names `assignee` and `reporter`; null for an unknown account."""
-    named = issues
     for role in ("assignee", "reporter"):
         names = users.selectExpr(f"key as {role}_key", f"name as {role}")
-        named = look_up(named, names, f"{role}_key", like=issues)
-    return named
+        issues = profile.look_up(issues, names, f"{role}_key")
+    return issues
 
 
-def with_epic_names(rows: DataFrame, all_issues: DataFrame, settings: Settings) -> DataFrame:
-    """Add `epic_name`; null if the parent is missing or is no epic."""
-    return look_up(rows, epics(all_issues, settings), "epic", like=all_issues)
+def with_epic_names(rows: DataFrame, all_epics: DataFrame, profile: IssueProfile) -> DataFrame:
+    """Add `epic_name` from the `epics`; null if the parent is missing or is no epic."""
+    return profile.look_up(rows, all_epics, "epic")
 
 
 def by_component_id(issues: DataFrame) -> DataFrame:
@@ -94,14 +129,14 @@ def issue_teams(
     issues: DataFrame, components: DataFrame, component_teams: DataFrame, *kept: str
 ) -> DataFrame:
     """One row per issue `id` and `team`, with its number of `team_components` and `kept` columns."""
-    owned = _owned_components(issues, components, component_teams).select("id", "team", "component", *kept)
+    owned = owned_components(issues, components, component_teams).select("id", "team", "component", *kept)
     by_team = owned.repartition("id").groupBy("id", "team", *kept)
     return by_team.agg(F.count_distinct("component").alias("team_components"))
 
 
 def sole_teams(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
     """`id` and `team` of the issues whose components belong to exactly one team."""
-    teams = _owned_components(issues, components, component_teams).groupBy("id")
+    teams = owned_components(issues, components, component_teams).groupBy("id")
     ends = teams.agg(F.min("team").alias("team"), F.max("team").alias("last_team"))
     return ends.where("team = last_team").select("id", "team")
 
@@ -141,6 +176,7 @@ def within_lookback(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(F.col("issue_created") >= F.lit(settings.lookback_start))
 
 
-def _owned_components(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
+def owned_components(issues: DataFrame, components: DataFrame, component_teams: DataFrame) -> DataFrame:
+    """One row per issue and listed component that a `team` owns. This needs no shuffle."""
     named = with_component_names(by_component_id(issues), components)
     return with_teams(named, component_teams).where(F.col("team").isNotNull())

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ _SALTS_PER_PARTITION = 8
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    options = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= options.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return _estimated_bytes(rows) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def heavy_keys(column: str) -> Column:
@@ -28,7 +32,12 @@ def heavy_keys(column: str) -> Column:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: str = "left",
+    like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A left, inner or semi join of rows in which a few values of the first key may dominate.
 
@@ -39,16 +48,22 @@ def look_up(
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     heavy = (rows if like is None else like).agg(heavy_keys(f"`{keys[0]}`")).first()[0]
-    return salted_join(rows, lookup, *keys, heavy=heavy, how=how)
+    return salted_join(rows, lookup, *keys, heavy=heavy, how=how, spread_by=spread_by)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, *keys: str, heavy: Sequence | None, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    heavy: Sequence | None,
+    how: str = "left",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A left, inner or semi join, given the `heavy_keys` of the first key.
 
-    Their rows and those with a null key are scattered by a salt, and their lookup rows repeated to
-    match, unless the lookup is broadcast anyway.
+    Unless the lookup is broadcast anyway, their rows and those with a null key are scattered by a
+    salt, and their lookup rows repeated to match. The salt parts rows from different input partitions,
+    and rows that differ in `spread_by`.
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
@@ -57,7 +72,8 @@ def salted_join(
     salts = _SALTS_PER_PARTITION * tuning.SHUFFLE_PARTITIONS.of(rows)
     # Unlike a random number, the input partition is the same when a task is run again. It also
     # parts rows that are copies of each other.
-    salt = F.when(is_heavy | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
+    place = F.spark_partition_id() + (F.pmod(F.hash(*spread_by), salts) if spread_by else 0)
+    salt = F.when(is_heavy | key.isNull(), place % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -86,23 +102,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
-def narrowed_if_few(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the rows that match none of the ids, if those are few enough to broadcast.
-
-    This only spares a later shuffle some work. With many ids all rows stay, since finding the
-    matching ones would take a shuffle of its own.
-    """
-    if will_be_broadcast(ids) or ids.count() <= tuning.MAX_BROADCAST_IDS.of(ids):
-        return rows.join(F.broadcast(ids), ids.columns, "semi")
-    return rows
-
-
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, nearly all rows that equal none of the keys in the keys' columns.
 
-    The keys travel as a blocked Bloom filter whose size is bounded however many they are. A few
-    other rows pass too, so an exact join must follow. The columns must have the same types.
+    Keys that are too many to broadcast travel as a blocked Bloom filter of bounded size. A few other
+    rows then pass too, so an exact join must follow. The columns must have the same types.
     """
+    if will_be_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
     digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
     word = f"pmod(shiftright({digest}, 18), {tuning.BLOOM_FILTER_WORDS.of(rows)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
@@ -129,15 +136,16 @@ def rows_not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]
     return _filter_by(rows, others, columns, "anti")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows: that of the files, or a huge one if it is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
+def _estimated_bytes(rows: DataFrame) -> float:
+    """The size that `explain("cost")` shows: that of the files, or a huge one if it is unknown.
 
-def _heavy_values(rows: DataFrame, column: str) -> list:
-    sketch = F.expr(f"approx_top_k(`{column}`, {_MOST_HEAVY_KEYS}, {10 * _MOST_HEAVY_KEYS})")
-    top, total = rows.where(F.col(column).isNotNull()).agg(sketch, F.count("*")).first()
-    return [value for value, count in top or [] if count * _MOST_HEAVY_KEYS >= total]
+    Spark has no public call for it. Where the private one is missing, every table counts as large,
+    which costs time but changes no result.
+    """
+    try:
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except (AttributeError, Py4JError):
+        return math.inf
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

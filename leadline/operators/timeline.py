@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadline.operators import tuning
 from leadline.operators.cuts import NEXT_CUT, SLICE, Cuts
-from leadline.operators.joins import broadcast_if_small, narrowed_if_few
+from leadline.operators.joins import broadcast_if_small, narrowed
 
 COPIES = "copies"
 """How many identical input rows a timeline row stands for."""
@@ -69,15 +69,15 @@ class Timeline:
         """Sort the rows of each non-null key by `order`, then `ties`, with nulls as largest.
 
         Rows that are equal in `order` stay in one slice. If copies of a row crowd one position,
-        copies are collapsed before the shuffle and counted in `COPIES`. This counts and samples
-        `rows` at once, so they should come from a scan or a cache.
+        that key's copies are collapsed before the shuffle and counted in `COPIES`; other keys' rows
+        go straight to it. This samples `rows` at once, so they should come from a scan or a cache.
         """
         cuts = Cuts.plan(rows, keys, order, descending)
+        counted = rows.withColumn(COPIES, F.lit(1))
         if cuts.crowded:
-            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-        else:
-            rows = rows.withColumn(COPIES, F.lit(1))
-        return cls(cuts.place(rows), cuts, list(ties))
+            collapsed = rows.where(cuts.is_crowded).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+            counted = counted.where(~cuts.is_crowded).union(collapsed)
+        return cls(cuts.place(counted), cuts, list(ties))
 
     @property
     def partition_columns(self) -> list[str]:
@@ -102,8 +102,8 @@ class Timeline:
         return (F.col(SLICE) > 1) & (F.row_number().over(self.window) == 1)
 
     def narrowed_to(self, ids: DataFrame | None) -> Timeline:
-        """Drop the rows of other keys before the shuffle if the wanted ones are few, else none."""
-        return self if ids is None else replace(self, rows=narrowed_if_few(self.rows, ids))
+        """Drop nearly all rows of other keys before the shuffle."""
+        return self if ids is None else replace(self, rows=narrowed(self.rows, ids))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Take `with_next` first if the dropped rows end the kept ones."""
@@ -201,7 +201,7 @@ class Timeline:
     def _earlier_slices(self, columns: dict[str, Running], *within: str) -> DataFrame:
         """For each slice of a heavy key, the aggregates over all slices before it."""
         totals = (
-            self.rows.where(F.col(SLICE) > 0)
+            self.rows.where(self._cuts.is_cut & (F.col(SLICE) > 0))
             .groupBy(*self.partition_columns, *within)
             .agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
         )

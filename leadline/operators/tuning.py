@@ -26,9 +26,6 @@ MIN_SLICE_ROWS = Option("spark.leadline.minSliceRows", 4_000)
 MAX_ROWS_IN_MEMORY = Option("spark.leadline.maxRowsInMemory", 200_000)
 """A table that was counted to have no more rows than this may be held by one task."""
 
-MAX_BROADCAST_IDS = Option("spark.leadline.maxBroadcastIds", 2_000_000)
-"""A list that was counted to have no more ids than this, some tens of MB, may be broadcast."""
-
 BLOOM_FILTER_WORDS = Option("spark.leadline.bloomFilterWords", 2_000_000)
 """The most 64-bit words in a broadcast Bloom filter. It stays sharp up to some ten keys per word."""
 

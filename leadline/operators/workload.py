@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from leadline.functions.numbers import round_scaled, sum_days
 from leadline.settings import LoadRule
@@ -16,8 +15,7 @@ MONTH = ("year_created", "month_created")
 UNCLASSIFIED = ""
 """The load type of issue types without a rule. It is a group of its own in the month's total."""
 
-# Days have four decimals and weights up to six, so effort is exact in any order of adding.
-_DAYS, _WEIGHT, EFFORT = DecimalType(22, 4), DecimalType(9, 6), DecimalType(38, 10)
+_DAYS = "in_progress_days"
 
 
 def team_rows(rows: DataFrame, team: str) -> DataFrame:
@@ -30,9 +28,7 @@ def by_load_type(rows: DataFrame, rules: Sequence[LoadRule]) -> DataFrame:
     """Repeat each row for every rule of its `issue_type`, adding `load_type` and `weight`."""
 
     def booking(load_type: str, weight: float) -> Column:
-        return F.struct(
-            F.lit(load_type).alias("load_type"), F.lit(weight).cast(_WEIGHT).alias("weight")
-        )
+        return F.struct(F.lit(load_type).alias("load_type"), F.lit(float(weight)).alias("weight"))
 
     bookings = defaultdict(list)
     for rule in rules:
@@ -44,37 +40,34 @@ def by_load_type(rows: DataFrame, rules: Sequence[LoadRule]) -> DataFrame:
     return rows.select("*", F.inline(chosen))
 
 
-def effort() -> Column:
-    """A row's `in_progress_days` times its `weight`, as an exact decimal."""
-    return F.col("in_progress_days").cast(_DAYS) * F.col("weight")
+def days_by_type(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact sum of `in_progress_days` per creation month and issue type; 0 where no row has days.
+
+    Rows without a creation month are left out.
+    """
+    dated = rows.where(F.col("year_created").isNotNull())
+    return dated.groupBy(*by, *MONTH, "issue_type").agg(sum_days(_DAYS).alias(_DAYS))
 
 
-def effort_by_month(
-    rows: DataFrame, rules: Sequence[LoadRule], by: Sequence[str] = ()
-) -> DataFrame:
-    """The `effort` per creation month and load type; 0 where no row has days.
+def effort_by_month(rows: DataFrame, rules: Sequence[LoadRule], by: Sequence[str] = ()) -> DataFrame:
+    """The weighted `in_progress_days` per creation month and load type.
 
     Days are summed per issue type first, so the rules meet a few rows per month, not every issue.
-    Rows without a creation month are left out.
+    Each weight is applied as given to an exact sum, and the few products are added in ascending
+    order, so the result does not depend on the order of the rows.
     """
-    per_type = (
-        rows.where(F.col("year_created").isNotNull())
-        .groupBy(*by, *MONTH, "issue_type")
-        .agg(sum_days("in_progress_days").alias("in_progress_days"))
-    )
-    split = by_load_type(per_type, rules)
-    return split.groupBy(*by, *MONTH, "load_type").agg(F.sum(effort()).cast(EFFORT).alias("effort"))
+    split = by_load_type(days_by_type(rows, by), rules).repartition(*by, *MONTH)
+    per_weight = split.groupBy(*by, *MONTH, "load_type", "weight").agg(sum_days(_DAYS).alias(_DAYS))
+    products = F.sort_array(F.collect_list(F.col(_DAYS) * F.col("weight")))
+    total = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    return per_weight.groupBy(*by, *MONTH, "load_type").agg(total.alias(_DAYS))
 
 
 def with_month_total(load: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `effort` as `in_progress_days`, and its month's total as `in_progress_days_month`."""
-    month_total = F.sum("effort").over(Window.partitionBy(*by, *MONTH))
-    return load.withColumns(
-        {
-            "in_progress_days": F.col("effort").cast("double"),
-            "in_progress_days_month": month_total.cast("double"),
-        }
-    )
+    """Add the total of each row's month as `in_progress_days_month`."""
+    month = Window.partitionBy(*by, *MONTH).orderBy("load_type")
+    whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return load.withColumn("in_progress_days_month", F.sum(_DAYS).over(whole))
 
 
 def month_share() -> Column:

@@ -46,12 +46,16 @@ def measured_issues(
     issues = issue_ops.scoped_issues(tracker.issues, settings)
     if only is not None:
         issues = issues.where(only)
+    profile = issue_ops.IssueProfile(tracker.issues, settings)
     if history is None:
-        history = history_totals(tracker.status_log(), settings.workflow, keyed_like_changes(issues))
+        # Sifting the log for most of the issues would cost more than it saves.
+        wants_most = names and only is None and profile.mostly_in_scope
+        wanted = None if wants_most else keyed_like_changes(issues)
+        history = history_totals(tracker.status_log(), settings.workflow, wanted)
     issues = issues.withColumn("sp", size_points(settings)).drop("summary", "sprints", "labels")
     if names:
-        issues = issue_ops.with_user_names(issues, tracker.users)
-        issues = issue_ops.with_epic_names(issues, tracker.issues, settings)
+        issues = issue_ops.with_user_names(issues, tracker.users, profile)
+        issues = issue_ops.with_epic_names(issues, issue_ops.epics(tracker.issues, settings), profile)
     if failures:
         issues = issue_ops.with_listed(issues, tracker.fail_list)
     return with_durations(issues.repartition("id"), history, settings)
@@ -69,10 +73,32 @@ def team_facts(measured: DataFrame, tracker: Tracker) -> DataFrame:
     return component_facts(measured, tracker).where(F.col("team").isNotNull())
 
 
+def measured_team_facts(
+    tracker: Tracker,
+    settings: Settings,
+    *,
+    team: str | None = None,
+    only: Column | None = None,
+    failures: bool = False,
+) -> DataFrame:
+    """The facts of one team, or of all. The history of other issues is dropped before its shuffle."""
+    is_wanted = F.lit(True) if team is None else F.col("team") == team
+    issues = issue_ops.scoped_issues(tracker.issues, settings).where(F.lit(True) if only is None else only)
+    owned = issue_ops.owned_components(issues, tracker.components, tracker.component_teams).where(is_wanted)
+    history = history_totals(tracker.status_log(), settings.workflow, keyed_like_changes(owned))
+    measured = measured_issues(tracker, settings, only=only, failures=failures, history=history)
+    return team_facts(measured, tracker).where(is_wanted)
+
+
 def recent_team_facts(tracker: Tracker, settings: Settings) -> DataFrame:
     """The team facts inside the lookback, with the date filter in a form that reaches the scan."""
     recent = F.col("created") >= day_start(F.lit(settings.lookback_start))
-    return team_facts(measured_issues(tracker, settings, only=recent), tracker)
+    return measured_team_facts(tracker, settings, only=recent)
+
+
+def workload_facts(tracker: Tracker, settings: Settings) -> DataFrame:
+    """The facts of the workload mart's team, with the `listed` flag."""
+    return measured_team_facts(tracker, settings, team=settings.workload_team, failures=True)
 
 
 def detailed_mart(facts: DataFrame, settings: Settings) -> DataFrame:

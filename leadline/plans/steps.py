@@ -14,11 +14,13 @@ from leadline.functions.times import days_between, parse_instant, utc_date
 from leadline.operators import durations, history, sprints, workload
 from leadline.operators import issues as issue_ops
 from leadline.operators.distributions import exact_medians
+from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import WORKLOAD_MART, conform
 from leadline.sources.tracker import Source, Tracker
+from leadline.sources.workspace import leaves_only_result
 
 # From the issues to one row per issue and component.
 
@@ -31,7 +33,8 @@ def issue_scope(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 def user_names(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The display names of each issue's assignee and reporter."""
     tracker = Tracker.open(spark, source)
-    named = issue_ops.with_user_names(issue_scope(spark, tracker, settings), tracker.users)
+    scoped = issue_scope(spark, tracker, settings)
+    named = issue_ops.with_user_names(scoped, tracker.users, issue_ops.IssueProfile(scoped, settings))
     return named.select("key", "assignee_key", "assignee", "reporter_key", "reporter")
 
 
@@ -39,7 +42,8 @@ def epic_names(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     """The title of each issue's epic."""
     tracker = Tracker.open(spark, source)
     scoped = issue_scope(spark, tracker, settings)
-    named = issue_ops.with_epic_names(scoped, tracker.issues, settings)
+    epics = issue_ops.epics(tracker.issues, settings)
+    named = issue_ops.with_epic_names(scoped, epics, issue_ops.IssueProfile(scoped, settings))
     return named.select("key", "epic", "epic_name")
 
 
@@ -141,7 +145,7 @@ def issue_changes_join(
     """The status changes of the issues in scope, under their issue's key."""
     tracker = Tracker.open(spark, source)
     keys = history.keyed_like_changes(issue_scope(spark, tracker, settings), "key")
-    changes = status_changes(spark, tracker).join(keys, "issue_id")
+    changes = look_up(status_changes(spark, tracker), keys, "issue_id", how="inner", spread_by=["created"])
     return changes.select("key", "from_string", "to_string", "created")
 
 
@@ -236,12 +240,12 @@ def recent_issues(spark: SparkSession, source: Source, settings: Settings = DEFA
     return facts.select(*shown)
 
 
+@leaves_only_result
 def median_by_team_type(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The medians by team and issue type over all time, to set beside the recent ones."""
-    tracker = Tracker.open(spark, source)
-    facts = marts.team_facts(marts.measured_issues(tracker, settings), tracker)
+    facts = marts.measured_team_facts(Tracker.open(spark, source), settings)
     return exact_medians(facts, ["team", "issue_type"], marts.MEDIAN_COLUMNS)
 
 
@@ -260,8 +264,7 @@ def override_issue_type(
 
 def team_slice(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind the workload mart."""
-    tracker = Tracker.open(spark, source)
-    facts = marts.team_facts(marts.measured_issues(tracker, settings, failures=True), tracker)
+    facts = marts.workload_facts(Tracker.open(spark, source), settings)
     return workload.team_rows(issue_ops.relabel_failures(facts, settings), settings.workload_team)
 
 
@@ -270,8 +273,7 @@ def split_rows_by_type(
 ) -> DataFrame:
     """The team's rows, once for each kind of work that they are booked to."""
     rows = workload.by_load_type(team_slice(spark, source, settings), settings.workload_rules)
-    weight = F.col("weight").cast("double")
-    return rows.select("key", "issue_type", "in_progress_days", "load_type", weight)
+    return rows.select("key", "issue_type", "in_progress_days", "load_type", "weight")
 
 
 def classify_load_type(
@@ -286,26 +288,25 @@ def classify_load_type(
 def weighted_effort(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The days that each of the team's rows gives to each kind of work."""
     rows = workload.by_load_type(team_slice(spark, source, settings), settings.workload_rules)
-    return rows.select("key", "load_type", workload.effort().cast("double").alias("effort_days"))
+    return rows.select("key", "load_type", F.expr("in_progress_days * weight as effort_days"))
 
 
 def monthly_load(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The team's days per creation month and kind of work."""
-    days = F.col("effort").cast("double").alias("in_progress_days")
-    return _effort(spark, source, settings).select(*workload.MONTH, "load_type", days)
+    return _effort(spark, source, settings)
 
 
 def monthly_total(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The team's days per creation month."""
     months = _effort(spark, source, settings).groupBy(*workload.MONTH)
-    return months.agg(F.sum("effort").cast("double").alias("in_progress_days_month"))
+    return months.agg(F.sum("in_progress_days").alias("in_progress_days_month"))
 
 
 def attach_month_total(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each kind of work's days beside its month's total."""
-    return workload.with_month_total(_effort(spark, source, settings)).drop("effort")
+    return workload.with_month_total(_effort(spark, source, settings))
 
 
 def load_share(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

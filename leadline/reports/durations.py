@@ -19,9 +19,10 @@ from leadline.sources.counting import report_written
 from leadline.sources.folder import Folder, folder_name
 from leadline.sources.targets import Location, output_folder
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 
+@leaves_only_result
 def all_project_medians(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Location = None
 ) -> DataFrame:
@@ -34,13 +35,14 @@ def all_project_medians(
     return folder.read(spark, table, placed.schema).drop("project")
 
 
+@leaves_only_result
 def rolling_medians(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The median mart's lookback, laid before the first day of every month up to the clock.
 
     Durations are those known at the run's clock, not those known on the report date.
     """
     tracker = Tracker.open(spark, source)
-    facts = marts.team_facts(marts.measured_issues(tracker, settings), tracker)
+    facts = marts.measured_team_facts(tracker, settings)
     days_back = F.explode(F.sequence(F.lit(1), F.lit(settings.lookback_days)))
     coverage = (
         tracker.calendar.where((F.dayofmonth("dt") == 1) & (F.col("dt") <= F.lit(settings.today)))
@@ -67,6 +69,7 @@ def working_day_times(
     )
 
 
+@leaves_only_result
 def size_calibration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each size really costs a team: percentiles of in-progress and cycle time by points."""
     wanted = {
@@ -123,6 +126,7 @@ def slowest_issues(
     )
 
 
+@leaves_only_result
 def cycle_time_outliers(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

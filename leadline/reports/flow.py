@@ -18,6 +18,7 @@ from leadline.operators.durations import with_history
 from leadline.operators.issues import issue_teams, scoped_issues
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
+from leadline.sources.workspace import leaves_only_result
 
 MID_2023 = datetime(2023, 7, 1, tzinfo=UTC)
 
@@ -108,6 +109,7 @@ def board_as_of(spark: SparkSession, source: Source, at: datetime = MID_2023) ->
     )
 
 
+@leaves_only_result
 def aging_work(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each unfinished issue has sat in its status, and how unusual that is.
 

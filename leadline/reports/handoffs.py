@@ -9,9 +9,10 @@ from leadline.operators.graphs import connected_components, page_rank
 from leadline.operators.history import field_changes
 from leadline.operators.joins import as_lookup
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 
+@leaves_only_result
 def handoff_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The real working groups: people whom a chain of handoffs connects, in either direction."""
     both_ways = "stack(2, from_string, to_string, to_string, from_string) as (node, neighbour)"
@@ -24,6 +25,7 @@ def handoff_groups(spark: SparkSession, source: Source) -> DataFrame:
     return people.selectExpr("node as user_key", "label as group_key", "group_size", "partners")
 
 
+@leaves_only_result
 def handoff_rank(
     spark: SparkSession, source: Source, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:

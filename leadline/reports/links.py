@@ -12,7 +12,7 @@ from leadline.operators.issues import child_issues, epics
 from leadline.operators.joins import look_up
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 
 def epic_progress(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,6 +35,7 @@ def epic_progress(spark: SparkSession, source: Source, settings: Settings = DEFA
     return epics(issues, settings).join(totals, "epic", "left").fillna(0)
 
 
+@leaves_only_result
 def issue_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Each issue's top-level ancestor, its depth, and the issues beneath it at any depth.
 
@@ -66,6 +67,7 @@ def issue_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@leaves_only_result
 def blocker_chains(spark: SparkSession, source: Source) -> DataFrame:
     """For each blocked issue, the nearest issue down its chains of blockers that nothing blocks.
 
@@ -73,13 +75,10 @@ def blocker_chains(spark: SparkSession, source: Source) -> DataFrame:
     """
     tracker = Tracker.open(spark, source)
     named = field_changes(tracker.changelog, "blocked_by").selectExpr("issue_id", "to_string as target")
-    links = (
-        named.distinct()
-        .join(tracker.issues.selectExpr("id as issue_id", "key as node"), "issue_id")
-        .join(tracker.issues.selectExpr("key as target"), "target")
-        .where("node != target")
-        .select("node", "target")
-    )
+    keyed = named.distinct().join(tracker.issues.selectExpr("id as issue_id", "key as node"), "issue_id")
+    known = tracker.issues.selectExpr("key as target")
+    links = look_up(keyed, known, "target", how="semi", like=named, spread_by=["node"])
+    links = links.where("node != target").select("node", "target")
     links = Workspace(spark, "blockers").save("links", links).rows
     blocked = links.groupBy("node").count().join(nearest_ends(links), "node", "left")
     return blocked.selectExpr("node as key", "count as blockers", "int(hops) as hops", "`end` as source_key")

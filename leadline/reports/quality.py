@@ -17,7 +17,7 @@ from leadline.operators.joins import look_up
 from leadline.operators.timeline import COPIES, Timeline, running_max
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 
 def source_quality_report(
@@ -113,6 +113,7 @@ def mart_coverage(spark: SparkSession, source: Source, settings: Settings = DEFA
     return counts.withColumn("share", F.col("issues") / tracker.issues.agg(F.count("*")).scalar())
 
 
+@leaves_only_result
 def history_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """Status changes that start from a status the issue was not in, a sign of lost rows.
 

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.numbers import sum_days
-from leadline.functions.ordering import CHANGE_ORDER, change_key
 from leadline.functions.times import micros_between, total_days, year_month_label
 from leadline.operators import history, workload
 from leadline.operators import issues as issue_ops
 from leadline.operators.joins import broadcast_if_small
-from leadline.operators.timeline import Timeline, running_max
 from leadline.plans import marts
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 _TEAM_MONTH = ["team", *workload.MONTH]
 
@@ -24,11 +22,10 @@ def workload_five_types(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every team's monthly workload under the finer rules `settings.five_type_rules`."""
-    tracker = Tracker.open(spark, source)
-    facts = marts.team_facts(marts.measured_issues(tracker, settings, failures=True), tracker)
+    facts = marts.measured_team_facts(Tracker.open(spark, source), settings, failures=True)
     relabelled = issue_ops.relabel_failures(facts, settings)
     load = workload.effort_by_month(relabelled, settings.five_type_rules, by=["team"])
-    totals = workload.with_month_total(load, by=["team"]).drop("effort")
+    totals = workload.with_month_total(load, by=["team"])
     return totals.withColumn("share", workload.month_share())
 
 
@@ -57,6 +54,7 @@ def workload_by_requester(
     return load.withColumn("share", F.try_divide("in_progress_days", month_total))
 
 
+@leaves_only_result
 def workload_by_epic(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Which epics take each team's monthly effort. Work under no epic forms the null group."""
     tracker = Tracker.open(spark, source)
@@ -101,28 +99,10 @@ def workload_by_month_worked(
 def assignee_progress_days(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """In-progress days credited to whoever held the issue at the time; null is nobody.
-
-    Status and assignee changes share one timeline, on which each row carries the latest value of
-    both fields. That replaces a join of two sets of intervals.
-    """
+    """In-progress days credited to whoever held the issue at the time; null is nobody."""
     tracker = Tracker.open(spark, source)
-    is_status = F.col("field_id") == "status"
-    changes = tracker.changelog.where("field_id in ('status', 'assignee') and created is not null")
-    changes = changes.select("issue_id", *CHANGE_ORDER, is_status.alias("is_status"))
-    last_moves = changes.where("is_status").groupBy("issue_id")
-    timeline = (
-        Timeline.of(changes, ["issue_id"], CHANGE_ORDER, ties=["is_status"])
-        .with_next(ended="created")
-        .with_running(
-            status=running_max(F.when(F.col("is_status"), change_key())),
-            holder=running_max(F.when(~F.col("is_status"), change_key())),
-        )
-        .where(F.col("status.to_string") == settings.workflow.in_progress)
-        .join(last_moves.agg(F.max("created").alias("last_move")))
-    )
-    held = timeline.rows.where("created < ended and ended <= last_move")
-    totals = held.groupBy(F.col("holder.to_string").alias("assignee_key")).agg(
+    held = history.progress_by_holder(tracker.changelog, settings.workflow)
+    totals = held.groupBy("assignee_key").agg(
         total_days(micros_between("created", "ended")).alias("in_progress_days"),
         F.count_distinct("issue_id").alias("issues"),
     )
@@ -131,8 +111,7 @@ def assignee_progress_days(
 
 
 def _dated_facts(tracker: Tracker, settings: Settings) -> DataFrame:
-    dated = marts.measured_issues(tracker, settings, only=F.col("created").isNotNull())
-    return marts.team_facts(dated, tracker)
+    return marts.measured_team_facts(tracker, settings, only=F.col("created").isNotNull())
 
 
 def _effort_by(facts: DataFrame, column: str) -> DataFrame:

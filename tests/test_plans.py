@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadline import Tracker
-from leadline.operators.joins import as_lookup, look_up
-from leadline.operators.tuning import MAX_BROADCAST_IDS
-from leadline.plans import extracts, marts
+from leadline.catalog import BATCH_JOBS
+from leadline.operators import joins
+from leadline.operators.graphs import climb_to_roots, connected_components, nearest_ends
+from leadline.operators.joins import as_lookup, look_up, narrowed
+from leadline.operators.tuning import BLOOM_FILTER_WORDS
+from leadline.plans import extracts, marts, steps
 from leadline.settings import DEFAULTS
+from tests.building import LOOKUPS, at, change, issue, write_tracker
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import measured
+
+BOTH_WAYS = "stack(2, node, target, target, node) as (node, neighbour)"
 
 
 def final_plan(rows):
@@ -24,27 +33,30 @@ def final_plan(rows):
 def large_tables(set_conf):
     """Makes the sample look large: nothing that grows with the tracker can be broadcast."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf(MAX_BROADCAST_IDS.key, 0)
     set_conf("spark.sql.maxMetadataStringLength", 10_000)
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
 
 
-def test_the_marts_read_and_shuffle_the_changelog_once(spark, sample_data, large_tables):
+def test_the_median_marts_plan_pushes_its_filters_and_stays_in_the_jvm(spark, sample_data, large_tables):
     plan = final_plan(marts.recent_team_facts(Tracker.open(spark, sample_data), DEFAULTS))
     [scan] = [line for line in plan.splitlines() if "changelog.parquet" in line]
     assert "EqualTo(field_id,status)" in scan and "loaded_at" not in scan
     assert "GreaterThanOrEqual(created" in plan and "EqualTo(project_key,BC)" in plan
     # The changes by slice, their totals by issue, and the issues. Components add no shuffle.
-    assert plan.count("Exchange hashpartitioning") == 3
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert sorted(key for key in shuffled_by if key.endswith("id")) == ["id", "issue_id", "issue_id"]
+    # Only the words of the Bloom filter are shuffled besides.
+    assert len(shuffled_by) == 4
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
 def test_windows_and_the_join_to_the_issues_share_one_salted_shuffle(spark, sample_data, large_tables):
     plan = final_plan(extracts.status_history(spark, sample_data))
     shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert shuffled_by == ["issue_id, _slice"] * 2
+    # The unnamed key is the number of a word of the Bloom filter.
+    assert sorted(shuffled_by) == ["_groupingexpression", *["issue_id, _slice"] * 2]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
@@ -75,3 +87,75 @@ def test_a_join_to_an_aggregate_can_be_split_too(spark, large_tables):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) as label", "md5(string(id)) as name")
     sizes = rows.groupBy("label").agg(F.count("*"))
     assert "(skew=true)" in final_plan(rows.join(as_lookup(sizes), "label"))
+
+
+def robot_tracker(folder, untimed=0):
+    """Issue 0 has a third of 18,000 status changes, and besides those so many without a time."""
+    start = at("2024-01-01")
+    changes = [change(n % 3 and n // 6, "a", "To Do", start + timedelta(minutes=n)) for n in range(18_000)]
+    changes += [change(0, "a", "To Do", None)] * untimed
+    issues = [issue(n, assignee_key="robot", reporter_key="robot", epic="BC-3000") for n in range(3000)]
+    issues.append(issue(3000, issue_type="Epic"))
+    return write_tracker(folder, **LOOKUPS, issues=issues, changelog=changes)
+
+
+@pytest.mark.parametrize("untimed", [0, 2000], ids=["spread", "crowded"])
+def test_all_jobs_of_the_detailed_mart_together(spark, tmp_path, large_tables, untimed):
+    folder = robot_tracker(tmp_path, untimed)
+    with measured(spark, tmp_path) as work:
+        BATCH_JOBS["stats_detailed"](spark, folder)
+    # A crowded key is read once more, by a scan that names it.
+    assert len(work.scans(r"changelog.*[ \[]EqualTo\(issue_id,0\)")) == bool(untimed)
+    assert len(work.scans("changelog")) == 2 + bool(untimed)
+    assert len(work.scans("issues.parquet")) == 3
+    assert max(work.shuffles("_slice")) <= 18_001
+    assert sum(work.shuffles("from_string")) <= (6010 if untimed else 0)
+
+
+@pytest.mark.parametrize(
+    ("name", "step"), [("stats_median", "recent_issues"), ("sales_efficiency", "team_slice")]
+)
+def test_a_small_mart_shuffles_only_its_own_issues_history(spark, sample_data, tmp_path, request, name, step):
+    tracker = Tracker.open(spark, sample_data)
+    own = tracker.issues.join(BATCH_JOBS[step](spark, tracker), "key", "semi").selectExpr("id as issue_id")
+    own_rows = tracker.status_log().join(own, "issue_id").count()
+    expected = rows_of(BATCH_JOBS[name](spark, tracker))
+
+    request.getfixturevalue("large_tables")
+    with measured(spark, tmp_path) as work:
+        assert_same_rows(rows_of(BATCH_JOBS[name](spark, tracker)), expected)
+    assert max(work.shuffles("issue_id")) <= 1.02 * own_rows < 0.6 * tracker.status_log().count()
+
+
+def test_the_history_takes_three_full_scans_and_reports_its_rows(spark, tmp_path, large_tables, caplog):
+    folder = robot_tracker(tmp_path)
+    with measured(spark, tmp_path) as work, caplog.at_level("INFO", "leadline"):
+        assert len(rows_of(extracts.status_history(spark, folder))) == 18_000
+    assert len(work.scans("changelog")) - len(work.scans(r"changelog.*EqualTo\(issue_id,0\)")) == 3
+    assert "changelog: 18000 rows read" in caplog.text
+
+
+@pytest.mark.parametrize("job", ["changes", "roots", "ends", "components"])
+def test_no_task_gets_a_quarter_when_one_key_has_a_third(spark, tmp_path, large_tables, set_conf, job):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    links = spark.range(1, 18_000).selectExpr("id as node", "if(id % 3 = 0, 0, id - id % 3) as target")
+    children = links.selectExpr("node", "nullif(target, 0) as parent", "1 as n")
+    run = {
+        "changes": lambda: steps.issue_changes_join(spark, robot_tracker(tmp_path)),
+        "roots": lambda: climb_to_roots(children, ["n"]),
+        "ends": lambda: nearest_ends(links),
+        "components": lambda: connected_components(links.selectExpr(BOTH_WAYS)),
+    }
+    with measured(spark, tmp_path) as work:
+        run[job]().write.format("noop").mode("overwrite").save()
+    assert work.largest_share(least_rows=5000) < 0.25
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, large_tables, set_conf):
+    set_conf(BLOOM_FILTER_WORDS.key, 500)
+    kept = {number for (number,) in rows_of(narrowed(spark.range(-9, 40_000), spark.range(0, 40_000, 20)))}
+    assert kept >= set(range(0, 40_000, 20)) and len(kept) < 3000
+
+
+def test_a_table_counts_as_large_where_spark_does_not_tell_its_size(spark):
+    assert not joins.will_be_broadcast(SimpleNamespace(sparkSession=spark))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadline.operators.timeline import COPIES, Timeline, running_max, running_min, running_sum
 from leadline.operators.tuning import (
-    MAX_BROADCAST_IDS,
     MAX_ROWS_IN_MEMORY,
     MAX_UNCOUNTED_BYTES,
     MIN_SLICE_ROWS,
@@ -106,13 +105,12 @@ def test_cuts_may_fall_among_long_texts_at_one_instant(spark):
     assert_same_rows(rows_of(numbered.select("key", "at", "tag", "next", "nth")), expected)
 
 
-@pytest.mark.parametrize(("limit", "keys_left"), [(2, 2), (1, 100)])
-def test_narrowing_happens_only_while_the_wanted_keys_are_few(spark, set_conf, limit, keys_left):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf(MAX_BROADCAST_IDS.key, limit)
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_narrowing_happens_whether_or_not_the_wanted_keys_can_be_broadcast(spark, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     wanted = frame(spark, "key int", [(0,), (5,)])
     narrowed = Timeline.of(heavy_rows(spark, 0), ["key"], ["at"]).narrowed_to(wanted).rows
-    assert narrowed.select("key").distinct().count() == keys_left
+    assert narrowed.select("key").distinct().count() == 2
     assert narrowed.where("key in (0, 5)").count() == 903
 
 
