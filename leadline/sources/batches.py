@@ -3,6 +3,9 @@
 A batch writes only to folders that carry its number, and reads only what earlier batches wrote.
 Running it again after a failure therefore gives the same tables, and it writes only the rows
 that it changes, not the whole table. Each table has one writer at a time.
+
+Tables in which batches look up issues are stored in id order and in small Parquet pages, so that a
+lookup skips all files, row groups and pages but those of its own ids.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from leadline.sources.counting import write_counted
 from leadline.sources.files import matching_paths
 from leadline.sources.schemas import LONG, TEXT, schema_of
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
+_MOST_RANGES = 128
+
 
 class UpsertTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
@@ -38,7 +44,9 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         max_deltas: int = 32,
+        order: Sequence[str] = (),
     ) -> None:
+        self._order = list(order)
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -53,7 +61,8 @@ class UpsertTable:
         """The table as the batches numbered below `before` left it.
 
         `only` keeps the rows that match it, in columns that never change for a key. It applies
-        before versions are resolved, so looking up a few keys shuffles nothing else.
+        before versions are resolved, so looking up a few keys shuffles nothing else. If it is the id
+        that comes first in the table's `order`, little else is even read.
         """
         return self._read(*self._current(before), only)
 
@@ -86,11 +95,16 @@ class UpsertTable:
         return full, [batch for batch in self._complete("delta") if full < batch < before]
 
     def _read(self, full: int | None, deltas: list[int], only: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "semi").select(*rows.columns)
-
         if full is None:
             return _empty(self._spark, self._schema)
+        is_ordered = only is not None and only.columns == self._order[:1]
+        may_match = covering(only) if is_ordered else F.lit(True)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if only is None:
+                return rows
+            return rows.where(may_match).join(only, only.columns, "semi").select(*rows.columns)
+
         base = wanted(self._spark.read.schema(self._schema).parquet(f"{self._path}/full/batch={full}"))
         if not deltas:
             return base
@@ -111,14 +125,15 @@ class UpsertTable:
         if batch < max(self.batches(), default=batch):
             raise ValueError(f"{self._path} is already past batch {batch}; was a checkpoint lost?")
         folder = f"{self._path}/{kind}/batch={batch}"
-        return write_counted(rows, lambda counted: counted.write.parquet(folder, mode="overwrite"))
+        rows, options = (rows.orderBy(*self._order), _SMALL_PAGES) if self._order else (rows, {})
+        return write_counted(rows, lambda own: own.write.options(**options).parquet(folder, "overwrite"))
 
 
 class MonthlyLog:
     """An append-only table in folders `month=YYYY-MM/batch=N`, by the month of `created`.
 
     A batch mostly holds recent changes, so looking for their neighbours opens only a few months,
-    however long the log has become.
+    however long the log has become. Inside a folder the rows are ordered by their first column.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -128,8 +143,11 @@ class MonthlyLog:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, in place of any that an earlier attempt at it left."""
-        placed = rows.select(*self._schema.names, month_of("created"), F.lit(batch).alias("batch"))
-        writer = placed.hint("rebalance", "month").write.partitionBy("month", "batch")
+        # Spark would drop a literal from the order, and then sort by the folders alone.
+        number = F.explode(F.lit([batch])).alias("batch")
+        placed = rows.select(*self._schema.names, month_of("created"), number)
+        in_order = placed.orderBy("month", "batch", self._schema.names[0], "created")
+        writer = in_order.write.options(**_SMALL_PAGES).partitionBy("month", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
     def read(self, months: Collection[str] | None = None, batches: range | None = None) -> DataFrame:
@@ -145,6 +163,31 @@ class MonthlyLog:
         return rows.drop("month", "batch")
 
 
+def covering(wanted: DataFrame) -> Column:
+    """A condition that a scan can use to skip pages, and that all rows like the wanted ones meet.
+
+    `wanted` has an id column and possibly a timestamp. The condition names each id with its range of
+    times, or, where there are many ids, a bounded number of ranges of them.
+    """
+    key, *times = wanted.columns
+    values = [F.col(key), *map(F.unix_micros, times)]
+    bounds = [F.struct(F.min(value), F.max(value)) for value in values]
+    filled = wanted.dropna()
+    boxes = filled.groupBy(key).agg(*bounds).take(_MOST_RANGES + 1)
+    if len(boxes) > _MOST_RANGES:
+        low, high = filled.agg(bounds[0]).first()[0]
+        stretch = F.expr(f"{key} div {(high - low) // _MOST_RANGES + 1}")
+        boxes = filled.groupBy(stretch).agg(*bounds).collect()
+
+    def inside(ids: tuple[int, int], *spans: tuple[int, int]) -> str:
+        tests = [f"{key} >= {ids[0]}L and {key} <= {ids[1]}L"]
+        for name, (first, last) in zip(times, spans):
+            tests.append(f"{name} >= timestamp_micros({first}L) and {name} <= timestamp_micros({last}L)")
+        return " and ".join(tests)
+
+    return F.expr(" or ".join(inside(*box[1:]) for box in boxes) or "false")
+
+
 def month_of(moment: str) -> Column:
     """The `month` folder of a timestamp column."""
     return utc_month(moment).alias("month")

@@ -22,6 +22,7 @@ from leadline.streaming.landing import CHANGES, land_new_rows
 _SPAN = dict(issue_id=LONG, started_at=INSTANT, ended_at=INSTANT)
 _AS_SPAN = ("issue_id", "created as started_at", "created as ended_at")
 _BURST = schema_of(**_SPAN, changes=LONG, status_changes=LONG)
+_BURST_KEY = ["issue_id", "started_at"]
 _SPELL = schema_of(**_SPAN, from_string=TEXT, to_string=TEXT)
 _ALERT = schema_of(issue_id=LONG, entered_at=INSTANT, status=TEXT, left_at=INSTANT, due_at=INSTANT)
 
@@ -30,6 +31,7 @@ class EditBursts(StreamJob):
     """Groups each issue's changes into bursts, to spot bulk edits and runaway automation.
 
     Bursts below `min_changes` are stored but not shown, since late changes may enlarge or unite them.
+    A batch replaces only the bursts that end near or after the earliest new change of their issue.
     """
 
     def __init__(
@@ -44,7 +46,7 @@ class EditBursts(StreamJob):
         self._gap = gap
         self._min_changes = min_changes
         self._changes = self._log("changes", CHANGES)
-        self._bursts = self._table("edit_bursts", _BURST, ["issue_id"])
+        self._bursts = self._table("edit_bursts", _BURST, _BURST_KEY, order=_BURST_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("created").isNotNull()).select(*CHANGE_IDENTITY)
@@ -52,9 +54,13 @@ class EditBursts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         new = land_new_rows(self._changes, rows, batch)
         single = new.selectExpr(*_AS_SPAN, "1", "if(field_id = 'status', 1, 0)")
-        spans = self._bursts.read(before=batch, only=issues_in(new)).union(single)
+        reach = F.min(F.unix_micros("created")) - to_micros(self._gap)
+        reaches = new.groupBy("issue_id").agg(F.timestamp_micros(reach).alias("reach"))
+        is_recent = F.col("ended_at") >= F.timestamp_micros(F.lit(new.agg(reach).first()[0]).cast("long"))
+        stored = self._bursts.read(before=batch, only=issues_in(new)).where(is_recent)
         counts = {name: F.sum(name) for name in ("changes", "status_changes")}
-        self._bursts.upsert(batch, unite_spans(spans, self._gap, **counts))
+        with cached(stored.join(reaches, "issue_id").where("ended_at >= reach").drop("reach")) as near:
+            self._bursts.upsert(batch, unite_spans(near.union(single), self._gap, **counts), cleared=near)
 
     def result(self) -> DataFrame:
         return self._bursts.read().where(F.col("changes") >= self._min_changes)
@@ -78,7 +84,7 @@ class StuckAlerts(StreamJob):
     ) -> None:
         super().__init__(tracker, folder, settings)
         self._limit = limit
-        self._spells = self._table("spells", _SPELL, ["issue_id"])
+        self._spells = self._table("spells", _SPELL, ["issue_id"], order=["issue_id"])
         self._alerts = self._table("stuck_alerts", _ALERT, ["issue_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

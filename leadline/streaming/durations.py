@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from leadline.functions.numbers import TICKS_PER_DAY
 from leadline.functions.ordering import CHANGE_ORDER
@@ -18,7 +18,7 @@ from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline
 from leadline.plans.marts import team_facts
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.batches import month_of, months_in
+from leadline.sources.batches import covering, month_of, months_in
 from leadline.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, WORKLOAD_MART, schema_of
 from leadline.sources.tracker import Tracker
 from leadline.sources.workspace import cached
@@ -27,8 +27,7 @@ from leadline.streaming.landing import STATUS_CHANGES
 
 _ISSUE_MONTH = ["issue_id", "month"]
 _BOOKING = schema_of(issue_id=LONG, year_created=TEXT, month_created=TEXT, issue_type=TEXT)
-_MART = StructType([*WORKLOAD_MART, *schema_of(effort=workload.EFFORT)])
-_MART_KEYS = [*workload.MONTH, "load_type"]
+_TYPE_DAYS = schema_of(year_created=TEXT, month_created=TEXT, issue_type=TEXT, in_progress_days=DOUBLE)
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -47,8 +46,8 @@ class StatusDays(StreamJob):
         summary = schema_of(issue_id=LONG, month=TEXT, **ends, **dict.fromkeys(columns, LONG))
         totals = schema_of(issue_id=LONG, **dict.fromkeys(columns, DOUBLE))
         self._changes = self._log("changes", STATUS_CHANGES)
-        self._months = self._table("issue_months", summary, _ISSUE_MONTH)
-        self._days = self._table("status_days", totals, ["issue_id"])
+        self._months = self._table("issue_months", summary, _ISSUE_MONTH, order=["issue_id"])
+        self._days = self._table("status_days", totals, ["issue_id"], order=["issue_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_status_changes(stream)
@@ -56,7 +55,8 @@ class StatusDays(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._changes.append(batch, rows)
         new = rows.withColumn("month", month_of("created"))
-        earlier = self._changes.read(months_in(rows), range(batch)).withColumn("month", month_of("created"))
+        earlier = self._changes.read(months_in(rows), range(batch)).where(covering(rows.select("issue_id")))
+        earlier = earlier.withColumn("month", month_of("created"))
         touched = new.select(*_ISSUE_MONTH).distinct()
         beside_new = look_up(earlier, touched, *_ISSUE_MONTH, how="semi")
         with cached(new.unionByName(beside_new)) as changes:
@@ -92,21 +92,21 @@ class StatusDays(StreamJob):
 class SalesEfficiency(StatusDays):
     """Keeps the workload mart equal to a full rebuild over the changes read so far.
 
-    Effort is an exact decimal, so a batch can add what its issues gained and lost to the stored
-    mart without any drift. Which month and issue type each issue is booked to is fixed when the
+    Days are summed as whole ticks, so a batch can add what its issues gained and lost to the stored
+    days per issue type without any drift. Which month and type each issue is booked to is fixed when the
     job first starts; after issues or rules change, start it on a new folder.
     """
 
     def __init__(self, tracker: Tracker, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(tracker, folder, settings)
-        self._bookings = self._table("bookings", _BOOKING, ["issue_id"])
-        self._mart = self._table("sales_efficiency", _MART, _MART_KEYS)
+        self._bookings = self._table("bookings", _BOOKING, ["issue_id"], order=["issue_id"])
+        self._type_days = self._table("type_days", _TYPE_DAYS, [*workload.MONTH, "issue_type"])
+        self._mart = self._table("sales_efficiency", WORKLOAD_MART, [*workload.MONTH, "load_type"])
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self._mart.batches():
             self._bookings.replace(_BEFORE_FIRST_BATCH, self._booked_issues())
-            idle = self._bookings.read().withColumn("in_progress_days", F.lit(0.0))
-            self._mart.replace(_BEFORE_FIRST_BATCH, workload.with_percentage(self._effort(idle)))
+            self._book(_BEFORE_FIRST_BATCH, self._bookings.read().withColumn("in_progress_days", F.lit(0.0)))
         return super().start(stream, every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -114,17 +114,18 @@ class SalesEfficiency(StatusDays):
         touched = issues_in(rows)
         now = self._days.read(before=batch + 1, only=touched).select("issue_id", "in_progress_days")
         undone = self._days.read(before=batch, only=touched).selectExpr("issue_id", "-in_progress_days")
-        gained = now.union(undone).join(self._bookings.read(), "issue_id")
-        parts = self._effort(gained).union(self._mart.read(before=batch).select(*_MART_KEYS, "effort"))
-        load = parts.groupBy(*_MART_KEYS).agg(F.sum("effort").alias("effort"))
-        self._mart.replace(batch, workload.with_percentage(load))
+        gained = now.union(undone).join(self._bookings.read(only=touched), "issue_id").drop("issue_id")
+        self._book(batch, gained.unionByName(self._type_days.read(before=batch)))
 
     def result(self) -> DataFrame:
-        return self._mart.read().drop("effort")
+        return self._mart.read()
 
-    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        booked = self._bookings.read().select("issue_id")
-        return super()._held(look_up(rows, booked, "issue_id", how="semi"))
+    @contextmanager
+    def _held(self, rows: DataFrame) -> Iterator[DataFrame]:
+        with super()._held(rows) as arrived:
+            booked = self._bookings.read(only=issues_in(arrived)).select("issue_id")
+            with cached(look_up(arrived, booked, "issue_id", how="semi")) as own:
+                yield own
 
     def _booked_issues(self) -> DataFrame:
         """One row for each row that the team has in the detailed mart."""
@@ -133,5 +134,7 @@ class SalesEfficiency(StatusDays):
         own = facts.where(F.col("team") == self.settings.workload_team)
         return issue_ops.relabel_failures(own, self.settings).withColumnRenamed("id", "issue_id")
 
-    def _effort(self, booked_days: DataFrame) -> DataFrame:
-        return workload.effort_by_month(booked_days, self.settings.workload_rules)
+    def _book(self, batch: int, days: DataFrame) -> None:
+        self._type_days.replace(batch, workload.days_by_type(days))
+        load = workload.effort_by_month(self._type_days.read(), self.settings.workload_rules)
+        self._mart.replace(batch, workload.with_percentage(load))

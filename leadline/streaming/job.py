@@ -72,6 +72,8 @@ class StreamJob(ABC):
     def _process(self, rows: DataFrame, batch: int) -> None:
         # On the stream's own session: a small cached batch gets few partitions, and so few files.
         rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        # Unlike the default type, this one has the statistics by which readers skip pages.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         with self._held(rows) as held:
             self.apply(held, batch)
 
@@ -79,8 +81,10 @@ class StreamJob(ABC):
         """A batch as `apply` gets it: by default without repeats, and cached to be read again."""
         return cached(rows.distinct())
 
-    def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.tracker.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> UpsertTable:
+        return UpsertTable(self.tracker.spark, f"{self.folder}/{name}", schema, keys, order=order)
 
     def _log(self, name: str, schema: StructType) -> MonthlyLog:
         return MonthlyLog(self.tracker.spark, f"{self.folder}/{name}", schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,11 +11,12 @@ from pyspark.sql.types import StructType
 from leadline.functions.ordering import CHANGE_ORDER
 from leadline.functions.times import utc_date
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes, timed_status_changes
-from leadline.operators.joins import look_up, narrowed_if_few, rows_matching, rows_not_matching
+from leadline.operators.joins import look_up, narrowed, rows_matching, rows_not_matching
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.batches import MonthlyLog, months_in
+from leadline.sources.batches import MonthlyLog, covering, months_in
 from leadline.sources.schemas import CHANGELOG, DATE, INSTANT, LONG, TEXT, schema_of, subset
 from leadline.sources.tracker import Tracker
+from leadline.sources.workspace import cached
 from leadline.streaming.job import StreamJob
 
 CHANGES = subset(CHANGELOG, *CHANGE_IDENTITY)
@@ -31,7 +34,8 @@ def land_new_rows(
     months = months_in(rows)
     new = rows
     if batch > 0:
-        known = narrowed_if_few(log.read(months, range(batch)), rows.select("issue_id", "created"))
+        moments = rows.select("issue_id", "created")
+        known = narrowed(log.read(months, range(batch)).where(covering(moments)), moments)
         new = rows_not_matching(rows, known, rows.columns)
     if issue_columns is not None:
         new = look_up(new, issue_columns, "issue_id", like=rows)
@@ -53,18 +57,21 @@ class ChangelogIngest(StreamJob):
         return stream.withColumns({"usable": usable, "loaded_at": F.when(~usable, F.col("loaded_at"))})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        keys = keyed_like_changes(self.tracker.issues, "key")
+        keys = keyed_like_changes(self.tracker.issues, "key").where(covering(rows.select("issue_id")))
         self._quarantine.append(batch, rows.where("not usable"))
-        usable = rows.where("usable").select(*CHANGE_IDENTITY)
-        land_new_rows(self._changes, usable, batch, keys)
+        with cached(rows.where("usable").select(*CHANGE_IDENTITY).distinct()) as usable:
+            land_new_rows(self._changes, usable, batch, keys)
 
     def result(self) -> DataFrame:
         return self._changes.read()
 
     def quarantined(self) -> DataFrame:
-        """The delivered rows that had no field or no time."""
+        """The delivered rows that had no field or no time, each as often as it came."""
         return self._quarantine.read()
 
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(rows)
+
 
 class DailyTransitions(StreamJob):
     """Counts the moves into each status per project and day; a late move updates its own day."""
@@ -75,23 +82,27 @@ class DailyTransitions(StreamJob):
         super().__init__(tracker, folder, settings)
         schema = schema_of(project_key=TEXT, dt=DATE, status=TEXT, moves=LONG, last_move_at=INSTANT)
         self._changes = self._log("changes", STATUS_CHANGES)
-        self._counts = self._table("daily_transitions", schema, self._KEYS)
+        self._counts = self._table("daily_transitions", schema, self._KEYS, order=["dt"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_status_changes(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         totals = F.sum("moves").alias("moves"), F.max("last_move_at").alias("last_move_at")
+        projects = keyed_like_changes(self.tracker.issues, "project_key")
         added = (
             land_new_rows(self._changes, rows, batch)
             .groupBy("issue_id", utc_date("created").alias("dt"), F.col("to_string").alias("status"))
             .agg(F.count("*").alias("moves"), F.max("created").alias("last_move_at"))
-            .join(keyed_like_changes(self.tracker.issues, "project_key"), "issue_id", "left")
+            .join(projects.where(covering(rows.select("issue_id"))), "issue_id", "left")
             .groupBy(*self._KEYS)
             .agg(*totals)
         )
-        earlier = rows_matching(self._counts.read(before=batch), added, self._KEYS)
-        self._counts.upsert(batch, added.unionByName(earlier).groupBy(*self._KEYS).agg(*totals))
+        with cached(added):
+            ends = added.selectExpr("min(unix_date(dt))", "max(unix_date(dt))").first()
+            its_days = F.col("dt").between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
+            earlier = rows_matching(self._counts.read(before=batch).where(its_days), added, self._KEYS)
+            self._counts.upsert(batch, added.unionByName(earlier).groupBy(*self._KEYS).agg(*totals))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -71,7 +71,7 @@ class IssueVersions(StreamJob):
 
     def __init__(self, tracker: Tracker, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(tracker, folder, settings)
-        self._versions = self._table("issue_versions", _VERSION, ["seq"])
+        self._versions = self._table("issue_versions", _VERSION, ["seq"], order=["id", "seq"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable()).select(*_MESSAGE.names)

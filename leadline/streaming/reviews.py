@@ -13,7 +13,7 @@ from leadline.operators.history import timed_status_changes
 from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline, running_min
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.batches import months_in
+from leadline.sources.batches import covering, months_in
 from leadline.sources.schemas import INSTANT, LONG, schema_of
 from leadline.sources.tracker import Tracker
 from leadline.sources.workspace import cached
@@ -74,5 +74,6 @@ class ReviewToDone(StreamJob):
         )
         midnight = F.timestamp_micros(F.col("day") * times.MICROS_PER_DAY)
         months = months_in(each_day.distinct().select(midnight.alias("created")))
-        stored = self._events.read(months, range(batch)).withColumn("period", period)
+        stored = self._events.read(months, range(batch)).where(covering(new.select("issue_id")))
+        stored = stored.withColumn("period", period)
         return look_up(stored, periods, "issue_id", "period", how="inner").drop("period")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tests import brute_force_streams
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, at, change, issue, tracker_of
 from tests.comparing import assert_same_rows, rows_of, run_side_by_side
+from tests.measuring import measured
 
 TABLES = awkward_tables(seed=4)
 
@@ -122,3 +124,39 @@ def test_rows_without_a_field_or_a_time_are_quarantined(spark, tmp_path):
     job = Deployment(streaming.ChangelogIngest, tracker_of(spark), tmp_path).run(*rows)
     assert job.result().isEmpty()
     assert_same_rows(rows_of(job.quarantined()), [tuple(row.values()) for row in rows])
+
+
+def test_the_quarantine_is_the_same_for_any_batch_borders(spark, tmp_path):
+    row = change(1, "a", "b", None)
+    together, apart = (Deployment(streaming.ChangelogIngest, tracker_of(spark), tmp_path / n) for n in "ab")
+    apart.run(row)
+    assert rows_of(together.run(row, row).quarantined()) == rows_of(apart.run(row).quarantined())
+
+
+def test_a_small_batch_reads_about_as_much_of_a_history_ten_times_as_large(spark, tmp_path, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    names = [name for name, job in STREAM_JOBS.items() if job.source_table == "changelog"]
+    statuses = ["To Do", "In Progress", "In Review", "Done"]
+
+    def history(numbers, hours=0):
+        return [
+            change(number, "a", status, at("2024-01-01") + timedelta(days=number % 20 + step, hours=hours))
+            for number in numbers
+            for step, status in enumerate(statuses)
+        ]
+
+    def deploy(case):
+        name, issues = case.split("-")
+        tracker = tracker_of(spark, issues=[issue(number) for number in range(int(issues))])
+        deployment = Deployment(STREAM_JOBS[name], tracker, tmp_path / case)
+        deployment.run(*history(range(int(issues))))
+        return deployment
+
+    cases = [f"{name}-{issues}" for name in names for issues in (2000, 20_000)]
+    deployments = run_side_by_side(cases, deploy)
+    with measured(spark, tmp_path) as work:
+        runs = run_side_by_side(cases, lambda case: deployments[case].result().run(*history([7, 900], 1)))
+    assert all(run.result() for run in runs.values())
+    for name in names:
+        small, large = (sum(work.scans(f"/{name}-{issues}/")) for issues in (2000, 20_000))
+        assert 0 < large <= 1.5 * small, name
