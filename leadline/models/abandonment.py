@@ -24,21 +24,33 @@ def is_open(moment: datetime, settings: Settings) -> Column:
     return exists & F.coalesce(F.col("done") > then, ~closed_undated)
 
 
-def with_completion_rate(rows: DataFrame, all_issues: DataFrame, settings: Settings) -> DataFrame:
+def with_precedents(rows: DataFrame, all_issues: DataFrame, settings: Settings) -> DataFrame:
     """Add what became of the issues that were open, and about as old, one lookback ago.
 
-    `precedents` is their number, and `completion_rate` the share of them that has been done since.
+    `precedents` is their number. `closing_rate` is the share of them that has been closed since, null
+    without any. `completion_rate` leaves out those that were cancelled; without precedents it is the
+    share over all ages, and null only if no issue at all was open then.
     """
     then = settings.as_of - timedelta(days=settings.lookback_days)
-    finished = F.count_if(F.col("done") <= instant(settings.as_of))
-    rates = (
-        all_issues.where(is_open(then, settings))
-        .groupBy(_age_band(then).alias("_band"))
-        .agg(F.count("*").alias("precedents"), (finished / F.count("*")).alias("completion_rate"))
-    )
+    closed = F.col("done") <= instant(settings.as_of)
+    completed = closed & ~F.col("status").eqNullSafe(settings.workflow.canceled)
+    by_band = all_issues.where(is_open(then, settings)).groupBy(_age_band(then))
     # One row per band.
-    banded = rows.withColumn("_band", _age_band(settings.as_of))
-    return banded.join(F.broadcast(rates), "_band", "left").drop("_band").fillna(0, "precedents")
+    counts = by_band.agg(F.count("*"), F.count_if(closed), F.count_if(completed)).collect()
+    bands, seen, closures, completions = ([row[column] for row in counts] for column in range(4))
+
+    def of_own_band(values: list[int]) -> Column:
+        table = F.map_from_arrays(F.lit(bands).cast("array<int>"), F.lit(values).cast("array<long>"))
+        return F.try_element_at(table, _age_band(settings.as_of))
+
+    pooled = F.try_divide(F.lit(sum(completions)), F.lit(sum(seen)))
+    return rows.withColumns(
+        {
+            "precedents": F.zeroifnull(of_own_band(seen)),
+            "closing_rate": of_own_band(closures) / of_own_band(seen),
+            "completion_rate": F.coalesce(of_own_band(completions) / of_own_band(seen), pooled),
+        }
+    )
 
 
 def abandonment_risk(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,13 +59,13 @@ def abandonment_risk(spark: SparkSession, source: Source, settings: Settings = D
     The risk is null for an age at which no issue was open one lookback ago.
     """
     issues = Tracker.open(spark, source).issues
-    return with_completion_rate(issues.where(is_open(settings.as_of, settings)), issues, settings).select(
+    return with_precedents(issues.where(is_open(settings.as_of, settings)), issues, settings).select(
         "key",
         "project_key",
         "status",
         days_between("created", instant(settings.as_of)).alias("age_days"),
         "precedents",
-        (1 - F.col("completion_rate")).alias("risk"),
+        (1 - F.col("closing_rate")).alias("risk"),
     )
 
 

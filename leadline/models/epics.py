@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.sizes import points_or_zero
 from leadline.functions.times import instant, utc_date
-from leadline.models.abandonment import is_open, with_completion_rate
+from leadline.models.abandonment import is_open, with_precedents
 from leadline.operators.durations import with_history
 from leadline.operators.history import cycle_starts
 from leadline.operators.issues import child_issues, epics, sole_teams
@@ -17,44 +18,65 @@ from leadline.operators.joins import broadcast_if_small
 from leadline.operators.tuning import SHUFFLE_PARTITIONS
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.tracker import Source, Tracker
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 _FINISH_CHANCES = {"finish_p10": 0.1, "finish_p50": 0.5, "finish_p90": 0.9}
-# The days ahead at which an epic's chance is worked out: 15% apart, up to ten years.
-_HORIZONS = sorted({0, *(round(1.15**n) for n in range(60))})
-_STALLED_AFTER = 0.99
-_MIN_TEAM_EXAMPLES = 20
+_DAYS_TRIED_PER_PASS = 32
 
 _OWN_PACE, _OVERALL_PACE = "struct(team, started)", "struct(null as team, null as started)"
 _SIZES = ["open_issues", "open_points", "stalled_issues"]
 
 
-def epic_finish_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+@leaves_only_result
+def epic_finish_forecast(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    borrowed_issues: float = 10,
+    stalled_after: float = 0.99,
+) -> DataFrame:
     """For each open epic, the chance that its open children all get done, and if so, by when.
 
     Issues that stay open for long are mostly never finished. `completion_chance` goes by what became
-    of the issues of each age that were open one lookback ago.
+    of the issues of each age that were open one lookback ago, a cancelled one counting as not done.
+    It is null if none was open then.
 
     `finish_p10`, `finish_p50` and `finish_p90` are the dates met with a chance of 10, 50 and 90% if
     no child is abandoned or added. A child is compared with the issues that its team finished within
     the lookback and that took at least as long as it already has: by cycle time once it has left the
-    backlog, else by lead time. Children run in parallel, so the epic's chance is the product of
-    theirs. A child older than 99% of those issues counts as stalled, and is forecast as if it were
-    started afresh today.
+    backlog, else by lead time. The pace of all teams together counts as `borrowed_issues` more issues
+    of each team, so it decides where a team has none and fades as the team has more. Children run in
+    parallel, so the epic's chance is the product of theirs. A child older than the share
+    `stalled_after` of those issues counts as stalled, and is forecast as if it were started today.
 
     An epic without open children can close today; with no finished issue to learn from, the dates
     are null. Times after `settings.as_of` count as not yet reached, which allows a backtest.
     """
+    if borrowed_issues <= 0 or not 0 < stalled_after <= 1:
+        raise ValueError("borrowed_issues must be positive, and stalled_after a share above 0")
     tracker, workspace = Tracker.open(spark, source), Workspace(spark, "epic-forecast")
-    work = workspace.save("work", _timed_work(tracker, settings)).rows
-    paces = broadcast_if_small(workspace.save("paces", _paces(work.where("not is_open"))).rows)
-    children = with_completion_rate(child_issues(work.where("is_open"), settings), tracker.issues, settings)
+    taken = F.when(~F.col("is_open"), F.col("days"))
+    work = _timed_work(tracker, settings)
+    work, seen = workspace.save("work", work, slowest=F.max(taken), examples=F.count(taken))
+    counts = workspace.save("paces", _faster_issues(work.where("not is_open"))).rows
+    paces = _Paces(broadcast_if_small(counts), seen["examples"], borrowed_issues)
+    children = with_precedents(child_issues(work.where("is_open"), settings), tracker.issues, settings)
     alike = children.groupBy("epic", "team", "started", "days").agg(
         F.count("*").alias("issues"),
         F.sum("points").alias("points"),
         F.product("completion_rate").alias("rate"),
     )
-    forecast = _per_epic(_with_finish_chances(alike, paces), settings)
+    alike = paces.with_share(paces.with_examples(alike), "days", "outlasted")
+    alike = alike.withColumn("stalled", F.col("outlasted") >= stalled_after)
+    alike = alike.withColumns({name: F.expr(f"if(stalled, 0, {name})") for name in ("days", "outlasted")})
+    alike = workspace.save("children", alike).rows
+    forecast = alike.groupBy("epic").agg(
+        F.sum("issues").alias("open_issues"),
+        F.sum("points").alias("open_points"),
+        F.expr("sum(if(stalled, issues, 0)) as stalled_issues"),
+        F.product("rate").alias("completion_chance"),
+    )
+    forecast = forecast.join(_finish_dates(alike, paces, seen["slowest"] or 0, settings), "epic", "left")
 
     open_epics = epics(tracker.issues.where(is_open(settings.as_of, settings)), settings)
     finished = {"completion_chance": 1.0, **dict.fromkeys(_FINISH_CHANCES, settings.today)}
@@ -87,8 +109,8 @@ def _timed_work(tracker: Tracker, settings: Settings) -> DataFrame:
     return work.where("days >= 0")
 
 
-def _paces(finished: DataFrame) -> DataFrame:
-    """For every `day` up to the slowest issue's, the `share` of issues that took fewer days.
+def _faster_issues(finished: DataFrame) -> DataFrame:
+    """For every `day` up to the slowest issue's, how many of the `examples` were `faster`.
 
     There is one `pace` per team and phase, and one over all issues, whose fields are null.
     """
@@ -102,46 +124,62 @@ def _paces(finished: DataFrame) -> DataFrame:
             "previous": F.lag("days", default=-1).over(pace.orderBy("days")),
         }
     )
-    trusted = steps.where(F.isnull("pace.started") | (F.col("examples") >= _MIN_TEAM_EXAMPLES))
-    each_day = "explode(sequence(previous + 1, days)) as day"
-    return trusted.selectExpr("pace", each_day, "faster / examples as share")
+    return steps.selectExpr("pace", "explode(sequence(previous + 1, days)) as day", "faster", "examples")
 
 
-def _with_finish_chances(children: DataFrame, paces: DataFrame) -> DataFrame:
-    """Repeat the children for each horizon `ahead`, with the `chance` of being done by then."""
+class _Paces(NamedTuple):
+    """Each team's durations, blended with those of all teams."""
 
-    def with_share(rows: DataFrame, day: str, name: str) -> DataFrame:
-        found = rows.withColumn("day", F.expr(day)).join(paces, ["pace", "day"], "left")
-        share = F.when(F.col("known"), F.coalesce("share", F.lit(1.0)))
-        return found.withColumn(name, share).drop("day", "share")
+    counts: DataFrame
+    examples: int
+    borrowed: float
 
-    known = paces.where("day = 0").selectExpr("pace", "true as known")
-    rows = children.withColumn("pace", F.expr(_OWN_PACE)).join(known, "pace", "left")
-    fallback = F.expr(f"if(known, pace, {_OVERALL_PACE})")
-    rows = rows.withColumn("pace", fallback).drop("known").join(known, "pace", "left")
+    def with_examples(self, children: DataFrame) -> DataFrame:
+        """Add the number of `own_examples`."""
+        return self._with_count(children, _OWN_PACE, "0", "examples as own_examples")
 
-    rows = with_share(rows, "days", "outlasted")
-    rows = rows.withColumn("stalled", F.col("outlasted") >= _STALLED_AFTER)
-    rows = rows.withColumns({name: F.expr(f"if(stalled, 0, {name})") for name in ("days", "outlasted")})
-    # Spread before the rows multiply, and so that the sums per epic need no further shuffle.
-    rows = rows.repartition(SHUFFLE_PARTITIONS.of(rows), "epic")
-    rows = rows.withColumn("ahead", F.explode(F.lit(_HORIZONS)))
-    rows = with_share(rows, "days + ahead + 1", "done_by_then")
-    return rows.withColumn("chance", F.expr("(done_by_then - outlasted) / (1 - outlasted)"))
+    def with_share(self, children: DataFrame, day: str, name: str) -> DataFrame:
+        """Add the share of comparable issues that took fewer days; null if none was finished at all."""
+        rows = self._with_count(children, _OWN_PACE, day, "faster as own_faster")
+        rows = self._with_count(rows, _OVERALL_PACE, day, "faster as all_faster")
+        # Past the slowest example there is no row, and all were faster.
+        overall = F.try_divide(F.coalesce("all_faster", F.lit(self.examples)), F.lit(self.examples))
+        own = F.coalesce("own_faster", "own_examples", F.lit(0))
+        share = (own + self.borrowed * overall) / (F.zeroifnull("own_examples") + self.borrowed)
+        return rows.select(*children.columns, share.alias(name))
 
+    def _with_count(self, rows: DataFrame, pace: str, day: str, count: str) -> DataFrame:
+        counts = self.counts.selectExpr("pace", "day", count)
+        keys = {"pace": F.expr(pace).cast(counts.schema["pace"].dataType), "day": F.expr(day)}
+        return rows.withColumns(keys).join(counts, list(keys), "left").drop(*keys)
 
-def _per_epic(chances: DataFrame, settings: Settings) -> DataFrame:
-    """Each epic's remaining work, and the first horizons at which its chance reaches each level."""
-    by_horizon = chances.groupBy("epic", "ahead").agg(
-        F.sum("issues").alias("open_issues"),
-        F.sum("points").alias("open_points"),
-        F.expr("sum(if(stalled, issues, 0)) as stalled_issues"),
-        F.product("rate").alias("completion_chance"),
-        F.product(F.pow("chance", "issues")).alias("chance"),
-    )
-    dates = (
-        F.date_add(F.lit(settings.today), F.expr(f"min(ahead) filter (where chance >= {level})")).alias(name)
-        for name, level in _FINISH_CHANCES.items()
-    )
-    constants = (F.max(name).alias(name) for name in [*_SIZES, "completion_chance"])
-    return by_horizon.groupBy("epic").agg(*constants, *dates)
+
+def _finish_dates(children: DataFrame, paces: _Paces, slowest: int, settings: Settings) -> DataFrame:
+    """The first days on which each epic's chance of being done reaches each level.
+
+    That is no further ahead than the slowest example took. Each pass tries evenly spaced days, and
+    leaves the stretch before the first good one to the next.
+    """
+    step = 1
+    while step * _DAYS_TRIED_PER_PASS <= slowest:
+        step *= _DAYS_TRIED_PER_PASS
+    levels = F.explode(F.lit(list(_FINISH_CHANCES.values()))).alias("level")
+    searches = children.select("epic").distinct().select("epic", levels, F.lit(0).alias("earliest"))
+    # Spread before the rows multiply, and so that the products per epic need no further shuffle.
+    children = children.repartition(SHUFFLE_PARTITIONS.of(children), "epic")
+    all_done = F.expr("pow((done_by_then - outlasted) / (1 - outlasted), issues)")
+    while step:
+        starts = f"explode(sequence(earliest, earliest + {step * (_DAYS_TRIED_PER_PASS - 1)}, {step}))"
+        tried = children.join(searches, "epic").withColumn("earliest", F.expr(starts))
+        searches = (
+            paces.with_share(tried, f"days + earliest + {step}", "done_by_then")
+            .groupBy("epic", "level", "earliest")
+            .agg(F.product(all_done).alias("chance"))
+            .where("chance >= level")
+            .groupBy("epic", "level")
+            .agg(F.min("earliest").alias("earliest"))
+        )
+        step //= _DAYS_TRIED_PER_PASS
+    day = F.date_add(F.lit(settings.today), F.col("earliest"))
+    dates = (F.max(F.when(F.col("level") == own, day)).alias(name) for name, own in _FINISH_CHANCES.items())
+    return searches.groupBy("epic").agg(*dates)

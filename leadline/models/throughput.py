@@ -22,13 +22,14 @@ def throughput_forecast(
     target: Location = None,
     first_week: date = FIRST_FORECAST_WEEK,
     weeks: int = 8,
-    history_weeks: int = 26,
+    half_life_weeks: float = 9,
 ) -> DataFrame:
     """Forecast each project's finished issues per week from `first_week` on, beside the actual ones.
 
-    The forecast is a straight line through the project's last `history_weeks`, a week without
-    finished issues counting 0. Its slope is shrunk by the share of the variance that the line
-    leaves unexplained, so that the noise of a small project is not taken for a trend.
+    The forecast is a straight line through all of the project's weeks, a week without finished issues
+    counting 0. A week's weight halves with every `half_life_weeks` of its age. The slope is shrunk by
+    the share of the variance that the line leaves unexplained, so that the noise of a small project is
+    not taken for a trend.
     """
     run = ModelRun(spark, target, "throughput")
     week = floor_divide(F.datediff(utc_date("done"), F.lit(first_week)), 7).cast("int")
@@ -40,11 +41,21 @@ def throughput_forecast(
         return rows.join(weekly, ["project_key", "week"], "left").fillna({"count": 0})
 
     projects = weekly.where("week < 0").groupBy("project_key").agg(F.min("week").alias("began"))
-    past = with_counts(projects, F.greatest("began", F.lit(-history_weeks)), -1)
+    past = with_counts(projects, F.col("began"), -1)
+    weight = F.pow(2.0, F.col("week") / half_life_weeks)
+
+    def mean(value: str) -> Column:
+        return F.sum(weight * F.expr(value)) / F.sum(weight)
+
+    def covariance(a: str, b: str) -> Column:
+        return mean(f"double({a}) * {b}") - mean(a) * mean(b)
+
+    slope = F.try_divide(covariance("count", "week"), covariance("week", "week"))
+    explained = F.try_divide(slope * covariance("count", "week"), covariance("count", "count"))
+    # Without any variation, both are ratios of rounding errors.
+    trend = F.when(F.min("count") < F.max("count"), slope * F.least(F.abs(explained), F.lit(1.0)))
     lines = past.groupBy("project_key").agg(
-        F.avg("week").alias("middle"),
-        F.avg("count").alias("level"),
-        F.zeroifnull(F.regr_slope("count", "week") * F.regr_r2("count", "week")).alias("slope"),
+        mean("week").alias("middle"), mean("count").alias("level"), F.zeroifnull(trend).alias("slope")
     )
     forecast = with_counts(lines, F.lit(0), weeks - 1).select(
         "project_key",

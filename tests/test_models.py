@@ -15,6 +15,7 @@ from leadline.catalog import BATCH_JOBS
 from leadline.definitions import load_definitions
 from leadline.functions.times import instant
 from leadline.models import profiles, suggestions
+from leadline.models.abandonment import abandonment_risk
 from leadline.models.epics import epic_finish_forecast
 from leadline.models.throughput import throughput_forecast
 from tests.building import at, change, issue, tracker_of
@@ -203,3 +204,57 @@ def test_the_completion_chance_tells_which_epics_will_be_abandoned(spark, sample
     assert len(epics) > 200
     assert epics.completion_chance.mean() == pytest.approx(epics.completed.mean(), abs=0.07)
     assert ((epics.completion_chance - epics.completed) ** 2).mean() < 0.6 * epics.completed.var()
+
+
+def forecast_of_a_new_child(spark, precedents, children=("2024-03-01",)):
+    open_work = [issue(2 + n, created, epic="BC-1") for n, created in enumerate(children)]
+    epic = issue(1, "2024-03-01", issue_type="Epic")
+    return epic_finish_forecast(spark, tracker_of(spark, issues=[epic, *open_work, *precedents])).first()
+
+
+def finished_in(days, count, first_id, **fields):
+    done = at("2024-02-01")
+    return [issue(first_id + n, done - timedelta(days=days), done, **fields) for n in range(count)]
+
+
+def test_a_teams_own_pace_takes_over_gradually(spark):
+    others = finished_in(2, 500, 1000, components=[1])
+    forecasts = run_side_by_side(
+        [0, 5, 19, 20], lambda own: forecast_of_a_new_child(spark, others + finished_in(100, own, 100))
+    )
+    soon, late = date(2024, 3, 3), date(2024, 6, 9)
+    dates = [(row.finish_p50, row.finish_p90) for row in (run.result() for run in forecasts.values())]
+    assert dates == [(soon, soon), (soon, late), (late, late), (late, late)]
+
+
+def test_a_precedent_of_fourteen_years_gives_its_exact_day(spark):
+    row = forecast_of_a_new_child(spark, finished_in(5113, 1, 100))
+    assert row.finish_p10 == row.finish_p90 == date(2024, 3, 1) + timedelta(days=5113)
+
+
+def test_cancelled_precedents_are_no_completions_and_unknown_ages_get_the_pooled_rate(spark):
+    # One lookback ago these were all ten days old. One of the four has been done since.
+    precedents = [issue(100 + n, "2023-08-24", "2023-10-01", status="Canceled") for n in range(3)]
+    done = issue(103, "2023-08-24", "2023-10-01")
+    children = ("2024-02-20", "2024-03-01")
+    assert forecast_of_a_new_child(spark, precedents, children).completion_chance == 0
+    assert forecast_of_a_new_child(spark, [*precedents, done], children).completion_chance == 0.25**2
+
+
+def test_every_week_counts_for_the_throughput_but_old_ones_less(spark):
+    def predicted(*extra_weeks):
+        weeks = [*range(-60, 0), *extra_weeks * 50]
+        issues = [issue(n, None, at("2024-01-01") + timedelta(weeks=week)) for n, week in enumerate(weeks)]
+        return min(rows_of(throughput_forecast(spark, tracker_of(spark, issues=issues))))[-1]
+
+    assert predicted() == pytest.approx(1)
+    assert 1.01 < predicted(-50) < predicted(-30) < predicted(-10)
+
+
+def test_the_abandonment_risk_of_half_a_year_ago_came_true(spark, sample_data):
+    folder = Path(sample_data).with_name("sf0.1")
+    risks = abandonment_risk(spark, folder, Settings(as_of=at("2023-09-03 12:00"))).toPandas()
+    outcomes = "SELECT key, coalesce(done > '2024-03-01 12:00:00+00', true) AS still_open FROM issues"
+    issues = risks.merge(open_duckdb(folder).sql(outcomes).df(), on="key")
+    assert issues.risk.mean() == pytest.approx(issues.still_open.mean(), abs=0.05)
+    assert ((issues.risk - issues.still_open) ** 2).mean() < 0.6 * issues.still_open.var()
