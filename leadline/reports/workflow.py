@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 from leadline.functions.times import days_between
 from leadline.operators import history
 from leadline.operators.distributions import exact_medians
+from leadline.operators.markov import absorption_chances
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from leadline.sources.tracker import Source, Tracker
+from leadline.sources.workspace import leaves_only_result
 
 _MOVE = ["from_string", "to_string"]
 _OUTLOOK = schema_of(
@@ -20,6 +21,7 @@ _OUTLOOK = schema_of(
 )
 
 
+@leaves_only_result
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often each move between statuses happens in a project, and the median wait before it."""
     tracker = Tracker.open(spark, source)
@@ -46,6 +48,7 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@leaves_only_result
 def workflow_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Issues grouped by their route: the statuses they entered, in the order of first entry."""
     tracker = Tracker.open(spark, source)
@@ -102,8 +105,8 @@ def status_outlook(spark: SparkSession, source: Source, settings: Settings = DEF
     """From each status, the chances of ending up done or cancelled, per project and issue type.
 
     The moves form an absorbing Markov chain. Each is weighted by the issues that made it, so a
-    robot counts once. Spark reduces the log to one row per pair of statuses; only that small
-    matrix is solved in Python.
+    robot counts once. Spark reduces the log to one row per pair of statuses; only that sparse
+    list is solved in Python.
     """
     tracker, group = Tracker.open(spark, source), ["project_key", "issue_type"]
     ends = {"p_done": settings.workflow.done, "p_canceled": settings.workflow.canceled}
@@ -118,22 +121,11 @@ def status_outlook(spark: SparkSession, source: Source, settings: Settings = DEF
     )
 
     # Nested, so that it travels by value and the executors need not import this package.
-    def absorption_chances(key: tuple, moves: pd.DataFrame) -> pd.DataFrame:
-        counts = moves.pivot(index="from_string", columns="to_string", values="weight").fillna(0)
-        leaving = counts.sum(axis=1)
-        chances = counts.div(leaving, axis=0)
-        onward = chances.reindex(columns=chances.index, fill_value=0).to_numpy(float)
-        outlook = pd.DataFrame({"status": chances.index, "weight": leaving.to_numpy("int64")})
-        for name, end in ends.items():
-            direct = chances.reindex(columns=[end], fill_value=0)[end].to_numpy(float)
-            # Leaving out the statuses that cannot get there keeps the system regular.
-            able = direct > 0
-            while (wider := able | (onward @ able > 0)).sum() > able.sum():
-                able = wider
-            solved = np.zeros(len(direct))
-            system = np.eye(able.sum()) - onward[np.ix_(able, able)]
-            solved[able] = np.linalg.solve(system, direct[able])
-            outlook[name] = solved.clip(0, 1)
-        return outlook.assign(**dict(zip(group, key)))
+    def outlook(key: tuple, moves: pd.DataFrame) -> pd.DataFrame:
+        listed = sorted(moves[[*_MOVE, "weight"]].itertuples(index=False))
+        chances = absorption_chances(listed, list(ends.values()))
+        rows = pd.DataFrame(chances.values(), list(chances), list(ends))
+        leaving = moves.groupby("from_string")["weight"].sum()
+        return rows.assign(status=rows.index, weight=leaving, **dict(zip(group, key)))
 
-    return weights.groupBy(*group).applyInPandas(absorption_chances, _OUTLOOK)
+    return weights.groupBy(*group).applyInPandas(outlook, _OUTLOOK)
