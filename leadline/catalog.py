@@ -8,14 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from leadline import streaming
-from leadline.ingest import archive, feed, refresh
+from leadline.ingest import archive, feed, live_marts, refresh
 from leadline.models import abandonment, epics, profiles, suggestions, throughput
 from leadline.plans import extracts, marts, publish, steps
 from leadline.reports import (
     durations,
     flow,
     handoffs,
+    intake,
     links,
+    overlaps,
     quality,
     sketches,
     sprints,
@@ -25,8 +27,8 @@ from leadline.reports import (
 
 _MODULES = (
     *(publish, marts, extracts, steps),
-    *(feed, refresh, archive),
-    *(quality, durations, sprints, workload, flow, workflow, links, handoffs, sketches),
+    *(feed, live_marts, refresh, archive),
+    *(quality, durations, sprints, workload, flow, intake, workflow, links, overlaps, handoffs, sketches),
     *(suggestions, profiles, throughput, epics, abandonment),
 )
 

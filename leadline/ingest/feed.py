@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,13 +64,13 @@ class IssueTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType([*ISSUES, *schema_of(seq=LONG, op=TEXT)])
-        self._table = UpsertTable(spark, path, schema, ["id"])
+        schema = StructType([*ISSUES, *schema_of(seq=LONG, op=TEXT, merged_in=LONG)])
+        self._table = UpsertTable(spark, path, schema, ["id"], order=["id"])
 
     def start_from(self, issues: DataFrame) -> None:
         """Store a snapshot as the first state, unless the table already has one."""
         if not self._table.batches():
-            origin = {"seq": F.lit(None).cast("long"), "op": F.lit(UPSERT)}
+            origin = {"seq": F.lit(None).cast("long"), "op": F.lit(UPSERT), "merged_in": F.expr("0L")}
             self._table.replace(0, issues.withColumns(origin))
 
     def merge(self, messages: DataFrame) -> int:
@@ -82,11 +84,22 @@ class IssueTable:
         stored = self._table.read(only=messages.select("id").distinct())
         stored = stored.selectExpr("id as stored_id", "seq as stored_seq")
         news = newest.join(stored, F.expr("id = stored_id and seq <= stored_seq"), "anti")
-        return self._table.upsert(max(self._table.batches(), default=0) + 1, with_instants(news))
-
-    def read(self) -> DataFrame:
-        """The issues that exist now."""
-        return self._table.read().where(F.col("op") == UPSERT).select(*ISSUES.names)
+        batch = self.last_batch() + 1
+        return self._table.upsert(batch, with_instants(news).withColumn("merged_in", F.expr(f"{batch}L")))
+
+    def last_batch(self) -> int:
+        """The number of the latest merge; 0 for the snapshot."""
+        return max(self._table.batches(), default=0)
+
+    def read(self, as_of_batch: float = inf) -> DataFrame:
+        """The issues that exist now, or that did after an earlier merge."""
+        return self._table.read(before=as_of_batch + 1).where(F.col("op") == UPSERT).select(*ISSUES.names)
+
+    def keys_changed_since(self, batch: int) -> DataFrame:
+        """Each `key` that an issue had after that merge or has now, if a later merge changed the issue."""
+        changed = self._table.read().where(F.col("merged_in") > batch)
+        before = self._table.read(before=batch + 1, only=changed.select("id"))
+        return changed.union(before).where(F.col("op") == UPSERT).select("key").dropna().distinct()
 
 
 def merge_issue_updates(

@@ -1,20 +1,5 @@
--- uses: progress_stays, field_history
-WITH holders AS (
-    SELECT issue_id AS id, value AS assignee_key, valid_from, coalesce(valid_to, 'infinity') AS valid_to
-    FROM field_history
-    WHERE field_id = 'assignee'
-    UNION ALL
-    SELECT issue_id, NULL, '-infinity'::TIMESTAMPTZ,
-           coalesce(min(valid_from) FILTER (field_id = 'assignee'), 'infinity')
-    FROM field_history
-    GROUP BY issue_id
-)
-SELECT assignee_key, name,
-       sum(epoch_us(least(ended, valid_to)) - epoch_us(greatest(began, valid_from))) / 86400e6
-           AS in_progress_days,
-       count(DISTINCT id) AS issues
-FROM progress_stays
-JOIN holders USING (id)
+-- uses: progress_by_holder
+SELECT assignee_key, name, sum(to_us - from_us) / 86400e6 AS in_progress_days, count(DISTINCT id) AS issues
+FROM progress_by_holder
 LEFT JOIN tracker_users ON key = assignee_key
-WHERE least(ended, valid_to) > greatest(began, valid_from)
 GROUP BY assignee_key, name
