@@ -17,7 +17,7 @@ from leadline.llm.tables import read_table
 from leadline.llm.tokens import tokenizer_file
 from leadline.llm.toxicity import learn_toxicity, score_toxicity
 from leadline.operators.joins import narrowed
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 MIXTURE = Mixture(weights=(5, 2, 1), max_repeats=3)
 PACKING = Packing(end_id=1, capacity=2048)
@@ -29,6 +29,7 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+@leaves_only_result
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a language model of nine tenths of the documents."""
     docs, is_held_out = read_table(spark, folder, "documents"), held_out(10, 0)
@@ -51,11 +52,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@leaves_only_result
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
     return find_near_duplicates(read_table(spark, folder, "documents"), MinMaxHash(shingle_words=4))
 
 
+@leaves_only_result
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings for each one whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
