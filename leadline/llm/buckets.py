@@ -10,7 +10,8 @@ holds only slices of bounded size, and a crowd of near copies costs a few pairs
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -19,15 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import offsets_of, runs, sums
-from leadline.operators.tuning import Option
+from leadline.llm.arrays import binary_array, bytes_of, offsets_of, owners_of, ranges, runs, scramble, sums
+from leadline.operators.tuning import SHUFFLE_PARTITIONS, Option
 
 SLICE_ROWS = Option("spark.leadline.llm.sliceRows", 256)
 """A bucket is cut into slices of about so many entries."""
 
 _FIRST_REACH = 2
 _REACH_GROWTH = 16
-_ROWS_AT_ONCE = 100_000
+_ENTRIES_PER_GROUP = 100_000
+_GROUPS_PER_PARTITION = 4
+
+Entries = dict[str, np.ndarray]
+"""Entries by field. Those of a slice share a `bucket` number and lie together, ordered by member.
+`visit` is 0 for an entry in its own slice, which makes it a *resident* there."""
 
 
 class Probed(NamedTuple):
@@ -43,51 +49,49 @@ def reaches() -> Iterator[int]:
     return (_FIRST_REACH * _REACH_GROWTH**passes for passes in count())
 
 
-def deal(entries: DataFrame, member: Sequence[str], reach: int) -> DataFrame:
-    """Send each entry to its own slice as `visit` 0, and a probing one to the following slices too.
+def search(
+    members: DataFrame,
+    fields: np.dtype,
+    identity: Sequence[str],
+    reach: int,
+    examine: Callable[[Entries], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring the entries of each slice together, and return what `examine` makes of groups of slices.
 
-    The rows of a slice share a `bucket` number and arrive together, ordered by member.
+    `members` has a column for each of the `fields`. `key` and `slices` are lists with one element per
+    entry; the others are such lists, or one value for all of the member's entries. Entries cross the
+    shuffle as parcels of packed records, which spares Spark the work of a row for each.
     """
-    visits = F.when(F.col("probing"), F.least("slices", F.lit(reach))).otherwise(1).cast("int")
-    own_slice = F.pmod(F.xxhash64("key", *member), "slices")
-    bucket = F.xxhash64("key", (own_slice + F.col("visit")) % F.col("slices"))
-    return (
-        entries.withColumn("visit", F.explode(F.sequence(F.lit(0), visits - 1)))
-        .repartition(bucket)
-        .withColumn("bucket", bucket)
-        .sortWithinPartitions("bucket", *member)
-    )
-
-
-def whole_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup the batches of a dealt partition so that none ends inside a slice."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _ROWS_AT_ONCE:
-            rows = pa.concat_batches(held)
-            last = runs(rows["bucket"].to_numpy())[0][-1]
-            held = [rows.slice(last)]
-            if last:
-                yield rows.slice(0, last)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def probe(rows: pa.RecordBatch, filters: Sequence[Callable], reach: int) -> Probed:
+    visits = members.select(F.explode("slices")).agg(F.sum(F.least("col", F.lit(reach)))).first()[0] or 0
+    groups = max(visits // _ENTRIES_PER_GROUP, _GROUPS_PER_PARTITION * SHUFFLE_PARTITIONS.of(members))
+    record = np.dtype([*fields.descr, ("visit", "<i4")])
+
+    def unpack(parcels: pa.Table) -> pa.Table:
+        records = bytes_of(parcels["records"])[0].view(record)
+        buckets = _buckets(records, identity)
+        order = np.lexsort([*(records[name] for name in reversed(identity)), buckets])
+        return examine({"bucket": buckets[order], **{name: records[name][order] for name in record.names}})
+
+    pack = partial(_pack, record, identity, reach, groups)
+    parcels = members.select(*fields.names).mapInArrow(pack, "group long, records binary")
+    return parcels.groupBy("group").applyInArrow(unpack, schema)
+
+
+def probe(rows: Entries, filters: Sequence[Callable], reach: int) -> Probed:
     """Pair each probing row with the first `reach` residents of its slice that pass all filters.
 
     A filter takes the row numbers of probers and of residents, and returns a mask. All slices are
     walked side by side, one resident per step, so memory does not grow with the number of pairs tried.
     """
-    _, sizes = runs(rows["bucket"].to_numpy())
-    is_resident = rows["visit"].to_numpy() == 0
+    _, sizes = runs(rows["bucket"])
+    is_resident = rows["visit"] == 0
     residents = np.flatnonzero(is_resident)
     bounds = offsets_of(sums(is_resident.astype(np.int64), sizes))
     first, available = np.repeat(bounds[:-1], sizes), np.repeat(np.diff(bounds), sizes)
-    probing = rows["probing"].to_numpy(zero_copy_only=False)
+    probing = rows["probing"]
 
-    found = np.zeros(len(rows), np.int64)
+    found = np.zeros(len(probing), np.int64)
     pairs = [np.empty((2, 0), np.int64)]
     active = np.flatnonzero(probing)
     for step in count():
@@ -105,5 +109,46 @@ def probe(rows: pa.RecordBatch, filters: Sequence[Callable], reach: int) -> Prob
 
     probers, partners = np.concatenate(pairs, axis=1)
     order = np.argsort(probers, kind="stable")
-    unfinished = (found > reach) | (probing & (rows["slices"].to_numpy() > reach))
+    unfinished = (found > reach) | (probing & (rows["slices"] > reach))
     return Probed(probers[order], partners[order], unfinished)
+
+
+def _pack(
+    record: np.dtype, identity: Sequence[str], reach: int, groups: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each entry to its own slice, and a probing one to the following slices too."""
+    for batch in batches:
+        lengths = batch["key"].value_lengths().to_numpy()
+        for first, members in zip(*runs(np.cumsum(lengths) // _ENTRIES_PER_GROUP)):
+            entries = _records(batch.slice(first, members), record)
+            visits = np.where(entries["probing"], np.minimum(entries["slices"].astype(np.int64), reach), 1)
+            for start, size in zip(*runs(np.cumsum(visits) // (2 * _ENTRIES_PER_GROUP))):
+                records = entries.take(start + owners_of(visits[start : start + size]))
+                records["visit"] = ranges(0, visits[start : start + size])
+                targets = (_buckets(records, identity) % np.uint64(groups)).view(np.int64)
+                order = np.argsort(targets)
+                starts, sizes = runs(targets[order])
+                parcels = binary_array(records.take(order), sizes)
+                yield pa.record_batch({"group": targets[order[starts]], "records": parcels})
+
+
+def _records(members: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    owners = owners_of(members["key"].value_lengths().to_numpy())
+    records = np.zeros(len(owners), record)
+    for name, column in zip(members.schema.names, members.columns):
+        if pa.types.is_list(column.type):
+            records[name] = column.flatten().to_numpy(zero_copy_only=False)
+        elif record[name].shape:
+            records[name] = bytes_of(column)[0].view(record[name].base).reshape(len(column), -1)[owners]
+        else:
+            records[name] = column.to_numpy(zero_copy_only=False)[owners]
+    return records
+
+
+def _buckets(records: np.ndarray, identity: Sequence[str]) -> np.ndarray:
+    """A hash of the key and of the slice that each record visits."""
+    draw = key = scramble(records["key"].astype(np.uint64))
+    for name in identity:
+        draw = scramble(draw + records[name].astype(np.uint64))
+    slices = records["slices"].astype(np.uint64)
+    return scramble(key + (draw % slices + records["visit"].astype(np.uint64)) % slices)

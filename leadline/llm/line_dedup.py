@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadline.llm.arrays import distinct, inverse, list_array, offsets_of, owners_of, ranges, runs
-from leadline.llm.buckets import SLICE_ROWS, deal, probe, reaches, whole_slices
+from leadline.llm.buckets import SLICE_ROWS, Entries, probe, reaches, search
 from leadline.llm.sets import FINGERPRINT, Sets, confirmed, least_overlap
 from leadline.llm.text import Words, chunks, given, texts_of
 from leadline.operators.joins import as_lookup, look_up, narrowed
@@ -43,7 +42,18 @@ _LINES = (
     "doc_id long, line int, size int, parity_a long, parity_b long, print_a long, print_b long,"
     " prefix array<int>, slices array<int>"
 )
-_FINDINGS = "partners array<struct<match_doc_id long, match_line int, votes_needed int>>, unfinished boolean"
+_ENTRY = np.dtype(
+    [
+        *((name, "<i8") for name in ("doc_id", "parity_a", "parity_b")),
+        *((name, "<i4") for name in ("key", "line", "size", "position", "slices")),
+        ("probing", "?"),
+    ]
+)
+_CARRIED = [*_PLACE, *_TRAITS, "position", "key"]
+_PROBED = (
+    "doc_id long, line int, size int, parity_a long, parity_b long, position int, key int, visit int,"
+    " partners array<struct<match_doc_id long, match_line int, votes_needed int>>, unfinished boolean"
+)
 _REMOVALS = "array<struct<line int, match_doc_id long, match_line int>>"
 
 
@@ -64,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     removals = matches.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("line", *_MATCH))).alias("removed")
     )
-    n_lines = F.array_size(F.split("text", "\n"))
+    n_lines = 1 + F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     remaining = _lines_numbered(F.array_except(F.sequence(F.lit(0), n_lines - 1), "removed.line"))
     cleaned = F.array_join(remaining["text"], "\n")
     changes = {
@@ -96,9 +106,8 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies = copies.where(place != F.col("first")).select(*_PLACE, "first.*").toDF(*_PLACE, *_MATCH)
     copies = workspace.save("lines", copies).rows
 
-    entries = sets.select("first.*", *_TRAITS, F.posexplode(F.arrays_zip("prefix", "slices"))).selectExpr(
-        *_PLACE, *_TRAITS, "pos as position", "col.prefix as key", "col.slices", "true as probing"
-    )
+    positions = "sequence(0, size(prefix) - 1) as position"
+    entries = sets.selectExpr("first.*", *_TRAITS, positions, "prefix as key", "slices", "true as probing")
     return reduce(DataFrame.unionByName, _matches(entries, texts, percent, workspace), copies)
 
 
@@ -175,9 +184,7 @@ def _rarest_first(words: Words, counts: np.ndarray) -> Sets:
 def _matches(entries: DataFrame, texts: DataFrame, percent: int, workspace: Workspace) -> Iterator[DataFrame]:
     """The matches of each pass. A line probes until it has one, or has tried every candidate."""
     for reach in reaches():
-        dealt = deal(entries, _PLACE, reach)
-        fields = [*dealt.drop("bucket", "slices", "probing").schema, *StructType.fromDDL(_FINDINGS)]
-        probed = dealt.mapInArrow(partial(_candidates, percent, reach), StructType(fields))
+        probed = search(entries, _ENTRY, _PLACE, reach, partial(_candidates, percent, reach), _PROBED)
         probed, counts = workspace.save("probed", probed, unfinished=F.count_if("unfinished"))
 
         votes = probed.select(*_PLACE, F.inline("partners")).groupBy(*_PLACE, *_MATCH, "votes_needed").count()
@@ -193,44 +200,42 @@ def _matches(entries: DataFrame, texts: DataFrame, percent: int, workspace: Work
         searching, counts = workspace.save("searching", searching.withColumn("probing", F.lit(True)))
         if not counts["row_count"]:
             return
-        entries = _in_probed_buckets(probed.where("visit = 0"), searching)
+        entries = workspace.save("sets", _in_probed_buckets(probed.where("visit = 0"), searching)).rows
 
 
 def _in_probed_buckets(entries: DataFrame, searching: DataFrame) -> DataFrame:
     """The entries of the buckets that hold a searching line, in slices by the buckets' true sizes."""
-    entries = entries.select(*_PLACE, *_TRAITS, "position", "key").join(searching, _PLACE, "left")
-    entries = entries.fillna(False, "probing")
+    entries = entries.select(*_CARRIED).join(searching, _PLACE, "left").fillna(False, "probing")
     slices = F.ceil(F.count("*") / SLICE_ROWS.of(entries)).alias("slices")
     buckets = entries.groupBy("key").agg(slices, F.bool_or("probing").alias("probed"))
-    return entries.join(as_lookup(buckets.where("probed").drop("probed")), "key")
+    entries = entries.join(as_lookup(buckets.where("probed").drop("probed")), "key")
+    return entries.withColumns({name: F.array(name) for name in ("key", "slices")})
 
 
-def _candidates(percent: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(percent: int, reach: int, rows: Entries) -> pa.Table:
     """Entries with their partners: those in a pair, and all that a later pass could still pair."""
-    for rows in whole_slices(batches):
-        found = probe(rows, _filters(rows, percent), reach)
-        sizes = rows["size"].to_numpy().astype(np.int64)
-        needed = _votes_needed(np.minimum(sizes[found.probers], sizes[found.partners]), percent)
-        partners = pa.StructArray.from_arrays(
-            [*rows.select(_PLACE).take(found.partners).columns, needed.astype(np.int32)],
-            [*_MATCH, "votes_needed"],
-        )
-        starts, lengths = runs(rows["bucket"].to_numpy())
-        matters = np.repeat(np.logical_or.reduceat(found.unfinished, starts), lengths)
-        matters |= rows["slices"].to_numpy() > 1
-        matters[found.probers] = matters[found.partners] = True
-        yield (
-            rows.drop_columns(["bucket", "slices", "probing"])
-            .append_column("partners", list_array(partners, np.bincount(found.probers, minlength=len(rows))))
-            .append_column("unfinished", pa.array(found.unfinished))
-            .filter(matters)
-        )
-
-
-def _filters(rows: pa.RecordBatch, percent: int) -> list:
-    sizes, positions = (rows[name].to_numpy().astype(np.int64) for name in ("size", "position"))
-    ids, numbers = (rows[name].to_numpy() for name in _PLACE)
-    parities = [rows[name].to_numpy().view(np.uint64) for name in ("parity_a", "parity_b")]
+    found = probe(rows, _filters(rows, percent), reach)
+    sizes = rows["size"].astype(np.int64)
+    needed = _votes_needed(np.minimum(sizes[found.probers], sizes[found.partners]), percent)
+    partners = pa.StructArray.from_arrays(
+        [*(rows[name][found.partners] for name in _PLACE), needed.astype(np.int32)], [*_MATCH, "votes_needed"]
+    )
+    starts, lengths = runs(rows["bucket"])
+    matters = np.repeat(np.logical_or.reduceat(found.unfinished, starts), lengths) | (rows["slices"] > 1)
+    matters[found.probers] = matters[found.partners] = True
+    return pa.table(
+        {
+            **{name: rows[name][matters] for name in (*_CARRIED, "visit")},
+            "partners": list_array(partners, np.bincount(found.probers, minlength=len(sizes))[matters]),
+            "unfinished": found.unfinished[matters],
+        }
+    )
+
+
+def _filters(rows: Entries, percent: int) -> list:
+    sizes, positions = rows["size"].astype(np.int64), rows["position"]
+    ids, numbers = (rows[name] for name in _PLACE)
+    parities = [rows[name].view(np.uint64) for name in ("parity_a", "parity_b")]
     # If this word is among the first shared ones, the overlap is at most those and the words after it.
     most_overlap = np.minimum(sizes, sizes - positions + _votes_needed(sizes, percent) - 1)
     longest_partner = most_overlap * (100 + percent) // percent - sizes

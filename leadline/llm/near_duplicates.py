@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import GOLDEN, binary_array, bytes_of, list_array, offsets_of, scramble
-from leadline.llm.buckets import SLICE_ROWS, deal, probe, reaches, whole_slices
+from leadline.llm.arrays import GOLDEN, binary_array, list_array, offsets_of, scramble
+from leadline.llm.buckets import SLICE_ROWS, Entries, probe, reaches, search
 from leadline.llm.sets import FINGERPRINT, Sets, confirmed, least_overlap
 from leadline.llm.text import chunks, texts_of
 from leadline.operators.graphs import connected_components
@@ -30,6 +30,13 @@ from leadline.sources.workspace import Workspace
 
 _PARITY_WORDS = 32
 _SIGNED = "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>, parity binary"
+_ENTRY = np.dtype(
+    [
+        *((name, "<i8") for name in ("key", "slices", "doc_id", "component", "n_shingles")),
+        ("parity", "<u8", _PARITY_WORDS),
+        ("probing", "?"),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -124,8 +131,9 @@ def _components(sets: DataFrame, texts: DataFrame, method: MinMaxHash, workspace
             ids = members.select("doc_id")
             texts = workspace.save("texts", narrowed(texts, ids).join(ids, "doc_id", "semi").distinct()).rows
 
-        entries = deal(members.select(F.inline("entries"), "*").drop("entries", "keys"), ["doc_id"], reach)
-        found = entries.mapInArrow(partial(_candidates, method.percent, reach), "doc_id long, partner long")
+        listed = members.withColumns({name: F.col("entries")[name] for name in ("key", "slices", "probing")})
+        examine = partial(_candidates, method.percent, reach)
+        found = search(listed, _ENTRY, ["doc_id"], reach, examine, "doc_id long, partner long")
         # A document meets the same crowd in many bands, so the reach also holds for all of them together.
         nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("partner")))
         ranked = found.distinct().withColumn("nth", nth).where(F.col("nth") <= reach + 1)
@@ -166,20 +174,17 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(percent: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(percent: int, reach: int, rows: Entries) -> pa.Table:
     """Pairs that neither their sizes nor their bitmaps refute; a null partner says that more may follow."""
-    for rows in whole_slices(batches):
-        ids = rows["doc_id"]
-        found = probe(rows, _filters(rows, percent), reach)
-        yield pa.record_batch({"doc_id": ids.take(found.probers), "partner": ids.take(found.partners)})
-        unfinished = ids.filter(found.unfinished).unique()
-        yield pa.record_batch({"doc_id": unfinished, "partner": pa.nulls(len(unfinished), pa.int64())})
-
-
-def _filters(rows: pa.RecordBatch, percent: int) -> list:
-    components, sizes = rows["component"].to_numpy(), rows["n_shingles"].to_numpy()
-    resting = ~rows["probing"].to_numpy(zero_copy_only=False)
-    parities = bytes_of(rows["parity"])[0].view(np.uint64).reshape(-1, _PARITY_WORDS)
+    ids, found = rows["doc_id"], probe(rows, _filters(rows, percent), reach)
+    unfinished = np.unique(ids[found.unfinished])
+    partners = pa.chunked_array([ids[found.partners], pa.nulls(len(unfinished), pa.int64())])
+    return pa.table({"doc_id": np.concatenate([ids[found.probers], unfinished]), "partner": partners})
+
+
+def _filters(rows: Entries, percent: int) -> list:
+    components, sizes, parities = rows["component"], rows["n_shingles"], rows["parity"]
+    resting = ~rows["probing"]
 
     def is_own_turn(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return resting[b] | (components[b] < components[a])
