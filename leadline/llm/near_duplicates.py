@@ -124,8 +124,8 @@ def _components(sets: DataFrame, texts: DataFrame, method: MinMaxHash, workspace
     labels = sets.selectExpr("doc_id as node", "doc_id as label").limit(0)
     members = sets
     for passes, reach in enumerate(reaches()):
-        members, counts = workspace.save("members", _in_mixed_buckets(_with_component(members, labels)))
-        if not counts["row_count"]:
+        members = _in_mixed_buckets(_with_component(members, labels), workspace)
+        if members is None:
             return labels
         if not passes:
             ids = members.select("doc_id")
@@ -151,8 +151,8 @@ def _with_component(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("label", "doc_id")).drop("label")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, each with its `entries` in those.
+def _in_mixed_buckets(members: DataFrame, workspace: Workspace) -> DataFrame | None:
+    """The members of buckets with several components, if there are any, with their `entries` in those.
 
     A bucket's largest component does not probe: all of its links are found from the other side.
     """
@@ -161,7 +161,11 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.ceil(F.count("*") / SLICE_ROWS.of(members)).alias("slices"),
         F.expr("min(component) < max(component) as is_mixed"),
     )
-    entries = entries.join(as_lookup(crowds.where("is_mixed").drop("is_mixed")), "key")
+    mixed, counts = workspace.save("mixed", crowds.where("is_mixed").drop("is_mixed"))
+    if not counts["row_count"]:
+        return None
+    # Written straight after the join, so that Spark is free to split a crowded bucket's part of it.
+    entries = workspace.save("entries", narrowed(entries, mixed.select("key")).join(mixed, "key")).rows
     shares = entries.groupBy("key", "component").agg(F.count("doc_id").alias("share"))
     largest = shares.groupBy("key").agg(F.expr("min_by(component, (-share, component)) as largest"))
     per_member = (
@@ -169,9 +173,9 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.expr("collect_set(struct(key, slices, component != largest as probing)) as entries"))
     )
-    return members.select("doc_id", "component", "n_shingles", "parity").join(
-        per_member.withColumn("keys", F.col("entries.key")), "doc_id"
-    )
+    traits = members.select("doc_id", "component", "n_shingles", "parity")
+    listed = traits.join(per_member, "doc_id").withColumn("keys", F.col("entries.key"))
+    return workspace.save("members", listed).rows
 
 
 def _candidates(percent: int, reach: int, rows: Entries) -> pa.Table:
