@@ -164,3 +164,9 @@ def test_a_finished_job_leaves_only_its_output(spark, awkward_data, tmp_path, mo
         monkeypatch.setattr(f"leadline.sources.{module}.shared_folder", lambda _: str(tmp_path))
     assert not BATCH_JOBS[name](spark, awkward_data).isEmpty()
     assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
+def test_a_table_with_a_date_key_is_read_whole(spark, database):
+    days = frame(spark, "dt date", [(date(2024, 1, day),) for day in range(1, 4)])
+    database.replace(days, "work_calendar")
+    assert_same_rows(rows_of(database.read(spark, "work_calendar", days.schema)), rows_of(days))
