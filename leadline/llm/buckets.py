@@ -30,6 +30,7 @@ _FIRST_REACH = 2
 _REACH_GROWTH = 16
 _ENTRIES_PER_GROUP = 100_000
 _GROUPS_PER_PARTITION = 4
+_WEEDING_SHARE = 16
 
 Entries = dict[str, np.ndarray]
 """Entries by field. Those of a slice share a `bucket` number and lie together, ordered by member.
@@ -56,15 +57,21 @@ def search(
     reach: int,
     examine: Callable[[Entries], pa.Table],
     schema: str,
+    entries: int | None = None,
 ) -> DataFrame:
     """Bring the entries of each slice together, and return what `examine` makes of groups of slices.
 
-    `members` has a column for each of the `fields`. `key` and `slices` are lists with one element per
-    entry; the others are such lists, or one value for all of the member's entries. Entries cross the
-    shuffle as parcels of packed records, which spares Spark the work of a row for each.
+    `members` has a column for each of the `fields`. `key` and `slices` have one element per entry, as
+    a list or packed into bytes; the others are alike, or one value for all of the member's entries. A
+    field `position` defaults to each entry's place among them. Entries cross the shuffle as parcels
+    of packed records, which spares Spark the work of a row for each.
+
+    `entries` is about how many are sent, visits included. By default they are counted in `slices`.
     """
-    visits = members.select(F.explode("slices")).agg(F.sum(F.least("col", F.lit(reach)))).first()[0] or 0
-    groups = max(visits // _ENTRIES_PER_GROUP, _GROUPS_PER_PARTITION * SHUFFLE_PARTITIONS.of(members))
+    if entries is None:
+        entries = members.select(F.explode("slices")).agg(F.sum(F.least("col", F.lit(reach)))).first()[0]
+    least_groups = _GROUPS_PER_PARTITION * SHUFFLE_PARTITIONS.of(members)
+    groups = max((entries or 0) // _ENTRIES_PER_GROUP, least_groups)
     record = np.dtype([*fields.descr, ("visit", "<i4")])
 
     def unpack(parcels: pa.Table) -> pa.Table:
@@ -74,38 +81,48 @@ def search(
         return examine({"bucket": buckets[order], **{name: records[name][order] for name in record.names}})
 
     pack = partial(_pack, record, identity, reach, groups)
-    parcels = members.select(*fields.names).mapInArrow(pack, "group long, records binary")
-    return parcels.groupBy("group").applyInArrow(unpack, schema)
+    given = members.select(*(name for name in fields.names if name in members.columns))
+    return given.mapInArrow(pack, "group long, records binary").groupBy("group").applyInArrow(unpack, schema)
 
 
-def probe(rows: Entries, filters: Sequence[Callable], reach: int) -> Probed:
+def probe(rows: Entries, filters: Sequence[Callable], reach: int, only_earlier: bool = False) -> Probed:
     """Pair each probing row with the first `reach` residents of its slice that pass all filters.
 
     A filter takes the row numbers of probers and of residents, and returns a mask. All slices are
     walked side by side, one resident per step, so memory does not grow with the number of pairs tried.
+    With `only_earlier`, a row stops at its own place in the order.
     """
     _, sizes = runs(rows["bucket"])
     is_resident = rows["visit"] == 0
     residents = np.flatnonzero(is_resident)
     bounds = offsets_of(sums(is_resident.astype(np.int64), sizes))
     first, available = np.repeat(bounds[:-1], sizes), np.repeat(np.diff(bounds), sizes)
+    if only_earlier:
+        available = offsets_of(is_resident)[:-1] - first
     probing = rows["probing"]
 
     found = np.zeros(len(probing), np.int64)
     pairs = [np.empty((2, 0), np.int64)]
+    # Those with the fewest residents to try come first, and drop off the front as they run out.
     active = np.flatnonzero(probing)
+    active = active[np.argsort(available[active], kind="stable")]
+    first, available = first[active], available[active]
     for step in count():
-        active = active[available[active] > step]
+        done = np.searchsorted(available, step, side="right")
+        active, first, available = active[done:], first[done:], available[done:]
         if not len(active):
             break
-        probers, partners = active, residents[first[active] + step]
+        probers, partners = active, residents[step:].take(first)
         for passes in filters:
             kept = np.flatnonzero(passes(probers, partners))
-            probers, partners = probers[kept], partners[kept]
+            probers, partners = probers.take(kept), partners.take(kept)
         found[probers] += 1
         within_reach = found[probers] <= reach
-        available[probers[~within_reach]] = 0
         pairs.append(np.stack([probers, partners])[:, within_reach])
+        # Probers that have enough are weeded out once that is cheaper than carrying them along.
+        if _WEEDING_SHARE * np.count_nonzero(~within_reach) > len(active):
+            kept = np.flatnonzero(found.take(active) <= reach)
+            active, first, available = active[kept], first[kept], available[kept]
 
     probers, partners = np.concatenate(pairs, axis=1)
     order = np.argsort(probers, kind="stable")
@@ -118,7 +135,7 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """Send each entry to its own slice, and a probing one to the following slices too."""
     for batch in batches:
-        lengths = batch["key"].value_lengths().to_numpy()
+        lengths = _entry_counts(batch, record)
         for first, members in zip(*runs(np.cumsum(lengths) // _ENTRIES_PER_GROUP)):
             entries = _records(batch.slice(first, members), record)
             visits = np.where(entries["probing"], np.minimum(entries["slices"].astype(np.int64), reach), 1)
@@ -132,16 +149,27 @@ def _pack(
                 yield pa.record_batch({"group": targets[order[starts]], "records": parcels})
 
 
+def _entry_counts(members: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    if pa.types.is_list(members["key"].type):
+        return members["key"].value_lengths().to_numpy()
+    return np.diff(bytes_of(members["key"])[1]) // record["key"].itemsize
+
+
 def _records(members: pa.RecordBatch, record: np.dtype) -> np.ndarray:
-    owners = owners_of(members["key"].value_lengths().to_numpy())
-    records = np.zeros(len(owners), record)
+    counts = _entry_counts(members, record)
+    shared, own = np.zeros(len(members), record), {"position": ranges(0, counts)}
     for name, column in zip(members.schema.names, members.columns):
         if pa.types.is_list(column.type):
-            records[name] = column.flatten().to_numpy(zero_copy_only=False)
+            own[name] = column.flatten().to_numpy(zero_copy_only=False)
+        elif pa.types.is_primitive(column.type):
+            shared[name] = column.to_numpy(zero_copy_only=False)
         elif record[name].shape:
-            records[name] = bytes_of(column)[0].view(record[name].base).reshape(len(column), -1)[owners]
+            shared[name] = bytes_of(column)[0].view(record[name].base).reshape(len(column), -1)
         else:
-            records[name] = column.to_numpy(zero_copy_only=False)[owners]
+            own[name] = bytes_of(column)[0].view(record[name])
+    records = shared.repeat(counts)
+    for name in own.keys() & record.names:
+        records[name] = own[name]
     return records
 
 

@@ -21,7 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import distinct, inverse, list_array, offsets_of, owners_of, ranges, runs
+from leadline.llm.arrays import (
+    binary_array,
+    distinct,
+    inverse,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+)
 from leadline.llm.buckets import SLICE_ROWS, Entries, probe, reaches, search
 from leadline.llm.sets import FINGERPRINT, Sets, confirmed, least_overlap
 from leadline.llm.text import Words, chunks, given, texts_of
@@ -40,7 +49,7 @@ _MATCH = ["match_doc_id", "match_line"]
 _TRAITS = ["size", "parity_a", "parity_b"]
 _LINES = (
     "doc_id long, line int, size int, parity_a long, parity_b long, print_a long, print_b long,"
-    " prefix array<int>, slices array<int>"
+    " prefix binary, slices binary"
 )
 _ENTRY = np.dtype(
     [
@@ -100,15 +109,15 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     place = F.struct(*_PLACE)
     shared = (F.first(name).alias(name) for name in (*_TRAITS, "prefix", "slices"))
     sets = lines.groupBy(*FINGERPRINT).agg(F.min(place).alias("first"), F.count("*").alias("copies"), *shared)
-    sets = workspace.save("sets", sets).rows
+    sets, sizes = workspace.save("sets", sets, prefix_bytes=F.sum(F.length("prefix")))
     repeated = sets.where("copies > 1").select(*FINGERPRINT, "first")
     copies = look_up(lines.select(*_PLACE, *FINGERPRINT), repeated, *FINGERPRINT, how="inner")
     copies = copies.where(place != F.col("first")).select(*_PLACE, "first.*").toDF(*_PLACE, *_MATCH)
     copies = workspace.save("lines", copies).rows
 
-    positions = "sequence(0, size(prefix) - 1) as position"
-    entries = sets.selectExpr("first.*", *_TRAITS, positions, "prefix as key", "slices", "true as probing")
-    return reduce(DataFrame.unionByName, _matches(entries, texts, percent, workspace), copies)
+    entries = sets.selectExpr("first.*", *_TRAITS, "prefix as key", "slices", "true as probing")
+    number = (sizes["prefix_bytes"] or 0) // _ENTRY["key"].itemsize
+    return reduce(DataFrame.unionByName, _matches(entries, number, texts, percent, workspace), copies)
 
 
 def _lines_numbered(numbers: Column) -> Column:
@@ -165,8 +174,8 @@ def _describe_lines(
             "parity_a": parities[:, 0],
             "parity_b": parities[:, 1],
             **sets.fingerprints(),
-            "prefix": list_array(prefixes.astype(np.int32), lengths),
-            "slices": list_array(slices.astype(np.int32), lengths),
+            "prefix": binary_array(prefixes.astype(_ENTRY["key"]), lengths),
+            "slices": binary_array(slices.astype(_ENTRY["slices"]), lengths),
         }
         yield pa.record_batch(described).filter(sets.sizes > 0)
 
@@ -181,10 +190,12 @@ def _rarest_first(words: Words, counts: np.ndarray) -> Sets:
     return Sets(vocabulary[order][ranked & 0xFFFFFFFF], np.bincount(ranked >> 32, minlength=len(per_line)))
 
 
-def _matches(entries: DataFrame, texts: DataFrame, percent: int, workspace: Workspace) -> Iterator[DataFrame]:
+def _matches(
+    entries: DataFrame, number: int | None, texts: DataFrame, percent: int, workspace: Workspace
+) -> Iterator[DataFrame]:
     """The matches of each pass. A line probes until it has one, or has tried every candidate."""
     for reach in reaches():
-        probed = search(entries, _ENTRY, _PLACE, reach, partial(_candidates, percent, reach), _PROBED)
+        probed = search(entries, _ENTRY, _PLACE, reach, partial(_candidates, percent, reach), _PROBED, number)
         probed, counts = workspace.save("probed", probed, unfinished=F.count_if("unfinished"))
 
         votes = probed.select(*_PLACE, F.inline("partners")).groupBy(*_PLACE, *_MATCH, "votes_needed").count()
@@ -201,6 +212,7 @@ def _matches(entries: DataFrame, texts: DataFrame, percent: int, workspace: Work
         if not counts["row_count"]:
             return
         entries = workspace.save("sets", _in_probed_buckets(probed.where("visit = 0"), searching)).rows
+        number = None
 
 
 def _in_probed_buckets(entries: DataFrame, searching: DataFrame) -> DataFrame:
@@ -214,7 +226,7 @@ def _in_probed_buckets(entries: DataFrame, searching: DataFrame) -> DataFrame:
 
 def _candidates(percent: int, reach: int, rows: Entries) -> pa.Table:
     """Entries with their partners: those in a pair, and all that a later pass could still pair."""
-    found = probe(rows, _filters(rows, percent), reach)
+    found = probe(rows, _filters(rows, percent), reach, only_earlier=True)
     sizes = rows["size"].astype(np.int64)
     needed = _votes_needed(np.minimum(sizes[found.probers], sizes[found.partners]), percent)
     partners = pa.StructArray.from_arrays(
@@ -235,17 +247,19 @@ def _candidates(percent: int, reach: int, rows: Entries) -> pa.Table:
 def _filters(rows: Entries, percent: int) -> list:
     sizes, positions = rows["size"].astype(np.int64), rows["position"]
     ids, numbers = (rows[name] for name in _PLACE)
-    parities = [rows[name].view(np.uint64) for name in ("parity_a", "parity_b")]
+    parities = np.column_stack([rows["parity_a"], rows["parity_b"]]).view(np.uint64)
     # If this word is among the first shared ones, the overlap is at most those and the words after it.
     most_overlap = np.minimum(sizes, sizes - positions + _votes_needed(sizes, percent) - 1)
     longest_partner = most_overlap * (100 + percent) // percent - sizes
+    limits = np.column_stack([sizes, np.minimum(longest_partner, sizes.max())]).astype(np.int32)
 
     def length_and_position_allow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (sizes[b] <= longest_partner[a]) & (sizes[a] <= longest_partner[b])
+        own, other = limits.take(a, axis=0), limits.take(b, axis=0)
+        return (other[:, 0] <= own[:, 1]) & (own[:, 0] <= other[:, 1])
 
     def bitmaps_allow(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        allowed = sizes[a] + sizes[b] - 2 * least_overlap(sizes[a], sizes[b], percent)
-        return sum(np.bitwise_count(half[a] ^ half[b]) for half in parities) <= allowed
+        low, high = np.bitwise_count(parities.take(a, axis=0) ^ parities.take(b, axis=0)).T
+        return (low + high) * np.int64(100 + percent) <= (sizes.take(a) + sizes.take(b)) * (100 - percent)
 
     def is_earlier(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.where(ids[b] == ids[a], numbers[b] < numbers[a], ids[b] < ids[a])
