@@ -16,17 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.arrays import GOLDEN, find, ranges, runs, tally
+from leadline.llm.arrays import GOLDEN, find, inverse, ranges, runs, tally
 from leadline.llm.text import chunks, whole_text, with_results
+from leadline.operators.joins import broadcast_if_small
+from leadline.sources.workspace import Workspace
 
 UNDETERMINED = "und"
 
 _GRAM_BITS = 46
 _MAX_PROFILE_ROWS = 2_000_000
-_RANKING_PARTS = 256
+_BINS_PER_GRAM = 4
 _BLANK = ord(" ")
 
 
@@ -73,18 +75,20 @@ def learn_languages(docs: DataFrame, profiling: Profiling = Profiling()) -> Lang
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
     count = partial(_count_by_language, profiling.longest)
     counts = labelled.mapInArrow(count, "lang string, gram long, count long")
-    top = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # A language's n-grams are ranked in parts first, so that no task gets all of them.
-    for group in ([F.col("lang"), F.col("gram") % _RANKING_PARTS], [F.col("lang")]):
-        rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("count"), "gram"))
-        top = top.withColumn("rank", rank).where(F.col("rank") <= profiling.language_grams)
-    profiles = top.limit(_MAX_PROFILE_ROWS + 1).toArrow().sort_by("gram")
-    if profiles.num_rows > _MAX_PROFILE_ROWS:
+    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    with Workspace(docs.sparkSession, "language-profiles") as workspace:
+        counts = workspace.save("counts", counts).rows
+        top = _contenders(counts, profiling.language_grams).limit(_MAX_PROFILE_ROWS + 1).toArrow()
+    if top.num_rows > _MAX_PROFILE_ROWS:
         raise ValueError("too many languages to broadcast profiles of this length; shorten language_grams")
-    names, languages = np.unique(profiles["lang"].to_numpy(), return_inverse=True)
-    return LanguageProfiles(
-        profiling, names.tolist(), profiles["gram"].to_numpy(), languages, profiles["rank"].to_numpy() - 1
-    )
+
+    names, languages = np.unique(top["lang"].to_numpy(), return_inverse=True)
+    grams = top["gram"].to_numpy()
+    order = np.lexsort((grams, -top["count"].to_numpy(), languages))
+    ranks = ranges(0, np.bincount(languages))[inverse(order)]
+    kept = np.argsort(grams)
+    kept = kept[ranks[kept] < profiling.language_grams]
+    return LanguageProfiles(profiling, names.tolist(), grams[kept], languages[kept], ranks[kept])
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -131,6 +135,19 @@ def count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.n
     return keys[starts] >> _GRAM_BITS, keys[starts] & ((1 << _GRAM_BITS) - 1), counts
 
 
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's `size` most frequent n-grams and a few more, without ranking all in one task.
+
+    The n-grams are hashed into bins, each of which has a leader. Whatever stands behind `size` of
+    the leaders cannot be in the profile.
+    """
+    standing = F.struct((-F.col("count")).alias("rarity"), "gram")
+    bins = counts.groupBy("lang", F.col("gram") % (_BINS_PER_GRAM * size))
+    leaders = bins.agg(F.min(standing).alias("leader")).groupBy("lang")
+    bars = leaders.agg(F.get(F.sort_array(F.collect_list("leader")), size - 1).alias("bar"))
+    return counts.join(broadcast_if_small(bars), "lang").where(F.isnull("bar") | (standing <= F.col("bar")))
+
+
 def _count_by_language(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         languages = chunk["lang"].dictionary_encode()
