@@ -65,8 +65,8 @@ class LogBilinear:
         of_mixer += seen.T @ back
         _add_rows(of_targets, symbols, true_errors[:, None] * predicted)
         _add_rows(of_targets, drawn, noise_errors.T @ predicted)
-        np.add.at(of_biases, symbols, true_errors)
-        np.add.at(of_biases, drawn, noise_errors.sum(axis=0))
+        of_biases += np.bincount(symbols, true_errors, len(biases))
+        of_biases += np.bincount(drawn, noise_errors.sum(axis=0), len(biases))
         return gradient
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
@@ -104,5 +104,6 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    """Like `np.add.at`, which is many times slower on arrays that came out of a pickle."""
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
