@@ -21,6 +21,7 @@ from leadline.operators import workload
 from leadline.operators.distributions import exact_medians
 from leadline.operators.durations import with_durations
 from leadline.operators.history import history_totals, keyed_like_changes
+from leadline.operators.joins import will_be_broadcast
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.schemas import MEDIAN_MART, WORKLOAD_MART, conform, detailed_mart_schema
 from leadline.sources.tracker import Source, Tracker
@@ -84,8 +85,11 @@ def measured_team_facts(
     """The facts of one team, or of all. The history of other issues is dropped before its shuffle."""
     is_wanted = F.lit(True) if team is None else F.col("team") == team
     issues = issue_ops.scoped_issues(tracker.issues, settings).where(F.lit(True) if only is None else only)
-    owned = issue_ops.owned_components(issues, tracker.components, tracker.component_teams).where(is_wanted)
-    history = history_totals(tracker.status_log(), settings.workflow, keyed_like_changes(owned))
+    # With few issues, sifting them by team takes longer than shuffling their history.
+    if not will_be_broadcast(keyed_like_changes(issues)):
+        owned = issue_ops.owned_components(issues, tracker.components, tracker.component_teams)
+        issues = owned.where(is_wanted)
+    history = history_totals(tracker.status_log(), settings.workflow, keyed_like_changes(issues))
     measured = measured_issues(tracker, settings, only=only, failures=failures, history=history)
     return team_facts(measured, tracker).where(is_wanted)
 
