@@ -11,7 +11,7 @@ extended, and a partner must share as many more of its words (Wang, Li and Feng,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from leadline.llm.arrays import (
     binary_array,
+    bytes_of,
     distinct,
     inverse,
     list_array,
@@ -40,6 +41,7 @@ from leadline.sources.workspace import Workspace
 # Words are counted in so many slots by their hash. Any order that all lines share keeps the join
 # exact, so a word that shares its slot with a commoner one only costs a few more candidates.
 _COUNT_SLOTS = 1 << 21
+_SLOTS_PER_PARCEL = 256
 # Before the first pass only a word's count is known, and most of its occurrences are in no prefix.
 _OCCURRENCES_PER_ENTRY = 16
 _WORDS_PER_EXTRA_VOTE = 64
@@ -130,19 +132,31 @@ def _lines_numbered(numbers: Column) -> Column:
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
-    """How many words of the whole corpus fall into each slot."""
+    """How many words of the whole corpus fall into each slot. Counts travel in parcels of many slots."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_COUNT_SLOTS, np.int64)
         for chunk in chunks(batches):
             np.add.at(seen, _slots(Words.of(pc.ascii_lower(chunk["text"])).hashes()), 1)
-        slots = np.flatnonzero(seen)
-        yield pa.record_batch({"slot": slots.astype(np.int32), "count": seen[slots]})
+        yield _in_parcels(seen)
 
-    totals = texts.select("text").mapInArrow(count, "slot int, count long").groupBy("slot").sum("count")
-    slots, sums = totals.toArrow().columns
+    schema = "block long, counts binary"
+    by_block = texts.select("text").mapInArrow(count, schema).repartition("block")
+    totals = by_block.mapInArrow(lambda parcels: iter([_in_parcels(_added_up(parcels))]), schema)
+    return _added_up(totals.toArrow().to_batches())
+
+
+def _in_parcels(counts: np.ndarray) -> pa.RecordBatch:
+    slots = np.flatnonzero(counts)
+    starts, sizes = runs(slots // _SLOTS_PER_PARCEL)
+    pairs = binary_array(np.column_stack([slots, counts[slots]]), 2 * sizes)
+    return pa.record_batch({"block": slots[starts] // _SLOTS_PER_PARCEL, "counts": pairs})
+
+
+def _added_up(parcels: Iterable[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros(_COUNT_SLOTS, np.int64)
-    counts[slots.to_numpy()] = sums.to_numpy()
+    for batch in parcels:
+        np.add.at(counts, *bytes_of(batch["counts"])[0].view(np.int64).reshape(-1, 2).T)
     return counts
 
 

@@ -74,6 +74,12 @@ def test_a_line_goes_even_if_its_only_match_went_too(spark):
     assert sorted(rows_of(result, "doc_id", "text")) == [(1, "a b c d"), (2, "kept"), (3, "first\n")]
 
 
+def test_rarity_comes_from_the_counts_of_all_words(spark):
+    docs = frame(spark, [Doc(number, "The the rare" if number else "the once") for number in range(50)])
+    counts = line_dedup._word_counts(docs)
+    assert sorted(counts[counts > 0]) == [1, 49, 99]
+
+
 def test_a_crowd_of_near_copies_costs_few_comparisons(spark, set_conf, monkeypatch):
     compared = []
 
