@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadline.llm.text import WORD, whole_text
 from leadline.operators.joins import look_up
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 _DRAW_BITS = 53
 
@@ -30,51 +30,76 @@ class Mixture:
     budget: float = 1.0
     """The sum of all targets, as a multiple of the size of the corpus."""
     seed: int = 0
+    trials: int = 32
+    """Each source keeps that of so many seeded drawings which comes nearest its target. In a small source
+    this favours the documents that fit; with 1, every draw is independent of all others."""
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.max_repeats, self.budget) < 0:
-            raise ValueError(f"a mixture needs weights, and no negative numbers: {self}")
+        if not weights or self.trials < 1 or min(*weights, self.max_repeats, self.budget) < 0:
+            raise ValueError(f"a mixture needs weights, a trial, and no negative numbers: {self}")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, keep_skipped: bool = False) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the rate's fraction as its chance.
 
-    The rate is the source's target over its size. The chance is drawn from a hash of `doc_id` and the
-    seed, so reruns and retried tasks agree. Adds `size`, `source_size`, `target` and `copy` (from 0),
-    replacing columns of those names. With `keep_skipped`, a document that is not taken comes once
-    with a null `copy`.
+    The rate is the source's target over its size. The chance is drawn from a hash of `doc_id`, the seed
+    and the source's trial, so reruns and retried tasks agree. Adds `size`, `source_size`, `target`, the
+    number of `copies` and which `copy` a row is (from 0), replacing columns of those names. With
+    `keep_skipped`, a document that is not taken comes once with a null `copy`.
 
     Null is a source like any other. A null or empty text has size 0, and a source without words has
     rate 0. Texts of any length count whole. A row without a `doc_id` draws by its text. Repeated rows
-    count each and draw alike. An empty table gives an empty result.
+    count each and draw alike. Of equally good trials the first is kept. An empty table gives an empty
+    result.
     """
-    targets = source_targets(docs, mixture)
-    # `copy` is free until it is assigned, so it serves as the join key.
-    rates = targets.select(_source_key().alias("copy"), "source_size", "target")
-    docs = docs.drop("size", "source_size", "target", "copy")
-    rated = look_up(docs.withColumns({"size": _size(), "copy": _source_key()}), rates, "copy").drop("copy")
-
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    identity = F.coalesce(F.col("doc_id").cast("string"), whole_text())
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), identity), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
+    # `copy` and `target` are free until they are assigned, so they carry the join's key and its findings.
+    plan = F.struct("source_size", "target", "trial").alias("target")
+    plans = source_targets(docs, mixture).select(_source_key().alias("copy"), plan)
+    docs = docs.drop("size", "source_size", "target", "copies", "copy")
+    planned = look_up(docs.withColumn("copy", _source_key()), plans, "copy").drop("copy")
+
+    source_size, target, trial = (F.col("target")[name] for name in ("source_size", "target", "trial"))
+    copies = _copies(source_size, target, _lot(mixture.seed), trial)
+    rated = planned.withColumns(dict(size=_size(), source_size=source_size, target=target, copies=copies))
+    numbers = F.expr("if(copies > 0, sequence(0, copies - 1), null)")
     return rated.withColumn("copy", (F.explode_outer if keep_skipped else F.explode)(numbers))
 
 
+@leaves_only_result
 def source_targets(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each `source` with its `source_size`, its `weight` and its `target` in words."""
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(
-        F.sum(_size()).alias("source_size")
-    )
+    """Each `source` with its `source_size`, its `weight`, its `target` in words and its best `trial`."""
     workspace = Workspace(docs.sparkSession, "mixing")
-    sources, totals = workspace.save("sources", sizes, words=F.sum("source_size"))
+    sized = docs.select(F.col("source").cast("string"), _size(), _lot(mixture.seed))
+    sized, totals = workspace.save("sized", sized.toDF("source", "size", "lot"), words=F.sum("size"))
+    sources = workspace.save("sources", sized.groupBy("source").agg(F.sum("size").alias("source_size"))).rows
     sources = _with_weights(sources, mixture.weights, workspace)
 
     ceiling = F.col("source_size") * float(mixture.max_repeats)
     level = _words_per_weight(sources, ceiling, mixture.budget * (totals["words"] or 0))
-    return sources.withColumn("target", F.least(ceiling, F.col("weight") * level))
+    targets = sources.withColumn("target", F.least(ceiling, F.col("weight") * level))
+    return _with_best_trial(targets, sized, mixture.trials)
+
+
+def _with_best_trial(targets: DataFrame, sized: DataFrame, trials: int) -> DataFrame:
+    """Add up what each trial would take of each source, from the sizes alone."""
+    key = _source_key().alias("key")
+    rated = look_up(sized.select(key, "size", "lot"), targets.select(key, "*"), "key")
+    drawn = rated.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
+    words = F.col("size") * _copies(*map(F.col, ("source_size", "target", "lot", "trial")))
+    taken = drawn.groupBy(*targets.columns, "trial").agg(F.sum(words).alias("taken"))
+    return taken.groupBy(*targets.columns).agg(F.expr("min_by(trial, (abs(taken - target), trial)) as trial"))
+
+
+def _copies(source_size: Column, target: Column, lot: Column, trial: Column) -> Column:
+    rate = F.coalesce(F.try_divide(target, source_size), F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64(lot, trial), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _lot(seed: int) -> Column:
+    """The hash from which all of a document's draws follow."""
+    return F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), whole_text()))
 
 
 def _size() -> Column:

@@ -45,11 +45,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that the mix takes of each document, when sources weigh 5, 2 and 1 in turn."""
+    """The words that the mix takes of each row of the documents, when sources weigh 5, 2 and 1 in turn."""
     mixed = mix_sources(read_table(spark, folder, "documents"), MIXTURE, keep_skipped=True)
-    return mixed.groupBy("doc_id", "size", "source_size", "target").agg(
-        (F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies")
-    )
+    last_copies = mixed.where("copy is null or copy = copies - 1")
+    taken = "coalesce(copy + 1, 0) * size as taken"
+    return last_copies.selectExpr("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 @leaves_only_result

@@ -47,13 +47,12 @@ def test_many_sources_a_dominant_one_and_odd_rows(spark, set_conf, tmp_path, bro
 
     result = queries.source_mix(spark, write_corpus(spark, tmp_path, documents=docs))
     rows = rows_of(result, "doc_id", "size", "source_size", "target", "taken")
-    expected = {(doc.doc_id, len(words_of(doc.text)), sizes[doc.source], targets[doc.source]) for doc in docs}
+    expected = [(doc.doc_id, len(words_of(doc.text)), sizes[doc.source], targets[doc.source]) for doc in docs]
     assert not runs_python(result)
     assert_same_rows([row[:4] for row in rows], expected)
-    repeats = Counter(doc.doc_id for doc in docs)
-    for doc_id, size, source_size, target, taken in rows:
-        assert taken <= 3 * size * repeats[doc_id]
-        assert not size or abs(taken / size / repeats[doc_id] - target / source_size) < 1
+    for _, size, source_size, target, taken in rows:
+        assert taken <= 3 * size
+        assert not size or abs(taken / size - target / source_size) < 1
 
 
 def test_copies_come_near_the_targets_whatever_the_partitioning(spark):
@@ -66,6 +65,21 @@ def test_copies_come_near_the_targets_whatever_the_partitioning(spark):
     assert_same_rows(rows_of(mix_sources(docs.repartition(7), mixture), "source", "doc_id", "copy"), mixed)
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets_too(spark):
+    draw = random.Random(2)
+    docs = [Doc(n, "w " * int(draw.lognormvariate(4, 1)), source=f"s{n % 20}") for n in range(1000)]
+
+    def largest_miss(mixture: Mixture) -> float:
+        shares = Counter()
+        mixed = mix_sources(frame(spark, docs), mixture)
+        for source, size, target in rows_of(mixed, "source", "size", "target"):
+            shares[source] += size / target
+        assert len(shares) == 20
+        return max(abs(share - 1) for share in shares.values())
+
+    assert largest_miss(queries.MIXTURE) < 0.06 < 0.15 < largest_miss(Mixture((5, 2, 1), trials=1))
+
+
 def test_tables_without_words(spark):
     assert mix_sources(frame(spark, []), queries.MIXTURE).isEmpty()
     skipped = mix_sources(frame(spark, [Doc(1, None)]), queries.MIXTURE, keep_skipped=True)
