@@ -33,10 +33,10 @@ from leadline.llm.arrays import (
     runs,
 )
 from leadline.llm.buckets import SLICE_ROWS, Entries, probe, reaches, search
-from leadline.llm.sets import FINGERPRINT, Sets, confirmed, least_overlap
+from leadline.llm.sets import FINGERPRINT, Sets, confirmed
 from leadline.llm.text import Words, chunks, given, texts_of
 from leadline.operators.joins import as_lookup, look_up, narrowed
-from leadline.sources.workspace import Workspace
+from leadline.sources.workspace import Workspace, leaves_only_result
 
 # Words are counted in so many slots by their hash. Any order that all lines share keeps the join
 # exact, so a word that shares its slot with a commoner one only costs a few more candidates.
@@ -97,6 +97,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return docs.drop("removed").join(as_lookup(removals), "doc_id", "left").withColumns(changes)
 
 
+@leaves_only_result
 def find_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The `doc_id` and `line` of each line that `remove_repeated_lines` removes, with an earlier match."""
     if not 0 < percent <= 100:

@@ -18,6 +18,7 @@ from leadline.llm.packing import pack_documents
 from leadline.llm.queries import MIXTURE, PACKING, TOKENIZER
 from leadline.llm.text import WORD
 from leadline.llm.tokens import tokenizer_file
+from leadline.sources.workspace import leaves_only_result
 
 MIN_LANGUAGE_SCORE = 0.2
 """Below this, hardly any of a text's frequent n-grams belong to a known language."""
@@ -40,9 +41,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first of each group that is 80% similar in five-word shingles, and all rows without an id."""
-    surplus = find_near_duplicates(docs).where("not kept").select("doc_id")
-    return _unboxed(_boxed(docs, "doc_id").join(surplus, "doc_id", "anti"), docs, "doc_id")
+    """Keep the first of each group that is 80% similar in five-word shingles, and all rows without an id.
+
+    Rows that share a `doc_id` go together. If they stay, those that also share their text stay once.
+    """
+    used = "doc_id", "text"
+    boxed, ids = _boxed(docs, *used), _ids_with_surplus(docs)
+    kept, repeated = boxed.join(ids, "doc_id", "anti"), ids.where("kept")
+    if not repeated.isEmpty():
+        row = F.struct(*boxed.columns)
+        alike = boxed.join(repeated, "doc_id", "semi").groupBy(*used)
+        chosen = alike.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+        kept = kept.unionByName(chosen.select("row.*"))
+    return _unboxed(kept, docs, *used)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,6 +67,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack_documents(docs, tokenizer_file(TOKENIZER), PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 
+@leaves_only_result
+def _ids_with_surplus(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` that is not `kept`, or that has several rows."""
+    by_id = find_near_duplicates(docs).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    return verdicts.where("not kept or copies > 1").drop("copies")
+
+
 def _boxed(docs: DataFrame, *used: str) -> DataFrame:
     """Rename the columns that an operator does not use, so that its results cannot replace any."""
     return docs.toDF(*_box_names(docs, used))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from leadline.llm import stages
 from leadline.sources.files import matching_paths
 from leadline.sources.workspace import shared_folder
 from tests.comparing import assert_same_rows, rows_of
@@ -57,7 +58,25 @@ def test_a_stage_keeps_all_columns_of_odd_rows(spark, name, stage):
     rows = rows_of(result)
     assert {row[len(Doc._fields) :] for row in rows} == {("clash",) * len(CLASHING_NAMES)}
     kept = Counter(row[0] for row in rows)
-    assert kept[None] and kept[2**62] and kept[-10_000] == 2
+    assert kept[None] and kept[2**62] and kept[-10_000] == (1 if name == "near_dedup" else 2)
+
+
+def test_one_row_of_a_group_stays_even_where_ids_repeat(spark):
+    draw = random.Random(2)
+    first, other, third = (prose(draw, 80) for _ in range(3))
+    staying = [Doc(1, first), Doc(3, other), Doc(3, third), Doc(4, None), Doc(None, first)]
+    docs = frame(spark, [*staying, *[Doc(1, first), Doc(2, first), Doc(4, None)] * 50])
+    assert_same_rows(rows_of(stages.drop_near_duplicates(spark, docs, "")), staying)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4])
+def test_a_stage_leaves_only_the_table_of_its_decisions(spark, name, stage):
+    def tables() -> set[str]:
+        return set(matching_paths(spark, shared_folder(spark), "leadline/*/*"))
+
+    before = tables()
+    assert not stage(spark, frame(spark, [Doc(1, "some words"), Doc(2, "some words")]), "").isEmpty()
+    assert len(tables() - before) == 1
 
 
 @pytest.mark.parametrize("docs", [[], [Doc(None, None, None, None)]], ids=["empty", "all null"])
