@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+import operator
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -20,8 +21,27 @@ _TYPES = {
     "null": "VOID",
     "number": "BIGINT|DECIMAL|DOUBLE",
 }
-_CHECKED = {"type", "enum", "minimum", "maximum", "properties", "required", "additionalProperties", "items"}
-_REMARKS = {"$schema", "title", "description", "default", "examples"}
+# The keywords that bound a value's magnitude: the type that each applies to, and the test to pass.
+_BOUNDS = {
+    "minimum": ("number", operator.ge),
+    "maximum": ("number", operator.le),
+    "exclusiveMinimum": ("number", operator.gt),
+    "exclusiveMaximum": ("number", operator.lt),
+    "minLength": ("string", operator.ge),
+    "maxLength": ("string", operator.le),
+    "minItems": ("array", operator.ge),
+    "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
+}
+_CHECKED = {
+    *("type", "enum", "const", "pattern", "items", "uniqueItems", *_BOUNDS),
+    *("properties", "required", "additionalProperties", "allOf", "anyOf", "oneOf", "not", "$ref"),
+}
+_REMARKS = {
+    *("$schema", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "examples", "format", "deprecated"),
+}
 
 
 def parse_strictly(text: Column) -> Column:
@@ -32,41 +52,113 @@ def parse_strictly(text: Column) -> Column:
     return F.when(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_parse_json(text))
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema | bool, path: str = "$", outer: tuple = ()) -> Column:
     """The broken constraints of a value, each as `path: keyword`; none for a missing (SQL null) value.
 
-    A schema with a keyword that is not checked here is refused, rather than checked in part.
+    `outer` holds the schemas on the way to this one. A schema is refused, rather than checked in part,
+    if it has a keyword that is not checked here, or a `$ref` that leaves it or leads in a circle.
     """
-    unknown = schema.keys() - _CHECKED - _REMARKS
-    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
-        raise ValueError(f"cannot check {sorted(unknown) or 'a schema as additionalProperties'} at {path}")
-    nothing = F.array().cast("array<string>")
-    found = [F.when(broken, F.lit([message])) for broken, message in _own_checks(value, schema, path)]
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    if unknown := schema.keys() - _CHECKED - _REMARKS:
+        raise ValueError(f"cannot check {sorted(unknown)} at {path}")
+    if any(schema is passed for passed in outer):
+        raise ValueError(f"cannot check a recursive $ref at {path}")
+    way = (*outer, schema)
+
+    def check(inner: Schema | bool, part: Column = value, step: str = "") -> Column:
+        return violations(part, inner, path + step, way)
+
+    def check_each(inner: Schema | bool, parts: Column, step: str) -> Column:
+        return F.flatten(F.transform(parts, lambda part: check(inner, part, step)))
+
+    broken = [*_own_checks(value, schema), *_alternatives(value, schema, check)]
+    found = [F.when(is_broken, F.lit([path + message])) for is_broken, message in broken]
+    found += map(check, schema.get("allOf", ()))
+    if "$ref" in schema:
+        found.append(check(_referred_to(way[0], schema["$ref"])))
     for name, inner in schema.get("properties", {}).items():
-        found.append(violations(F.try_element_at(_fields(value), F.lit(name)), inner, f"{path}.{name}"))
+        found.append(check(inner, F.try_element_at(_fields(value), F.lit(name)), f".{name}"))
+    if isinstance(schema.get("additionalProperties"), Mapping):
+        found.append(check_each(schema["additionalProperties"], _additional(value, schema), ".*"))
     if "items" in schema:
-        items, inner = value.try_cast("array<variant>"), schema["items"]
-        found.append(F.flatten(F.transform(items, lambda item: violations(item, inner, f"{path}[]"))))
+        found.append(check_each(schema["items"], _items(value), "[]"))
+    nothing = F.array().cast("array<string>")
     return F.array_distinct(F.concat(nothing, *(F.coalesce(some, nothing) for some in found)))
 
 
-def _own_checks(value: Column, schema: Schema, path: str) -> Iterator[tuple[Column, str]]:
-    number = F.when(_has_type(value, "number"), value.try_cast("double"))
+def _own_checks(value: Column, schema: Schema) -> Iterator[tuple[Column, str]]:
+    """When each keyword without a schema of its own is broken, and what then follows the path."""
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        yield ~F.array_contains(F.array(*(_has_type(value, name) for name in allowed)), True), f"{path}: type"
+        yield ~F.array_contains(F.array(*(_has_type(value, name) for name in allowed)), True), ": type"
     if "enum" in schema:
-        choices = (F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"])
-        yield ~F.to_json(value).isin(*choices), f"{path}: enum"
-    if "minimum" in schema:
-        yield number < schema["minimum"], f"{path}: minimum"
-    if "maximum" in schema:
-        yield number > schema["maximum"], f"{path}: maximum"
+        yield ~F.to_json(value).isin(*map(_canonical, schema["enum"])), ": enum"
+    if "const" in schema:
+        yield F.to_json(value) != _canonical(schema["const"]), ": const"
+    for keyword, (kind, holds) in _BOUNDS.items():
+        if keyword in schema:
+            yield _has_type(value, kind) & ~holds(_magnitude(value, kind), schema[keyword]), f": {keyword}"
+    if "pattern" in schema:
+        yield _has_type(value, "string") & ~value.try_cast("string").rlike(schema["pattern"]), ": pattern"
+    if schema.get("uniqueItems"):
+        written = F.transform(_items(value), lambda item: F.to_json(item))
+        yield F.array_distinct(written) != written, ": uniqueItems"
     for name in schema.get("required", ()):
-        yield ~F.map_contains_key(_fields(value), name), f"{path}.{name}: required"
+        yield ~F.map_contains_key(_fields(value), name), f".{name}: required"
     if schema.get("additionalProperties") is False:
-        keys, known = F.map_keys(_fields(value)), list(schema.get("properties", ()))
-        yield F.exists(keys, lambda key: ~key.isin(known)), f"{path}: additionalProperties"
+        yield F.array_size(_additional(value, schema)) > 0, ": additionalProperties"
+
+
+def _alternatives(value: Column, schema: Schema, check: Callable) -> Iterator[tuple[Column, str]]:
+    """The same for the keywords that ask how many of their schemas the value fits."""
+
+    def fitting(keyword: str) -> Column:
+        options = [schema[keyword]] if keyword == "not" else schema[keyword]
+        if not options:
+            raise ValueError(f"{keyword} needs at least one schema")
+        return F.when(value.isNotNull(), sum((F.size(check(inner)) == 0).cast("int") for inner in options))
+
+    if "anyOf" in schema:
+        yield fitting("anyOf") == 0, ": anyOf"
+    if "oneOf" in schema:
+        yield fitting("oneOf") != 1, ": oneOf"
+    if "not" in schema:
+        yield fitting("not") == 1, ": not"
+
+
+def _referred_to(root: Schema, reference: str) -> Schema | bool:
+    """Follow a JSON pointer such as `#/$defs/place`."""
+    start, *steps = reference.split("/")
+    found = root if start == "#" else None
+    for step in steps:
+        found = found.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(found, Mapping) else None
+    if not isinstance(found, Mapping | bool):
+        raise ValueError(f"cannot follow the $ref {reference!r}")
+    return found
+
+
+def _magnitude(value: Column, kind: str) -> Column:
+    """A number itself, or how many characters, items or properties a value of that type has."""
+    if kind == "number":
+        return value.try_cast("double")
+    if kind == "string":
+        return F.length(value.try_cast("string"))
+    return F.size(_items(value) if kind == "array" else _fields(value))
+
+
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
+def _additional(value: Column, schema: Schema) -> Column:
+    """The values of the properties that the schema does not name."""
+    known = list(schema.get("properties", ()))
+    return F.map_values(F.map_filter(_fields(value), lambda key, _: ~key.isin(known)))
+
+
+def _items(value: Column) -> Column:
+    return value.try_cast("array<variant>")
 
 
 def _has_type(value: Column, name: str) -> Column:

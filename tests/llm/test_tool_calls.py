@@ -158,3 +158,41 @@ def test_arguments_are_held_to_their_schema(spark):
     assert dict(rows_of(texts.select("text", found))) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations(value, {"properties": {"a": {"oneOf": []}}})
+
+
+def test_bounds_patterns_alternatives_and_references(spark):
+    schema = {
+        "$defs": {"code": {"type": "string", "pattern": "^[A-Z]+$", "minLength": 2, "maxLength": 3}},
+        "properties": {
+            "from": {"$ref": "#/$defs/code", "format": "airport"},
+            "via": {"anyOf": [{"$ref": "#/$defs/code"}, {"type": "null"}]},
+            "seats": {"minItems": 1, "maxItems": 2, "uniqueItems": True},
+            "price": {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 10}], "not": {"const": 5}},
+            "bags": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 2}]},
+            "notes": {"additionalProperties": {"type": "string"}, "minProperties": 1, "maxProperties": 2},
+            "never": False,
+        },
+    }
+    cases = {
+        "{}": [],
+        '{"from": "AB", "via": null, "seats": [1, "1"], "price": 9.5, "bags": 1, "notes": {"a": ""}}': [],
+        '{"via": "ABC", "seats": "none", "price": "0", "bags": 2.5, "notes": []}': [],
+        '{"from": "\U0001f600", "via": "ABCD"}': ["$.from: minLength", "$.from: pattern", "$.via: anyOf"],
+        '{"from": 12345, "never": null}': ["$.from: type", "$.never: not"],
+        '{"from": "ABCD", "seats": []}': ["$.from: maxLength", "$.seats: minItems"],
+        '{"seats": [{"a": 1, "b": 2}, 3, {"b": 2.0, "a": 1}]}': ["$.seats: maxItems", "$.seats: uniqueItems"],
+        '{"price": 0, "bags": 3}': ["$.bags: oneOf", "$.price: exclusiveMinimum"],
+        '{"price": 10, "bags": 1.5}': ["$.bags: oneOf", "$.price: exclusiveMaximum"],
+        '{"price": 5.0, "notes": {}}': ["$.notes: minProperties", "$.price: not"],
+        '{"notes": {"a": "", "b": 1, "c": ""}}': ["$.notes.*: type", "$.notes: maxProperties"],
+    }
+    texts = frame(spark, [(text,) for text in cases], "text string")
+    parsed = texts.withColumn("value", F.parse_json("text"))
+    found = F.sort_array(violations(F.col("value"), schema)).alias("found")
+    assert dict(rows_of(parsed.select("text", found))) == cases
+
+
+@pytest.mark.parametrize("reference", ["#", "#/$defs/missing", "other.json#/$defs/code"])
+def test_a_reference_that_cannot_be_followed_is_refused(spark, reference):
+    with pytest.raises(ValueError, match="ref"):
+        violations(F.col("value"), {"items": {"$ref": reference}})
