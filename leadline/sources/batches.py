@@ -14,7 +14,7 @@ import re
 from collections.abc import Collection, Sequence
 from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -26,6 +26,7 @@ from leadline.sources.schemas import LONG, TEXT, schema_of
 
 _SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
 _MOST_RANGES = 128
+_ALL_BATCHES = range(2**63 - 1)
 
 
 class UpsertTable:
@@ -134,33 +135,71 @@ class MonthlyLog:
 
     A batch mostly holds recent changes, so looking for their neighbours opens only a few months,
     however long the log has become. Inside a folder the rows are ordered by their first column.
+
+    Every `merge_every` batches are copied into one run beside the log, and as many runs into a longer
+    one, so the files that a reader opens grow only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge_every: int = 32) -> None:
+        if merge_every < 2:
+            raise ValueError(f"a run needs at least two batches, not {merge_every}")
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._merge_every = merge_every
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, in place of any that an earlier attempt at it left."""
         # Spark would drop a literal from the order, and then sort by the folders alone.
         number = F.explode(F.lit([batch])).alias("batch")
-        placed = rows.select(*self._schema.names, month_of("created"), number)
-        in_order = placed.orderBy("month", "batch", self._schema.names[0], "created")
-        writer = in_order.write.options(**_SMALL_PAGES).partitionBy("month", "batch")
+        writer = self._writer(rows.select(*self._schema.names, number), "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
-    def read(self, months: Collection[str] | None = None, batches: range | None = None) -> DataFrame:
+        # Only earlier batches are merged, as they will not be repeated any more.
+        length = self._merge_every
+        while batch > 0 and batch % length == 0:
+            run = range(batch - length, batch)
+            if self._runs(run) != [run]:
+                writer = self._writer(self.read(batches=run)).option("partitionOverwriteMode", "static")
+                writer.parquet(self._folder_of(run), mode="overwrite")
+            length *= self._merge_every
+
+    def read(self, months: Collection[str] | None = None, batches: range = _ALL_BATCHES) -> DataFrame:
         """The rows of the given months and batches; by default, of all."""
-        stored = matching_paths(self._spark, self._path, "month=*")
-        folders = [path for path in stored if months is None or path.rpartition("=")[2] in months]
+
+        def month_folders(parent: str) -> list[str]:
+            stored = matching_paths(self._spark, parent, "month=*")
+            return [path for path in stored if months is None or path.rpartition("=")[2] in months]
+
+        runs = self._runs(batches)
+        folders = [path for run in runs for path in month_folders(self._folder_of(run))]
+        rest = batches[sum(map(len, runs)) :]
+        numbers = "*" if len(rest) > self._merge_every else f"{{{','.join(map(str, rest))}}}"
+        for month in month_folders(self._path):
+            stored = matching_paths(self._spark, month, f"batch={numbers}")
+            folders += [path for path in stored if int(path.rpartition("=")[2]) in rest]
         if not folders:
             return _empty(self._spark, self._schema)
-        schema = StructType([*self._schema, *schema_of(month=TEXT, batch=LONG)])
-        rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-        if batches is not None:
-            rows = rows.where(F.col("batch").between(batches.start, batches.stop - 1))
-        return rows.drop("month", "batch")
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _runs(self, batches: range) -> list[range]:
+        """The fewest complete runs that follow each other from the first of the batches on."""
+        markers = matching_paths(self._spark, f"{self._path}_runs", "*/_SUCCESS")
+        bounds = sorted(tuple(map(int, marker.split("/")[-2].split("-"))) for marker in markers)
+        longest = {first: range(first, last + 1) for first, last in bounds if last in batches}
+        runs, first = [], batches.start
+        while first in longest:
+            runs.append(longest[first])
+            first = longest[first].stop
+        return runs
+
+    def _folder_of(self, run: range) -> str:
+        return f"{self._path}_runs/{run[0]}-{run[-1]}"
+
+    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
+        placed = rows.select("*", month_of("created"))
+        in_order = placed.orderBy("month", *subfolders, self._schema.names[0], "created")
+        return in_order.write.options(**_SMALL_PAGES).partitionBy("month", *subfolders)
 
 
 def covering(wanted: DataFrame) -> Column:

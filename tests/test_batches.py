@@ -59,3 +59,22 @@ def test_a_log_opens_only_the_months_that_are_asked_for(spark, tmp_path):
     assert log.read().count() == 4
     assert rows_of(log.read({"2024-02"}, range(1))) == [(at("2024-02-01"),)]
     assert all("month=2024-02" in path for path in log.read({"2024-02", "2030-01"}).inputFiles())
+
+
+def test_a_long_log_is_read_from_a_few_merged_runs(spark, tmp_path):
+    columns, moments = "issue_id long, created timestamp", [at("2024-01-05"), at("2024-02-05"), None]
+
+    def rows(batches) -> list[tuple]:
+        return [(batch, moment) for batch in batches if batch != 1 for moment in moments]
+
+    log = MonthlyLog(spark, str(tmp_path / "log"), frame(spark, columns, []).schema, merge_every=2)
+    for batch in (0, 1, 2, 3, 4, 4, 5):
+        log.append(batch, frame(spark, columns, rows([batch])))
+    for batches in (range(6), range(3), range(1, 5), range(2, 5), range(0)):
+        assert_same_rows(rows_of(log.read(batches=batches)), rows(batches))
+    assert len(log.read({"2024-02"}, range(4)).inputFiles()) == 1
+    assert len(log.read({"2024-02"}).inputFiles()) == 3
+
+    (tmp_path / "log_runs/0-3/_SUCCESS").unlink()
+    assert not any("/0-3/" in path for path in log.read().inputFiles())
+    assert_same_rows(rows_of(log.read()), rows(range(6)))
