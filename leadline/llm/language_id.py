@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 _GRAM_BITS = 46
 _MAX_PROFILE_ROWS = 2_000_000
 _BINS_PER_GRAM = 4
+_COUNT_TIERS = 16
+# The working arrays of so much text stay in the processor's cache.
+_PROFILED_BYTES = 1 << 16
 _BLANK = ord(" ")
 
 
@@ -53,21 +56,30 @@ class LanguageProfiles:
 
     def nearest(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's nearest language, and 1 minus its distance as a share of the largest possible."""
-        owners, grams, ranks = text_profiles(texts, self.profiling)
+        parts = chunks([pa.record_batch({"text": texts})], _PROFILED_BYTES)
+        best, scores = map(np.concatenate, zip(*(self._nearest(part["text"]) for part in parts)))
+        return pa.array([*self.names, UNDETERMINED]).take(best), scores
+
+    @cached_property
+    def _rows_by_gram(self) -> tuple[np.ndarray, ...]:
         starts, sizes = runs(self.grams)
-        places = find(self.grams[starts], grams)
+        return self.grams[starts], starts, sizes
+
+    def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        owners, grams, ranks = text_profiles(texts, self.profiling)
+        listed, starts, sizes = self._rows_by_gram
+        places = find(listed, grams)
         known = np.flatnonzero(places >= 0)
         rows = ranges(starts[places[known]], sizes[places[known]])
         known = np.repeat(known, sizes[places[known]])
 
         price, columns = self.profiling.language_grams, max(len(self.names), 1)
-        saved = np.zeros(len(texts) * columns, np.int64)
         gaps = np.abs(ranks[known] - self.ranks[rows])
-        np.add.at(saved, owners[known] * columns + self.languages[rows], np.maximum(price - gaps, 0))
-        saved = saved.reshape(-1, columns)
+        cells = owners[known] * columns + self.languages[rows]
+        saved = np.bincount(cells, np.maximum(price - gaps, 0), len(texts) * columns).reshape(-1, columns)
         largest = price * np.bincount(owners, minlength=len(texts))
         best = np.where(largest > 0, saved.argmax(axis=1), len(self.names))
-        return pa.array([*self.names, UNDETERMINED]).take(best), saved.max(axis=1) / np.maximum(largest, 1)
+        return best, saved.max(axis=1) / np.maximum(largest, 1)
 
 
 def learn_languages(docs: DataFrame, profiling: Profiling = Profiling()) -> LanguageProfiles:
@@ -102,37 +114,80 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def text_profiles(texts: pa.Array, profiling: Profiling) -> tuple[np.ndarray, ...]:
-    """The most frequent n-grams of each text, as rows of text number, n-gram and rank from 0."""
+    """The most frequent n-grams of each text, as rows of text number, n-gram and rank from 0, by n-gram."""
     owners, grams, counts = count_grams(texts, np.arange(len(texts)), profiling.longest)
-    order = np.argsort((owners << _GRAM_BITS) - counts, kind="stable")
-    ranks = ranges(0, runs(owners)[1])
-    top = ranks < profiling.text_grams
-    return owners[top], grams[order[top]], ranks[top]
+    # Only those counts need ranking above which a text's profile is not yet full.
+    tiers = owners * _COUNT_TIERS + np.maximum(_COUNT_TIERS - counts, 0)
+    sizes = np.bincount(tiers, minlength=len(texts) * _COUNT_TIERS).reshape(-1, _COUNT_TIERS)
+    rows = np.flatnonzero((sizes.cumsum(axis=1) - sizes < profiling.text_grams).take(tiers))
+    rows = rows[np.argsort(grams[rows])]
+    owners, grams = owners[rows], grams[rows]
+    order = np.argsort((owners << _GRAM_BITS) - counts[rows], kind="stable")
+    ranks = ranges(0, np.bincount(owners))[inverse(order)]
+    top = np.flatnonzero(ranks < profiling.text_grams)
+    return owners[top], grams[top], ranks[top]
 
 
 def count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
-    """Sorted rows of group, n-gram and count, given the group of each text."""
+    """Rows of group, n-gram and count, given the group of each text.
+
+    Only the longest windows are sorted. The shorter n-grams are their beginnings, which then lie
+    together too, and an n-gram is hashed once, however often it occurs.
+    """
+    alphabet, codes, lengths = _spelled(texts)
+    windows, bounds = _sorted_windows(np.repeat(groups.astype(np.int64), lengths), codes, longest)
+    is_first = np.diff(windows[0], prepend=-1) != 0
+    hashes = np.zeros(np.count_nonzero(is_first), np.uint64)
+    goes_on, has_letter, found = np.ones(len(hashes), bool), np.zeros(len(hashes), bool), []
+    for length, column in enumerate(windows[1:], 1):
+        was_first, is_first = is_first, is_first.copy()
+        is_first[1:] |= column[1:] != column[:-1]
+        firsts = np.flatnonzero(is_first)
+        stems, last = np.cumsum(was_first.take(firsts)) - 1, column.take(firsts)
+        hashes = ((hashes ^ hashes >> np.uint64(32)).take(stems) + alphabet.take(last)) * GOLDEN
+        # A blank may open an n-gram or close one, but is none by itself or with another blank.
+        has_letter = (last > 0) | has_letter.take(stems)
+        inside_word = goes_on.take(stems)
+        goes_on = inside_word if length == 1 else inside_word & (last > 0)
+        kept = np.flatnonzero(inside_word & has_letter)
+        counts = np.diff(bounds.take(firsts), append=len(codes)).take(kept)
+        grams = hashes.take(kept) >> np.uint64(64 - _GRAM_BITS)
+        found.append((windows[0].take(firsts.take(kept)), grams.view(np.int64), counts))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """An alphabet that starts with the blank, the padded texts as places in it, and their lengths."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
     padded = [f" {text.decode(errors='replace').lower()} " for text in encoded]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    present = np.flatnonzero(np.bincount(points))
-    letters = np.full(present[-1] + 1, _BLANK, np.uint64)
-    letters[present] = [point if chr(point).isalpha() else _BLANK for point in present]
-    points = letters[points]
-    is_letter = points != _BLANK
-    labels = np.repeat(groups.astype(np.uint64) << np.uint64(_GRAM_BITS), [len(text) for text in padded])
-
-    hashes = points * GOLDEN
-    keys = [(labels | hashes >> np.uint64(64 - _GRAM_BITS))[is_letter]]
-    inside_word = is_letter[:-1] | is_letter[1:]
-    for length in range(2, longest + 1):
-        hashes = ((hashes[:-1] ^ hashes[:-1] >> np.uint64(32)) + points[length - 1 :]) * GOLDEN
-        keys.append((labels[: len(hashes)] | hashes >> np.uint64(64 - _GRAM_BITS))[inside_word])
-        inside_word = inside_word[:-1] & is_letter[length - 1 : -1]
-    keys = np.concatenate(keys).view(np.int64)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
+    seen = np.bincount(points)
+    letters = [point for point in np.flatnonzero(seen).tolist() if chr(point).isalpha()]
+    places = np.zeros(len(seen), np.min_scalar_type(len(letters)))
+    places[letters] = np.arange(1, len(letters) + 1)
+    return np.array([_BLANK, *letters], np.uint64), places.take(points), [len(text) for text in padded]
+
+
+def _sorted_windows(groups: np.ndarray, codes: np.ndarray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of a group and `width` codes in order, and how many windows precede each."""
+    padded = np.concatenate([codes, np.zeros(width, codes.dtype)])
+    columns = [padded[skipped : skipped + len(codes)] for skipped in range(width)]
+    bits = int(codes.max()).bit_length()
+    needed = int(groups.max()).bit_length() + width * bits
+    if needed > 63:
+        order = np.lexsort([*reversed(columns), groups])
+        columns = [column[order] for column in (groups, *columns)]
+        starts, _ = runs(*columns)
+        return [column[starts] for column in columns], starts
+    keys = groups.astype(np.uint32 if needed < 32 else np.uint64)
+    for column in columns:
+        keys <<= bits
+        keys |= column
     keys.sort()
-    starts, counts = runs(keys)
-    return keys[starts] >> _GRAM_BITS, keys[starts] & ((1 << _GRAM_BITS) - 1), counts
+    starts, _ = runs(keys)
+    keys = keys.take(starts)
+    columns = [(keys >> after * bits).astype(codes.dtype) & (2**bits - 1) for after in reversed(range(width))]
+    return [(keys >> width * bits).astype(np.int64), *columns], starts
 
 
 def _contenders(counts: DataFrame, size: int) -> DataFrame:

@@ -3,6 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but
 the last return the columns that they were given. Nulls, empty and long texts, repeated rows and
 empty tables are treated as each operator states; what a stage adds to that, it says itself.
+
+The stages share their Python workers, so those that send them texts bound the session's Arrow batches.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from leadline.llm.mixing import mix_sources
 from leadline.llm.near_duplicates import find_near_duplicates
 from leadline.llm.packing import pack_documents
 from leadline.llm.queries import MIXTURE, PACKING, TOKENIZER
-from leadline.llm.text import WORD
+from leadline.llm.text import WORD, send_small_batches
 from leadline.llm.tokens import tokenizer_file
 from leadline.sources.workspace import leaves_only_result
 
@@ -26,6 +28,7 @@ MIN_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that have no letters or resemble none of the corpus's languages; fill in a null `lang`."""
+    send_small_batches(spark)
     judged = identify_languages(_boxed(docs, "text", "lang"), learn_languages(docs))
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return _unboxed(accepted.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
@@ -33,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that match an earlier one, and documents that thereby lose all their words."""
+    send_small_batches(spark)
     used = "doc_id", "text", "n_chars"
     is_untouched = F.col("n_removed") == 0
     cleaned = remove_repeated_lines(_boxed(docs, *used)).where(is_untouched | F.col("text").rlike(WORD))
@@ -45,6 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that share a `doc_id` go together. If they stay, those that also share their text stay once.
     """
+    send_small_batches(spark)
     used = "doc_id", "text"
     boxed, ids = _boxed(docs, *used), _ids_with_surplus(docs)
     kept, repeated = boxed.join(ids, "doc_id", "anti"), ids.where("kept")
@@ -64,6 +69,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all rows with their token ids, a checksum of those, and their places in sequences."""
+    send_small_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from leadline.llm.arrays import binary_array, distinct, find, offsets_of, ranges, sums
+from leadline.llm.arrays import binary_array, distinct, find, ranges, sums
 from leadline.llm.text import Words
 
 _MAX_REMEMBERED_IDS = 8_000_000
@@ -29,13 +30,17 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word on its own. Then each word is encoded once
     and remembered, up to a fixed number of ids, which is several times faster and gives the same ids.
+    A full memory keeps the words that came first, as the frequent ones are among them.
     As a `Shipped` object, a worker keeps that memory from task to task.
     """
 
     def __init__(self, path: str | Path) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self.vocabulary_size = 1 + max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._forget()
+        self._hashes = np.empty(0, np.uint64)
+        # For each hash, where its ids end among the stored ones and, in the low 32 bits, their number.
+        self._spans = np.empty(0, np.int64)
+        self._stored = array("I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many belong to each."""
@@ -43,7 +48,7 @@ class Encoder:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(own) for own in ids])
         if len(self._stored) > _MAX_REMEMBERED_IDS:
-            self._forget()
+            self._forget_beyond(_MAX_REMEMBERED_IDS * 3 // 4)
         words = Words.of(texts)
         hashes, codes = distinct(words.hashes())
         examples = np.empty(len(hashes), np.int64)
@@ -53,8 +58,9 @@ class Encoder:
         spelled = binary_array(words.data[ranges(starts, lengths)], lengths).to_pylist()
         self._remember(hashes[is_new], [word.decode(errors="replace") for word in spelled])
 
-        starts, counts = self._spans[find(self._hashes, hashes)][codes].astype(np.int64).T
-        return self._stored[ranges(starts, counts)], sums(counts, words.per_text())
+        spans = self._spans[find(self._hashes, hashes)][codes]
+        ends, counts = spans >> 32, spans & 0xFFFFFFFF
+        return np.asarray(self._stored)[ranges(ends - counts, counts)], sums(counts, words.per_text())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -70,10 +76,10 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._hashes = np.empty(0, np.uint64)
-        self._spans = np.empty((0, 2), np.int32)
-        self._stored = np.empty(0, np.uint32)
+    def _forget_beyond(self, size: int) -> None:
+        kept = self._spans >> 32 <= size
+        self._hashes, self._spans = self._hashes[kept], self._spans[kept]
+        del self._stored[size:]
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
         ids, counts = [], np.zeros(len(words), np.int64)
@@ -82,8 +88,8 @@ class Encoder:
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             np.add.at(counts, first + np.array(encoded.word_ids, np.int64), 1)
-        spans = np.column_stack([len(self._stored) + offsets_of(counts)[:-1], counts])
+        spans = (len(self._stored) + np.cumsum(counts)) << 32 | counts
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._spans = np.insert(self._spans, places, spans, axis=0)
-        self._stored = np.concatenate([self._stored, np.array(ids, np.uint32)])
+        self._spans = np.insert(self._spans, places, spans)
+        self._stored.fromlist(ids)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
 from itertools import cycle
 
+import pyarrow as pa
+import pytest
+
 from leadline.llm import queries
 from leadline.llm.arrays import GOLDEN
-from leadline.llm.language_id import Profiling, identify_languages, learn_languages
+from leadline.llm.language_id import Profiling, identify_languages, learn_languages, text_profiles
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import SYLLABLES, Doc, frame, odd_docs, prose, with_clashes, write_corpus
 
@@ -77,3 +81,27 @@ def test_nothing_to_learn_from_and_nothing_to_identify(spark):
     profiles = learn_languages(unlabelled)
     assert rows_of(identify_languages(unlabelled, profiles), "lang_pred", "score") == [("und", 0.0)]
     assert identify_languages(frame(spark, []), learn_languages(frame(spark, []))).isEmpty()
+
+
+@pytest.mark.parametrize("letters", [1, 100, 255, 300, 40_000])
+def test_profiles_are_right_for_alphabets_of_any_size(letters):
+    draw, alphabet = random.Random(3), [chr(0x20000 + number) for number in range(letters)]
+    texts = ["".join(draw.choices([*alphabet[-5:], " "], k=length)) for length in (90, 9000)]
+    texts += ["", "".join(alphabet), " 1 "]
+    found = zip(*(column.tolist() for column in text_profiles(pa.array(texts), Profiling(text_grams=60))))
+    profiles = enumerate(profile(text, 60) for text in texts)
+    expected = [(n, tie_break(gram) >> 18, rank) for n, own in profiles for gram, rank in own.items()]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_megabyte_of_texts_is_identified_in_little_memory(spark):
+    profiles, draw = learn_languages(frame(spark, labelled_docs(60))), random.Random(4)
+    texts = pa.array([prose(draw, 500, "lu") for _ in range(400)])
+    tracemalloc.start()
+    try:
+        languages, _ = profiles.nearest(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert set(languages.to_pylist()) == {"lu"}
+    assert peak < 20e6
