@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.numbers import sum_or_zero
 from leadline.functions.ordering import CHANGE_ORDER
+from leadline.operators.deliveries import first_deliveries
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes
-from leadline.operators.joins import look_up
 from leadline.operators.timeline import Timeline, running_sum
 from leadline.sources.batches import month_of
 from leadline.sources.counting import report_written
@@ -26,11 +26,11 @@ _SCHEMA = StructType([*CHANGELOG, *schema_of(project_key=TEXT, project=TEXT, mon
 
 def write_archive(tracker: Tracker, folder: Folder) -> int:
     """Replace the archive with each change once, as first loaded; return the number of changes."""
-    changes = tracker.changelog.groupBy(*CHANGE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
-    projects = keyed_like_changes(tracker.issues, "project_key")
-    placed = look_up(changes, projects, "issue_id", like=tracker.changelog)
-    placed = placed.withColumns({"project": folder_name(F.col("project_key")), "month": month_of("created")})
-    return folder.replace(placed, _TABLE, partition_by=["project", "month"])
+    project = folder_name(F.col("project_key")).alias("project")
+    projects = keyed_like_changes(tracker.issues, "project_key", project)
+    changes = first_deliveries(tracker.changelog.select(*CHANGE_IDENTITY, "loaded_at"), projects)
+    placed = changes.select("*", month_of("created"))
+    return folder.replace(placed, _TABLE, partition_by=["project", "month"], rebalance=False)
 
 
 def read_archive(

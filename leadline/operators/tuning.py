@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,12 @@ BLOOM_FILTER_WORDS = Option("spark.leadline.bloomFilterWords", 2_000_000)
 
 MAX_UNCOUNTED_BYTES = Option("spark.leadline.maxUncountedBytes", 1_000_000)
 """A lookup table of no more bytes than this is broadcast without counting its rows."""
+
+ROWS_PER_TASK = Option("spark.leadline.rowsPerTask", 500_000)
+"""A shuffle that is sized by its rows gives each task about so many to sort or to group."""
+
+
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """The partitions for a shuffle of `count` rows. Down to a tenth of their share, they use all cores."""
+    share, cores = ROWS_PER_TASK.of(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / share), min(cores, 10 * count // share), 1)

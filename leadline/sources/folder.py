@@ -27,13 +27,15 @@ class Folder:
         """The declared columns of a table; nothing is inferred from the files."""
         return spark.read.schema(schema).parquet(self.path(table))
 
-    def replace(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
+    def replace(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str] = (), rebalance: bool = True
+    ) -> int:
         """Make the table hold exactly these rows, and return their number.
 
         A partitioned table is rebalanced first: small partitions get one file each, while a
-        large one is still written by many tasks.
+        large one is still written by many tasks. Turn that off for rows that already lie together.
         """
-        if partition_by:
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
 
         def write(counted: DataFrame) -> None:
