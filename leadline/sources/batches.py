@@ -148,11 +148,14 @@ class MonthlyLog:
         self._schema = schema
         self._merge_every = merge_every
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch's rows, in place of any that an earlier attempt at it left."""
+    def append(self, batch: int, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Add a batch's rows, in place of any that an earlier attempt at it left.
+
+        Rows that are already partitioned `in_ranges` of month and first column are not shuffled again.
+        """
         # Spark would drop a literal from the order, and then sort by the folders alone.
         number = F.explode(F.lit([batch])).alias("batch")
-        writer = self._writer(rows.select(*self._schema.names, number), "batch")
+        writer = self._writer(rows.select(*self._schema.names, number), "batch", in_ranges=in_ranges)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
         # Only earlier batches are merged, as they will not be repeated any more.
@@ -196,9 +199,10 @@ class MonthlyLog:
     def _folder_of(self, run: range) -> str:
         return f"{self._path}_runs/{run[0]}-{run[-1]}"
 
-    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *subfolders: str, in_ranges: bool = False) -> DataFrameWriter:
         placed = rows.select("*", month_of("created"))
-        in_order = placed.orderBy("month", *subfolders, self._schema.names[0], "created")
+        sort = placed.sortWithinPartitions if in_ranges else placed.orderBy
+        in_order = sort("month", *subfolders, self._schema.names[0], "created")
         return in_order.write.options(**_SMALL_PAGES).partitionBy("month", *subfolders)
 
 

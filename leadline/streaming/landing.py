@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.ordering import CHANGE_ORDER
 from leadline.functions.times import utc_date
+from leadline.operators.deliveries import first_deliveries
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes, timed_status_changes
-from leadline.operators.joins import look_up, narrowed, rows_matching, rows_not_matching
+from leadline.operators.joins import narrowed, rows_matching, rows_not_matching
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import MonthlyLog, covering, months_in
 from leadline.sources.schemas import CHANGELOG, DATE, INSTANT, LONG, TEXT, schema_of, subset
@@ -26,7 +27,7 @@ STATUS_CHANGES = subset(CHANGELOG, "issue_id", *CHANGE_ORDER)
 def land_new_rows(
     log: MonthlyLog, rows: DataFrame, batch: int, issue_columns: DataFrame | None = None
 ) -> DataFrame:
-    """Append those of the distinct rows that the log does not hold yet, and return them as stored.
+    """Append, once each, the rows that the log does not hold yet, and return them as stored.
 
     A repeated row has the same `created` as the original, so only the batch's months are searched.
     `issue_columns` are looked up by `issue_id` and stored with the rows.
@@ -37,9 +38,7 @@ def land_new_rows(
         moments = rows.select("issue_id", "created")
         known = narrowed(log.read(months, range(batch)).where(covering(moments)), moments)
         new = rows_not_matching(rows, known, rows.columns)
-    if issue_columns is not None:
-        new = look_up(new, issue_columns, "issue_id", like=rows)
-    log.append(batch, new)
+    log.append(batch, first_deliveries(new, issue_columns, among=rows), in_ranges=True)
     return log.read(months, range(batch, batch + 1))
 
 
@@ -59,8 +58,7 @@ class ChangelogIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         keys = keyed_like_changes(self.tracker.issues, "key").where(covering(rows.select("issue_id")))
         self._quarantine.append(batch, rows.where("not usable"))
-        with cached(rows.where("usable").select(*CHANGE_IDENTITY).distinct()) as usable:
-            land_new_rows(self._changes, usable, batch, keys)
+        land_new_rows(self._changes, rows.where("usable").select(*CHANGE_IDENTITY), batch, keys)
 
     def result(self) -> DataFrame:
         return self._changes.read()
