@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.functions.times import micros_between, period_number, to_micros
+from leadline.operators.tuning import tasks_for
 
 
 def unite_spans(spans: DataFrame, gap: timedelta, **merged: Column) -> DataFrame:
@@ -17,14 +18,18 @@ def unite_spans(spans: DataFrame, gap: timedelta, **merged: Column) -> DataFrame
     length, and the result can be united with further spans later.
 
     Spans that start in the same period of length `gap` always belong together, and are combined
-    before the shuffle. That leaves even the busiest issue with one row per period.
+    first. That leaves even the busiest issue with one row per period. The spans are counted at once,
+    so that both shuffles give a task a bounded number of rows, however large the input's partitions are.
     """
     combined = [
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         *(aggregate.alias(name) for name, aggregate in merged.items()),
     ]
-    periods = spans.groupBy("issue_id", period_number("started_at", gap).alias("period")).agg(*combined)
+    tasks = tasks_for(spans, spans.count())
+    placed = spans.withColumn("period", period_number("started_at", gap))
+    periods = placed.repartition(tasks, "issue_id", "period").groupBy("issue_id", "period").agg(*combined)
+    periods = periods.repartition(tasks, "issue_id")
     in_order = Window.partitionBy("issue_id").orderBy("period")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -65,6 +65,9 @@ class EditBursts(StreamJob):
     def result(self) -> DataFrame:
         return self._bursts.read().where(F.col("changes") >= self._min_changes)
 
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(rows)
+
 
 class StuckAlerts(StreamJob):
     """Alerts on stays in a timed status that last longer than `limit`.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from leadline.operators.joins import one_of_each
 from leadline.settings import DEFAULTS, Settings
 from leadline.sources.batches import MonthlyLog, UpsertTable
 from leadline.sources.schemas import TRACKER_TABLES
@@ -79,7 +80,8 @@ class StreamJob(ABC):
 
     def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
         """A batch as `apply` gets it: by default without repeats, and cached to be read again."""
-        return cached(rows.distinct())
+        # Few rows repeat, so weeding them out before the shuffle would only hold a whole file in memory.
+        return cached(one_of_each(rows.repartition(*rows.columns), rows.columns))
 
     def _table(
         self, name: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
