@@ -91,9 +91,13 @@ class IssueTable:
         """The number of the latest merge; 0 for the snapshot."""
         return max(self._table.batches(), default=0)
 
-    def read(self, as_of_batch: float = inf) -> DataFrame:
-        """The issues that exist now, or that did after an earlier merge."""
-        return self._table.read(before=as_of_batch + 1).where(F.col("op") == UPSERT).select(*ISSUES.names)
+    def read(self, as_of_batch: float = inf, around: DataFrame | None = None) -> DataFrame:
+        """The issues that exist now, or that did after an earlier merge.
+
+        With `around`, nearly all that match none of its rows are left out.
+        """
+        stored = self._table.read(before=as_of_batch + 1, around=around)
+        return stored.where(F.col("op") == UPSERT).select(*ISSUES.names)
 
     def keys_changed_since(self, batch: int) -> DataFrame:
         """Each `key` that an issue had after that merge or has now, if a later merge changed the issue."""

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.times import instant
 from leadline.ingest.feed import IssueTable
-from leadline.operators.issues import epics, relabel_failures
+from leadline.operators.history import keyed_like_changes
+from leadline.operators.issues import epics, relabel_failures, scoped_issues
 from leadline.operators.joins import look_up, narrowed
 from leadline.plans import marts
 from leadline.plans.publish import DETAILED, MEDIAN, WORKLOAD
@@ -27,6 +28,8 @@ from leadline.sources.workspace import Workspace
 AFTER_THE_FEED = replace(DEFAULTS, as_of=datetime(2024, 3, 15, 12, tzinfo=UTC))
 DELIVERY_BORDERS = (datetime(2024, 3, 8, tzinfo=UTC),)
 
+_NAMING = ("id", "key", "issue_type", "summary")
+
 
 class LiveMarts:
     """The three marts in a folder, kept equal to a rebuild from the issues as the feed has left them.
@@ -50,7 +53,7 @@ class LiveMarts:
         if not self._detailed.batches():
             with Workspace(self._tracker.spark, "live-marts"):
                 self._issues.start_from(self._tracker.issues)
-                report_written(DETAILED, self._detailed.replace(0, self._rows_of(self._tracker.issues)))
+                report_written(DETAILED, self._detailed.replace(0, self._rows_of(self._tracker)))
                 self._publish_summaries()
 
     def deliver(self, messages: DataFrame) -> int:
@@ -70,33 +73,32 @@ class LiveMarts:
     def _catch_up(self, workspace: Workspace) -> int:
         published = self._detailed.batches()[-1]
         keys = workspace.save("keys", self._issues.keys_changed_since(published)).rows
-        before = _holders(self._issues.read(as_of_batch=published), keys)
-        now = workspace.save("now", _holders(self._issues.read(), keys)).rows
+        before = _holders(self._issues.read(as_of_batch=published, around=keys).select(*_NAMING), keys)
+        now = workspace.save("now", _holders(self._issues.read(around=keys), keys)).rows
 
         parents = workspace.save("parents", now.selectExpr("epic as key").subtract(keys)).rows
         is_epic = F.col("issue_type") == self._settings.epic_type
-        parents = _holders(self._issues.read(), parents).where(is_epic)
-        needed = workspace.save("needed", now.union(parents)).rows
-        recomputed = self._rows_of(needed, keys)
+        parents = _holders(self._issues.read(around=parents).select(*_NAMING), parents).where(is_epic)
+        # Without a status the parents are out of scope, so they give their names but no rows.
+        needed = workspace.save("needed", now.unionByName(parents, allowMissingColumns=True)).rows
+        ids = keyed_like_changes(scoped_issues(now, self._settings))
+        history = workspace.save("history", narrowed(self._tracker.status_log(), ids)).rows
+        recomputed = self._rows_of(self._tracker.with_tables(issues=needed, changelog=history))
 
         # The other children of an epic that came, went or was renamed only need its name.
         old_names, new_names = epics(before, self._settings), epics(now, self._settings)
         renamed = old_names.subtract(new_names).union(new_names.subtract(old_names)).select("epic")
         renamed = workspace.save("renamed", renamed).rows
-        children = look_up(narrowed(self._detailed.read(), renamed), renamed, "epic", how="semi")
+        children = look_up(self._detailed.read(around=renamed), renamed, "epic", how="semi")
         children = look_up(children.join(keys, "key", "anti").drop("epic_name"), new_names, "epic")
         rows = recomputed.unionByName(children)
         return self._detailed.upsert(self._issues.last_batch(), rows, cleared=keys)
 
-    def _rows_of(self, issues: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """The stored rows of all these issues, or of those with one of the keys."""
-        tracker = self._tracker.with_tables(issues=issues)
-        # Any condition tells the plan that only a part of the history is needed.
-        only = None if keys is None else F.col("key").isNotNull()
-        measured = marts.measured_issues(tracker, self._settings, only=only, names=True, failures=True)
+    def _rows_of(self, tracker: Tracker) -> DataFrame:
+        """The stored rows of all of a tracker's issues."""
+        measured = marts.measured_issues(tracker, self._settings, names=True, failures=True)
         facts = marts.component_facts(measured, tracker).withColumn("original_type", F.col("issue_type"))
-        rows = conform(relabel_failures(facts, self._settings), self._schema)
-        return rows if keys is None else rows.join(keys, "key", "semi")
+        return conform(relabel_failures(facts, self._settings), self._schema)
 
     def _publish_summaries(self) -> None:
         relabelled = ~F.col("issue_type").eqNullSafe(F.col("original_type"))
@@ -128,5 +130,5 @@ def marts_from_feed(
 
 def _holders(issues: DataFrame, keys: DataFrame) -> DataFrame:
     """For each of the keys, the issue with the highest id that has it."""
-    sharing = look_up(narrowed(issues, keys), keys, "key", how="semi").groupBy("key")
-    return sharing.agg(F.max_by(F.struct(*issues.columns), "id").alias("issue")).select("issue.*")
+    highest = issues.groupBy("key").agg(F.max_by(F.struct(*issues.columns), "id").alias("issue"))
+    return highest.join(keys, "key", "semi").select("issue.*")

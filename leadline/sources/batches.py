@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from leadline.functions.times import utc_month
-from leadline.operators.joins import rows_matching, rows_not_matching
+from leadline.operators.joins import narrowed, rows_matching, rows_not_matching
 from leadline.sources.counting import write_counted
 from leadline.sources.files import matching_paths
 from leadline.sources.schemas import LONG, TEXT, schema_of
@@ -58,14 +58,19 @@ class UpsertTable:
         """The numbers of the complete batches, in order."""
         return sorted(self._complete("full") + self._complete("delta"))
 
-    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: float = inf, only: DataFrame | None = None, around: DataFrame | None = None
+    ) -> DataFrame:
         """The table as the batches numbered below `before` left it.
 
         `only` keeps the rows that match it, in columns that never change for a key. It applies
         before versions are resolved, so looking up a few keys shuffles nothing else. If it is the id
         that comes first in the table's `order`, little else is even read.
+
+        `around` may name any columns. It drops nearly all rows that do not match it before any
+        shuffle, as `narrowed` does, so an exact join must follow.
         """
-        return self._read(*self._current(before), only)
+        return self._read(*self._current(before), only, around)
 
     def upsert(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Replace the rows of every key in `rows` or `cleared`; return the rows written."""
@@ -95,7 +100,13 @@ class UpsertTable:
             return None, []
         return full, [batch for batch in self._complete("delta") if full < batch < before]
 
-    def _read(self, full: int | None, deltas: list[int], only: DataFrame | None = None) -> DataFrame:
+    def _read(
+        self,
+        full: int | None,
+        deltas: list[int],
+        only: DataFrame | None = None,
+        around: DataFrame | None = None,
+    ) -> DataFrame:
         if full is None:
             return _empty(self._spark, self._schema)
         is_ordered = only is not None and only.columns == self._order[:1]
@@ -106,7 +117,11 @@ class UpsertTable:
                 return rows
             return rows.where(may_match).join(only, only.columns, "semi").select(*rows.columns)
 
-        base = wanted(self._spark.read.schema(self._schema).parquet(f"{self._path}/full/batch={full}"))
+        def sifted(rows: DataFrame) -> DataFrame:
+            return rows if around is None else narrowed(rows, around).select(*rows.columns)
+
+        base = self._spark.read.schema(self._schema).parquet(f"{self._path}/full/batch={full}")
+        base = sifted(wanted(base))
         if not deltas:
             return base
         folder = f"{self._path}/delta"
@@ -117,7 +132,7 @@ class UpsertTable:
         if len(deltas) > 1:
             newest = changes.groupBy(*self._keys).agg(F.max("batch").alias("batch"))
             changes = rows_matching(changes, newest, newest.columns)
-        return untouched.union(changes.where("present").select(*self._schema.names))
+        return untouched.union(sifted(changes.where("present").select(*self._schema.names)))
 
     def _keys_of(self, changes: DataFrame) -> DataFrame:
         return changes.select(*self._keys).distinct()

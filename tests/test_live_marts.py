@@ -12,6 +12,8 @@ from leadline.ingest.live_marts import AFTER_THE_FEED, LiveMarts, marts_from_fee
 from leadline.plans.publish import DETAILED, MEDIAN, WORKLOAD, publish, read_marts
 from tests.building import change, issue, message, tracker_of
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import measured
+from tests.test_plans import robot_tracker
 
 
 def upsert(seq: int, number: int, **fields: object) -> dict:
@@ -57,3 +59,15 @@ def test_epics_shared_keys_old_messages_and_an_interrupted_delivery(spark, tmp_p
         deliver(message(8, 1, "delete"), message(9, 9, "delete"))
     _, rows = deliver(upsert(3, 1, issue_type="Epic"), upsert(10, 5, key=None))
     assert rows == [("BC-2", None, None), ("BC-3", None, 2.0), ("BC-4", None, None)]
+
+
+def test_a_delivery_reads_the_history_once_and_shuffles_only_its_own_issues(spark, tmp_path, set_conf):
+    live = LiveMarts(Tracker.open(spark, robot_tracker(tmp_path)), str(tmp_path / "live"))
+    live.start()
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.maxMetadataStringLength", 10_000)
+    with measured(spark, tmp_path) as work:
+        live.deliver(tracker_of(spark, issue_updates=[upsert(1, 7, status="To Do")]).issue_updates)
+    assert rows_of(live.detailed().where("status = 'To Do'"), "key") == [("BC-7",)]
+    assert len(work.scans("changelog.parquet")) == 1
+    assert max(work.shuffles(r"\bid#")) < 100
