@@ -14,14 +14,16 @@ from leadline.catalog import BATCH_JOBS
 from leadline.operators import joins
 from leadline.operators.graphs import climb_to_roots, connected_components, nearest_ends
 from leadline.operators.joins import as_lookup, look_up, narrowed
-from leadline.operators.tuning import BLOOM_FILTER_WORDS
+from leadline.operators.tuning import BLOOM_FILTER_WORDS, MAX_HASHED_BYTES
 from leadline.plans import extracts, marts, steps
 from leadline.settings import DEFAULTS
 from tests.building import LOOKUPS, at, change, issue, write_tracker
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import measured
+from tests.worked_example import TABLES
 
 BOTH_WAYS = "stack(2, node, target, target, node) as (node, neighbour)"
+LOOKUP_KEYS = ["assignee_key", "epic", "key", "reporter_key"]
 
 
 def final_plan(rows):
@@ -99,6 +101,25 @@ def robot_tracker(folder, untimed=0):
     return write_tracker(folder, **LOOKUPS, issues=issues, changelog=changes)
 
 
+def test_lookups_sort_the_issues_only_if_they_are_too_large_to_hash(spark, tmp_path, large_tables, set_conf):
+    tracker = Tracker.open(spark, write_tracker(tmp_path, **TABLES))
+    hashed = marts.measured_issues(tracker, DEFAULTS, names=True, failures=True)
+    plan = final_plan(hashed)
+    assert sorted(re.findall(r"ShuffledHashJoin\S* \[(\w+)", plan)) == LOOKUP_KEYS
+    assert set(re.findall(r"Sort \[(\w+)", plan)) == {"id", "issue_id"}
+
+    set_conf(MAX_HASHED_BYTES.key, 1)
+    merged = marts.measured_issues(tracker, DEFAULTS, names=True, failures=True)
+    assert "ShuffledHashJoin" not in final_plan(merged)
+    assert_same_rows(rows_of(hashed), rows_of(merged))
+
+
+def test_lookups_that_can_be_broadcast_do_not_shuffle_the_issues(spark, tmp_path):
+    tracker = Tracker.open(spark, write_tracker(tmp_path, **TABLES))
+    plan = final_plan(marts.measured_issues(tracker, DEFAULTS, names=True, failures=True))
+    assert set(LOOKUP_KEYS) <= set(re.findall(r"BroadcastHashJoin \[(\w+)", plan))
+
+
 @pytest.mark.parametrize("untimed", [0, 2000], ids=["spread", "crowded"])
 def test_all_jobs_of_the_detailed_mart_together(spark, tmp_path, large_tables, untimed):
     folder = robot_tracker(tmp_path, untimed)

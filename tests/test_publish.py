@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Observation
@@ -74,6 +75,26 @@ def test_tasks_that_fail_halfway_change_neither_the_marts_nor_the_counts(spark,
     assert contents(spark, stormy) == contents(spark, calm)
 
 
+def test_only_the_published_detailed_mart_is_given_dictionaries_and_statistics(spark, example, tmp_path):
+    def extras(rows):
+        files = [pq.read_metadata(name) for name in rows.inputFiles()]
+        chunks = [own.row_group(0).column(n) for own in files if own.num_rows for n in range(own.num_columns)]
+        assert chunks
+        return any(chunk.has_dictionary_page for chunk in chunks), any(chunk.is_stats_set for chunk in chunks)
+
+    staged = {}
+
+    class Watched(Folder):
+        def replace(self, rows, table):
+            staged[table] = extras(rows)
+            return super().replace(rows, table)
+
+    warehouse = Watched(str(tmp_path))
+    publish.publish(example, warehouse)
+    assert staged[publish.DETAILED] == (False, False)
+    assert extras(publish.read_marts(spark, warehouse)[publish.DETAILED]) == (True, True)
+
+
 def test_no_table_is_touched_if_the_last_mart_fails(example, tmp_path, monkeypatch):
     def failing_mart(facts, settings):
         return facts.select(F.raise_error("broken rule").cast("string").alias("load_type"))
