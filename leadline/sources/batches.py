stream_status_days: compute each step of a batch once

Symptom: Every batch was scanned many times, and its monthly summaries and days were each computed twice.
Evidence: On 6 million changes, the id ranges took six passes per batch, summaries were read back right after being written, sampling for the sorted writes reran the aggregates, and repeats had a shuffle of their own.
Fix: Find the id ranges once and only if there are earlier batches, add up the days from the cached summaries, and drop repeats in the shuffle that orders the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1338 -> 1090 s, shuffle 4.62 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 6.52 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 6792 -> 5104 s, shuffle 29.92 -> 21.28 GB, spill 0.00 -> 0.00 GB, read 50.92 -> 39.27 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1337 -> 1074 s, shuffle 4.51 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 6.16 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -14,12 +14,12 @@ import re
 from collections.abc import Collection, Sequence
 from math import inf
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from leadline.functions.times import utc_month
-from leadline.operators.joins import narrowed, rows_matching, rows_not_matching
+from leadline.operators.joins import narrowed, one_of_each, rows_matching, rows_not_matching
 from leadline.sources.counting import write_counted
 from leadline.sources.files import matching_paths
 from leadline.sources.schemas import LONG, TEXT, schema_of
@@ -59,18 +59,23 @@ class UpsertTable:
         return sorted(self._complete("full") + self._complete("delta"))
 
     def read(
-        self, before: float = inf, only: DataFrame | None = None, around: DataFrame | None = None
+        self,
+        before: float = inf,
+        only: DataFrame | None = None,
+        around: DataFrame | None = None,
+        boxes: Sequence[Row] | None = None,
     ) -> DataFrame:
         """The table as the batches numbered below `before` left it.
 
         `only` keeps the rows that match it, in columns that never change for a key. It applies
         before versions are resolved, so looking up a few keys shuffles nothing else. If it is the id
-        that comes first in the table's `order`, little else is even read.
+        that comes first in the table's `order`, little else is even read. A caller that already has the
+        `boxes_around` those ids can pass them as `boxes`.
 
         `around` may name any columns. It drops nearly all rows that do not match it before any
         shuffle, as `narrowed` does, so an exact join must follow.
         """
-        return self._read(*self._current(before), only, around)
+        return self._read(*self._current(before), only, around, boxes)
 
     def upsert(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Replace the rows of every key in `rows` or `cleared`; return the rows written."""
@@ -106,11 +111,12 @@ class UpsertTable:
         deltas: list[int],
         only: DataFrame | None = None,
         around: DataFrame | None = None,
+        boxes: Sequence[Row] | None = None,
     ) -> DataFrame:
         if full is None:
             return _empty(self._spark, self._schema)
         is_ordered = only is not None and only.columns == self._order[:1]
-        may_match = covering(only) if is_ordered else F.lit(True)
+        may_match = covering(only, boxes) if is_ordered else F.lit(True)
 
         def wanted(rows: DataFrame) -> DataFrame:
             if only is None:
@@ -163,14 +169,16 @@ class MonthlyLog:
         self._schema = schema
         self._merge_every = merge_every
 
-    def append(self, batch: int, rows: DataFrame, in_ranges: bool = False) -> None:
+    def append(self, batch: int, rows: DataFrame, in_ranges: bool = False, distinct: bool = False) -> None:
         """Add a batch's rows, in place of any that an earlier attempt at it left.
 
         Rows that are already partitioned `in_ranges` of month and first column are not shuffled again.
+        With `distinct`, a row that the batch repeats is stored once.
         """
         # Spark would drop a literal from the order, and then sort by the folders alone.
         number = F.explode(F.lit([batch])).alias("batch")
-        writer = self._writer(rows.select(*self._schema.names, number), "batch", in_ranges=in_ranges)
+        numbered = rows.select(*self._schema.names, number)
+        writer = self._writer(numbered, "batch", in_ranges=in_ranges, distinct=distinct)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
         # Only earlier batches are merged, as they will not be repeated any more.
@@ -214,28 +222,43 @@ class MonthlyLog:
     def _folder_of(self, run: range) -> str:
         return f"{self._path}_runs/{run[0]}-{run[-1]}"
 
-    def _writer(self, rows: DataFrame, *subfolders: str, in_ranges: bool = False) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, *subfolders: str, in_ranges: bool = False, distinct: bool = False
+    ) -> DataFrameWriter:
         placed = rows.select("*", month_of("created"))
-        sort = placed.sortWithinPartitions if in_ranges else placed.orderBy
-        in_order = sort("month", *subfolders, self._schema.names[0], "created")
-        return in_order.write.options(**_SMALL_PAGES).partitionBy("month", *subfolders)
+        order = ["month", *subfolders, self._schema.names[0], "created"]
+        if distinct:
+            # With the order in front, one shuffle and one sort serve both the repeats and the files.
+            others = [name for name in placed.columns if name not in order]
+            placed = one_of_each(placed.repartitionByRange(*order), [*order, *others])
+        sort = placed.sortWithinPartitions if in_ranges or distinct else placed.orderBy
+        return sort(*order).write.options(**_SMALL_PAGES).partitionBy("month", *subfolders)
 
 
-def covering(wanted: DataFrame) -> Column:
-    """A condition that a scan can use to skip pages, and that all rows like the wanted ones meet.
+def boxes_around(wanted: DataFrame) -> list[Row]:
+    """A bounded number of ranges of ids, each with its range of times, that hold all wanted rows.
 
-    `wanted` has an id column and possibly a timestamp. The condition names each id with its range of
-    times, or, where there are many ids, a bounded number of ranges of them.
+    `wanted` has an id column and possibly a timestamp. Where the ids are few, each is a range of its own.
     """
     key, *times = wanted.columns
     values = [F.col(key), *map(F.unix_micros, times)]
     bounds = [F.struct(F.min(value), F.max(value)) for value in values]
     filled = wanted.dropna()
-    boxes = filled.groupBy(key).agg(*bounds).take(_MOST_RANGES + 1)
-    if len(boxes) > _MOST_RANGES:
-        low, high = filled.agg(bounds[0]).first()[0]
-        stretch = F.expr(f"{key} div {(high - low) // _MOST_RANGES + 1}")
-        boxes = filled.groupBy(stretch).agg(*bounds).collect()
+    (low, high), ids = filled.agg(bounds[0], F.approx_count_distinct(key)).first()
+    if low is None:
+        return []
+    width = 1 if ids <= _MOST_RANGES else (high - low) // _MOST_RANGES + 1
+    return filled.groupBy(F.expr(f"{key} div {width}")).agg(*bounds).collect()
+
+
+def covering(wanted: DataFrame, boxes: Sequence[Row] | None = None) -> Column:
+    """A condition that a scan can use to skip pages, and that all rows like the wanted ones meet.
+
+    It names the `boxes_around` them, as far as `wanted` has their columns. Given the `boxes`, the
+    wanted rows are not read again.
+    """
+    key, *times = wanted.columns
+    boxes = boxes_around(wanted) if boxes is None else boxes
 
     def inside(ids: tuple[int, int], *spans: tuple[int, int]) -> str:
         tests = [f"{key} >= {ids[0]}L and {key} <= {ids[1]}L"]

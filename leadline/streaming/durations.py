@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from leadline.functions.ordering import CHANGE_ORDER
 from leadline.operators import issues as issue_ops
 from leadline.operators import workload
 from leadline.operators.history import stay_ticks, ticks_by_status, timed_status_changes
-from leadline.operators.joins import look_up
+from leadline.operators.joins import look_up, rows_not_matching
 from leadline.operators.timeline import Timeline
 from leadline.plans.marts import team_facts
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.batches import covering, month_of, months_in
+from leadline.sources.batches import boxes_around, covering, month_of, months_in
 from leadline.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, WORKLOAD_MART, schema_of
 from leadline.sources.tracker import Tracker
 from leadline.sources.workspace import cached
@@ -53,20 +53,37 @@ class StatusDays(StreamJob):
         return timed_status_changes(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._changes.append(batch, rows)
+        self._changes.append(batch, rows, distinct=True)
         new = rows.withColumn("month", month_of("created"))
-        earlier = self._changes.read(months_in(rows), range(batch)).where(covering(rows.select("issue_id")))
+        if batch == 0:
+            self._store(batch, new)
+            return
+        issues, boxes = issues_in(rows), boxes_around(rows.select("issue_id"))
+        earlier = self._changes.read(months_in(rows), range(batch)).where(covering(issues, boxes))
         earlier = earlier.withColumn("month", month_of("created"))
         touched = new.select(*_ISSUE_MONTH).distinct()
-        beside_new = look_up(earlier, touched, *_ISSUE_MONTH, how="semi")
-        with cached(new.unionByName(beside_new)) as changes:
-            self._months.upsert(batch, self._summarise(changes))
-        summaries = self._months.read(before=batch + 1, only=issues_in(rows))
-        self._days.upsert(batch, self._add_up(summaries))
+        stored = self._months.read(before=batch, only=issues, boxes=boxes)
+        with cached(look_up(earlier, touched, *_ISSUE_MONTH, how="semi")) as beside_new:
+            self._store(batch, new.unionByName(beside_new), stored)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
+    def _held(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        # A repeated row gives a stay of no length, so only the log needs to drop it.
+        return cached(rows)
+
+    def _store(self, batch: int, changes: DataFrame, stored: DataFrame | None = None) -> None:
+        """Summarise whole months of changes, and add them up with their issues' other `stored` months."""
+        # A sorted write samples its rows first, which would compute them twice if they were not cached.
+        with cached(self._summarise(changes)) as fresh:
+            self._months.upsert(batch, fresh)
+            summaries = fresh.where(F.col("issue_id").isNotNull())
+            if stored is not None:
+                summaries = summaries.unionByName(rows_not_matching(stored, fresh, _ISSUE_MONTH))
+            with cached(self._add_up(summaries)) as days:
+                self._days.upsert(batch, days)
+
     def _summarise(self, changes: DataFrame) -> DataFrame:
         """Ticks of the stays inside each month. The month's last stay is left open."""
         timeline = Timeline.of(changes, _ISSUE_MONTH, CHANGE_ORDER[:1], CHANGE_ORDER[1:])
@@ -124,7 +141,7 @@ class SalesEfficiency(StatusDays):
     def _held(self, rows: DataFrame) -> Iterator[DataFrame]:
         with super()._held(rows) as arrived:
             booked = self._bookings.read(only=issues_in(arrived)).select("issue_id")
-            with cached(look_up(arrived, booked, "issue_id", how="semi")) as own:
+            with cached(look_up(arrived, booked, "issue_id", how="semi", spread_by=["created"])) as own:
                 yield own
 
     def _booked_issues(self) -> DataFrame:
