@@ -101,7 +101,7 @@ class IssueTable:
 
     def keys_changed_since(self, batch: int) -> DataFrame:
         """Each `key` that an issue had after that merge or has now, if a later merge changed the issue."""
-        changed = self._table.read().where(F.col("merged_in") > batch)
+        changed = self._table.read_since(batch).where(F.col("merged_in") > batch)
         before = self._table.read(before=batch + 1, only=changed.select("id"))
         return changed.union(before).where(F.col("op") == UPSERT).select("key").dropna().distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from leadline.functions.times import instant
 from leadline.ingest.feed import IssueTable
-from leadline.operators.history import keyed_like_changes
-from leadline.operators.issues import epics, relabel_failures, scoped_issues
+from leadline.operators.history import history_totals, keyed_like_changes
+from leadline.operators.issues import epics, in_scope, relabel_failures, scoped_issues
 from leadline.operators.joins import look_up, narrowed
 from leadline.plans import marts
 from leadline.plans.publish import DETAILED, MEDIAN, WORKLOAD
@@ -48,55 +49,80 @@ class LiveMarts:
         self._issues = IssueTable(tracker.spark, f"{folder}/current_issues")
         self._detailed = UpsertTable(tracker.spark, f"{folder}/{DETAILED}", self._schema, ["key"])
 
-    def start(self) -> None:
+    def start(self, totals: DataFrame | None = None) -> None:
         """Publish the marts of the tracker's snapshot, unless the folder already holds marts."""
         if not self._detailed.batches():
             with Workspace(self._tracker.spark, "live-marts"):
                 self._issues.start_from(self._tracker.issues)
-                report_written(DETAILED, self._detailed.replace(0, self._rows_of(self._tracker)))
+                report_written(DETAILED, self._detailed.replace(0, self._rows_of(self._tracker, totals)))
                 self._publish_summaries()
 
-    def deliver(self, messages: DataFrame) -> int:
-        """Apply raw feed messages, and return the number of detailed rows and deletions written."""
-        self.start()
+    def deliver(self, messages: DataFrame, totals: DataFrame | None = None) -> int:
+        """Apply raw feed messages, and return the number of detailed rows and deletions written.
+
+        Given the `history_totals` of all issues that are or come in scope, the changelog is not read.
+        """
+        self.start(totals)
         with Workspace(self._tracker.spark, "live-marts") as workspace:
             report_written("current_issues", self._issues.merge(messages))
-            written = self._catch_up(workspace)
+            written = self._catch_up(workspace, totals)
             report_written(DETAILED, written)
             self._publish_summaries()
         return written
 
+    def deliver_all(self, deliveries: Sequence[DataFrame]) -> None:
+        """Apply deliveries in turn. In a new folder they share the snapshot's pass over the changelog."""
+        with Workspace(self._tracker.spark, "live-marts") as workspace:
+            totals = None
+            if not self._detailed.batches():
+                totals = workspace.save("totals", self._totals_for(deliveries), plain=True).rows
+            for messages in deliveries:
+                self.deliver(messages, totals)
+
     def detailed(self) -> DataFrame:
         """The detailed mart as it stands."""
         return self._detailed.read().drop("original_type")
 
-    def _catch_up(self, workspace: Workspace) -> int:
+    def _totals_for(self, deliveries: Sequence[DataFrame]) -> DataFrame:
+        """The `history_totals` of at least the issues that are in scope in the snapshot or in a message."""
+        issues, wanted = self._tracker.issues, None
+        # Sifting the log for most of the issues would cost more than it saves.
+        if issues.agg(2 * F.count_if(in_scope(self._settings)) <= F.count("*")).first()[0]:
+            ids = (keyed_like_changes(scoped_issues(rows, self._settings)) for rows in (issues, *deliveries))
+            wanted = reduce(DataFrame.union, ids)
+        return history_totals(self._tracker.status_log(), self._settings.workflow, wanted)
+
+    def _catch_up(self, workspace: Workspace, totals: DataFrame | None) -> int:
         published = self._detailed.batches()[-1]
         keys = workspace.save("keys", self._issues.keys_changed_since(published)).rows
-        before = _holders(self._issues.read(as_of_batch=published, around=keys).select(*_NAMING), keys)
         now = workspace.save("now", _holders(self._issues.read(around=keys), keys)).rows
 
-        parents = workspace.save("parents", now.selectExpr("epic as key").subtract(keys)).rows
-        is_epic = F.col("issue_type") == self._settings.epic_type
-        parents = _holders(self._issues.read(around=parents).select(*_NAMING), parents).where(is_epic)
+        # All other keys have kept their holders, so one read gives the old epics and the untouched parents.
+        named = workspace.save("named", keys.union(now.select("epic")).distinct()).rows
+        before = _holders(self._issues.read(as_of_batch=published, around=named).select(*_NAMING), named)
+        before = workspace.save("before", before.where(F.col("issue_type") == self._settings.epic_type)).rows
+        parents = before.join(keys, "key", "anti")
         # Without a status the parents are out of scope, so they give their names but no rows.
         needed = workspace.save("needed", now.unionByName(parents, allowMissingColumns=True)).rows
+        touched = self._tracker.with_tables(issues=needed)
         ids = keyed_like_changes(scoped_issues(now, self._settings))
-        history = workspace.save("history", narrowed(self._tracker.status_log(), ids)).rows
-        recomputed = self._rows_of(self._tracker.with_tables(issues=needed, changelog=history))
+        if totals is None:
+            history = workspace.save("history", narrowed(self._tracker.status_log(), ids)).rows
+            recomputed = self._rows_of(touched.with_tables(changelog=history))
+        else:
+            recomputed = self._rows_of(touched, narrowed(totals, ids))
 
         # The other children of an epic that came, went or was renamed only need its name.
-        old_names, new_names = epics(before, self._settings), epics(now, self._settings)
-        renamed = old_names.subtract(new_names).union(new_names.subtract(old_names)).select("epic")
+        renamed = _renamed(epics(before, self._settings), epics(needed, self._settings))
         renamed = workspace.save("renamed", renamed).rows
-        children = look_up(self._detailed.read(around=renamed), renamed, "epic", how="semi")
-        children = look_up(children.join(keys, "key", "anti").drop("epic_name"), new_names, "epic")
+        children = self._detailed.read(around=renamed.select("epic")).drop("epic_name")
+        children = look_up(children, renamed, "epic", how="inner").join(keys, "key", "anti")
         rows = recomputed.unionByName(children)
         return self._detailed.upsert(self._issues.last_batch(), rows, cleared=keys)
 
-    def _rows_of(self, tracker: Tracker) -> DataFrame:
+    def _rows_of(self, tracker: Tracker, totals: DataFrame | None = None) -> DataFrame:
         """The stored rows of all of a tracker's issues."""
-        measured = marts.measured_issues(tracker, self._settings, names=True, failures=True)
+        measured = marts.measured_issues(tracker, self._settings, names=True, failures=True, history=totals)
         facts = marts.component_facts(measured, tracker).withColumn("original_type", F.col("issue_type"))
         return conform(relabel_failures(facts, self._settings), self._schema)
 
@@ -123,8 +149,7 @@ def marts_from_feed(
     tracker = Tracker.open(spark, source)
     live = LiveMarts(tracker, output_folder(spark, target, "live-marts"), settings)
     delivery = sum(((F.col("changed_at") >= instant(border)).cast("int") for border in borders), F.lit(0))
-    for number in range(len(borders) + 1):
-        live.deliver(tracker.issue_updates.where(delivery == number))
+    live.deliver_all([tracker.issue_updates.where(delivery == number) for number in range(len(borders) + 1)])
     return live.detailed()
 
 
@@ -132,3 +157,10 @@ def _holders(issues: DataFrame, keys: DataFrame) -> DataFrame:
     """For each of the keys, the issue with the highest id that has it."""
     highest = issues.groupBy("key").agg(F.max_by(F.struct(*issues.columns), "id").alias("issue"))
     return highest.join(keys, "key", "semi").select("issue.*")
+
+
+def _renamed(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `epic` in which two lists of `epics` differ, with its new `epic_name`; null if it is gone."""
+    old = old.selectExpr("epic", "epic_name as old_name", "true as in_old")
+    both = old.join(new.withColumn("in_new", F.lit(True)), "epic", "full")
+    return both.where("not (in_old <=> in_new and old_name <=> epic_name)").select("epic", "epic_name")

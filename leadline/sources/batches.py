@@ -77,6 +77,14 @@ class UpsertTable:
         """
         return self._read(*self._current(before), only, around, boxes)
 
+    def read_since(self, batch: int) -> DataFrame:
+        """The current rows that later batches wrote; all rows if one of those wrote a full copy."""
+        full, deltas = self._current(inf)
+        if full is None or full > batch:
+            return self._read(full, deltas)
+        later = [own for own in deltas if own > batch]
+        return self._newest(self._changes(later), later) if later else _empty(self._spark, self._schema)
+
     def upsert(self, batch: int, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Replace the rows of every key in `rows` or `cleared`; return the rows written."""
         changes = rows.select(*self._schema.names, F.lit(True).alias("present"))
@@ -130,15 +138,21 @@ class UpsertTable:
         base = sifted(wanted(base))
         if not deltas:
             return base
+        changes = wanted(self._changes(deltas))
+        untouched = rows_not_matching(base, self._keys_of(changes), self._keys)
+        return untouched.union(sifted(self._newest(changes, deltas)))
+
+    def _changes(self, deltas: list[int]) -> DataFrame:
         folder = f"{self._path}/delta"
         schema = StructType([*self._schema, *schema_of(present=BooleanType(), batch=LONG)])
         reader = self._spark.read.schema(schema).option("basePath", folder)
-        changes = wanted(reader.parquet(*(f"{folder}/batch={batch}" for batch in deltas)))
-        untouched = rows_not_matching(base, self._keys_of(changes), self._keys)
+        return reader.parquet(*(f"{folder}/batch={batch}" for batch in deltas))
+
+    def _newest(self, changes: DataFrame, deltas: list[int]) -> DataFrame:
         if len(deltas) > 1:
             newest = changes.groupBy(*self._keys).agg(F.max("batch").alias("batch"))
             changes = rows_matching(changes, newest, newest.columns)
-        return untouched.union(sifted(changes.where("present").select(*self._schema.names)))
+        return changes.where("present").select(*self._schema.names)
 
     def _keys_of(self, changes: DataFrame) -> DataFrame:
         return changes.select(*self._keys).distinct()

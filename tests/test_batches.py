@@ -45,6 +45,20 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
         table.upsert(0, new)
 
 
+def test_reading_since_a_batch_opens_only_what_came_after_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), frame(spark, COLUMNS, []).schema, ["key"], max_deltas=2)
+    assert table.read_since(0).isEmpty()
+    table.upsert(0, frame(spark, COLUMNS, [("a", 0), ("b", 0)]))
+    table.upsert(1, frame(spark, COLUMNS, [("b", 1), ("c", 1), (None, 1)]))
+    table.upsert(2, frame(spark, COLUMNS, [(None, 2)]), frame(spark, "key string", [("c",)]))
+    assert_same_rows(rows_of(table.read_since(0)), [("b", 1), (None, 2)])
+    assert all("delta/batch=2/" in path for path in table.read_since(1).inputFiles())
+    assert table.read_since(2).isEmpty()
+
+    table.upsert(3, frame(spark, COLUMNS, [("d", 3)]))
+    assert_same_rows(rows_of(table.read_since(2)), rows_of(table.read()))
+
+
 def test_a_log_opens_only_the_months_that_are_asked_for(spark, tmp_path):
     def rows(*moments):
         return frame(spark, "created timestamp", [(at(moment),) for moment in moments])

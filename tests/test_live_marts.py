@@ -10,7 +10,7 @@ from leadline import Folder, Tracker
 from leadline.ingest.feed import merge_issue_updates
 from leadline.ingest.live_marts import AFTER_THE_FEED, LiveMarts, marts_from_feed
 from leadline.plans.publish import DETAILED, MEDIAN, WORKLOAD, publish, read_marts
-from tests.building import change, issue, message, tracker_of
+from tests.building import LOOKUPS, at, change, issue, message, tracker_of, write_tracker
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import measured
 from tests.test_plans import robot_tracker
@@ -71,3 +71,20 @@ def test_a_delivery_reads_the_history_once_and_shuffles_only_its_own_issues(spar
     assert rows_of(live.detailed().where("status = 'To Do'"), "key") == [("BC-7",)]
     assert len(work.scans("changelog.parquet")) == 1
     assert max(work.shuffles(r"\bid#")) < 100
+
+
+def test_deliveries_share_the_snapshots_pass_over_the_changelog(spark, tmp_path, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 10_000)
+    parents = [issue(1, issue_type="Epic", summary="Old"), issue(2, issue_type="Epic", summary="Kept")]
+    issues = [*parents, issue(3, epic="BC-1"), issue(4, status="Canceled")]
+    moves = (("In Progress", "2024-01-01"), ("In Progress", "2024-01-01"), (None, "2024-01-03"))
+    history = [change(number, None, *move) for number in (3, 4, 5) for move in moves]
+    # The epic loses its name, issue 4 enters the scope, and issue 5 is new in the second delivery.
+    feed = [upsert(1, 1, issue_type="Epic", summary=None), *[upsert(2, 4, epic="BC-2")] * 2, message(3, None)]
+    feed += [upsert(4, 6, key=None), upsert(5, 5, changed_at=at("2024-03-09"))]
+    source = write_tracker(tmp_path, **LOOKUPS, issues=issues, changelog=history, issue_updates=feed)
+    with measured(spark, tmp_path) as work:
+        detailed = marts_from_feed(spark, source)
+    expected = [("BC-3", None, 2.0), ("BC-4", "Kept", 2.0), ("BC-5", None, 2.0)]
+    assert sorted(rows_of(detailed, "key", "epic_name", "in_progress_days")) == expected
+    assert len(work.scans("changelog.parquet")) == 2
