@@ -14,7 +14,7 @@ from leadline.operators.deliveries import first_deliveries
 from leadline.operators.history import CHANGE_IDENTITY, keyed_like_changes, timed_status_changes
 from leadline.operators.joins import narrowed, rows_matching, rows_not_matching
 from leadline.settings import DEFAULTS, Settings
-from leadline.sources.batches import MonthlyLog, covering, months_in
+from leadline.sources.batches import MonthlyLog, boxes_around, covering, month_of, months_in
 from leadline.sources.schemas import CHANGELOG, DATE, INSTANT, LONG, TEXT, schema_of, subset
 from leadline.sources.tracker import Tracker
 from leadline.sources.workspace import cached
@@ -32,11 +32,14 @@ def land_new_rows(
     A repeated row has the same `created` as the original, so only the batch's months are searched.
     `issue_columns` are looked up by `issue_id` and stored with the rows.
     """
-    months = months_in(rows)
-    new = rows
+    moments = rows.select("issue_id", "created")
+    new, months, boxes = rows, None, None
+    if issue_columns is not None:
+        boxes = boxes_around(moments)
+        issue_columns = issue_columns.where(covering(rows.select("issue_id"), boxes))
     if batch > 0:
-        moments = rows.select("issue_id", "created")
-        known = narrowed(log.read(months, range(batch)).where(covering(moments)), moments)
+        months = months_in(rows)
+        known = narrowed(log.read(months, range(batch)).where(covering(moments, boxes)), moments)
         new = rows_not_matching(rows, known, rows.columns)
     log.append(batch, first_deliveries(new, issue_columns, among=rows), in_ranges=True)
     return log.read(months, range(batch, batch + 1))
@@ -56,8 +59,10 @@ class ChangelogIngest(StreamJob):
         return stream.withColumns({"usable": usable, "loaded_at": F.when(~usable, F.col("loaded_at"))})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        keys = keyed_like_changes(self.tracker.issues, "key").where(covering(rows.select("issue_id")))
-        self._quarantine.append(batch, rows.where("not usable"))
+        # Nobody looks up issues in the quarantine, so it needs no ranges of them, nor a pass to sample those.
+        unusable = rows.where("not usable").select("*", month_of("created")).hint("rebalance", "month")
+        self._quarantine.append(batch, unusable, in_ranges=True)
+        keys = keyed_like_changes(self.tracker.issues, "key")
         land_new_rows(self._changes, rows.where("usable").select(*CHANGE_IDENTITY), batch, keys)
 
     def result(self) -> DataFrame:

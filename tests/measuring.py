@@ -24,6 +24,10 @@ class Work:
         """The rows of each scan whose description matches a pattern."""
         return [sum(rows) for rows in self._of("number of output rows", f"^(FileScan|Scan JDBC).*{source}")]
 
+    def cached_rows(self) -> int:
+        """The rows that were read from caches, each as often as it was read."""
+        return sum(map(sum, self._of("number of output rows", "^InMemoryTableScan")))
+
     def shuffles(self, key: str = "") -> list[int]:
         """The rows written by each exchange whose description matches a pattern."""
         return [sum(rows) for rows in self._of("shuffle records written", key)]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from leadline import Tracker, streaming
+from tests.building import change, issue, tracker_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import measured
 from tests.test_plans import robot_tracker
+from tests.test_streaming import Deployment
 
 
 def test_landing_shuffles_the_changes_once(spark, tmp_path, set_conf):
@@ -15,3 +18,27 @@ def test_landing_shuffles_the_changes_once(spark, tmp_path, set_conf):
         job.apply(job.prepare(tracker.changelog.union(tracker.changelog)), 0)
     assert sum(rows >= 18_000 for rows in work.shuffles()) == 1
     assert job.result().where("key = 'BC-' || issue_id").count() == job.result().count() == 18_000
+
+
+def test_landing_passes_over_a_batch_only_a_few_times(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    ingest = Deployment(streaming.ChangelogIngest, tracker_of(spark, issues=[issue(1)]), tmp_path)
+    for day, passes in (("2024-01-01", 7), ("2024-01-02", 9)):
+        rows = [change(1, "a", "b", None), *(change(number, "a", "b", day) for number in range(300))]
+        with measured(spark, tmp_path) as work:
+            job = ingest.run(*rows)
+        assert 0 < work.cached_rows() <= passes * len(rows)
+    assert (job.result().count(), job.quarantined().count()) == (600, 2)
+
+
+def test_landing_takes_null_ids_null_texts_repeats_and_a_batch_without_a_usable_row(spark, tmp_path):
+    untimed, fieldless = change(1, "a", "b", None), change(None, None, None, "2024-01-01", field=None)
+    rows = [change(number, None, None, "2024-01-01") for number in (1, 1, 2, None, None)]
+    ingest = Deployment(streaming.ChangelogIngest, tracker_of(spark, issues=[issue(1)]), tmp_path)
+    ingest.run(*rows, untimed)
+    ingest.run(untimed, fieldless)
+    job = ingest.run(*rows[:3], change(1, None, "", "2024-01-01"))
+    expected = [(1, None, "BC-1"), (1, "", "BC-1"), (2, None, None), (None, None, None)]
+    assert_same_rows(rows_of(job.result(), "issue_id", "to_string", "key"), expected)
+    set_aside = [tuple(row.values()) for row in (untimed, untimed, fieldless)]
+    assert_same_rows(rows_of(job.quarantined()), set_aside)
